@@ -1,0 +1,144 @@
+"""Removing repeated samples and lowering the sampling rate.
+
+Raw samples are by far the largest tables, and a shuffled row is mostly keys. So neighbouring
+samples are first folded into *frames*: rows with one slot per position. Folding is an ordinary
+aggregate, which Spark does before the shuffle. It sends the keys once per frame, and copies of a
+sample collapse into their slot however many there are.
+
+In a frame, a null slot is a position without a sample, and NaN is a sample without a usable value.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vitalspark.functions.numbers import as_column, finite, floor_div
+from vitalspark.operators.series import CHUNK, chunk_of
+from vitalspark.runtime import CHUNK_ROWS, row_limit
+
+FRAME_SLOTS = 16
+
+
+@dataclass(frozen=True)
+class Rates:
+    """A change of sampling rate. Samples form blocks by position; their timestamps play no part."""
+
+    from_hz: int
+    to_hz: int
+
+    def __post_init__(self) -> None:
+        if not 0 < self.to_hz <= self.from_hz:
+            raise ValueError(f"cannot downsample from {self.from_hz} Hz to {self.to_hz} Hz")
+
+    @property
+    def block_size(self) -> int:
+        """The most samples that one block can hold."""
+        return math.ceil(self.from_hz / self.to_hz)
+
+    @property
+    def slots(self) -> int:
+        """The frame size at which a short block is exactly one frame."""
+        return min(self.block_size, FRAME_SLOTS)
+
+    def block(self, seq: Column | str) -> Column:
+        """The block of a sample position, which is its position at the lower rate."""
+        common = math.gcd(self.from_hz, self.to_hz)
+        return floor_div(as_column(seq) * (self.to_hz // common), self.from_hz // common)
+
+    def clock(self, block: Column | str) -> Column:
+        """The time of a block in seconds."""
+        return as_column(block) / self.to_hz
+
+
+def fold_frames(
+    samples: DataFrame, keys: Sequence[str], columns: Sequence[str], slots: int = FRAME_SLOTS
+) -> DataFrame:
+    """One row per key and ``frame`` of consecutive ``seq``, with an array of slots for each column."""
+    placed = samples.select(
+        *keys,
+        floor_div("seq", slots).alias("frame"),
+        F.pmod("seq", F.lit(slots)).alias("_slot"),
+        *(F.coalesce(finite(column), F.lit(math.nan)).alias(column) for column in columns),
+    )
+    arrays = {
+        column: ", ".join(f"max(if(_slot = {slot}, `{column}`, null))" for slot in range(slots)) for column in columns
+    }
+    return placed.groupBy(*keys, "frame").agg(*(F.expr(f"array({arrays[name]})").alias(name) for name in columns))
+
+
+def merge_frames(frames: DataFrame, column: str, slots: int = FRAME_SLOTS) -> DataFrame:
+    """Combine rows that hold parts of the same frame. Merging a part twice changes nothing."""
+    merged = F.array(*(F.max(F.col(column)[slot]) for slot in range(slots)))
+    return frames.groupBy(*(name for name in frames.columns if name != column)).agg(merged.alias(column))
+
+
+def unfold_frames(frames: DataFrame, columns: Sequence[str], slots: int = FRAME_SLOTS) -> DataFrame:
+    """One row per sample again, with null for a value that was null, NaN or infinite."""
+    others = [name for name in frames.columns if name not in (*columns, "frame")]
+    slot = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
+    values = {column: F.get(column, "_slot") for column in columns}
+    return (
+        frames.withColumn("_slot", slot)
+        .where(values[columns[0]].isNotNull())
+        .select(
+            *others,
+            (F.col("frame") * slots + F.col("_slot")).alias("seq"),
+            *(F.nanvl(value, F.lit(None)).alias(column) for column, value in values.items()),
+        )
+    )
+
+
+def with_frame_chunks(frames: DataFrame) -> DataFrame:
+    """The frames with the ``CHUNK`` of their samples."""
+    return frames.withColumn(CHUNK, chunk_of("frame", math.ceil(row_limit(frames, CHUNK_ROWS) / FRAME_SLOTS)))
+
+
+def distinct_samples(samples: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key and ``seq`` with finite or null values, partitioned for ordered work."""
+    frames = with_frame_chunks(fold_frames(samples, keys, columns))
+    return unfold_frames(frames.repartition(*keys, CHUNK), columns)
+
+
+def count_samples(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, ``n_samples`` distinct positions and ``n_repeats`` rows beyond them, counted in 64-bit masks."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("seq", F.lit(64)).cast("int"))
+    words = samples.groupBy(*keys, floor_div("seq", 64)).agg(F.bit_or(bit).alias("_seen"), F.count("*").alias("_rows"))
+    distinct = F.sum(F.bit_count("_seen"))
+    return words.groupBy(*keys).agg(distinct.alias("n_samples"), (F.sum("_rows") - distinct).alias("n_repeats"))
+
+
+def block_frames(samples: DataFrame, keys: Sequence[str], rates: Rates, column: str = "value") -> DataFrame:
+    """Frames of ``rates.slots`` slots under the ``block`` that their samples belong to."""
+    return fold_frames(samples.withColumn("block", rates.block("seq")), [*keys, "block"], [column], rates.slots)
+
+
+def block_means(frames: DataFrame, keys: Sequence[str], rates: Rates, column: str = "value") -> DataFrame:
+    """Finish ``downsample`` from ``block_frames``."""
+    cells = [f"`{column}`[{slot}]" for slot in range(rates.slots)]
+    sums = {
+        "n_samples": " + ".join(f"int({cell} is not null)" for cell in cells),
+        "_usable": " + ".join(f"int({cell} is not null and not isnan({cell}))" for cell in cells),
+        "_total": " + ".join(f"coalesce(nanvl({cell}, 0d), 0d)" for cell in cells),
+    }
+    blocks = frames.select(*keys, "block", *(F.expr(total).alias(name) for name, total in sums.items()))
+    if rates.slots * rates.to_hz != rates.from_hz:
+        blocks = blocks.groupBy(*keys, "block").agg(*(F.sum(name).alias(name) for name in sums))
+    return blocks.select(
+        *keys,
+        F.col("block").alias("seq"),
+        rates.clock("block").alias("time"),
+        F.try_divide("_total", "_usable").alias(column),
+        F.col("n_samples").cast("int"),
+    )
+
+
+def downsample(samples: DataFrame, keys: Sequence[str], rates: Rates, column: str = "value") -> DataFrame:
+    """The mean of each occupied block, as ``keys``, ``seq``, ``time``, ``column`` and ``n_samples``.
+
+    Repeated samples count once and unusable values are skipped; a block without any value stays, with
+    null. So does a short last block. At equal rates, only the clock is rebuilt.
+    """
+    return block_means(block_frames(samples, keys, rates, column), keys, rates, column)
