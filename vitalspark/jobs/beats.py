@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.jobs.markers import new_coding
 from vitalspark.operators import heartbeats, routines
 from vitalspark.operators.groups import attach, broadcast_if_small
 from vitalspark.operators.reshape import nest_series, unnest_series
 from vitalspark.operators.summaries import approx_percentiles
 from vitalspark.plans import beats
-from vitalspark.plans.markers import flag_recordings
+from vitalspark.plans.markers import clean_markers, flag_recordings
 from vitalspark.runtime import materialize
-from vitalspark.sources.inputs import read_input
+from vitalspark.sources.inputs import read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
-from vitalspark.sources.schemas import RAW_SEGMENT_FILE
+from vitalspark.sources.schemas import RAW_SEGMENT_FILE, SHEETS
 from vitalspark.study import RECORDING, RECORDINGS, SEGMENT, STUDY, Study
 
 SUMMARY_SCHEMA = "id string, session string, marker long, rmssd double, meanhr double, marker_name string"
@@ -135,7 +134,7 @@ def refresh_hrv_after_recoding(
     if table.is_new():
         table.replace(materialize(beats.segment_metrics(raw, markers, study)))
 
-    coded = materialize(new_coding(spark, data_dir, study))
+    coded = materialize(clean_markers(*read_inputs(spark, data_dir, SHEETS), study.excluded_ids))
     recoded = broadcast_if_small(coded.select(*RECORDING).distinct())
     table.replace(beats.segment_metrics(raw.join(recoded, list(RECORDING), "semi"), coded, study), units=coded)
     return flag_recordings(beats.without_outliers(table.read(), study), coded, "recoded")

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark import filesystem
 from vitalspark.operators.samples import fold_frames, unfold_frames
 from vitalspark.operators.summaries import approx_boxplot_stats, count_by
 from vitalspark.operators.tables import drop_missing, union_sources
 from vitalspark.plans import exports, quality
-from vitalspark.runtime import concurrently, materialize, scratch_folder
-from vitalspark.sources.files import list_files, with_file_order
-from vitalspark.sources.inputs import has_table, read_input
+from vitalspark.runtime import concurrently, materialize
+from vitalspark.sources.inputs import read_input
+from vitalspark.sources.recorder import list_exports, read_exports
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import CHANNEL_FILE, CORRECTED_FILE, REPORT_FILE
-from vitalspark.sources.sinks import write_text_blocks
 from vitalspark.study import RECORDING, STUDY, Study
 
 CHANNELS = {"pulse": "pulse_samples", "skin": "skin_samples"}
@@ -25,39 +23,8 @@ def export_manifest(spark: SparkSession, data_dir: str, pattern: str = "") -> Da
     The files may be a table or the folder tree ``device_exports``. ``pattern`` narrows the list to the file
     names that contain a match.
     """
-    if has_table(spark, data_dir, "device_exports"):
-        files = read_input(spark, data_dir, "device_exports").withColumn("n_bytes", F.octet_length("content"))
-        files = files.where(F.substring_index("path", "/", -1).rlike(pattern))
-    else:
-        files = list_files(spark, f"{data_dir}/device_exports", pattern)
-    manifest = exports.classify_exports(files)
-    return manifest.select("path", *exports.PATH_KEYS, "status", F.col("n_bytes").cast("long"), "modified_at")
-
-
-def _export_folder(spark: SparkSession, data_dir: str) -> str:
-    """The folder with the ``csv`` and ``tsv`` exports. An archive table is unpacked into a new one."""
-    if not has_table(spark, data_dir, "device_exports"):
-        return f"{data_dir}/device_exports"
-    archive = read_input(spark, data_dir, "device_exports").where(F.col("path").rlike(exports.EXPORT_PATH))
-    folder = scratch_folder(spark, "exports")
-    write_text_blocks(archive.select(F.col("path").alias("name"), F.lit(0).alias("block"), F.col("content").alias("text")), folder)
-    return folder
-
-
-def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The samples in all export files, read line by line however large a file is, and the files' manifest."""
-
-    def samples() -> DataFrame:
-        root = _export_folder(spark, data_dir)
-        folders = [f"{root}/{name}" for name in exports.FORMATS if filesystem.exists(spark, f"{root}/{name}")]
-        lines = with_file_order(spark.read.schema("line string").text(folders), depth=2)
-        numbered = lines.select(F.col("file_name").alias("path"), (F.col("seq") + 1).alias("line_no"), "line")
-        return materialize(exports.parse_lines(numbered))
-
-    def manifest() -> DataFrame:
-        return materialize(export_manifest(spark, data_dir).drop("n_bytes", "modified_at"))
-
-    return tuple(concurrently(spark, [samples, manifest]))
+    manifest = exports.classify_exports(list_exports(spark, data_dir, pattern))
+    return manifest.select("path", *exports.PATH_KEYS, "status", "n_bytes", "modified_at")
 
 
 def ingest_recordings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

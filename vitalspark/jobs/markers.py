@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from vitalspark.plans import markers
 from vitalspark.runtime import concurrently, materialize
 from vitalspark.sources.files import read_csv_table, read_sheet
-from vitalspark.sources.inputs import has_table, read_input
+from vitalspark.sources.inputs import has_table, read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
-from vitalspark.sources.schemas import SCHEMAS
+from vitalspark.sources.schemas import SCHEMAS, SHEETS
 from vitalspark.study import RECORDING, STUDY, Study
 
-SHEETS = ("aap_sheet", "puzzle_sheet", "duration_sheet")
-
-
-def new_coding(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """The markers that the present sheets give, without saving anything."""
-    return markers.clean_markers(*(read_input(spark, data_dir, name) for name in SHEETS), study.excluded_ids)
-
 
 def clean_markers(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
     """Turn the hand-coded sheets into one numbered marker table, with puzzle times on the device clock.
@@ -51,7 +44,7 @@ def upsert_markers(spark: SparkSession, data_dir: str, study: Study = STUDY, out
     table = KeyedTable(Results(spark, output_dir), "marker_table", SCHEMAS["task_markers"], RECORDING)
     if table.is_new():
         table.replace(original)
-    coded = materialize(new_coding(spark, data_dir, study))
+    coded = materialize(markers.clean_markers(*read_inputs(spark, data_dir, SHEETS), study.excluded_ids))
     table.replace(coded)
 
     merged = markers.flag_recordings(markers.flag_recordings(table.read(), coded, "_coded"), original, "_known")

@@ -6,16 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.jobs.ingest import read_exports
-from vitalspark.jobs.markers import SHEETS
 from vitalspark.models.coefficients import small_table
 from vitalspark.operators.heartbeats import rmssd_and_heart_rate
 from vitalspark.operators.series import CHUNK, Series
 from vitalspark.plans import beats, cohort, exports, markers, pulse, reports, skin
 from vitalspark.runtime import concurrently
 from vitalspark.sources.inputs import check_inputs, input_stamps, read_input
+from vitalspark.sources.recorder import EXPORTS, read_exports
 from vitalspark.sources.results import Results
-from vitalspark.sources.schemas import SCHEMAS
+from vitalspark.sources.schemas import SCHEMAS, SHEETS
 from vitalspark.study import SEGMENT, STUDY, Study
 
 
@@ -27,7 +26,7 @@ class Stage:
     build: Callable[..., DataFrame]
 
 
-def study_stages(study: Study) -> dict[str, Stage]:
+def _stages(study: Study) -> dict[str, Stage]:
     """The stages by name, each after those that it needs."""
 
     def segment_summary(segments: DataFrame, stored_markers: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def study_stages(study: Study) -> dict[str, Stage]:
         return markers.attach_marker_names(beats.without_outliers(metrics, study), stored_markers)
 
     return {
-        "ingest_recordings": Stage(("device_exports",), lambda parsed: exports.stitch_pieces(*parsed)),
+        "ingest_recordings": Stage((EXPORTS,), lambda parsed: exports.stitch_pieces(*parsed)),
         "clean_markers": Stage(SHEETS, partial(markers.clean_markers, excluded_ids=study.excluded_ids)),
         "correct_pulse_drift": Stage(("pulse_samples",), lambda raw: pulse.corrected_wave(raw, study).drop(CHUNK)),
         "split_beats_by_marker": Stage(
@@ -76,7 +75,7 @@ def run_study(
     written or out of date is built again. So a stopped run resumes by being started again. ``stop_after``
     ends the run once those stages and what they need are done.
     """
-    stages = study_stages(study)
+    stages = _stages(study)
     if unknown := set(stop_after) - set(stages):
         raise ValueError(f"no such stages: {sorted(unknown)}")
     pending = set(stop_after or stages)
@@ -88,7 +87,7 @@ def run_study(
     results, saved = Results(spark, output_dir), {}
 
     def load(name: str):
-        if name == "device_exports":
+        if name == EXPORTS:
             return read_exports(spark, data_dir)
         return saved[name] if name in stages else read_input(spark, data_dir, name, study)
 

@@ -71,7 +71,7 @@ def _over_lists(kernel):
         lengths = xs.value_lengths().to_numpy()
         x, y = (lists.flatten().to_numpy(zero_copy_only=False) for lists in (xs, ys))
         values = kernel(x, y, np.repeat(np.arange(len(lengths)), lengths))
-        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), values)
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(values, from_pandas=True))
 
     return spline
 

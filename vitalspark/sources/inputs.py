@@ -58,6 +58,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, study: Study = STU
     return _read_raw(spark, data_dir, name, study).select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
+def read_inputs(spark: SparkSession, data_dir: str, names: Iterable[str], study: Study = STUDY) -> list[DataFrame]:
+    """Several inputs, in the order named."""
+    return [read_input(spark, data_dir, name, study) for name in names]
+
+
 def input_stamps(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[tuple]:
     """What identifies the present state of these inputs, to tell whether a saved result is still theirs."""
     paths = (path for name in names for path in filesystem.matching(spark, f"{data_dir}/{name}*"))

@@ -1,6 +1,8 @@
 """The constants of a study. Jobs take them as one argument; the defaults describe the two-session protocol."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from vitalspark.operators.series import Series
 from vitalspark.operators.spectra import Spectrum
@@ -67,5 +69,21 @@ class Study:
     trials: tuple[tuple[str, int], ...] = TRIALS
     conditions: tuple[Condition, ...] = CONDITIONS
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> "Study":
+        """A study from plain values, as in a TOML file. ``spectrum`` and each of the ``conditions`` are tables."""
+        fields = _frozen(dict(settings))
+        if "spectrum" in fields:
+            fields["spectrum"] = Spectrum(**fields["spectrum"])
+        if "conditions" in fields:
+            fields["conditions"] = tuple(Condition(**condition) for condition in fields["conditions"])
+        return cls(**fields)
+
+
+def _frozen(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {key: _frozen(item) for key, item in value.items()}
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
 
 STUDY = Study()
