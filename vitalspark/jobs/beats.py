@@ -9,7 +9,7 @@ from vitalspark.operators.reshape import nest_series, unnest_series
 from vitalspark.operators.summaries import approx_percentiles
 from vitalspark.plans import beats
 from vitalspark.plans.markers import clean_markers, flag_recordings
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize, materialize_large
 from vitalspark.sources.inputs import read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
@@ -40,7 +40,7 @@ def hrv_summary(spark: SparkSession, data_dir: str, study: Study = STUDY, output
 
 def split_beats_by_marker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut each recording of beats into task segments. Saves one file per segment under ``beat_segments``."""
-    segments = materialize(_task_beats(spark, data_dir))
+    segments = materialize_large(_task_beats(spark, data_dir))
     placed = attach(segments, segments.groupBy(*SEGMENT).agg(F.min("seq").alias("_start")), SEGMENT)
     position = F.col("seq") - F.col("_start")
     Results(spark, output_dir).save_files("beat_segments", placed, RAW_SEGMENT_FILE.compose(), ["ibi"], position=position)
@@ -85,8 +85,8 @@ def artifact_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_hrv(spark: SparkSession, data_dir: str, window_s: int = 30, hop_s: int = 15) -> DataFrame:
     """Follow RMSSD and heart rate through each whole recording in overlapping windows, regardless of tasks."""
-    usable = beats.usable_beats(read_input(spark, data_dir, "beat_intervals"))
-    return heartbeats.rolling_variability(usable, RECORDINGS, window_s, hop_s)
+    frames = heartbeats.beat_frames(read_input(spark, data_dir, "beat_intervals"), RECORDINGS)
+    return heartbeats.rolling_variability(frames, RECORDINGS, window_s, hop_s)
 
 
 def hrv_reactivity(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -111,7 +111,7 @@ def pack_beat_segments(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def map_beat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove each segment's linear trend, as a model for running one's own routine with ``map_series``."""
-    segments = materialize(_task_beats(spark, data_dir).select(*SEGMENT, "seq", "ibi"))
+    segments = materialize_large(_task_beats(spark, data_dir).select(*SEGMENT, "seq", "ibi"))
     trends = routines.map_series(
         segments,
         SEGMENT,

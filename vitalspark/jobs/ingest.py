@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.operators.samples import fold_frames, unfold_frames
+from vitalspark.operators.frames import fold_frames, unfold_frames
 from vitalspark.operators.summaries import approx_boxplot_stats, count_by
 from vitalspark.operators.tables import drop_missing, union_sources
 from vitalspark.plans import exports, quality
-from vitalspark.runtime import concurrently, materialize
+from vitalspark.runtime import concurrently, materialize_large
 from vitalspark.sources.inputs import read_input
 from vitalspark.sources.recorder import list_exports, read_exports
 from vitalspark.sources.results import Results
@@ -62,7 +62,7 @@ def approx_signal_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = {
         channel: fold_frames(read_input(spark, data_dir, name), RECORDING, ["value"]) for channel, name in CHANNELS.items()
     }
-    samples = unfold_frames(materialize(union_sources("channel", frames)), ["value"])
+    samples = unfold_frames(materialize_large(union_sources("channel", frames)), ["value"])
     return approx_boxplot_stats(samples, ["channel", *RECORDING], "value")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalspark.operators.series import CHUNK
 from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import pulse
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize_large
 from vitalspark.sources.inputs import read_input
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import BEATS_FILE, PULSE_FILE
@@ -24,7 +24,7 @@ def correct_pulse_drift(
 
     Saves each recording under ``driftless_pulse`` as one comma-joined line, the form that peak editors read.
     """
-    wave = materialize(pulse.corrected_wave(read_input(spark, data_dir, "pulse_samples"), study).drop(CHUNK))
+    wave = materialize_large(pulse.corrected_wave(read_input(spark, data_dir, "pulse_samples"), study).drop(CHUNK))
     Results(spark, output_dir).save_files("driftless_pulse", wave, PULSE_FILE.compose(), ["corrected"], row_separator=",")
     return wave
 

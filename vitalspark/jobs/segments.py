@@ -21,7 +21,7 @@ def convert_filter_segments(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Collect the repaired segments that are long enough. Saves each as a plain file under ``filtered_segments``."""
-    segments = materialize(beats.corrected_segments(read_input(spark, data_dir, "corrected_beats"), study))
+    segments = beats.corrected_segments(read_input(spark, data_dir, "corrected_beats"), study)
     Results(spark, output_dir).save_files("filtered_segments", segments, PLAIN_SEGMENT_FILE.compose(), ["ibi"])
     return segments
 

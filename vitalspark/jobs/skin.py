@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.text import first_non_digit, participant_role
 from vitalspark.operators.differences import DIRECTIONS, MEDIAN, Reducer, change
-from vitalspark.operators.samples import distinct_samples
-from vitalspark.operators.series import fill_forward, per_series
+from vitalspark.operators.frames import chunked_frames, latest_value, scan_frames
+from vitalspark.operators.series import per_series
 from vitalspark.operators.summaries import count_by, mean_se
-from vitalspark.operators.tables import drop_missing, sort_rows
+from vitalspark.operators.tables import sort_rows
 from vitalspark.plans import skin
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize, materialize_large
 from vitalspark.sources.files import read_csv_table
 from vitalspark.sources.inputs import input_stamps, read_input
 from vitalspark.sources.results import Results
@@ -46,9 +46,10 @@ def downsample_skin(spark: SparkSession, data_dir: str, study: Study = STUDY, ou
 
 def fill_skin_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge dropouts in the raw recordings by carrying the last good value forward."""
-    samples = distinct_samples(drop_missing(read_input(spark, data_dir, "skin_samples"), RECORDING), RECORDING, ["value"])
-    filled = fill_forward(samples.withColumn("_gap", F.isnull("value")), RECORDINGS, ["value"])
-    return filled.select(*RECORDING, "seq", "value", (F.col("_gap") & F.isnotnull("value")).alias("was_filled"))
+    frames = chunked_frames(read_input(spark, data_dir, "skin_samples"), RECORDINGS, ["value"])
+    filled = scan_frames(frames, RECORDINGS, ["value"], _latest=latest_value("value"))
+    was_filled = F.isnull("value") & F.isnotnull("_latest")
+    return filled.select(*RECORDING, "seq", F.col("_latest").alias("value"), was_filled.alias("was_filled"))
 
 
 def label_skin_samples(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -70,7 +71,7 @@ def skin_change(
     reducers: Mapping[str, Reducer] = CHANGE_REDUCERS,
 ) -> DataFrame:
     """Reduce the rises, the falls or all steps of conductance in each task occurrence, with any reducers."""
-    labelled = materialize(label_skin_samples(spark, data_dir, study).select(*SEGMENT, "seq", "value"))
+    labelled = materialize_large(label_skin_samples(spark, data_dir, study).select(*SEGMENT, "seq", "value"))
     return per_series(labelled, SEGMENT, lambda rows, series: change(rows, series, "value", directions, reducers))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators.series import CHUNK, Series, chunk_of, last_known
-from vitalspark.runtime import CHUNK_ROWS, materialize, row_limit
+from vitalspark.runtime import CHUNK_ROWS, materialize_large, row_limit
 
 
 def _payload(events: DataFrame, keys: Sequence[str], priority: str) -> list[str]:
@@ -43,6 +43,7 @@ def label_as_of(
     priority: str,
     keep: Column | None = None,
     how: str = "inner",
+    dense: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its series' latest event at or before the row's ``time``.
 
@@ -51,23 +52,26 @@ def label_as_of(
     times match nothing.
 
     The events are brought to the chunks that they overlap, so the rows keep their partitioning, and
-    neither a long series nor its events meet in one task. Time need not rise along a series.
+    neither a long series nor its events meet in one task. Time need not rise along a series. Finding
+    the overlaps takes a pass over the rows' times; say ``dense`` if many rows share each second, and Spark
+    can skip the aggregates that made them.
     """
     keys, payload = series.keys, _payload(events, series.keys, priority)
     period = chunk_of("_second", row_limit(rows, CHUNK_ROWS)).alias("_period")
     rows = replace(series, whole=False).chunked(rows)
     timed = rows.withColumn("_second", F.floor("time"))
 
-    reach = timed.groupBy(*keys, CHUNK, period).agg(F.min("_second").alias("_low"), F.max("_second").alias("_high"))
+    seconds = timed.select(*keys, CHUNK, "_second").distinct() if dense else timed
+    reach = seconds.groupBy(*keys, CHUNK, period).agg(F.min("_second").alias("_low"), F.max("_second").alias("_high"))
     timeline = (
-        events.dropna(subset=[*keys, "time"])
+        events.where(" and ".join(f"`{name}` is not null" for name in (*keys, "time")))
         .withColumn("_second", F.col("time").cast("long"))
         .groupBy(*keys, "_second")
         .agg(F.max(F.struct("_second", *payload)).alias("_event"))
         .groupBy(*keys, period)
         .agg(F.sort_array(F.collect_list("_event")).alias("_events"))
     )
-    spans = _spans(reach.where(F.col("_low").isNotNull()), timeline, keys)
+    spans = _spans(reach, timeline, keys)
     if keep is not None:
         spans = spans.where(keep)
 
@@ -92,6 +96,6 @@ def label_by_exact_second(rows: DataFrame, events: DataFrame, series: Series, pr
     payload = _payload(events, series.keys, priority)
     events = events.select(*series.keys, "time", F.struct(*payload).alias("_event"))
     matched = join_on_second(series.chunked(rows), events, series.keys)
-    matched = materialize(matched.withColumn("_priority", F.col("_event")[priority]))
+    matched = materialize_large(matched.withColumn("_priority", F.col("_event")[priority]))
     filled = replace(series, order=(*series.order, "_priority")).scan(matched, _event=last_known("_event"))
     return filled.select(*rows.columns, "_event.*")

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.operators.samples import FRAME_SLOTS, Rates, fold_frames
+from vitalspark.operators.frames import FRAME_SLOTS, fold_frames
+from vitalspark.operators.rates import Rates
 from vitalspark.operators.series import CHUNK, chunk_of
-from vitalspark.runtime import CHUNK_ROWS, row_limit
+from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
 
 WaveKernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -90,7 +91,7 @@ def _map_wave(
         ]
         return pa.StructArray.from_arrays([pa.array(column) for column in zip(*results, strict=True)], names)
 
-    gathered = frames.repartition(*keys, CHUNK).groupBy(*keys, CHUNK)
+    gathered = spread(frames, *keys, CHUNK).groupBy(*keys, CHUNK)
     gathered = gathered.agg(F.collect_list(F.struct("frame", "value")).alias("_frames"))
     waves = gathered.select(*keys, CHUNK, all_chunks(CHUNK, "_frames.frame", "_frames.value").alias("_wave"))
     rows = waves.select(*keys, CHUNK, "_wave.*").select(*keys, CHUNK, F.inline(F.arrays_zip(*names)))

@@ -20,6 +20,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches or F.lit(True), how).drop(*twins.values())
 
 
+def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of each group and its number of ``_rows``."""
+    return df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a narrow table once, and mark it for broadcast only if its row count allows."""
     table = materialize(table)
@@ -37,8 +42,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
         return null_safe_join(rows, F.broadcast(lookup), keys, "left")
 
     values = F.struct(*(name for name in lookup.columns if name not in keys))
-    frequent = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(limit)
-    frequent = F.broadcast(materialize(frequent))
+    frequent = group_sizes(rows, keys).where(F.col("_rows") > row_limit(rows, GROUP_ROWS))
+    frequent = F.broadcast(materialize(frequent.orderBy(F.desc("_rows")).limit(limit)))
     hot = materialize(null_safe_join(lookup, frequent, keys, "semi").select(*keys, values.alias("_hot")))
     cold = lookup.select(*keys, F.lit(0).alias("_salt"), values.alias("_cold"))
 
@@ -50,13 +55,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def split_by_size(
-    df: DataFrame, keys: Sequence[str], max_rows: int | None = None
+    df: DataFrame, keys: Sequence[str], max_rows: int | None = None, sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in one task, and the rows of larger groups, or None without any.
 
-    Sizing the groups reads the key columns once more, so materialize an input that is costly to compute.
+    Unless the ``group_sizes`` are passed in, the key columns are read once more to find them, so materialize an
+    input that is costly to compute.
     """
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes = group_sizes(df, keys) if sizes is None else sizes
     large = sizes.where(F.col("_rows") > (max_rows or row_limit(df, GROUP_ROWS)))
     if large.isEmpty():
         return df, None
@@ -74,3 +80,8 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     if large is None:
         return result
     return result.unionByName(attach(large, large.groupBy(*keys).agg(*named(**aggregates)), keys))
+
+
+def drop_small_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Keep, whole, the groups of at least ``min_rows`` rows. Rows with null values count."""
+    return with_group_totals(df, keys, _size=F.count("*")).where(F.col("_size") >= min_rows).drop("_size")

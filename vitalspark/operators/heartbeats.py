@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import heart_rate, round_seconds
+from vitalspark.functions.numbers import finite, heart_rate, round_seconds
 from vitalspark.operators.differences import merge_step_digests, squared, step_digests, successive_diff
+from vitalspark.operators.frames import chunked_frames, latest_value, scan_frames, total_so_far
 from vitalspark.operators.groups import named, null_safe_join
 from vitalspark.operators.ranks import with_quantiles
 from vitalspark.operators.series import Series, first_known, following, previous, running_sum
 from vitalspark.operators.spectra import Spectrum, band_powers
 from vitalspark.operators.splines import fill_by_spline, resample_by_spline
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize_large
 
 # Berntson, Quigley, Jang and Boysen (1990), in quartile deviations of the beat-to-beat differences:
 # the largest step expected between true beats, and how far below the median the shortest true beat lies.
@@ -25,9 +26,14 @@ def root_mean_square(step: Column) -> Column:
     return F.sqrt(F.avg(squared(step)))
 
 
-def beat_clock(beats: DataFrame, series: Series) -> DataFrame:
-    """Add each beat's ``time``: the intervals up to and including its own, in whole seconds."""
-    elapsed = series.scan(beats, time=running_sum("ibi"))
+def beat_frames(beats: DataFrame, series: Series) -> DataFrame:
+    """Frames that hold each beat with a finite interval once."""
+    return chunked_frames(beats.where(finite("ibi").isNotNull()), series, ["ibi"])
+
+
+def beat_clock(frames: DataFrame, series: Series) -> DataFrame:
+    """The beats of ``beat_frames`` with their ``time``: the intervals up to and including each, in whole seconds."""
+    elapsed = scan_frames(frames, series, ["ibi"], time=total_so_far("ibi"))
     return elapsed.withColumn("time", round_seconds(F.col("time") / 1000))
 
 
@@ -99,7 +105,7 @@ def flag_artifacts(beats: DataFrame, series: Series) -> DataFrame:
     rows = series.scan(beats, _before=previous("ibi"), _after=following("ibi"))
     rows = rows.withColumn("_step", ibi - F.col("_before"))
     if not series.whole:
-        rows = materialize(rows)
+        rows = materialize_large(rows)
     rows = with_quantiles(rows, series, "_step", {"_q1": 0.25, "_q3": 0.75})
     rows = with_quantiles(rows, series, "ibi", {"_median": 0.5})
 
@@ -118,14 +124,13 @@ def repair_artifacts(flagged: DataFrame, series: Series) -> DataFrame:
     return fill_by_spline(flagged.withColumn("ibi_repaired", good), series, "seq", "ibi_repaired")
 
 
-def rolling_variability(beats: DataFrame, series: Series, window_s: int = 30, hop_s: int = 15) -> DataFrame:
-    """``n_beats``, ``meanhr`` and ``rmssd`` in windows that start every ``hop_s`` seconds from 0.
+def rolling_variability(frames: DataFrame, series: Series, window_s: int = 30, hop_s: int = 15) -> DataFrame:
+    """``n_beats``, ``meanhr`` and ``rmssd`` of ``beat_frames`` in windows that start every ``hop_s`` seconds from 0.
 
     A difference counts in a window only if both of its beats lie there.
     """
-    timed = series.scan(
-        beats, _at=running_sum("ibi"), _before_at=running_sum("ibi", inclusive=False), _before=previous("ibi")
-    )
+    earlier = {"_before_at": total_so_far("ibi", inclusive=False), "_before": latest_value("ibi", inclusive=False)}
+    timed = scan_frames(frames, series, ["ibi"], _at=total_so_far("ibi"), **earlier)
     back = F.explode(F.sequence(F.lit(0), F.lit((window_s - 1) // hop_s)))
     start = F.col("window_start_s")
 

@@ -1,19 +1,40 @@
 """Running an analyst's own pandas routine on every series."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalspark.operators.groups import split_by_size
 from vitalspark.operators.series import Series, per_series, row_index
+from vitalspark.runtime import spread
 
 Routine = Callable[[pd.DataFrame], object]
 
 
+def _whole_series(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Regroup sorted batches so that no series is split, each with the rows at which its series start."""
+    unfinished = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        *starts, last = np.flatnonzero(~table.select(keys).to_pandas().duplicated())
+        if starts:
+            yield table.slice(0, last), starts
+        unfinished = table.slice(last).to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished), [0]
+
+
+def _as_table(result: object, names: Sequence[str]) -> pd.DataFrame:
+    return result if isinstance(result, pd.DataFrame) else pd.DataFrame([[result]], columns=names)
+
+
 def map_series(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,16 +55,22 @@ def map_series(
     """
     output = StructType.fromDDL(columns)
     schema = StructType([*(df.schema[key] for key in keys), *output])
-    names, sort_by = output.names, list(order)
-
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        result = routine(rows.sort_values(sort_by, ignore_index=True))
-        if not isinstance(result, pd.DataFrame):
-            result = pd.DataFrame([[result]], columns=names)
-        return result[names].assign(**dict(zip(keys, key, strict=True)))
-
+    output_types = to_arrow_schema(output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_series(batches, keys):
+            rows = table.to_pandas()
+            results = [
+                _as_table(routine(rows.iloc[start:stop].reset_index(drop=True)), output.names)
+                for start, stop in pairwise([*starts, len(rows)])
+            ]
+            owners = table.select(keys).take(np.repeat(starts, [len(result) for result in results]))
+            values = pa.Table.from_pandas(pd.concat(results, ignore_index=True), output_types)
+            yield from pa.table([*owners.columns, *values.columns], schema.names).to_batches()
+
+    # With many short series, applyInPandas spends most of its time converting each one on its own.
     short, long = split_by_size(df, keys, max_rows)
-    mapped = short.groupBy(*keys).applyInPandas(run, schema)
+    mapped = spread(short, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
     if long is None:
         return mapped
     if distributed is None:

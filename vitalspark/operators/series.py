@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import as_column, floor_div
 from vitalspark.operators.groups import attach, named, null_safe_join, split_by_size
-from vitalspark.runtime import CHUNK_ROWS, materialize, row_limit
+from vitalspark.runtime import CHUNK_ROWS, materialize_large, row_limit
 
 CHUNK = "_chunk"
 
@@ -148,6 +148,10 @@ class Series:
         """The same layout with each series divided by further keys."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def keyed(self, df: DataFrame) -> DataFrame:
+        """The rows, with a stated absence of null keys made known to the optimizer."""
+        return df if self.null_keys else df.where(" and ".join(f"`{key}` is not null" for key in self.keys))
+
     def chunked(self, df: DataFrame) -> DataFrame:
         """The rows with their ``CHUNK``, if they need one."""
         if self.whole or CHUNK in df.columns:
@@ -185,27 +189,24 @@ def per_series(
     keys: Sequence[str],
     work: Callable[[DataFrame, Series], DataFrame],
     order: Sequence[str] = ("seq",),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``work(rows, series)`` in the cheapest layout that is safe for each series.
 
     Series that fit in a task go through plain windows. The few that do not are sorted across the
     cluster and cut into chunks of equal size, whatever the type and spread of their order columns.
+    ``sizes`` is as in ``split_by_size``.
     """
     series = Series(tuple(keys), tuple(order))
-    short, long = split_by_size(df, keys)
+    short, long = split_by_size(df, keys, sizes=sizes)
     result = work(short, replace(series, whole=True))
     if long is None:
         return result
     chunk = chunk_of(F.monotonically_increasing_id(), row_limit(df, CHUNK_ROWS))
     ordered = long.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return result.unionByName(work(materialize(ordered.withColumn(CHUNK, chunk)), series).drop(CHUNK))
+    return result.unionByName(work(materialize_large(ordered.withColumn(CHUNK, chunk)), series).drop(CHUNK))
 
 
 def fill_forward(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by the last value before them in their series; leading nulls remain."""
     return series.scan(df, **{column: last_known(column) for column in columns})
-
-
-def drop_short_series(df: DataFrame, series: Series, min_rows: int) -> DataFrame:
-    """Keep, whole, the series of at least ``min_rows`` rows. Rows with null values count."""
-    return series.with_totals(df, _length=F.count("*")).where(F.col("_length") >= min_rows).drop("_length")

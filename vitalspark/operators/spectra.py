@@ -5,7 +5,7 @@ Fourier coefficients are plain sums, so Spark aggregates them without ever gathe
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,11 @@ class Spectrum:
         return {index: frequency for index, frequency in frequencies.items() if frequency <= HF_TO}
 
 
+def _one_turn(wave: Callable[[float], float], size: int) -> Column:
+    """A lookup table of the wave at ``size`` even angles, several times cheaper than calling it for every row."""
+    return F.expr(f"array({', '.join(f'{wave(2 * math.pi * step / size)!r}d' for step in range(size))})")
+
+
 def _window_sums(grid: DataFrame, keys: Sequence[str], column: str, spectrum: Spectrum) -> DataFrame:
     """Per full window: its ``_mean`` and the cosine and sine sums of its Hann-tapered values."""
     size, hop = spectrum.size, spectrum.hop
@@ -56,13 +61,13 @@ def _window_sums(grid: DataFrame, keys: Sequence[str], column: str, spectrum: Sp
     placed = (
         grid.select(*keys, "point", column, back.alias("_back"))
         .withColumn("_window", floor_div("point", hop) - F.col("_back"))
-        .withColumn("_offset", F.col("point") - F.col("_window") * hop)
+        .withColumn("_offset", (F.col("point") - F.col("_window") * hop).cast("int"))
         .where((F.col("_window") >= 0) & (F.col("_offset") < size))
-        .withColumn("_angle", F.col("_offset") * (2 * math.pi / size))
-        .withColumn("_tapered", F.col(column) * (0.5 - 0.5 * F.cos("_angle")))
+        .withColumns({"_cos": _one_turn(math.cos, size), "_sin": _one_turn(math.sin, size)})
+        .withColumn("_tapered", F.col(column) * (0.5 - 0.5 * F.get("_cos", "_offset")))
     )
     sums = [
-        F.expr(f"sum(_tapered * {wave}({index} * _angle))").alias(f"_{wave}{index}")
+        F.expr(f"sum(_tapered * _{wave}[{index} * _offset % {size}])").alias(f"_{wave}{index}")
         for index in spectrum.bins
         for wave in ("cos", "sin")
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators.groups import null_safe_join
 from vitalspark.operators.series import CHUNK, Series, running_sum
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize_large
 
 REACH = 64
 
@@ -81,7 +81,7 @@ def _with_borrowed_knots(df: DataFrame, series: Series, y: str) -> DataFrame:
     if series.whole:
         return df.withColumn("_own", F.lit(True))
     is_knot = F.isnotnull(y).cast("long")
-    rows = materialize(series.scan(df, _knot=running_sum(is_knot)))
+    rows = materialize_large(series.scan(df, _knot=running_sum(is_knot)))
     before, last = F.min(F.col("_knot") - is_knot), F.max("_knot")
     around = F.concat(F.sequence(before - REACH, before), F.sequence(last + 1, last + 1 + REACH))
     wanted = rows.groupBy(*series.partition).agg(around.alias("_knot")).withColumn("_knot", F.explode("_knot"))

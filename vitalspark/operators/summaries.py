@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.numbers import varies
 from vitalspark.operators.groups import attach, named, null_safe_join
 from vitalspark.operators.ranks import QUARTILES, quantiles_of_counts, value_counts
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize, spread
 
 # Whiskers reach this many interquartile ranges beyond the box.
 WHISKER = 1.5
@@ -113,10 +113,9 @@ def density(df: DataFrame, keys: Sequence[str], column: str, points: int = 512)
     bandwidth = 0.9 * F.least("_sd", robust_sd) * F.pow("_n", -0.2)
     shapes = shapes.select(*keys, "_n", "_min", "_max", bandwidth.alias("bandwidth"))
 
-    # Each value fans out to every point, so the values are spread over all cores first.
-    kernels = attach(counts.repartition(df.sparkSession.sparkContext.defaultParallelism), shapes, keys)
     kernels = (
-        kernels.where(F.col("bandwidth") > 0)
+        attach(spread(counts), shapes, keys)
+        .where(F.col("bandwidth") > 0)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / (points - 1))
         .withColumn("_z", (F.col("x") - F.col(column)) / F.col("bandwidth"))

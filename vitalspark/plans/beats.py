@@ -9,12 +9,12 @@ from vitalspark.functions.numbers import finite
 from vitalspark.operators import heartbeats
 from vitalspark.operators.asof import label_as_of, label_by_exact_second
 from vitalspark.operators.differences import baseline_reactivity
+from vitalspark.operators.groups import attach, group_sizes
 from vitalspark.operators.ranks import descending, number_rows
-from vitalspark.operators.samples import distinct_samples
-from vitalspark.operators.series import CHUNK, Series, drop_short_series, last_known, per_series, previous
+from vitalspark.operators.series import CHUNK, Series, last_known, per_series, previous
 from vitalspark.operators.standardize import filter_outliers
 from vitalspark.plans.markers import attach_marker_names, flag_recordings, opens_task, task_events
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize, materialize_large
 from vitalspark.sources.schemas import CORRECTED_FILE
 from vitalspark.study import BASELINE, HRV_METRICS, NAMED_SEGMENT, NAMED_SEGMENTS, RECORDING, RECORDINGS, SEGMENT, Study
 
@@ -24,14 +24,9 @@ TASK_BEAT_COLUMNS = (*RECORDING, "seq", "marker", "marker_name", "time", "ibi")
 SegmentWork = Callable[[DataFrame, Series], DataFrame]
 
 
-def usable_beats(beats: DataFrame) -> DataFrame:
-    """Each beat with a finite interval, once."""
-    return distinct_samples(beats.dropna(subset=list(RECORDING)).where(finite("ibi").isNotNull()), RECORDING, ["ibi"])
-
-
 def clocked_beats(beats: DataFrame) -> DataFrame:
     """The usable beats with their ``time`` in whole seconds from the start of the recording."""
-    return heartbeats.beat_clock(usable_beats(beats), RECORDINGS)
+    return heartbeats.beat_clock(heartbeats.beat_frames(beats, RECORDINGS), RECORDINGS)
 
 
 def label_beats(clocked: DataFrame, markers: DataFrame, how: str = "inner") -> DataFrame:
@@ -59,7 +54,7 @@ def markers_without_beat(beats: DataFrame, markers: DataFrame) -> DataFrame:
     seconds = seconds.withColumn("_countdown", F.try_subtract(F.lit(0), "_beat_s")).where(F.isnotnull("_countdown"))
     # Walking backwards in time, a beat sorts before the markers of its second, since its marker is null.
     backwards = Series(RECORDING, ("_countdown", "marker"), null_keys=False)
-    timeline = materialize(events.unionByName(seconds, allowMissingColumns=True))
+    timeline = materialize_large(events.unionByName(seconds, allowMissingColumns=True))
     found = backwards.scan(timeline, next_beat_s=last_known("_beat_s"))
     missed = found.where(F.isnotnull("marker") & ~F.col("next_beat_s").eqNullSafe(F.col("time")))
     return missed.select(*SEGMENT, "time", "marker_name", "next_beat_s")
@@ -100,7 +95,7 @@ def heart_reactivity(summary: DataFrame) -> DataFrame:
 
 def per_task_segment(segments: DataFrame, work: SegmentWork) -> DataFrame:
     """Run ``work`` along every segment of ``task_beats``."""
-    return per_series(materialize(segments.drop(CHUNK, "time")), NAMED_SEGMENT, work)
+    return per_series(materialize_large(segments.drop(CHUNK, "time")), NAMED_SEGMENT, work)
 
 
 def repaired_beats(segments: DataFrame) -> DataFrame:
@@ -144,22 +139,26 @@ def repair_effects(repaired: DataFrame) -> DataFrame:
     )
 
 
-def per_corrected_segment(corrected: DataFrame, study: Study, work: SegmentWork) -> DataFrame:
-    """Run ``work`` along every externally repaired segment file that is long enough.
-
-    The work is keyed by file name, and the keys in the name are parsed only for the rows it returns.
-    """
-    rows = corrected.where(CORRECTED_FILE.matches()).withColumn("ibi", finite("ibi"))
+def _long_enough_files(corrected: DataFrame, study: Study) -> DataFrame:
+    """The keys and sizes of the well-named files that have enough rows. Rows with a null count."""
+    sizes = group_sizes(CORRECTED_FILE.candidates(corrected), ["file_name"])
+    return materialize(CORRECTED_FILE.parse(sizes.where(F.col("_rows") >= study.min_beats)))
 
-    def on_long_enough(files: DataFrame, series: Series) -> DataFrame:
-        return work(drop_short_series(files, series, study.min_beats), series)
 
-    return CORRECTED_FILE.parse(per_series(rows, ["file_name"], on_long_enough))
+def _rows_of(files: DataFrame, corrected: DataFrame) -> DataFrame:
+    keyed = attach(CORRECTED_FILE.candidates(corrected), files, ["file_name"]).where(F.isnotnull("id"))
+    return keyed.select(*SEGMENT, "seq", finite("ibi").alias("ibi"))
 
 
 def corrected_segments(corrected: DataFrame, study: Study) -> DataFrame:
-    """The rows of the externally repaired segments that are long enough, under their keys."""
-    return per_corrected_segment(corrected, study, lambda rows, series: rows)
+    """The rows of the externally repaired segments that are long enough, under the keys in their file names."""
+    return _rows_of(_long_enough_files(corrected, study), corrected)
+
+
+def per_corrected_segment(corrected: DataFrame, study: Study, work: SegmentWork) -> DataFrame:
+    """Run ``work`` along every one of the ``corrected_segments``."""
+    files = _long_enough_files(corrected, study)
+    return per_series(_rows_of(files, corrected), SEGMENT, work, sizes=files)
 
 
 def corrected_metrics(corrected: DataFrame, study: Study) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.numbers import parse_decimal
 from vitalspark.functions.text import extract_keys
 from vitalspark.operators.groups import attach
-from vitalspark.operators.series import CHUNK, Series, row_index
+from vitalspark.operators.series import Series, row_index
 from vitalspark.study import RECORDING
 
 CHANNEL = (*RECORDING, "measurement")
@@ -36,33 +36,38 @@ def classify_exports(files: DataFrame) -> DataFrame:
     return with_export_keys(files).withColumn("status", status)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the ``time`` and ``value`` on each ``line``, in the format that its ``path`` implies."""
-    uniform = F.when(F.col("path").startswith("tsv/"), F.translate("line", ",\t", ".,")).otherwise(F.col("line"))
-    fields = {name: parse_decimal(F.get("_fields", index)) for index, name in enumerate(("time", "value"))}
-    return lines.withColumn("_fields", F.split(uniform, ",", 3)).withColumns(fields).drop("_fields")
-
-
 def has_unreadable_field() -> Column:
     """Whether a parsed line lacks its time or its value."""
     return F.isnull("time") | F.isnull("value")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Samples from ``(path, line_no, line)``: the non-empty lines after the preamble, with ``seq`` per file.
+def _holds_sample(line: Column, line_no: Column) -> Column:
+    return (line_no > PREAMBLE_LINES) & (line != "")
 
-    The text of a line is kept only if one of its fields is unreadable.
-    """
-    data = _with_fields(lines.where((F.col("line_no") > PREAMBLE_LINES) & (F.col("line") != "")))
-    data = data.withColumn("line", F.when(has_unreadable_field(), F.col("line")))
-    return Series(("path",), ("line_no",), null_keys=False).scan(data, seq=row_index()).drop(CHUNK)
+
+def _samples(lines: DataFrame) -> DataFrame:
+    """Read each line in the format that its ``path`` implies. Its text is kept only if a field is unreadable."""
+    uniform = F.when(F.col("path").startswith("tsv/"), F.translate("line", ",\t", ".,")).otherwise(F.col("line"))
+    fields = {name: parse_decimal(F.get("_fields", index)) for index, name in enumerate(("time", "value"))}
+    parsed = lines.withColumn("_fields", F.split(uniform, ",", 3)).withColumns(fields)
+    return parsed.select("path", "line_no", "seq", *fields, F.when(has_unreadable_field(), F.col("line")).alias("line"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Samples from ``(path, line_no, line)``: the non-empty lines after the preamble, with ``seq`` per file."""
+    data = lines.where(_holds_sample(F.col("line"), F.col("line_no")))
+    return _samples(Series(("path",), ("line_no",), null_keys=False).scan(data, seq=row_index()))
 
 
 def parse_contents(files: DataFrame) -> DataFrame:
-    """The same samples from files that are each held whole in a ``content`` cell."""
-    lines = F.split("content", r"\r\n|\r|\n")
-    data = F.filter(lines, lambda line, index: (index >= PREAMBLE_LINES) & (line != ""))
-    return _with_fields(files.select("path", F.posexplode(data).alias("seq", "line"))).drop("line")
+    """The same samples, without a shuffle, from files that are each held whole in a ``content`` cell."""
+    lines = F.transform(
+        F.split("content", r"\r\n?|\n"),
+        lambda line, index: F.struct(line.alias("line"), (index + 1).cast("long").alias("line_no")),
+    )
+    data = F.filter(lines, lambda numbered: _holds_sample(numbered.line, numbered.line_no))
+    rows = files.select("path", F.posexplode(data).alias("seq", "_line"))
+    return _samples(rows.select("path", F.col("seq").cast("long"), "_line.*"))
 
 
 def last_time() -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from vitalspark.functions.numbers import floor_div
 from vitalspark.operators.drift import detrend_then_downsample, downsample_then_detrend, wave_frames
 from vitalspark.operators.groups import attach
-from vitalspark.operators.heartbeats import beat_clock, rmssd_and_heart_rate
+from vitalspark.operators.heartbeats import rmssd_and_heart_rate
 from vitalspark.operators.peaks import TOLERANCE, detect_peaks, peak_intervals
 from vitalspark.operators.ranks import quantiles
-from vitalspark.operators.samples import Rates
-from vitalspark.operators.series import CHUNK, Series, per_series
-from vitalspark.plans.beats import label_beats, repaired_summary
-from vitalspark.runtime import materialize
+from vitalspark.operators.rates import Rates
+from vitalspark.operators.series import CHUNK, Series
+from vitalspark.plans.beats import repaired_summary, task_beats
+from vitalspark.runtime import materialize, materialize_large, spread
 from vitalspark.study import RECORDING, RECORDINGS, Study
 
 # Thresholds tried for each recording, as shares of its typical beat height; the preferred ones come first.
@@ -58,8 +58,7 @@ def pulse_intervals(samples: DataFrame, study: Study) -> DataFrame:
 def pulse_variability(samples: DataFrame, markers: DataFrame, study: Study) -> DataFrame:
     """The whole protocol: peaks, task segments, artifact repair, both metric domains, outlier removal."""
     intervals = materialize(pulse_intervals(samples, study).drop("peak_time"))
-    segments = label_beats(materialize(beat_clock(intervals, RECORDINGS)), markers)
-    return repaired_summary(segments, study).drop("n_repaired")
+    return repaired_summary(task_beats(intervals, markers), study).drop("n_repaired")
 
 
 def threshold_sweep(samples: DataFrame, study: Study, thresholds: Sequence[int]) -> DataFrame:
@@ -75,14 +74,14 @@ def threshold_sweep(samples: DataFrame, study: Study, thresholds: Sequence[int])
 
 def _candidate_peaks(samples: DataFrame, study: Study) -> DataFrame:
     """The peaks at each ``candidate`` threshold, with the recording's typical beat height ``amplitude``."""
-    crests = materialize(corrected_wave(samples, study).where(F.col("corrected") > TOLERANCE).drop("time"))
+    crests = materialize_large(corrected_wave(samples, study).where(F.col("corrected") > TOLERANCE).drop("time"))
     stretch = floor_div("seq", AMPLITUDE_WINDOW_S * study.pulse_target_hz)
     maxima = crests.groupBy(*RECORDING, stretch).agg(F.max("corrected").alias("corrected"))
     amplitudes = materialize(quantiles(maxima, RECORDING, "corrected", {"amplitude": 0.5}))
 
     threshold = F.get(F.lit(list(THRESHOLD_SHARES)), "candidate") * F.col("amplitude")
     candidates = F.explode(F.sequence(F.lit(0), F.lit(len(THRESHOLD_SHARES) - 1)))
-    wave = attach(crests, amplitudes, RECORDING).repartition(*RECORDING, CHUNK).withColumn("candidate", candidates)
+    wave = spread(attach(crests, amplitudes, RECORDING), *RECORDING, CHUNK).withColumn("candidate", candidates)
     peaks = detect_peaks(wave, RECORDINGS.split_by("candidate"), threshold, study.pulse_target_hz)
     return materialize(attach(peaks, amplitudes, RECORDING).withColumn("threshold", threshold))
 

@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.operators.frames import chunked_frames, count_samples, count_so_far, latest_value, scan_frames
 from vitalspark.operators.groups import named
-from vitalspark.operators.samples import count_samples, distinct_samples
-from vitalspark.operators.series import last_known, running_sum
 from vitalspark.operators.summaries import count_by
 from vitalspark.operators.tables import union_sources
 from vitalspark.sources.schemas import FileName
@@ -17,11 +16,9 @@ from vitalspark.study import RECORDING, RECORDINGS
 def signal_faults(samples: DataFrame) -> DataFrame:
     """Per recording: repeats, missing values, the longest dropout, clock faults and the range of values."""
     missing = F.isnull("value")
-    scanned = RECORDINGS.scan(
-        distinct_samples(samples.dropna(subset=list(RECORDING)), RECORDING, ["time", "value"]),
-        _good_so_far=running_sum((~missing).cast("long")),
-        _time_before=last_known("time", inclusive=False),
-    )
+    columns = ["time", "value"]
+    running = {"_good_so_far": count_so_far("value"), "_time_before": latest_value("time", inclusive=False)}
+    scanned = scan_frames(chunked_frames(samples, RECORDINGS, columns), RECORDINGS, columns, **running)
     # The missing samples of one dropout are those with the same number of good samples before them.
     stretches = scanned.groupBy(*RECORDING, F.when(missing, F.col("_good_so_far"))).agg(
         *named(_missing=F.count_if(missing), _faults=F.count_if(F.col("time") <= F.col("_time_before"))),
@@ -41,9 +38,7 @@ def samples_per_recording(samples: DataFrame) -> DataFrame:
 
 def files_per_recording(lines: DataFrame, family: FileName) -> DataFrame:
     """The number ``n`` of well-named files of each recording."""
-    well_named = F.first(family.matches()).alias("_well_named")
-    names = lines.select("file_name").distinct().groupBy("file_name").agg(well_named).where("_well_named")
-    return count_by(family.parse(names), RECORDING)
+    return count_by(family.parse(lines.select("file_name").distinct()), RECORDING)
 
 
 def side_by_side(counts: Mapping[str, DataFrame]) -> DataFrame:

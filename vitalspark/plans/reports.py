@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import finite
 from vitalspark.functions.text import clean_metric_name
+from vitalspark.operators.groups import named
 from vitalspark.operators.reshape import pivot_features, pivot_metrics
 from vitalspark.operators.standardize import filter_outliers
 from vitalspark.plans.beats import without_outliers
@@ -13,30 +14,39 @@ from vitalspark.sources.schemas import REPORT_FILE
 from vitalspark.study import HEART_MEASURES, HRV_METRICS, NAMED_SEGMENT, Study
 
 UNITS = dict(zip(HRV_METRICS, ("ms", "bpm", "ms", "s", "ms^2", "ms^2", "%"), strict=True))
+REMEMBERED_LABELS = 100
 
 
 def _metric_lines(reports: DataFrame) -> DataFrame:
-    lines = reports.where(REPORT_FILE.matches())
-    return lines.select("file_name", "seq", clean_metric_name("variable").alias("metric"), finite("value").alias("value"))
+    """The lines with their cleaned ``metric``. Labels repeat endlessly, so the usual ones are cleaned only once."""
+    labels = reports.select("variable").dropna().distinct().limit(REMEMBERED_LABELS)
+    cleaned = labels.groupBy(clean_metric_name("variable")).agg(F.collect_list("variable")).collect()
+    metric = F.when(F.isnull("variable"), None)
+    for name, spellings in sorted(cleaned):
+        metric = metric.when(F.col("variable").isin(*sorted(spellings)), name)
+    metric = metric.otherwise(clean_metric_name("variable"))
+    return reports.select("file_name", "seq", metric.alias("metric"), finite("value").alias("value"))
 
 
 def reported_metrics(reports: DataFrame, *extra: Column) -> DataFrame:
     """One row per well-named report, with a column per metric and any ``extra`` aggregates of its lines."""
-    return REPORT_FILE.parse(pivot_metrics(_metric_lines(reports), ["file_name"], "metric", HRV_METRICS, *extra))
+    files = pivot_metrics(_metric_lines(reports), ["file_name"], "metric", HRV_METRICS, *extra)
+    return REPORT_FILE.parse(files).drop("file_name")
 
 
 def report_problems(reports: DataFrame) -> DataFrame:
     """The files that are ignored for their name, and the metrics that a file gives on two different lines."""
-    ignored = reports.where(~REPORT_FILE.matches()).select("file_name").distinct()
-    doubled = (
-        _metric_lines(reports)
-        .groupBy("file_name", "metric")
-        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-        .where(F.when(F.col("first_seq") < F.col("last_seq"), F.col("metric").isin(*HRV_METRICS)))
-    )
-    return doubled.withColumn("problem", F.lit("repeated_metric")).unionByName(
-        ignored.withColumn("problem", F.lit("ignored_file")), allowMissingColumns=True
-    )
+
+    def lines_of(metric: str) -> Column:
+        seq = F.when(F.col("metric") == metric, F.col("seq"))
+        return F.struct(*named(metric=F.lit(metric), first_seq=F.min(seq), last_seq=F.max(seq)))
+
+    files = _metric_lines(reports).groupBy("file_name").agg(F.array(*map(lines_of, HRV_METRICS)).alias("_metrics"))
+    used = F.col("_used")
+    repeated = F.filter("_metrics", lambda lines: used & (lines.first_seq < lines.last_seq))
+    found = files.withColumn("_used", REPORT_FILE.matches()).select("file_name", "_used", F.inline_outer(repeated))
+    problem = F.when(~used, "ignored_file").when(F.isnotnull("metric"), "repeated_metric")
+    return found.withColumn("problem", problem).where(F.isnotnull("problem")).drop("_used")
 
 
 def report_summary(reports: DataFrame, study: Study) -> DataFrame:

@@ -9,7 +9,7 @@ from vitalspark.operators.asof import label_as_of
 from vitalspark.operators.differences import baseline_reactivity, mean_of_steps, rises
 from vitalspark.operators.groups import attach
 from vitalspark.operators.ranks import descending, distinct_levels, number_rows
-from vitalspark.operators.samples import Rates, downsample
+from vitalspark.operators.rates import Rates, downsample
 from vitalspark.operators.series import Series, per_series
 from vitalspark.operators.standardize import zscore
 from vitalspark.plans.markers import closes_task, task_events
@@ -32,7 +32,8 @@ def reduced_skin(samples: DataFrame, study: Study) -> DataFrame:
 
 def task_samples(reduced: DataFrame, markers: DataFrame) -> DataFrame:
     """The reduced samples that follow a marker other than a task's end, with its ``marker`` and ``marker_name``."""
-    return label_as_of(reduced, task_events(markers, ~closes_task()), RECORDINGS, "marker", F.col("in_task")).drop("in_task")
+    events = task_events(markers, ~closes_task())
+    return label_as_of(reduced, events, RECORDINGS, "marker", F.col("in_task"), dense=True).drop("in_task")
 
 
 def task_increases(reduced: DataFrame, markers: DataFrame) -> DataFrame:

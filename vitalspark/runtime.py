@@ -66,6 +66,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_large(df: DataFrame) -> DataFrame:
+    """``materialize`` for samples and beats. Parquet costs more to set up, but is smaller and read by column."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Repartition rows that stand for far more work than their bytes suggest.
+
+    Adaptive execution would merge their partitions by size, so the number is fixed: at the session's
+    shuffle partitions if it sets them, else at one per core.
+    """
+    spark = df.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return df.repartition(int(partitions), *columns)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

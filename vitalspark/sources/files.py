@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from vitalspark import filesystem
 from vitalspark.operators.groups import attach
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize, materialize_large, spread
 
 # Quoting as in RFC 4180, with the spaces in a cell left alone.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -46,7 +46,7 @@ def list_files(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
         return folders.select("path").mapInArrow(visit, LISTING)
 
     top = materialize(entries(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), recursive=False))
-    below = entries(top.where("is_folder").repartition(spark.sparkContext.defaultParallelism), recursive=True)
+    below = entries(spread(top.where("is_folder")), recursive=True)
     wanted = ~F.col("is_folder") & F.substring_index("path", "/", -1).rlike(pattern)
     return top.union(below).where(wanted).drop("is_folder")
 
@@ -61,7 +61,7 @@ def with_file_order(scan: DataFrame, depth: int = 1, across_files: bool = False)
     splits supplies the offsets. The scan is stored first, since a second scan might be split differently.
     """
     split = ["_path", "_split"]
-    rows = materialize(
+    rows = materialize_large(
         scan.select(
             "*",
             F.substring_index("_metadata.file_path", "/", -depth).alias("_path"),

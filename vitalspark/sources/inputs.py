@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from vitalspark import filesystem
 from vitalspark.functions.text import bare_session
+from vitalspark.operators.groups import attach
 from vitalspark.operators.series import CHUNK, Series, row_index
 from vitalspark.sources.files import read_series_files, read_sheet, with_file_order
 from vitalspark.sources.schemas import BEATS_FILE, PULSE_FILE, SCHEMAS, SKIN_FILE, FileName
@@ -19,7 +20,8 @@ SIGNAL_FILES = {"pulse_samples": PULSE_FILE, "skin_samples": SKIN_FILE}
 def read_keyed_files(spark: SparkSession, folder: str, family: FileName, schema: str) -> DataFrame:
     """A folder's headerless files of one family, with keys from the names and ``seq`` from the lines."""
     lines = read_series_files(spark, folder, schema, glob=family.template.replace("{}", "*"))
-    return family.parse(lines.where(family.matches()))
+    keys = family.parse(lines.select("file_name").distinct())
+    return attach(lines, keys, ["file_name"]).where(F.isnotnull("id")).drop("file_name")
 
 
 def read_combined_signal(spark: SparkSession, path: str) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark import filesystem
-from vitalspark.plans.exports import EXPORT_PATH, FORMATS, classify_exports, parse_lines
-from vitalspark.runtime import concurrently, materialize, scratch_folder
+from vitalspark.plans.exports import EXPORT_PATH, FORMATS, classify_exports, parse_contents, parse_lines
+from vitalspark.runtime import concurrently, materialize, materialize_large, scratch_folder
 from vitalspark.sources.files import list_files, with_file_order
 from vitalspark.sources.inputs import has_table, read_input
 from vitalspark.sources.sinks import write_text_blocks
 
 EXPORTS = "device_exports"
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+WHOLE_FILE_BYTES = 8 << 20
 
 
 def list_exports(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
@@ -31,17 +33,28 @@ def _export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The samples in all export files, read line by line however large a file is, and the files' manifest."""
+def _read_samples(spark: SparkSession, root: str, whole_file_bytes: int) -> DataFrame:
+    folders = [f"{root}/{name}" for name in FORMATS if filesystem.exists(spark, f"{root}/{name}")]
+    files = spark.read.format("binaryFile").schema(BINARY_FILES).load(folders, pathGlobFilter="*.txt")
+    is_small = F.col("length") <= whole_file_bytes
+    contents = files.where(is_small).select(F.substring_index("path", "/", -2).alias("path"), F.col("content").cast("string"))
+    samples = parse_contents(contents)
 
-    def samples() -> DataFrame:
-        root = _export_folder(spark, data_dir)
-        folders = [f"{root}/{name}" for name in FORMATS if filesystem.exists(spark, f"{root}/{name}")]
-        lines = with_file_order(spark.read.schema("line string").text(folders), depth=2)
+    names = files.where(~is_small).select(F.substring_index("path", "/", -2).alias("name"))
+    if large := [f"{root}/{row.name}" for row in names.where(F.col("name").rlike(EXPORT_PATH)).collect()]:
+        lines = with_file_order(spark.read.schema("line string").text(large), depth=2)
         numbered = lines.select(F.col("file_name").alias("path"), (F.col("seq") + 1).alias("line_no"), "line")
-        return materialize(parse_lines(numbered))
+        samples = samples.unionByName(parse_lines(numbered))
+    return materialize_large(samples)
 
-    def manifest() -> DataFrame:
-        return materialize(classify_exports(list_exports(spark, data_dir).select("path")))
 
-    return tuple(concurrently(spark, [samples, manifest]))
+def read_exports(spark: SparkSession, data_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The samples in all export files, and the files' manifest.
+
+    A file of up to ``whole_file_bytes`` is read in one piece. A larger one is read line by line in many tasks.
+    """
+    steps = [
+        lambda: _read_samples(spark, _export_folder(spark, data_dir), whole_file_bytes),
+        lambda: materialize(classify_exports(list_exports(spark, data_dir).select("path"))),
+    ]
+    return tuple(concurrently(spark, steps))

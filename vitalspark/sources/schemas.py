@@ -59,10 +59,20 @@ class FileName:
         """Whether a row's ``file_name`` belongs to the family."""
         return F.col("file_name").rlike(self.pattern)
 
+    def candidates(self, df: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` starts and ends as it should: a cheap test that reaches the scan."""
+        start, *_, end = self.template.split("{}")
+        return df.where(F.col("file_name").startswith(start) & F.col("file_name").endswith(end))
+
     def parse(self, df: DataFrame) -> DataFrame:
-        """Replace ``file_name`` by the keys in it."""
+        """The rows whose ``file_name`` belongs to the family, with its keys in front.
+
+        Call it on one row per file. A generator drops the other names, because Spark would push a filter down
+        to the scan and match every line.
+        """
         keys = extract_keys("file_name", self.pattern, {key: KEY_FORMS[key][1] for key in self.keys})
-        return df.select(*(value.alias(key) for key, value in keys.items()), "*").drop("file_name")
+        found = F.struct(*(value.alias(key) for key, value in keys.items()))
+        return df.select(F.inline(F.when(self.matches(), F.array(found))), "*")
 
 
 CHANNEL_FILE = FileName("{}_{}_{}.txt", (*RECORDING, "measurement"))

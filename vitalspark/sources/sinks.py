@@ -58,6 +58,14 @@ def write_text_blocks(blocks: DataFrame, folder: str, separator: str = "", endin
     ordered.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
+def _plain_name(name: str) -> Column:
+    """The name with the characters that no file name may hold written as in a URL."""
+    escaped = F.col(name)
+    for character in "%/\0":
+        escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return escaped
+
+
 def write_series_files(
     df: DataFrame,
     folder: str,
@@ -82,4 +90,4 @@ def write_series_files(
         .agg(F.array_join(lines, row_separator).alias("text"))
     )
     suffix = F.when(F.col("_part") > 0, F.format_string(PART_FORMAT, "_part"))
-    write_text_blocks(blocks.withColumn("name", F.concat_ws("", "name", suffix)), folder, row_separator, "\n")
+    write_text_blocks(blocks.withColumn("name", F.concat_ws("", _plain_name("name"), suffix)), folder, row_separator, "\n")

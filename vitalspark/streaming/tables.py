@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import finite
-from vitalspark.operators import heartbeats, peaks, samples
+from vitalspark.operators import heartbeats, peaks
 from vitalspark.operators.differences import merge_step_digests, rises, step_digests
 from vitalspark.operators.drift import detrend_then_downsample, wave_frames
+from vitalspark.operators.frames import merge_frames
+from vitalspark.operators.rates import block_frames, block_means
 from vitalspark.operators.series import CHUNK, chunk_of
 from vitalspark.plans import beats, exports, pulse, reports, skin
 from vitalspark.plans.markers import attach_marker_names
-from vitalspark.runtime import CHUNK_ROWS, concurrently, materialize, row_limit
+from vitalspark.runtime import CHUNK_ROWS, concurrently, materialize, materialize_large, row_limit, spread
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import REPORT_FILE, SCHEMAS
@@ -49,7 +50,7 @@ class LiveRecordings(LiveTable):
         new = materialize(new.select(*exports.CHANNEL, "path", "content"))
         touched = new.select(*exports.CHANNEL).distinct()
         files = new.unionByName(self.files.read(touched).join(new.select("path"), "path", "anti"))
-        files = materialize(files.repartition(self.results.spark.sparkContext.defaultParallelism))
+        files = materialize(spread(files, "path"))
 
         def rebuild() -> None:
             parsed = materialize(exports.parse_contents(files))
@@ -71,15 +72,15 @@ class LiveSkinBlocks(LiveTable):
 
     def completed(self, batch: DataFrame) -> DataFrame:
         """The blocks of every chunk that the batch touches, with the stored samples merged in."""
-        new = samples.block_frames(batch, RECORDING, self.rates)
+        new = block_frames(batch, RECORDING, self.rates)
         new = materialize(new.withColumn(CHUNK, chunk_of("block", row_limit(batch, CHUNK_ROWS))))
-        return materialize(samples.merge_frames(new.unionByName(self.blocks.read(_chunks(new))), "value", self.rates.slots))
+        return materialize(merge_frames(new.unionByName(self.blocks.read(_chunks(new))), "value", self.rates.slots))
 
     def absorb(self, batch: DataFrame) -> None:
         self.blocks.replace(self.completed(batch))
 
     def read(self) -> DataFrame:
-        return samples.block_means(self.blocks.read(), RECORDING, self.rates)
+        return block_means(self.blocks.read(), RECORDING, self.rates)
 
 
 class LiveSkinRises(LiveTable):
@@ -98,7 +99,7 @@ class LiveSkinRises(LiveTable):
     def _update(self, blocks: DataFrame) -> None:
         touched = materialize(_chunks(blocks))
         markers = self.markers.join(touched, list(RECORDING), "semi")
-        labelled = skin.task_samples(samples.block_means(blocks, RECORDING_CHUNK, self.samples.rates), markers)
+        labelled = skin.task_samples(block_means(blocks, RECORDING_CHUNK, self.samples.rates), markers)
         self.digests.replace(step_digests(labelled, NAMED_SEGMENTS, "value", rises), touched)
         merged = merge_step_digests(self.digests.read(_recordings(touched)), NAMED_SEGMENT, rises)
         self.rises.replace(merged.withColumnsRenamed({"n_steps": "n_diffs", "mean_term": "pos_change"}), touched)
@@ -123,13 +124,12 @@ class LiveSegmentHrv(LiveTable):
         self.segments = KeyedTable(results, "segments", f"{SEGMENT_KEYS}, {metrics}", RECORDING)
 
     def absorb(self, batch: DataFrame) -> None:
-        new = samples.fold_frames(batch.where(finite("ibi").isNotNull()), RECORDING, ["ibi"])
-        new = materialize(samples.with_frame_chunks(new))
+        new = materialize(heartbeats.beat_frames(batch, RECORDINGS))
         changed_from = new.groupBy(*RECORDING).agg(F.min(CHUNK).alias("_changed_from"))
         known = materialize(self.digests.read(_recordings(new)).join(changed_from, list(RECORDING)))
         is_settled = F.col(CHUNK) < F.col("_changed_from")
         stale = _chunks(new).union(_chunks(known.where(~is_settled)))
-        frames = materialize(samples.merge_frames(new.unionByName(self.beats.read(stale)), "ibi"))
+        frames = materialize(merge_frames(new.unionByName(self.beats.read(stale)), "ibi"))
 
         settled = known.where(is_settled).drop("_changed_from")
         fresh = materialize(self._digests(frames, settled))
@@ -148,9 +148,9 @@ class LiveSegmentHrv(LiveTable):
     def _digests(self, frames: DataFrame, settled: DataFrame) -> DataFrame:
         """Digest the stale chunks, beats outside tasks included, since those keep the clock running too."""
         # One stand-in beat, as long as all settled chunks together, starts each recording's clock.
-        lead_in = settled.groupBy(*RECORDING).agg(F.max(CHUNK).alias(CHUNK), F.sum("value_total").alias("ibi"))
-        rows = samples.unfold_frames(frames, ["ibi"]).unionByName(lead_in, allowMissingColumns=True)
-        clocked = materialize(heartbeats.beat_clock(rows, RECORDINGS).where(F.isnotnull("seq")))
+        lead_in = settled.groupBy(*RECORDING).agg(F.max(CHUNK).alias(CHUNK), F.array(F.sum("value_total")).alias("ibi"))
+        clocked = heartbeats.beat_clock(frames.unionByName(lead_in, allowMissingColumns=True), RECORDINGS)
+        clocked = materialize_large(clocked.where(F.isnotnull("seq")))
         markers = self.markers.join(_recordings(frames), list(RECORDING), "semi")
         return heartbeats.beat_digests(beats.label_beats(clocked, markers, how="left"), NAMED_SEGMENTS)
 
@@ -177,7 +177,7 @@ class LivePulseIntervals(LiveTable):
     def absorb(self, batch: DataFrame) -> None:
         new = materialize(wave_frames(batch, RECORDING, self.rates))
         touched = materialize(_chunks(new))
-        frames = materialize(samples.merge_frames(new.unionByName(self.frames.read(touched)), "value"))
+        frames = materialize(merge_frames(new.unionByName(self.frames.read(touched)), "value"))
         concurrently(self.results.spark, [lambda: self._update(frames, touched), lambda: self.frames.replace(frames, touched)])
 
     def _update(self, frames: DataFrame, touched: DataFrame) -> None:
