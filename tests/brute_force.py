@@ -351,12 +351,21 @@ def participant_intercepts(data_dir: str) -> pd.DataFrame:
     return _stacked({key: table(fit) for key, fit in _trial_fits(data_dir).items()}, ["measure", "task"])
 
 
-def model_comparison(data_dir: str) -> pd.DataFrame:
+def _mixed_fits(data_dir: str) -> dict[tuple, DenseMixedFit]:
     fits = {("mixed_trial_effects", *key): fit for key, fit in _trial_fits(data_dir).items()}
     fits |= {("mixed_task_trauma", measure, "ALL"): fit for measure, fit in _trauma_fits(data_dir).items()}
-    fits["mixed_label_session", "rmssd", "ALL"] = _label_fit(data_dir)
+    return fits | {("mixed_label_session", "rmssd", "ALL"): _label_fit(data_dir)}
+
+
+def model_coefficients(data_dir: str) -> pd.DataFrame:
+    mixed = _stacked({key: fit.tests() for key, fit in _mixed_fits(data_dir).items()}, ["model", "measure", "task"])
+    linear = moderated_regression(data_dir).assign(model="moderated_regression", task="AAP")
+    return pd.concat([mixed, linear[mixed.columns]])
+
+
+def model_comparison(data_dir: str) -> pd.DataFrame:
     rows = []
-    for key, fit in fits.items():
+    for key, fit in _mixed_fits(data_dir).items():
         (person, *trial, noise), fixed = fit.variances, fit.predicted.var(ddof=1)
         random, total = person + sum(trial), fixed + fit.variances.sum()
         shares = random / (random + noise), fixed / total, (fixed + random) / total

@@ -1,6 +1,5 @@
 """Helpers for building small tables and comparing results."""
 
-import math
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,8 +7,11 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark import definitions, runtime
@@ -69,13 +71,16 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-10) ->
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]
-    for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist(), strict=True):
-        for name, value in found.items():
-            if name in inexact and value is not None and wanted[name] is not None:
-                same = math.isclose(value, wanted[name], rel_tol=1e-10, abs_tol=tolerance)
-            else:
-                same = value == wanted[name]
-            assert same, f"{name} differs: {found}, expected {wanted}"
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        found, wanted = actual[name], expected[name].cast(actual[name].type)
+        if name in inexact:
+            same = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=0)
+            same |= np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=0, atol=tolerance)
+        else:
+            same = pc.equal(found, wanted).fill_null(False).to_numpy()
+        for row in np.flatnonzero(~(same | found.is_null().to_numpy() & wanted.is_null().to_numpy())):
+            pytest.fail(f"{name} differs: {actual.slice(row, 1).to_pylist()}, expected {expected.slice(row, 1).to_pylist()}")
 
 
 def column(df: DataFrame, name: str, *order: str) -> list:

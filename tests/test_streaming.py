@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.awkward_study import awkward_tables, write_tables
-from tests.support import assert_same_rows, run_definition, settings
+from tests.awkward_study import PREAMBLE, awkward_tables, write_tables
+from tests.support import assert_same_rows, column, run_definition, settings, write_files
 from vitalspark.runtime import CHUNK_ROWS
 from vitalspark.sources.inputs import read_input
+from vitalspark.sources.recorder import watch_exports
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import SCHEMAS
 from vitalspark.streaming import tables
@@ -72,6 +73,14 @@ def test_live_table_is_current_after_each_batch_and_recovers(spark: SparkSession
         assert_same_rows(run(Results(spark, state)), run_definition(name, awkward))
 
 
+def test_a_late_first_piece_in_a_watched_folder_moves_the_second(spark: SparkSession, tmp_path: Path) -> None:
+    table = tables.LiveRecordings(Results(spark, str(tmp_path / "state")))
+    for piece, times in [(2, [0, 0.5]), (1, [0, 0.5, 0.5, 1])]:
+        root = write_files(tmp_path / "exports", {f"csv/1S_AAP_BVP_{piece}.txt": PREAMBLE + "0,1\n0.5,2\n"})
+        table.follow(watch_exports(spark, root)).awaitTermination()
+        assert column(table.read(), "time") == times
+
+
 def test_lines_of_badly_named_reports_are_set_aside_once(spark: SparkSession, tmp_path: Path, awkward: str) -> None:
     table = tables.LiveReportMetrics(Results(spark, str(tmp_path)), read_input(spark, awkward, "task_markers"))
     lines = [("notes.txt", seq, "RMSSD", 4.0, "ms") for seq in range(3)]

@@ -35,6 +35,18 @@ def _label_model(segments: DataFrame, data_dir: str) -> MixedModels:
     return inference.label_model(attach_marker_names(segments, read_input(segments.sparkSession, data_dir, "task_markers")))
 
 
+def _all_models(spark: SparkSession, data_dir: str, study: Study) -> inference.ModelComparison:
+    segments = _segments(spark, data_dir, study)
+    analysis = materialize(_analysis_of(segments, data_dir, study))
+    mixed = {
+        "mixed_trial_effects": partial(inference.trial_models, analysis),
+        "mixed_task_trauma": partial(inference.trauma_models, analysis),
+        "mixed_label_session": partial(_label_model, segments, data_dir),
+    }
+    moderation, *families = concurrently(spark, partial(inference.Moderation, analysis), *mixed.values())
+    return inference.ModelComparison(spark, dict(zip(mixed, families, strict=True)), moderation)
+
+
 def _task_probabilities(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     lines, markers = read_input(spark, data_dir, "hrv_reports", study), read_input(spark, data_dir, "task_markers")
     return inference.task_probabilities(reports.named_report_summary(lines, markers, study))
@@ -74,6 +86,11 @@ def participant_features(
     return select_columns(cohort.participant_features(read_input(spark, data_dir, "participants"), wide), keep, drop, rename)
 
 
+def participant_measures(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Give one row per subject, measure, task and trial with the covariates: the long form that charts start from."""
+    return cohort.long_measures(participant_features(spark, data_dir, study))
+
+
 def trial_profile(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Give the mean and standard error of each heart measure over the trials of both tasks."""
     return descriptives.trial_profile(_analysis(spark, data_dir, study))
@@ -155,21 +172,18 @@ def model_comparison(spark: SparkSession, data_dir: str, study: Study = STUDY, o
 
     Saves ``model_comparison``, and the coefficients of all fits as ``model_coefficients``.
     """
-    segments = _segments(spark, data_dir, study)
-    analysis = materialize(_analysis_of(segments, data_dir, study))
-    mixed = {
-        "mixed_trial_effects": partial(inference.trial_models, analysis),
-        "mixed_task_trauma": partial(inference.trauma_models, analysis),
-        "mixed_label_session": partial(_label_model, segments, data_dir),
-    }
-    moderation, *families = concurrently(spark, [partial(inference.Moderation, analysis), *mixed.values()])
-    comparison = inference.ModelComparison(spark, dict(zip(mixed, families, strict=True)), moderation)
+    comparison = _all_models(spark, data_dir, study)
     results, table = Results(spark, output_dir), comparison.table()
     results.save_csv("model_coefficients", comparison.coefficients())
     results.save_csv("model_comparison", table)
     return table
 
 
+def model_coefficients(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Give the coefficients, tests and intervals of all fitted models in one table."""
+    return _all_models(spark, data_dir, study).coefficients()
+
+
 def classify_task_segments(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:
@@ -212,4 +226,5 @@ def build_report_tables(
     def save(name: str) -> tuple[str, int]:
         return name, results.save_table(name, tables[name]()).count()
 
-    return small_table(spark, concurrently(spark, [partial(save, name) for name in tables]), "table_name string, n_rows long")
+    counts = concurrently(spark, *(partial(save, name) for name in tables))
+    return small_table(spark, counts, "table_name string, n_rows long")

@@ -9,7 +9,7 @@ from vitalspark.operators.reshape import nest_series, unnest_series
 from vitalspark.operators.summaries import approx_percentiles
 from vitalspark.plans import beats
 from vitalspark.plans.markers import clean_markers, flag_recordings
-from vitalspark.runtime import materialize, materialize_large
+from vitalspark.runtime import concurrently, materialize, materialize_large
 from vitalspark.sources.inputs import read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
@@ -80,7 +80,7 @@ def repaired_hrv_summary(spark: SparkSession, data_dir: str, study: Study = STUD
 
 def artifact_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each recording how many beats needed repair and how much that changed its RMSSD."""
-    return beats.repair_effects(beats.repaired_beats(_task_beats(spark, data_dir)))
+    return beats.repair_effects(_task_beats(spark, data_dir))
 
 
 def rolling_hrv(spark: SparkSession, data_dir: str, window_s: int = 30, hop_s: int = 15) -> DataFrame:
@@ -131,10 +131,14 @@ def refresh_hrv_after_recoding(
     """
     raw, markers = _inputs(spark, data_dir)
     table = KeyedTable(Results(spark, output_dir), "segment_metrics", SUMMARY_SCHEMA, RECORDING)
-    if table.is_new():
-        table.replace(materialize(beats.segment_metrics(raw, markers, study)))
 
-    coded = materialize(clean_markers(*read_inputs(spark, data_dir, SHEETS), study.excluded_ids))
-    recoded = broadcast_if_small(coded.select(*RECORDING).distinct())
-    table.replace(beats.segment_metrics(raw.join(recoded, list(RECORDING), "semi"), coded, study), units=coded)
+    def recompute() -> tuple[DataFrame, DataFrame]:
+        coded = materialize(clean_markers(*read_inputs(spark, data_dir, SHEETS), study.excluded_ids))
+        affected = raw.join(broadcast_if_small(coded.select(*RECORDING).distinct()), list(RECORDING), "semi")
+        return coded, materialize(beats.segment_metrics(affected, coded, study))
+
+    (coded, fresh), _ = concurrently(
+        spark, recompute, lambda: table.start_with(lambda: materialize(beats.segment_metrics(raw, markers, study)))
+    )
+    table.replace(fresh, units=coded)
     return flag_recordings(beats.without_outliers(table.read(), study), coded, "recoded")

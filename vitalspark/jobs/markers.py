@@ -29,7 +29,7 @@ def clean_markers(spark: SparkSession, data_dir: str, study: Study = STUDY, outp
             return sheet
         return read_sheet(spark, results.save_csv(name, sheet, na=""), SCHEMAS[name])
 
-    sheets = concurrently(spark, [partial(from_export, name) for name in SHEETS])
+    sheets = concurrently(spark, *(partial(from_export, name) for name in SHEETS))
     saved = results.save_csv("markers", markers.clean_markers(*sheets, study.excluded_ids), na="")
     return read_csv_table(spark, saved, SCHEMAS["task_markers"], na="")
 
@@ -42,9 +42,11 @@ def upsert_markers(spark: SparkSession, data_dir: str, study: Study = STUDY, out
     """
     original = read_input(spark, data_dir, "task_markers")
     table = KeyedTable(Results(spark, output_dir), "marker_table", SCHEMAS["task_markers"], RECORDING)
-    if table.is_new():
-        table.replace(original)
-    coded = materialize(markers.clean_markers(*read_inputs(spark, data_dir, SHEETS), study.excluded_ids))
+    coded, _ = concurrently(
+        spark,
+        lambda: materialize(markers.clean_markers(*read_inputs(spark, data_dir, SHEETS), study.excluded_ids)),
+        lambda: table.start_with(lambda: original),
+    )
     table.replace(coded)
 
     merged = markers.flag_recordings(markers.flag_recordings(table.read(), coded, "_coded"), original, "_known")

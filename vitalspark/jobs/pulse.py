@@ -32,7 +32,7 @@ def correct_pulse_drift(
 def check_pulse_drift(
     spark: SparkSession, data_dir: str, study: Study = STUDY, participant: str | None = None, session: str | None = None
 ) -> DataFrame:
-    """Show wave, drift and corrected wave side by side, for all recordings or one, to judge the correction."""
+    """Show wave, drift and corrected wave side by side, for all recordings or one, to check the correction."""
     samples = select_cohort(read_input(spark, data_dir, "pulse_samples"), id=participant, session=session)
     return pulse.drift_view(samples, study)
 

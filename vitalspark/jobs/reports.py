@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.models.correlation import correlation_matrix, rank_columns
+from vitalspark.models.correlation import approx_rank_correlations
 from vitalspark.operators.reshape import stack_columns
 from vitalspark.operators.standardize import trim_until_stable, zscore
 from vitalspark.operators.summaries import boxplot_stats, histogram, mean_se
@@ -57,7 +57,7 @@ def hrv_from_reports(spark: SparkSession, data_dir: str, study: Study = STUDY, o
         return summary
 
     summary, _ = concurrently(
-        spark, [summarise, lambda: results.save_csv("report_problems", report_problems(spark, data_dir, study))]
+        spark, summarise, lambda: results.save_csv("report_problems", report_problems(spark, data_dir, study))
     )
     return summary
 
@@ -115,15 +115,15 @@ def hrv_histograms(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
 
 
 def approx_metric_rank_correlations(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Give the rank correlations among all segment metrics, such as RMSSD against high-frequency power."""
-    return correlation_matrix(rank_columns(_summary(spark, data_dir, study), SEGMENT, HRV_METRICS), HRV_METRICS, "metric")
+    """Estimate the rank correlations among all segment metrics to within 0.01, without sorting the cohort."""
+    return approx_rank_correlations(_summary(spark, data_dir, study), SEGMENT, HRV_METRICS, "metric")
 
 
 def route_agreement(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Reconcile the metrics computed here from repaired beats with those in the external reports."""
     corrected = read_input(spark, data_dir, "corrected_beats")
     routes = [lambda: beats.corrected_metrics(corrected, study), lambda: _summary(spark, data_dir, study)]
-    return descriptives.route_agreement(*concurrently(spark, routes))
+    return descriptives.route_agreement(*concurrently(spark, *routes))
 
 
 def heart_skin_table(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -133,7 +133,7 @@ def heart_skin_table(spark: SparkSession, data_dir: str, study: Study = STUDY) -
         reduced = skin.reduced_skin(read_input(spark, data_dir, "skin_samples"), study)
         return skin.task_responses(skin.levelled_increases(reduced, read_input(spark, data_dir, "task_markers")))
 
-    return descriptives.heart_beside_skin(*concurrently(spark, [lambda: _named_summary(spark, data_dir, study), skin_side]))
+    return descriptives.heart_beside_skin(*concurrently(spark, lambda: _named_summary(spark, data_dir, study), skin_side))
 
 
 def pair_concordance(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

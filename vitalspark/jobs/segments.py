@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.operators import heartbeats
 from vitalspark.plans import beats, reports
-from vitalspark.runtime import materialize
+from vitalspark.runtime import concurrently, materialize
 from vitalspark.sources.inputs import read_input
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import PLAIN_SEGMENT_FILE
@@ -36,8 +36,11 @@ def compute_segment_metrics(
     corrected, markers = read_input(spark, data_dir, "corrected_beats"), read_input(spark, data_dir, "task_markers")
     summary = materialize(beats.corrected_summary(corrected, markers, study))
     results = Results(spark, output_dir)
-    results.save_csv("segment_summary", summary, order=SEGMENT)
-    results.save_csv("segment_summary_wide", reports.wide_heart_table(summary, study))
+    concurrently(
+        spark,
+        lambda: results.save_csv("segment_summary", summary, order=SEGMENT),
+        lambda: results.save_csv("segment_summary_wide", reports.wide_heart_table(summary, study)),
+    )
     return summary
 
 

@@ -87,7 +87,7 @@ def scr_summarised(spark: SparkSession, data_dir: str, study: Study = STUDY, out
     samples and rates starts from there, so new markers cost no second pass over the raw data.
     """
     results = Results(spark, output_dir)
-    origin = skin.skin_rates(study), input_stamps(spark, data_dir, ["skin_samples"])
+    origin = skin.skin_rates(study), input_stamps(spark, data_dir, "skin_samples")
     reduced = results.reuse_or_build("reduced_skin", origin, lambda: _reduced(spark, data_dir, study))
     levelled = skin.levelled_increases(reduced, read_input(spark, data_dir, "task_markers"))
     responses = materialize(skin.task_responses(levelled))

@@ -1,6 +1,7 @@
 """All processing stages in one resumable run."""
 
 from collections.abc import Callable, Collection
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,7 @@ from vitalspark.models.coefficients import small_table
 from vitalspark.operators.heartbeats import rmssd_and_heart_rate
 from vitalspark.operators.series import CHUNK, Series
 from vitalspark.plans import beats, cohort, exports, markers, pulse, reports, skin
-from vitalspark.runtime import concurrently
+from vitalspark.runtime import background
 from vitalspark.sources.inputs import check_inputs, input_stamps, read_input
 from vitalspark.sources.recorder import EXPORTS, read_exports
 from vitalspark.sources.results import Results
@@ -78,32 +79,36 @@ def run_study(
     stages = _stages(study)
     if unknown := set(stop_after) - set(stages):
         raise ValueError(f"no such stages: {sorted(unknown)}")
-    pending = set(stop_after or stages)
+    wanted = set(stop_after or stages)
     for name in reversed(stages):
-        if name in pending:
-            pending.update(stages[name].needs)
-    check_inputs(spark, data_dir, [name for name in SCHEMAS if name in pending])
-
-    results, saved = Results(spark, output_dir), {}
-
-    def load(name: str):
-        if name == EXPORTS:
-            return read_exports(spark, data_dir)
-        return saved[name] if name in stages else read_input(spark, data_dir, name, study)
-
-    def finish(name: str) -> list[tuple[str, int]]:
-        """Finish a stage and then, side by side, the stages that waited for it."""
-        needs = stages[name].needs
-        origin = [results.latest(need) if need in stages else input_stamps(spark, data_dir, [need]) for need in needs]
-        saved[name] = results.reuse_or_build(name, (study, origin), lambda: stages[name].build(*map(load, needs)))
-        return [(name, saved[name].count()), *finish_all(lambda waiting: name in waiting.needs)]
-
-    def finish_all(is_due: Callable[[Stage], bool]) -> list[tuple[str, int]]:
-        due = [partial(finish, name) for name, stage in stages.items() if name in pending and is_due(stage)]
-        return [count for counts in concurrently(spark, due) for count in counts]
-
-    counts = finish_all(lambda stage: stages.keys().isdisjoint(stage.needs))
-    return small_table(spark, counts, "stage string, n_rows long")
+        if name in wanted:
+            wanted.update(stages[name].needs)
+    check_inputs(spark, data_dir, [name for name in SCHEMAS if name in wanted])
+
+    results = Results(spark, output_dir)
+    started: dict[str, Future[DataFrame]] = {}
+
+    def load(name: str) -> DataFrame | tuple[DataFrame, DataFrame]:
+        if name in stages:
+            return started[name].result()
+        return read_exports(spark, data_dir) if name == EXPORTS else read_input(spark, data_dir, name, study)
+
+    def state_of(name: str) -> object:
+        if name not in stages:
+            return input_stamps(spark, data_dir, name)
+        started[name].result()
+        return results.latest(name)
+
+    def finish(name: str) -> DataFrame:
+        stage = stages[name]
+        origin = study, [state_of(need) for need in stage.needs]
+        return results.reuse_or_build(name, origin, lambda: stage.build(*map(load, stage.needs)))
+
+    with background(spark) as start:
+        for name in filter(wanted.__contains__, stages):
+            started[name] = start(finish, name)
+        counts = {name: start(lambda saved: saved.result().count(), saved) for name, saved in started.items()}
+    return small_table(spark, [(name, count.result()) for name, count in counts.items()], "stage string, n_rows long")
 
 
 def run_study_in_two_sittings(

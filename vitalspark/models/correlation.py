@@ -1,13 +1,18 @@
 """Pairwise correlations, their tests, and control of the false discovery rate."""
 
+import math
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.distributions import NORMAL_CRITICAL, t_p_value
 from vitalspark.functions.numbers import pearson
+from vitalspark.operators.groups import named
 from vitalspark.operators.ranks import descending, with_average_ranks
 from vitalspark.operators.reshape import stack_columns
 from vitalspark.operators.series import Series, per_series, row_index, running_min
@@ -17,30 +22,34 @@ MIN_TESTED_ROWS = 4
 # A correlation this close to 1 or -1 is perfect and has no test.
 PERFECT = 1e-12
 
+# Approximate ranks are read off this many quantiles, each misplaced by at most this share of the rows.
+RANK_STEPS = 2_000
+SKETCH_ERROR = 1e-4
+
 
 def correlate(
-    df: DataFrame, pairs: Iterable[tuple[str, str]], names: tuple[str, str], keys: Sequence[str] = ()
+    df: DataFrame, pairs: Iterable[tuple[str, str]], names: tuple[str, str], keys: Sequence[str] = (), **extra: Column
 ) -> DataFrame:
     """``n`` and Pearson's ``r`` per group and pair of columns, each over the rows that have both values.
 
-    The two columns in ``names`` say which pair a row is about.
+    The two columns in ``names`` say which pair a row is about. ``extra`` aggregates see it as ``x`` and ``y``.
     """
     pairs = list(pairs)
     values = F.expr("array(" + ", ".join(f"named_struct('x', double(`{x}`), 'y', double(`{y}`))" for x, y in pairs) + ")")
-    x, y = F.col("_values.x"), F.col("_values.y")
     correlations = (
         df.select(*keys, F.posexplode(values).alias("_pair", "_values"))
+        .select(*keys, "_pair", "_values.*")
         .groupBy(*keys, "_pair")
-        .agg(F.regr_count(y, x).alias("n"), pearson(x, y).alias("r"))
+        .agg(*named(n=F.regr_count("y", "x"), r=pearson("x", "y"), **extra))
     )
     sides = zip(names, zip(*pairs, strict=True), strict=True)
-    return correlations.select(*keys, *(F.get(F.lit(list(side)), "_pair").alias(name) for name, side in sides), "n", "r")
+    return correlations.select(*keys, *(F.get(F.lit(list(side)), "_pair").alias(name) for name, side in sides), "n", "r", *extra)
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], name: str = "variable") -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str], name: str = "variable", **extra: Column) -> DataFrame:
     """One row for every two of the columns, even if the table is empty."""
     padded = df.select(*columns).unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    return correlate(padded, combinations(columns, 2), (f"{name}_x", f"{name}_y"))
+    return correlate(padded, combinations(columns, 2), (f"{name}_x", f"{name}_y"), **extra)
 
 
 def rank_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -50,6 +59,40 @@ def rank_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return ranked.groupBy(*keys).agg(*(F.max(F.when(F.col("_column") == c, F.col("rank"))).alias(c) for c in columns))
 
 
+def _sketched_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value's mean rank as a share of its column's values, looked up among the column's sketched quantiles."""
+
+    def rank(column: str, quantiles: list[float]) -> Column:
+        @F.arrow_udf("double")
+        def share(values: pa.Array) -> pa.Array:
+            numbers = values.to_numpy(zero_copy_only=False)
+            passed = np.searchsorted(quantiles, numbers, "left") + np.searchsorted(quantiles, numbers, "right")
+            return pa.array(passed / (2 * RANK_STEPS), mask=np.isnan(numbers))
+
+        return share(F.col(column).cast("double")).alias(column)
+
+    steps = F.expr(f"array({', '.join(f'{(step + 0.5) / RANK_STEPS}d' for step in range(RANK_STEPS))})")
+    sketches = df.agg(*(F.percentile_approx(column, steps, round(1 / SKETCH_ERROR)) for column in columns)).first()
+    return df.select(*(rank(column, sketch or []) for column, sketch in zip(columns, sketches, strict=True)))
+
+
+def approx_rank_correlations(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str = "variable", tolerance: float = 0.01
+) -> DataFrame:
+    """The ``correlation_matrix`` of the ranks to within ``tolerance``, as a rule in two scans and without a sort.
+
+    An error of ``e`` in ranks of spread ``s`` moves a correlation by at most ``asin(e / s)``. If that bound is
+    too loose for some pair, as when two columns overlap in a sliver of their ranks, exact ranks are used.
+    """
+    error = 0.5 / RANK_STEPS + SKETCH_ERROR + F.try_divide(F.lit(1), F.least(F.count("x"), F.count("y")))
+    spread = F.sqrt(F.try_divide(F.least(F.regr_sxx("y", "x"), F.regr_syy("y", "x")), F.regr_count("y", "x")))
+    doubtful = (F.regr_count("y", "x") > 1) & (error > spread * math.sin(tolerance / 2))
+    estimates = materialize(correlation_matrix(_sketched_ranks(df, columns), columns, name, _doubtful=doubtful))
+    if estimates.where("_doubtful").isEmpty():
+        return estimates.drop("_doubtful")
+    return correlation_matrix(rank_columns(df, keys, columns), columns, name)
+
+
 def with_significance(correlations: DataFrame) -> DataFrame:
     """Add ``df``, ``t``, the two-sided ``p_value`` and Fisher's 95% interval; null where there is no test."""
     n, r, dof = F.col("n"), F.col("_r"), F.col("df")
@@ -70,7 +113,7 @@ def fdr_adjust(tests: DataFrame, column: str = "p_value") -> DataFrame:
     def adjust(rows: DataFrame, series: Series) -> DataFrame:
         placed = series.scan(series.with_totals(rows, _tests=F.count(column)), _larger=row_index())
         scaled = F.try_divide(F.col(column) * F.col("_tests"), F.col("_tests") - F.col("_larger"))
-        return series.scan(placed, _least=running_min(scaled)).drop("_tests", "_larger")
+        return replace(series, order=("_larger",)).scan(placed, _least=running_min(scaled)).drop("_tests", "_larger")
 
     adjusted = per_series(materialize(tests).withColumn("_order", descending(column)), [], adjust, ["_order"])
     capped = F.when(F.isnotnull(column), F.least("_least", F.lit(1.0)))

@@ -17,7 +17,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """An inner, left, semi or anti join in which a null key matches a null key, as it does in ``groupBy``."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches or F.lit(True), how).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,6 +38,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     rows of those keys are salted past the shuffle join that serves the rest.
     """
     lookup, limit = materialize(lookup), row_limit(rows, BROADCAST_ROWS)
+    if not keys:
+        return rows.withColumn("_found", lookup.select(F.struct("*")).scalar()).select(*rows.columns, "_found.*")
     if lookup.count() <= limit:
         return null_safe_join(rows, F.broadcast(lookup), keys, "left")
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.operators.series import CHUNK, Series, per_series, previous, row_index
+from vitalspark.operators.series import CHUNK, Series, first_known, per_series, previous, row_index
 from vitalspark.runtime import materialize
 
 # Heights closer than this are equal, so that rounding in the moving mean cannot move or add a peak.
@@ -65,20 +65,20 @@ def _record_highs(samples: str) -> Column:
 
 
 def number_peaks(peaks: DataFrame, keys: Sequence[str], hz: int) -> DataFrame:
-    """Add ``peak_no`` from 0, ``time`` in seconds, and ``ibi``: the milliseconds since the peak before."""
+    """Add ``peak_no`` from 0, ``time`` and ``since_first`` in seconds, and the ``ibi`` since the peak before."""
 
     def number(rows: DataFrame, series: Series) -> DataFrame:
-        return series.scan(rows, peak_no=row_index(), _before=previous("seq"))
+        return series.scan(rows, peak_no=row_index(), _before=previous("seq"), _first=first_known("seq"))
 
-    numbered = per_series(materialize(peaks), keys, number)
-    elapsed = (F.col("seq") - F.col("_before")) * 1000.0 / hz
-    return numbered.withColumns({"time": F.col("seq") / hz, "ibi": elapsed}).drop("_before")
+    seq = F.col("seq")
+    times = {"time": seq / hz, "since_first": (seq - F.col("_first")) / hz, "ibi": (seq - F.col("_before")) * 1e3 / hz}
+    return per_series(materialize(peaks), keys, number).withColumns(times).drop("_before", "_first")
 
 
 def detect_peaks(
     wave: DataFrame, series: Series, threshold: Column | float, hz: int, column: str = "corrected"
 ) -> DataFrame:
-    """One row per run above ``threshold``, with ``peak_no``, ``seq``, ``time``, ``height`` and ``ibi``."""
+    """One row per run above ``threshold``, with ``seq``, ``height`` and the columns of ``number_peaks``."""
     chunked = Series(series.keys, series.order)
     return number_peaks(peaks_of_runs(runs_above(wave, chunked, threshold, column), series.keys), series.keys, hz)
 

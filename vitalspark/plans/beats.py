@@ -98,35 +98,35 @@ def per_task_segment(segments: DataFrame, work: SegmentWork) -> DataFrame:
     return per_series(materialize_large(segments.drop(CHUNK, "time")), NAMED_SEGMENT, work)
 
 
-def repaired_beats(segments: DataFrame) -> DataFrame:
-    """The beats of task segments with ``is_artifact`` and ``ibi_repaired``."""
+def _repair(rows: DataFrame, series: Series) -> DataFrame:
+    return heartbeats.repair_artifacts(heartbeats.flag_artifacts(rows, series).drop("criterion"), series)
 
-    def repair(rows: DataFrame, series: Series) -> DataFrame:
-        return heartbeats.repair_artifacts(heartbeats.flag_artifacts(rows, series).drop("criterion"), series)
 
-    return per_task_segment(segments, repair)
+def repaired_beats(segments: DataFrame) -> DataFrame:
+    """The beats of task segments with ``is_artifact`` and ``ibi_repaired``."""
+    return per_task_segment(segments, _repair)
 
 
 def repaired_summary(segments: DataFrame, study: Study) -> DataFrame:
     """Both metric domains of every long enough task segment after repair, without outliers."""
 
     def measure(rows: DataFrame, series: Series) -> DataFrame:
-        return heartbeats.both_domains(rows, series, study.spectrum, n_repaired=F.count_if("is_artifact"))
+        repaired = materialize_large(_repair(rows, series).drop("ibi").withColumnRenamed("ibi_repaired", "ibi"))
+        return heartbeats.both_domains(repaired, series, study.spectrum, n_repaired=F.count_if("is_artifact"))
 
-    repaired = repaired_beats(segments).drop("ibi").withColumnRenamed("ibi_repaired", "ibi")
-    metrics = per_task_segment(repaired, measure).where(F.col("n_beats") >= study.min_beats)
+    metrics = per_task_segment(segments, measure).where(F.col("n_beats") >= study.min_beats)
     return without_outliers(metrics.select(*NAMED_SEGMENT, "n_beats", "n_repaired", *HRV_METRICS), study)
 
 
-def repair_effects(repaired: DataFrame) -> DataFrame:
-    """Per recording, how many beats were repaired, and the RMSSD of all its segments before and after."""
+def repair_effects(segments: DataFrame) -> DataFrame:
+    """Per recording, how many beats need repair, and the RMSSD of all its task segments before and after."""
 
     def pair_up(rows: DataFrame, series: Series) -> DataFrame:
-        return series.scan(rows, _raw=previous("ibi"), _repaired=previous("ibi_repaired"))
+        return series.scan(_repair(rows, series), _raw=previous("ibi"), _repaired=previous("ibi_repaired"))
 
     n_beats, n_artifacts = F.count("*"), F.count_if("is_artifact")
     return (
-        per_task_segment(repaired, pair_up)
+        per_task_segment(segments, pair_up)
         .groupBy(*RECORDING)
         .agg(
             F.count_if(F.isnull("_raw")).alias("n_segments"),

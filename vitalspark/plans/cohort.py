@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import finite
-from vitalspark.functions.text import normalize_id, recode_binary
-from vitalspark.operators.reshape import cell_index, unpivot_features
+from vitalspark.functions.text import normalize_id, recode_binary, split_fields
+from vitalspark.operators.reshape import cell_index, stack_columns, unpivot_features
+from vitalspark.operators.tables import drop_missing, resolve_columns
 from vitalspark.study import HEART_MEASURES, SCORES, Study
 
 COVARIATES = ("sex", "age", *SCORES)
@@ -32,6 +33,14 @@ def participant_features(participants: DataFrame, wide: DataFrame) -> DataFrame:
     return covariates(participants).join(wide, "id", "left")
 
 
+def long_measures(features: DataFrame) -> DataFrame:
+    """One row per filled heart column of ``participant_features``, whichever trials it has columns for."""
+    wide = resolve_columns(features.columns, [f"{measure}_*" for measure in HEART_MEASURES])
+    long = drop_missing(stack_columns(features, ["id", *COVARIATES], wide, "_feature"), ["value"])
+    named = long.withColumns(split_fields("_feature", {"measure": "string", "task": "string", "trial": "long"}))
+    return named.select("id", *COVARIATES, "measure", F.upper("task").alias("task"), "trial", "value")
+
+
 def trials_of_wide(wide: DataFrame, study: Study) -> DataFrame:
     """One row per filled cell of the wide heart table."""
     trials = unpivot_features(wide, ["id"], ["task", "trial"], study.trials, HEART_MEASURES)

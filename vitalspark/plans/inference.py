@@ -134,7 +134,7 @@ class ModelComparison:
 
 
 def task_probabilities(summary: DataFrame) -> DataFrame:
-    """Each segment's chance of being a task rather than rest, judged by a model that never saw its pair.
+    """Each segment's chance of being a task rather than rest, by a model that never saw its pair.
 
     People differ more from each other than tasks do from rest, so every metric is taken relative to its mean
     in the recording. The inverse hyperbolic sine then keeps single wild readings from steering the model.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import floor_div
+from vitalspark.functions.numbers import floor_div, round_seconds
 from vitalspark.operators.drift import detrend_then_downsample, downsample_then_detrend, wave_frames
 from vitalspark.operators.groups import attach
 from vitalspark.operators.heartbeats import rmssd_and_heart_rate
@@ -13,7 +13,7 @@ from vitalspark.operators.peaks import TOLERANCE, detect_peaks, peak_intervals
 from vitalspark.operators.ranks import quantiles
 from vitalspark.operators.rates import Rates
 from vitalspark.operators.series import CHUNK, Series
-from vitalspark.plans.beats import repaired_summary, task_beats
+from vitalspark.plans.beats import label_beats, repaired_summary
 from vitalspark.runtime import materialize, materialize_large, spread
 from vitalspark.study import RECORDING, RECORDINGS, Study
 
@@ -57,8 +57,11 @@ def pulse_intervals(samples: DataFrame, study: Study) -> DataFrame:
 
 def pulse_variability(samples: DataFrame, markers: DataFrame, study: Study) -> DataFrame:
     """The whole protocol: peaks, task segments, artifact repair, both metric domains, outlier removal."""
-    intervals = materialize(pulse_intervals(samples, study).drop("peak_time"))
-    return repaired_summary(task_beats(intervals, markers), study).drop("n_repaired")
+    # The intervals up to a peak add up to its distance from the first, so that is the beat clock.
+    clock = round_seconds("since_first").alias("time")
+    peaks = pulse_peaks(samples, study).where(F.col("peak_no") > 0)
+    clocked = materialize(peaks.select(*RECORDING, F.col("peak_no").alias("seq"), clock, "ibi"))
+    return repaired_summary(label_beats(clocked, markers), study).drop("n_repaired")
 
 
 def threshold_sweep(samples: DataFrame, study: Study, thresholds: Sequence[int]) -> DataFrame:

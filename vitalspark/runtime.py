@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import weakref
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,10 +28,11 @@ DEFAULT_LIMITS = {
     FILE_ROWS: 524_288,  # rows after which a named text file continues in a numbered part
 }
 
-CONCURRENT_ACTIONS = 6
+CONCURRENT_ACTIONS = 16
 
 T = TypeVar("T")
 _checkpoint_setup = threading.Lock()
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def row_limit(df: DataFrame, setting: str) -> int:
@@ -62,8 +65,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the executors that made it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _materialized:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _materialized.add(df)
+    return df
 
 
 def materialize_large(df: DataFrame) -> DataFrame:
@@ -84,8 +90,14 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(int(partitions), *columns)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts Spark actions side by side, in the order given. The block ends when all have."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [outcome.result() for outcome in pending]
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
+    with background(spark) as start:
+        return [outcome.result() for outcome in list(map(start, actions))]

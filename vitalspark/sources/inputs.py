@@ -65,10 +65,9 @@ def read_inputs(spark: SparkSession, data_dir: str, names: Iterable[str], study:
     return [read_input(spark, data_dir, name, study) for name in names]
 
 
-def input_stamps(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[tuple]:
-    """What identifies the present state of these inputs, to tell whether a saved result is still theirs."""
-    paths = (path for name in names for path in filesystem.matching(spark, f"{data_dir}/{name}*"))
-    return [(path, filesystem.stamp(spark, path)) for path in paths]
+def input_stamps(spark: SparkSession, data_dir: str, name: str) -> list[tuple]:
+    """What identifies the present state of an input, to tell whether a saved result still belongs to it."""
+    return [(path, filesystem.stamp(spark, path)) for path in filesystem.matching(spark, f"{data_dir}/{name}*")]
 
 
 def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:

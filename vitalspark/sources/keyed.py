@@ -1,6 +1,6 @@
 """A stored table in which whole units, such as recordings, are replaced without rewriting the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,10 @@ class KeyedTable:
         self.results, self.name, self.unit, self.snapshot_every = results, name, list(unit), snapshot_every
         self.schema = StructType.fromDDL(schema)
 
-    def is_new(self) -> bool:
-        """Whether nothing has been stored yet."""
-        return self.results.latest(self.name) is None
+    def start_with(self, build: Callable[[], DataFrame]) -> None:
+        """Store the first rows, unless the table already exists."""
+        if self.results.latest(self.name) is None:
+            self.replace(build())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. ``only`` narrows them to the units that match it on its columns.

@@ -33,16 +33,18 @@ def _export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _contents(files: DataFrame) -> DataFrame:
+    return files.select(F.substring_index("path", "/", -2).alias("path"), F.col("content").cast("string"))
+
+
 def _read_samples(spark: SparkSession, root: str, whole_file_bytes: int) -> DataFrame:
     folders = [f"{root}/{name}" for name in FORMATS if filesystem.exists(spark, f"{root}/{name}")]
     files = spark.read.format("binaryFile").schema(BINARY_FILES).load(folders, pathGlobFilter="*.txt")
     is_small = F.col("length") <= whole_file_bytes
-    contents = files.where(is_small).select(F.substring_index("path", "/", -2).alias("path"), F.col("content").cast("string"))
-    samples = parse_contents(contents)
-
-    names = files.where(~is_small).select(F.substring_index("path", "/", -2).alias("name"))
-    if large := [f"{root}/{row.name}" for row in names.where(F.col("name").rlike(EXPORT_PATH)).collect()]:
-        lines = with_file_order(spark.read.schema("line string").text(large), depth=2)
+    samples = parse_contents(_contents(files.where(is_small)))
+    if not files.where(~is_small).isEmpty():
+        large = spark.read.schema("line string").text(folders, pathGlobFilter="*.txt")
+        lines = with_file_order(large.where(F.col("_metadata.file_size") > whole_file_bytes), depth=2)
         numbered = lines.select(F.col("file_name").alias("path"), (F.col("seq") + 1).alias("line_no"), "line")
         samples = samples.unionByName(parse_lines(numbered))
     return materialize_large(samples)
@@ -53,8 +55,14 @@ def read_exports(spark: SparkSession, data_dir: str, whole_file_bytes: int = WHO
 
     A file of up to ``whole_file_bytes`` is read in one piece. A larger one is read line by line in many tasks.
     """
-    steps = [
+    samples, manifest = concurrently(
+        spark,
         lambda: _read_samples(spark, _export_folder(spark, data_dir), whole_file_bytes),
         lambda: materialize(classify_exports(list_exports(spark, data_dir).select("path"))),
-    ]
-    return tuple(concurrently(spark, steps))
+    )
+    return samples, manifest
+
+
+def watch_exports(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the ``path`` and ``content`` of the non-empty files that appear in the format folders of ``root``."""
+    return _contents(spark.readStream.format("binaryFile").schema(BINARY_FILES).load(f"{root}/*/*.txt"))

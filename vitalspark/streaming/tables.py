@@ -1,5 +1,7 @@
 """The live tables. Signals are stored by chunk, so a batch costs what it touches, not what came before."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from vitalspark.operators.rates import block_frames, block_means
 from vitalspark.operators.series import CHUNK, chunk_of
 from vitalspark.plans import beats, exports, pulse, reports, skin
 from vitalspark.plans.markers import attach_marker_names
-from vitalspark.runtime import CHUNK_ROWS, concurrently, materialize, materialize_large, row_limit, spread
+from vitalspark.runtime import CHUNK_ROWS, concurrently, materialize, row_limit, spread
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import REPORT_FILE, SCHEMAS
@@ -37,6 +39,20 @@ def _chunks(rows: DataFrame) -> DataFrame:
     return rows.select(*RECORDING_CHUNK).distinct()
 
 
+def _refresh(
+    by_chunk: KeyedTable,
+    by_recording: KeyedTable,
+    touched: DataFrame,
+    digest: Callable[[], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the digests of the touched chunks, and the results of their recordings by the merge of all digests."""
+    spark = by_chunk.results.spark
+    fresh, stored = concurrently(spark, lambda: materialize(digest()), lambda: by_chunk.read(_recordings(touched)))
+    current = fresh.unionByName(stored.join(touched, list(RECORDING_CHUNK), "anti"))
+    concurrently(spark, lambda: by_chunk.replace(fresh, touched), lambda: by_recording.replace(merge(current), touched))
+
+
 class LiveRecordings(LiveTable):
     """Uniform recordings. A late piece or a better file rebuilds its recording from the files kept for it."""
 
@@ -56,7 +72,7 @@ class LiveRecordings(LiveTable):
             parsed = materialize(exports.parse_contents(files))
             self.signals.replace(exports.stitch_pieces(parsed, exports.classify_exports(files.select("path"))), touched)
 
-        concurrently(self.results.spark, [rebuild, lambda: self.files.replace(files, touched)])
+        concurrently(self.results.spark, rebuild, lambda: self.files.replace(files, touched))
 
     def read(self) -> DataFrame:
         return self.signals.read()
@@ -94,15 +110,22 @@ class LiveSkinRises(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         blocks = self.samples.completed(batch)
-        concurrently(self.results.spark, [lambda: self._update(blocks), lambda: self.samples.blocks.replace(blocks)])
-
-    def _update(self, blocks: DataFrame) -> None:
         touched = materialize(_chunks(blocks))
-        markers = self.markers.join(touched, list(RECORDING), "semi")
-        labelled = skin.task_samples(block_means(blocks, RECORDING_CHUNK, self.samples.rates), markers)
-        self.digests.replace(step_digests(labelled, NAMED_SEGMENTS, "value", rises), touched)
-        merged = merge_step_digests(self.digests.read(_recordings(touched)), NAMED_SEGMENT, rises)
-        self.rises.replace(merged.withColumnsRenamed({"n_steps": "n_diffs", "mean_term": "pos_change"}), touched)
+
+        def digest() -> DataFrame:
+            markers = self.markers.join(touched, list(RECORDING), "semi")
+            labelled = skin.task_samples(block_means(blocks, RECORDING_CHUNK, self.samples.rates), markers)
+            return step_digests(labelled, NAMED_SEGMENTS, "value", rises)
+
+        def merge(digests: DataFrame) -> DataFrame:
+            merged = merge_step_digests(digests, NAMED_SEGMENT, rises)
+            return merged.withColumnsRenamed({"n_steps": "n_diffs", "mean_term": "pos_change"})
+
+        concurrently(
+            self.results.spark,
+            lambda: _refresh(self.digests, self.rises, touched, digest, merge),
+            lambda: self.samples.blocks.replace(blocks, touched),
+        )
 
     def read(self) -> DataFrame:
         return self.rises.read()
@@ -138,11 +161,9 @@ class LiveSegmentHrv(LiveTable):
         metrics = metrics.withColumn("long_enough", F.col("n_beats") >= self.study.min_beats)
         concurrently(
             self.results.spark,
-            [
-                lambda: self.beats.replace(frames.join(_chunks(new), list(RECORDING_CHUNK), "semi"), new),
-                lambda: self.digests.replace(fresh),
-                lambda: self.segments.replace(metrics, new),
-            ],
+            lambda: self.beats.replace(frames.join(_chunks(new), list(RECORDING_CHUNK), "semi"), new),
+            lambda: self.digests.replace(fresh),
+            lambda: self.segments.replace(metrics, new),
         )
 
     def _digests(self, frames: DataFrame, settled: DataFrame) -> DataFrame:
@@ -150,7 +171,7 @@ class LiveSegmentHrv(LiveTable):
         # One stand-in beat, as long as all settled chunks together, starts each recording's clock.
         lead_in = settled.groupBy(*RECORDING).agg(F.max(CHUNK).alias(CHUNK), F.array(F.sum("value_total")).alias("ibi"))
         clocked = heartbeats.beat_clock(frames.unionByName(lead_in, allowMissingColumns=True), RECORDINGS)
-        clocked = materialize_large(clocked.where(F.isnotnull("seq")))
+        clocked = materialize(clocked.where(F.isnotnull("seq")))
         markers = self.markers.join(_recordings(frames), list(RECORDING), "semi")
         return heartbeats.beat_digests(beats.label_beats(clocked, markers, how="left"), NAMED_SEGMENTS)
 
@@ -178,14 +199,20 @@ class LivePulseIntervals(LiveTable):
         new = materialize(wave_frames(batch, RECORDING, self.rates))
         touched = materialize(_chunks(new))
         frames = materialize(merge_frames(new.unionByName(self.frames.read(touched)), "value"))
-        concurrently(self.results.spark, [lambda: self._update(frames, touched), lambda: self.frames.replace(frames, touched)])
 
-    def _update(self, frames: DataFrame, touched: DataFrame) -> None:
-        wave = detrend_then_downsample(frames, RECORDING, self.rates)
-        self.runs.replace(peaks.runs_above(wave, RECORDINGS, self.study.peak_threshold), touched)
-        found = peaks.peaks_of_runs(self.runs.read(_recordings(touched)), RECORDING)
-        numbered = peaks.number_peaks(found, RECORDING, self.rates.to_hz)
-        self.intervals.replace(peaks.peak_intervals(numbered, RECORDING), touched)
+        def digest() -> DataFrame:
+            wave = detrend_then_downsample(frames, RECORDING, self.rates)
+            return peaks.runs_above(wave, RECORDINGS, self.study.peak_threshold)
+
+        def merge(runs: DataFrame) -> DataFrame:
+            numbered = peaks.number_peaks(peaks.peaks_of_runs(runs, RECORDING), RECORDING, self.rates.to_hz)
+            return peaks.peak_intervals(numbered, RECORDING)
+
+        concurrently(
+            self.results.spark,
+            lambda: _refresh(self.runs, self.intervals, touched, digest, merge),
+            lambda: self.frames.replace(frames, touched),
+        )
 
     def read(self) -> DataFrame:
         return self.intervals.read()
@@ -212,7 +239,7 @@ class LiveReportMetrics(LiveTable):
             self.segments.replace(attach_marker_names(metrics, self.markers), metrics)
 
         ignored = batch.where(~F.col("_used")).distinct()
-        concurrently(self.results.spark, [update, lambda: self.lines.replace(lines), lambda: self.ignored_lines.replace(ignored)])
+        concurrently(self.results.spark, update, lambda: self.lines.replace(lines), lambda: self.ignored_lines.replace(ignored))
 
     def read(self) -> DataFrame:
         return self.segments.read()
