@@ -27,7 +27,14 @@ TASKS = {
     "PUZZLE": ["Baseline", *(f"Puzzle {number}" for number in "one two three four".split())],
 }
 PREAMBLE = "Export\nClient\nSession\nChannel\nUnit,µS\n256,1\n\nTime,Value\n"
-RECORDED = [("002S", "AAP"), ("002S", "PUZZLE"), ("002M", "AAP"), ("1000S", "AAP"), ("101S", "PUZZLE"), ("NA", " x,\"y")]
+RECORDED = [
+    ("002S", "AAP"),
+    ("002S", "PUZZLE"),
+    ("002M", "AAP"),
+    ("1000S", "AAP"),
+    ("101S", "PUZZLE"),
+    ("NA", " x,\"y"),
+]
 COHORT = [f"{number:03d}{role}" for number in range(2, 26) for role in "SM" if role == "S" or number < 10]
 
 
@@ -59,7 +66,9 @@ def _pulse(rng: random.Random) -> list[tuple]:
         RECORDED[4]: [20.0 * (seq % 256 > 127) for seq in range(64, 1_500)],
         RECORDED[5]: [3.0],
     }
-    rows = {key: [(*key, seq, seq % 900 / 256, value) for seq, value in enumerate(values)] for key, values in shapes.items()}
+    rows = {
+        key: [(*key, seq, seq % 900 / 256, value) for seq, value in enumerate(values)] for key, values in shapes.items()
+    }
     first = rows.pop(RECORDED[0])
     dropout = [(*row[:3], rng.choice(UNUSABLE), None) for row in first[19_000:19_400]]
     return first[:18_000] + _damaged(rng, first[18_000:19_000] + first[20_000:]) + dropout + sum(rows.values(), [])
@@ -95,22 +104,46 @@ def _beats(rng: random.Random) -> list[tuple]:
 
 def _markers(rng: random.Random) -> list[tuple]:
     rows = []
-    recordings = dict.fromkeys([*RECORDED, ("77", "AAP"), *((person, session) for person in COHORT for session in TASKS)])
+    recordings = dict.fromkeys(
+        [*RECORDED, ("77", "AAP"), *((person, session) for person in COHORT for session in TASKS)]
+    )
     for person, session in recordings:
         names = [f"{task} {edge}" for task in TASKS.get(session, TASKS["AAP"]) for edge in ("start", "end")]
         time = rng.randint(0, 2)
         for marker, name in enumerate(names[:-1], start=1):
-            odd_names = ["Interruption", "Recorder restart", name.title(), "Baseline start", "Extra start start", " start"]
+            odd_names = [
+                "Interruption",
+                "Recorder restart",
+                name.title(),
+                "Baseline start",
+                "Extra start start",
+                " start",
+            ]
             is_odd = marker > 4 and rng.random() < 0.12
-            rows.append((person, session, marker, None if is_odd and rng.random() < 0.3 else time, rng.choice(odd_names) if is_odd else name))
+            rows.append(
+                (
+                    person,
+                    session,
+                    marker,
+                    None if is_odd and rng.random() < 0.3 else time,
+                    rng.choice(odd_names) if is_odd else name,
+                )
+            )
             time += rng.choice((0, 1, -9)) if is_odd else rng.randint(32, 38) if marker % 2 else rng.randint(0, 2)
     far = [("002M", "AAP", 90, 2_000_000_000, "Late start"), ("002M", "AAP", 91, -2_000_000_000, "Early start")]
-    many = [("000S", "PUZZLE", marker, marker // 3, rng.choice(["Baseline start", "Baseline end"])) for marker in range(1, 200)]
+    many = [
+        ("000S", "PUZZLE", marker, marker // 3, rng.choice(["Baseline start", "Baseline end"]))
+        for marker in range(1, 200)
+    ]
     return [*rows, *far, *many, ("002S", None, 1, 3, "Baseline start"), ("030S", None, 1, 3, "Baseline start")]
 
 
 def _corrected(rng: random.Random) -> list[tuple]:
-    files = {f"{person}_AAP_{marker}.txt.csv": _intervals(rng, rng.randint(27, 70)) for person in COHORT[:9] for marker in (1, 3)}
+    files = {
+        f"{person}_AAP_{marker}.txt.csv": _intervals(rng, rng.randint(27, 70))
+        for person in COHORT[:9]
+        for marker in (1, 3)
+    }
     files |= {
         "002S_PUZZLE_1.txt.csv": _intervals(rng, 700),
         "002S_PUZZLE_3.txt.csv": [812.3] * 80,
@@ -119,15 +152,23 @@ def _corrected(rng: random.Random) -> list[tuple]:
         "002S_PUZZLE_9.txt.csv": [700.0, *[math.nan] * 90, -5.0, 900.0],
         "002S_PUZZLE_11.txt.csv": [None] * 29 + [750.0],
         "002S_PUZZLE_13.txt.csv": _intervals(rng, 29),
-        "002S_OTHER_999999999.txt.csv": [rng.choice(UNUSABLE) if beat % 9 == 0 else rng.uniform(600, 900) for beat in range(200)],
+        "002S_OTHER_999999999.txt.csv": [
+            rng.choice(UNUSABLE) if beat % 9 == 0 else rng.uniform(600, 900) for beat in range(200)
+        ],
     }
     for stray in ("002S_AAP_01.txt.csv", "002s_AAP_1.txt.csv", "002S_AAP_1.txt.csv.bak", "002S_AAP_1.txt.csv\n"):
         files[stray] = _intervals(rng, 40)
-    return [(f"IBI_artifactCorrected_ibi_{name}", 3 * seq // 2, ibi) for name, values in files.items() for seq, ibi in enumerate(values)]
+    return [
+        (f"IBI_artifactCorrected_ibi_{name}", 3 * seq // 2, ibi)
+        for name, values in files.items()
+        for seq, ibi in enumerate(values)
+    ]
 
 
 def _reports(rng: random.Random) -> list[tuple]:
-    segments = [(person, session, 2 * task + 1) for person in COHORT for session in TASKS for task in range(len(TASKS[session]))]
+    segments = [
+        (person, session, 2 * task + 1) for person in COHORT for session in TASKS for task in range(len(TASKS[session]))
+    ]
     segments += [("000S", "PUZZLE", marker) for marker in range(1, 150)] + [("050S", "OTHER", 2), ("002S", "AAP", "07")]
     levels = {person: rng.gauss(0, 7) for person, _, _ in segments}
     rows = []
@@ -135,7 +176,10 @@ def _reports(rng: random.Random) -> list[tuple]:
         strain = 0 if marker == 1 else 4 + int(marker) % 3
         wild = rng.choice((2, 3, 5, 9)) if rng.random() < 0.03 else 1
         lines = [
-            (rng.choice(["RMSSD", " Rmssd (2)", "rmssd_10"]), round(wild * (45 + levels[person] - strain + rng.gauss(0, 5)), 1)),
+            (
+                rng.choice(["RMSSD", " Rmssd (2)", "rmssd_10"]),
+                round(wild * (45 + levels[person] - strain + rng.gauss(0, 5)), 1),
+            ),
             ("Meanhr:", 75 - levels[person] + strain + rng.gauss(0, 3)),
             (rng.choice(["SDNN_1", "sdnn_1_2", "ſdnn", None]), rng.uniform(20, 90)),
             ("Recordingtime [s]", 60.0),
@@ -190,7 +234,16 @@ def _participants(rng: random.Random) -> list[tuple]:
     codes = [rng.choice(["{}", " {:03d}", "\t{}\r\n"]).format(number) for number in range(2, 25)]
     codes += [None, "", " \t", "2", "002", "1234", "x", "50"]
     return [
-        (number, code, rng.choice([0.0, 1.0] * 9 + [2.0, math.nan]), score(15, 2), score(8, 4), *(score(100, 30) for _ in range(5)), 0.9, *(score(0, 1) for _ in range(3)))
+        (
+            number,
+            code,
+            rng.choice([0.0, 1.0] * 9 + [2.0, math.nan]),
+            score(15, 2),
+            score(8, 4),
+            *(score(100, 30) for _ in range(5)),
+            0.9,
+            *(score(0, 1) for _ in range(3)),
+        )
         for number, code in enumerate(codes)
     ]
 
@@ -204,7 +257,7 @@ def _exports(rng: random.Random) -> list[tuple]:
 
     damaged = "\n \n1\n,\n+.5, 1e-3 ,9\nNaN,Infinity\n1d,0x10\n1e999,1.\n1.2.3,.\n\t1,٣\n\"1\",\"2\nsensor off\n"
     files = {
-        "csv/002S_AAP_BVP.txt": "﻿" + PREAMBLE + lines(900) + damaged,
+        "csv/002S_AAP_BVP.txt": "\ufeff" + PREAMBLE + lines(900) + damaged,
         "csv/002S_AAP_SCR.txt": (PREAMBLE + lines(20) + damaged).replace("\n", "\r"),
         "csv/002S_AAP_SCR_1.txt": PREAMBLE + lines(5) + damaged,
         "tsv/002M_AAP_ECG.txt": tabbed(PREAMBLE + lines(30) + damaged).replace("\n", "\r\n") + "7.5\t8,5",
@@ -217,7 +270,13 @@ def _exports(rng: random.Random) -> list[tuple]:
         "csv/004S_PUZZLE_BVP_5.txt": PREAMBLE + lines(40) * 2,
         "csv/004S_PUZZLE_BVP_9.txt": PREAMBLE + lines(3),
     }
-    strays = ["tsv/005S_AAP_BVP_1.txt", "csv/005S_AAP_BVP_10.txt", "csv/005S_AAP_BVP.txt\n", "../csv/005S_AAP_BVP.txt", ""]
+    strays = [
+        "tsv/005S_AAP_BVP_1.txt",
+        "csv/005S_AAP_BVP_10.txt",
+        "csv/005S_AAP_BVP.txt\n",
+        "../csv/005S_AAP_BVP.txt",
+        "",
+    ]
     files |= dict.fromkeys(strays, PREAMBLE + lines(4))
     return [(path, datetime(2024, 1, day, tzinfo=UTC), text) for day, (path, text) in enumerate(files.items(), start=1)]
 

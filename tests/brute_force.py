@@ -83,7 +83,9 @@ def _repaired_summary(beats: pd.DataFrame) -> pd.DataFrame:
         | _metrics(rows["ibi_repaired"])
         for key, rows in repaired
     )
-    return table.loc[abs(_zscores(table["rmssd"])) < 3, [*SEGMENT, "marker_name", "n_beats", "n_repaired", *HRV_METRICS]]
+    return table.loc[
+        abs(_zscores(table["rmssd"])) < 3, [*SEGMENT, "marker_name", "n_beats", "n_repaired", *HRV_METRICS]
+    ]
 
 
 def repair_beat_artifacts(data_dir: str) -> pd.DataFrame:
@@ -190,21 +192,29 @@ def baseline_correlation_tests(data_dir: str) -> pd.DataFrame:
 def screen_trial_correlations(data_dir: str) -> pd.DataFrame:
     trials = defined("analysis_table", data_dir).groupby(["task", "trial"])
     tests = [
-        {"task": task, "trial": trial, "measure": measure, "score": score} | _correlation_test(rows[measure], rows[score])
+        {"task": task, "trial": trial, "measure": measure, "score": score}
+        | _correlation_test(rows[measure], rows[score])
         for ((task, trial), rows), measure, score in product(trials, MEASURES, SCORES)
     ]
     return _with_fdr(tests).drop(columns=["df", "t", "ci_low", "ci_high"])
 
 
 def trauma_trend(data_dir: str) -> pd.DataFrame:
-    lines = []
-    for (task, rows), measure in product(defined("subject_task_means", data_dir).groupby("task"), ["avg_rmssd", "avg_hr"]):
+    tasks, lines = defined("subject_task_means", data_dir).groupby("task"), []
+    for (task, rows), measure in product(tasks, ["avg_rmssd", "avg_hr"]):
         x, y = rows[["trauma_sum", measure]].dropna().to_numpy().T
         (slope, intercept), covariance = np.polyfit(x, y, 1, cov=True)
         at = np.linspace(x.min(), x.max(), 80)
         fitted, terms = intercept + slope * at, np.vander(at, 2)
         margin = t_margin(len(x) - 2) * np.sqrt(np.diag(terms @ covariance @ terms.T))
-        line = {"task": task, "measure": measure, "point": range(80), "n": len(x), "intercept": intercept, "slope": slope}
+        line = {
+            "task": task,
+            "measure": measure,
+            "point": range(80),
+            "n": len(x),
+            "intercept": intercept,
+            "slope": slope,
+        }
         band = {"trauma_sum": at, "fitted": fitted, "ci_low": fitted - margin, "ci_high": fitted + margin}
         lines.append(pd.DataFrame(line | band))
     return pd.concat(lines)
@@ -306,7 +316,12 @@ def _trial_fits(data_dir: str) -> dict[tuple, DenseMixedFit]:
     fits = {}
     for measure, (task, trials) in product(MEASURES, defined("analysis_table", data_dir).groupby("task")):
         rows = trials.dropna(subset=[measure, "sex", "age"])
-        design = {"intercept": 1, **_indicators(rows["trial"], "trial_{}"), "sex_male": rows["sex"] == "male", "age": rows["age"]}
+        design = {
+            "intercept": 1,
+            **_indicators(rows["trial"], "trial_{}"),
+            "sex_male": rows["sex"] == "male",
+            "age": rows["age"],
+        }
         fits[measure, task] = DenseMixedFit(rows[measure], pd.DataFrame(design), rows["id"])
     return fits
 

@@ -80,7 +80,9 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-10) ->
         else:
             same = pc.equal(found, wanted).fill_null(False).to_numpy()
         for row in np.flatnonzero(~(same | found.is_null().to_numpy() & wanted.is_null().to_numpy())):
-            pytest.fail(f"{name} differs: {actual.slice(row, 1).to_pylist()}, expected {expected.slice(row, 1).to_pylist()}")
+            pytest.fail(
+                f"{name} differs: {actual.slice(row, 1).to_pylist()}, expected {expected.slice(row, 1).to_pylist()}"
+            )
 
 
 def column(df: DataFrame, name: str, *order: str) -> list:

@@ -36,7 +36,8 @@ def test_interval_percentiles_are_within_a_thousandth(spark: SparkSession) -> No
 
 
 def test_signal_quartiles_are_close_and_all_else_is_exact(either: SparkSession, awkward: str) -> None:
-    groups = defined("distinct_samples", awkward).dropna(subset=["value"]).groupby(["channel", "id", "session"])["value"]
+    usable = defined("distinct_samples", awkward).dropna(subset=["value"])
+    groups = usable.groupby(["channel", "id", "session"])["value"]
     found = ingest.approx_signal_boxplots(either, awkward).collect()
     assert len(found) == groups.ngroups
     for row in found:
@@ -55,7 +56,10 @@ def test_rank_correlations_are_within_a_hundredth(either: SparkSession, awkward:
 
 def test_rank_correlations_hold_where_two_metrics_overlap_in_a_sliver(spark: SparkSession, tmp_path: Path) -> None:
     lines = [(f"{number}S_AAP_1_hrvResults.txt", 0, "RMSSD", float(number), "ms") for number in range(20_000)]
-    lines += [(f"{9_000 + place}S_AAP_1_hrvResults.txt", 1, "SDNN", value, "ms") for place, value in enumerate([2.0, 1.0, 4.0, 3.0, 5.0])]
+    lines += [
+        (f"{9_000 + place}S_AAP_1_hrvResults.txt", 1, "SDNN", value, "ms")
+        for place, value in enumerate([2.0, 1.0, 4.0, 3.0, 5.0])
+    ]
     folder = write_tables(tmp_path, {"hrv_reports": lines})
     found = reports.approx_metric_rank_correlations(spark, folder)
     assert_same_rows(found, run_definition("exact_metric_rank_correlations", folder), tolerance=0.01)
@@ -87,7 +91,8 @@ def test_tuned_thresholds_find_planted_beats_at_any_gain(either: SparkSession, t
         wave = (heights.get(seq // 200, 1) * max(math.sin(seq * math.pi / 100), 0) ** 7 for seq in range(8_000))
         return [(person, "AAP", seq, seq / 256, 50 + gain * value) for seq, value in enumerate(wave)]
 
-    samples = recording("1S", 0.5, {}) + recording("2S", 400, {}) + recording("3S", 14, {10: 0, 25: 3}) + recording("4S", 0, {})
+    samples = recording("1S", 0.5, {}) + recording("2S", 400, {})
+    samples += recording("3S", 14, {10: 0, 25: 3}) + recording("4S", 0, {})
     peaks = pulse.tune_peak_thresholds(either, write_tables(tmp_path, {"pulse_samples": samples})).toArrow().to_pandas()
     assert peaks.groupby("id")["seq"].count().to_dict() == {"1S": 40, "2S": 40, "3S": 39, "4S": 0}
     assert peaks["seq"].dropna().mod(100).between(24, 25).all()

@@ -1,4 +1,4 @@
-"""Raw files in, named files out, and exact round trips between them."""
+"""Raw files in, named files out, and exact round trips between them. All files are made up for the tests."""
 
 from collections.abc import Iterator
 from dataclasses import replace
@@ -11,7 +11,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.awkward_study import PREAMBLE, awkward_tables
-from tests.support import assert_same_rows, column, defined, read_files, run_definition, settings, shared_data, write_files
+from tests.support import (
+    assert_same_rows,
+    column,
+    defined,
+    read_files,
+    run_definition,
+    settings,
+    shared_data,
+    write_files,
+)
 from vitalspark.jobs import beats, ingest, pulse, reports, segments, skin
 from vitalspark.plans import exports
 from vitalspark.plans.reports import reported_metrics
@@ -43,7 +52,7 @@ def test_headerless_files_keep_their_line_order_across_splits(splitting: SparkSe
         tmp_path,
         {
             "beat_intervals/IBIs_from_007S_AAP_BVP.txt": "".join(f"{ibi}\r\n" for ibi in range(900, 400, -1)),
-            "beat_intervals/IBIs_from_007M_AAP_BVP.txt": "﻿800\nNA\n810",
+            "beat_intervals/IBIs_from_007M_AAP_BVP.txt": "\ufeff800\nNA\n810",
             "beat_intervals/IBIs_from_007M_AAP_BVP.txt.bak": "1\n",
             "skin_samples/007S_AAP_SCR.txt": "0,1.5\n,\n0.5,\n",
             "skin_samples/007S_AAP_BVP.txt": "0,99\n",
@@ -53,12 +62,22 @@ def test_headerless_files_keep_their_line_order_across_splits(splitting: SparkSe
     assert column(intervals, "ibi", "id", "seq") == [800, None, 810, *range(900, 400, -1)]
     assert column(intervals, "seq", "id", "seq") == [0, 1, 2, *range(500)]
     samples = read_input(splitting, folder, "skin_samples").orderBy("seq")
-    assert samples.collect() == [("007S", "AAP", 0, 0.0, 1.5), ("007S", "AAP", 1, None, None), ("007S", "AAP", 2, 0.5, None)]
+    assert samples.collect() == [
+        ("007S", "AAP", 0, 0.0, 1.5),
+        ("007S", "AAP", 1, None, None),
+        ("007S", "AAP", 2, 0.5, None),
+    ]
 
 
 def test_repaired_segment_files_lose_their_header(splitting: SparkSession, tmp_path: Path) -> None:
-    lengths = {"artifactCorrected_ibi_007S_AAP_1": 200, "artifactCorrected_ibi_007S_AAP_3": 29, "artifacts_ibi_007S_AAP_1": 40}
-    texts = {f"corrected_beats/IBI_{name}.txt.csv": "IBI\n" + "\n".join(map(str, range(n))) for name, n in lengths.items()}
+    lengths = {
+        "artifactCorrected_ibi_007S_AAP_1": 200,
+        "artifactCorrected_ibi_007S_AAP_3": 29,
+        "artifacts_ibi_007S_AAP_1": 40,
+    }
+    texts = {
+        f"corrected_beats/IBI_{name}.txt.csv": "IBI\n" + "\n".join(map(str, range(n))) for name, n in lengths.items()
+    }
     kept = segments.convert_filter_segments(splitting, write_files(tmp_path, texts), output_dir=str(tmp_path))
     assert kept.orderBy("seq").collect() == [("007S", "AAP", 1, seq, seq) for seq in range(200)]
     plain = "".join(f"{seq}.0\n" for seq in range(200))
@@ -73,9 +92,14 @@ def test_a_combined_signal_file_loses_its_session_prefix(splitting: SparkSession
 
 
 def test_sheet_exports_are_read_as_text_in_row_order(spark: SparkSession, tmp_path: Path) -> None:
-    sheet = '﻿session,id,time,marker,note\r\nAAP,007,0:0:1, a ,"two\r\n""lines"", one cell"\r\n,,,,\r\naap,NA,x,b,\r\n'
-    rows = read_input(spark, write_files(tmp_path, {"aap_sheet.csv": sheet}), "aap_sheet").drop("note").orderBy("row_no")
-    assert rows.collect() == [(1, "007", "AAP", "0:0:1", " a "), (2, None, None, None, None), (3, "NA", "aap", "x", "b")]
+    sheet = '\ufeffsession,id,time,marker,note\r\nAAP,007,0:0:1, a ,"two\r\n""lines"", one cell"\r\n,,,,\r\naap,NA,x,b,\r\n'
+    folder = write_files(tmp_path, {"aap_sheet.csv": sheet})
+    rows = read_input(spark, folder, "aap_sheet").drop("note").orderBy("row_no")
+    assert rows.collect() == [
+        (1, "007", "AAP", "0:0:1", " a "),
+        (2, None, None, None, None),
+        (3, "NA", "aap", "x", "b"),
+    ]
 
 
 def test_a_missing_input_is_named(spark: SparkSession, tmp_path: Path) -> None:
@@ -117,7 +141,9 @@ def test_no_key_can_place_a_file_outside_its_folder(spark: SparkSession, tmp_pat
 def test_export_folders_give_the_same_recordings_however_they_are_read(
     splitting: SparkSession, tmp_path: Path, awkward: str, whole_file_bytes: int
 ) -> None:
-    texts = {path: text for path, _, text in awkward_tables()["device_exports"] if path.endswith(".txt") and ".." not in path}
+    texts = {
+        path: text for path, _, text in awkward_tables()["device_exports"] if path.endswith(".txt") and ".." not in path
+    }
     write_files(tmp_path / "device_exports", texts)
     recordings = exports.stitch_pieces(*read_exports(splitting, str(tmp_path), whole_file_bytes))
     assert_same_rows(recordings, run_definition("ingest_recordings", awkward))
@@ -127,12 +153,20 @@ def test_the_manifest_of_a_folder_tree_includes_empty_files(spark: SparkSession,
     texts = {"tsv/1S_AAP_SCR.txt": "", "csv/1S_AAP_SCR.txt": "µ", "old/deep/1S_AAP_SCR.txt": "x", "notes.md": "x"}
     write_files(tmp_path / "device_exports", texts)
     manifest = ingest.export_manifest(spark, str(tmp_path), pattern="_SCR").select("path", "status", "n_bytes")
-    expected = [("csv/1S_AAP_SCR.txt", "superseded", 2), ("old/deep/1S_AAP_SCR.txt", "ignored", 1), ("tsv/1S_AAP_SCR.txt", "used", 0)]
+    expected = [
+        ("csv/1S_AAP_SCR.txt", "superseded", 2),
+        ("old/deep/1S_AAP_SCR.txt", "ignored", 1),
+        ("tsv/1S_AAP_SCR.txt", "used", 0),
+    ]
     assert sorted(manifest.collect()) == expected
 
 
 def test_a_second_ingestion_replaces_the_first(spark: SparkSession, tmp_path: Path) -> None:
-    pieces = {"csv/1S_AAP_BVP_1.txt": PREAMBLE + "0,1\n0.5,x\n", "csv/1S_AAP_BVP_2.txt": PREAMBLE + "0,3\n0.5,4\n", "x.txt": ""}
+    pieces = {
+        "csv/1S_AAP_BVP_1.txt": PREAMBLE + "0,1\n0.5,x\n",
+        "csv/1S_AAP_BVP_2.txt": PREAMBLE + "0,3\n0.5,4\n",
+        "x.txt": "",
+    }
     write_files(tmp_path / "first" / "device_exports", pieces | {"tsv/2S_AAP_BVP.txt": PREAMBLE + "0,5\t1,25\n"})
     write_files(tmp_path / "second" / "device_exports", pieces)
     joined = {"1S_AAP_BVP.txt": "0.0,1.0\n0.5,\n0.5,3.0\n1.0,4.0\n"}

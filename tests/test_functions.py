@@ -68,7 +68,9 @@ def test_halves_go_to_the_even_second(spark: SparkSession) -> None:
 @pytest.mark.parametrize("divisor", [1, 3, 8])
 def test_division_goes_down(spark: SparkSession, divisor: int) -> None:
     values = [-9, -1, 0, 7, 8, 2**62 + 1]
-    assert apply(spark, lambda x: numbers.floor_div(x, divisor), values, "long") == [value // divisor for value in values]
+    assert apply(spark, lambda x: numbers.floor_div(x, divisor), values, "long") == [
+        value // divisor for value in values
+    ]
 
 
 def test_only_finite_values_stay(spark: SparkSession) -> None:

@@ -18,7 +18,14 @@ from vitalspark.cli import all_jobs
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if name in definitions.names()]
 BRUTE_FORCED = [name for name in JOBS if hasattr(brute_force, name)]
-ITERATED = {"mixed_trial_effects", "mixed_task_trauma", "mixed_label_session", "participant_intercepts", "model_comparison"}
+ITERATED = {
+    "mixed_trial_effects",
+    "mixed_task_trauma",
+    "mixed_label_session",
+    "participant_intercepts",
+    "model_comparison",
+    "model_coefficients",
+}
 
 Outcomes = dict[tuple[str, str], Future]
 

@@ -16,7 +16,9 @@ LINE = [(1, 2), (2, 4), (3, 5), (4, 4), (5, 5)]
 
 
 def points(spark: SparkSession, pairs: list[tuple]) -> DataFrame:
-    return spark.createDataFrame([(seq, float(x), float(y)) for seq, (x, y) in enumerate(pairs)], "seq int, x double, y double")
+    return spark.createDataFrame(
+        [(seq, float(x), float(y)) for seq, (x, y) in enumerate(pairs)], "seq int, x double, y double"
+    )
 
 
 def repeated(spark: SparkSession, people: list[tuple]) -> DataFrame:
@@ -50,13 +52,17 @@ def test_least_squares_with_classical_and_robust_errors(spark: SparkSession) ->
     assert fit.robust_coefficients().std_errors == pytest.approx([1.689237, 0.429760], abs=1e-6)
     diagnostics = fit.diagnostics(["seq"])
     assert column(diagnostics, "leverage") == pytest.approx([0.6, 0.3, 0.2, 0.3, 0.6])
-    assert column(diagnostics, "cooks_distance") == pytest.approx([1.5, 0.137755, 0.195313, 0.137755, 0.09375], abs=1e-6)
+    assert column(diagnostics, "cooks_distance") == pytest.approx(
+        [1.5, 0.137755, 0.195313, 0.137755, 0.09375], abs=1e-6
+    )
 
 
 def test_a_row_of_full_leverage_voids_what_divides_by_its_slack(spark: SparkSession) -> None:
     fit = fit_linear(points(spark, [(0, 1), (0, 2), (0, 4), (1, 9)]), F.col("y"), {"x": F.col("x")})
     assert np.isnan(fit.robust_coefficients().std_errors).all()
-    assert column(fit.diagnostics(["seq"]), "normal_quantile") == pytest.approx([-0.967422, 0, 0.967422, None], abs=1e-6)
+    assert column(fit.diagnostics(["seq"]), "normal_quantile") == pytest.approx(
+        [-0.967422, 0, 0.967422, None], abs=1e-6
+    )
 
 
 @pytest.mark.parametrize("pairs", [[], LINE[:2], [(0.1, y) for y in range(6)], [(x, 0.3 * x) for x in range(6)]])

@@ -16,7 +16,9 @@ from vitalspark.operators.series import CHUNK, Series
 from vitalspark.runtime import CHUNK_ROWS, GROUP_ROWS
 
 BY_KEY = Series(("key",))
-FEW_EXAMPLES = settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+FEW_EXAMPLES = settings(
+    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def skewed(spark: SparkSession) -> DataFrame:
@@ -90,7 +92,8 @@ def test_filling_twice_changes_nothing(tight: SparkSession) -> None:
 
 def test_attach_equals_a_left_join(either: SparkSession) -> None:
     rows = skewed(either)
-    lookup = rows.where("key is distinct from 'k3'").groupBy("key").agg(F.max("seq").alias("top"), F.lit(None).cast("int").alias("none"))
+    values = groups.named(top=F.max("seq"), none=F.lit(None).cast("int"))
+    lookup = rows.where("key is distinct from 'k3'").groupBy("key").agg(*values)
     assert_same_rows(groups.attach(rows, lookup, ["key"]), groups.null_safe_join(rows, lookup, ["key"], "left"))
 
 
@@ -118,7 +121,9 @@ def test_small_groups_are_dropped_whole(either: SparkSession) -> None:
 def test_ranks_and_quantiles_are_exact(either: SparkSession) -> None:
     rows = skewed(either).fillna("null", ["key"])
     table = rows.toArrow().to_pandas()
-    assert_same_rows(ranks.with_average_ranks(rows, ["key"], "value"), table.assign(rank=table.groupby("key")["value"].rank()))
+    assert_same_rows(
+        ranks.with_average_ranks(rows, ["key"], "value"), table.assign(rank=table.groupby("key")["value"].rank())
+    )
     probabilities = {"least": 0.0, "third": 1 / 3, "most": 1.0}
     expected = table.groupby("key")["seq"].quantile(list(probabilities.values())).unstack()
     found = ranks.quantiles(rows, ["key"], "seq", probabilities)
@@ -137,17 +142,27 @@ def test_rows_are_numbered_with_nulls_last(tight: SparkSession) -> None:
     steps=st.lists(st.sampled_from([0.0, 0.5, 1.0, 40.0, -25.0]), min_size=40, max_size=90),
     times=st.lists(st.integers(-40, 200), max_size=25),
 )
-def test_as_of_labels_hold_even_if_time_runs_backwards(tight: SparkSession, steps: list[float], times: list[int]) -> None:
+def test_as_of_labels_hold_even_if_time_runs_backwards(
+    tight: SparkSession, steps: list[float], times: list[int]
+) -> None:
     clock = np.cumsum(steps).tolist()
-    rows = tight.createDataFrame([("a", seq, time) for seq, time in enumerate(clock)], "key string, seq long, time double")
+    rows = tight.createDataFrame(
+        [("a", seq, time) for seq, time in enumerate(clock)], "key string, seq long, time double"
+    )
     events = [("a", time, marker) for marker, time in enumerate(times)] + [("b", -99, 0), ("a", None, 99)]
-    labelled = label_as_of(rows, tight.createDataFrame(events, "key string, time int, marker int"), BY_KEY, "marker", how="left")
-    latest = [max(((time, marker) for marker, time in enumerate(times) if time <= now), default=(0, None)) for now in clock]
+    labelled = label_as_of(
+        rows, tight.createDataFrame(events, "key string, time int, marker int"), BY_KEY, "marker", how="left"
+    )
+    latest = [
+        max(((time, marker) for marker, time in enumerate(times) if time <= now), default=(0, None)) for now in clock
+    ]
     assert column(labelled, "marker") == [marker for _, marker in latest]
 
 
 def test_exact_matching_misses_an_end_that_falls_between_beats(spark: SparkSession) -> None:
-    rows = spark.createDataFrame([("a", seq, time) for seq, time in enumerate([0, 1, 2, 4, 5])], "key string, seq long, time long")
+    rows = spark.createDataFrame(
+        [("a", seq, time) for seq, time in enumerate([0, 1, 2, 4, 5])], "key string, seq long, time long"
+    )
     events = spark.createDataFrame([("a", 1, 1), ("a", 3, 2)], "key string, time int, marker int")
     assert column(label_as_of(rows, events, BY_KEY, "marker"), "marker") == [1, 1, 2, 2]
     assert column(label_by_exact_second(rows, events, BY_KEY, "marker"), "marker") == [None, 1, 1, 1, 1]

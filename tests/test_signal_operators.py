@@ -48,7 +48,11 @@ def assert_series(found: DataFrame, name: str, expected: pd.Series) -> None:
 
 def test_downsampling_keeps_a_short_last_block(spark: SparkSession) -> None:
     reduced = downsample(signal(spark, range(1, 11)), ["key"], Rates(8, 2))
-    assert reduced.orderBy("seq").select("time", "value", "n_samples").collect() == [(0, 2.5, 4), (0.5, 6.5, 4), (1, 9.5, 2)]
+    assert reduced.orderBy("seq").select("time", "value", "n_samples").collect() == [
+        (0, 2.5, 4),
+        (0.5, 6.5, 4),
+        (1, 9.5, 2),
+    ]
 
 
 @pytest.mark.parametrize("rates", OTHER_RATES, ids=str)
@@ -58,8 +62,16 @@ def test_downsampling_and_detrending_at_any_rates_in_either_order(tight: SparkSe
     samples = samples.union(samples.where("seq < 20"))
     frames = drift.wave_frames(samples, ["key"], rates)
     assert_series(downsample(samples, ["key"], rates), "value", block_means(expected, rates))
-    assert_series(drift.detrend_then_downsample(frames, ["key"], rates), "corrected", block_means(detrended(expected, rates.from_hz), rates))
-    assert_series(drift.downsample_then_detrend(frames, ["key"], rates), "corrected", detrended(block_means(expected, rates), rates.to_hz))
+    assert_series(
+        drift.detrend_then_downsample(frames, ["key"], rates),
+        "corrected",
+        block_means(detrended(expected, rates.from_hz), rates),
+    )
+    assert_series(
+        drift.downsample_then_detrend(frames, ["key"], rates),
+        "corrected",
+        detrended(block_means(expected, rates), rates.to_hz),
+    )
 
 
 def test_upsampling_is_refused() -> None:
@@ -79,7 +91,9 @@ def test_a_huge_spike_leaves_no_error_outside_its_window(spark: SparkSession) ->
 
 def test_change_keeps_the_zeros_but_not_the_first_null(either: SparkSession) -> None:
     values = signal(either, [10, 11, 9, 8, 16, 7, 8, 9, 10, 5])
-    found = change(values, BY_KEY, "value", ["positive", "negative", "none"], {"mean": F.avg, "top": F.max, "middle": MEDIAN})
+    found = change(
+        values, BY_KEY, "value", ["positive", "negative", "none"], {"mean": F.avg, "top": F.max, "middle": MEDIAN}
+    )
     expected = [("negative", 9, -17 / 9, 0, 0), ("none", 9, -5 / 9, 8, 1), ("positive", 9, 12 / 9, 8, 1)]
     assert found.drop("key").orderBy("direction").collect() == expected
 
@@ -98,7 +112,8 @@ def test_the_earliest_highest_sample_of_a_run_is_its_peak(spark: SparkSession) -
 
 def test_a_run_across_many_chunks_has_one_peak(tight: SparkSession) -> None:
     creeping = [5 + 6e-10 * (seq // 30) for seq in range(90)]
-    assert column(peaks.detect_peaks(signal(tight, [*creeping, 0, 7], "corrected"), BY_KEY, 1.0, hz=4), "seq") == [30, 91]
+    wave = signal(tight, [*creeping, 0, 7], "corrected")
+    assert column(peaks.detect_peaks(wave, BY_KEY, 1.0, hz=4), "seq") == [30, 91]
 
 
 def test_the_beat_clock_takes_halves_to_the_even_second(spark: SparkSession) -> None:
@@ -145,7 +160,9 @@ def test_a_grid_too_coarse_for_the_high_band_is_refused() -> None:
 def test_a_routine_sees_each_series_whole_and_in_order(spark: SparkSession) -> None:
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    rows = session.range(599, -1, -1).select(F.nullif(F.col("id") % 20, F.lit(0)).alias("key"), F.col("id").alias("seq"))
+    rows = session.range(599, -1, -1).select(
+        F.nullif(F.col("id") % 20, F.lit(0)).alias("key"), F.col("id").alias("seq")
+    )
     seen = map_series(rows, ["key"], lambda beats: beats["seq"].tolist(), "seen array<long>")
     assert dict(seen.collect()) == {key or None: list(range(key, 600, 20)) for key in range(20)}
     assert column(map_series(rows, ["key"], lambda beats: beats.head(1), "seq long"), "seq") == list(range(20))

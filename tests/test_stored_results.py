@@ -52,7 +52,9 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark: SparkSession, tm
     assert table.read().collect() == [("a", 4)]
 
 
-@pytest.mark.parametrize(("job", "table"), [(markers.upsert_markers, "marker_table"), (beats.refresh_hrv_after_recoding, "segment_metrics")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(markers.upsert_markers, "marker_table"), (beats.refresh_hrv_after_recoding, "segment_metrics")]
+)
 def test_merging_again_changes_nothing_and_rewrites_only_what_was_recoded(
     spark: SparkSession, tmp_path: Path, awkward: str, job, table: str
 ) -> None:
@@ -63,7 +65,9 @@ def test_merging_again_changes_nothing_and_rewrites_only_what_was_recoded(
     assert rewritten == set(run_definition("clean_markers", awkward)["id"].to_pylist())
 
 
-def test_a_stopped_study_resumes_and_redoes_a_half_written_stage(spark: SparkSession, tmp_path: Path, awkward: str) -> None:
+def test_a_stopped_study_resumes_and_redoes_a_half_written_stage(
+    spark: SparkSession, tmp_path: Path, awkward: str
+) -> None:
     results = Results(spark, str(tmp_path))
     early = workflow.run_study(spark, awkward, output_dir=str(tmp_path), stop_after=["hrv_wide_table"])
     assert {row.stage for row in early.collect()} == {"hrv_from_reports", "hrv_wide_table"}
@@ -83,7 +87,9 @@ def test_a_stopped_study_resumes_and_redoes_a_half_written_stage(spark: SparkSes
         assert_same_rows(spark.read.parquet(version.path), run_definition(stage, awkward))
 
 
-def test_new_inputs_or_constants_rebuild_a_stage_and_those_after_it(spark: SparkSession, tmp_path: Path, awkward: str) -> None:
+def test_new_inputs_or_constants_rebuild_a_stage_and_those_after_it(
+    spark: SparkSession, tmp_path: Path, awkward: str
+) -> None:
     data, output = shutil.copytree(awkward, tmp_path / "data"), str(tmp_path / "out")
 
     def run(study: Study) -> list[int]:
@@ -98,7 +104,9 @@ def test_new_inputs_or_constants_rebuild_a_stage_and_those_after_it(spark: Spark
 
 def test_bad_inputs_stop_a_study_before_any_stage(spark: SparkSession, tmp_path: Path, awkward: str) -> None:
     data = shutil.copytree(awkward, tmp_path / "data", ignore=shutil.ignore_patterns("participants*", "beat_*"))
-    spark.createDataFrame([(7, "AAP", 0)], "id int, session string, seq long").write.parquet(f"{data}/beat_intervals.parquet")
+    spark.createDataFrame([(7, "AAP", 0)], "id int, session string, seq long").write.parquet(
+        f"{data}/beat_intervals.parquet"
+    )
     complaint = "id should be string but is int.*ibi should be double but is missing.*participants is missing"
     with pytest.raises(ValueError, match=complaint):
         workflow.run_study(spark, str(data), output_dir=str(tmp_path / "out"))

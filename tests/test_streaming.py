@@ -45,7 +45,9 @@ class FailingResults(Results):
 
 
 @pytest.mark.parametrize("name", LIVE)
-def test_live_table_is_current_after_each_batch_and_recovers(spark: SparkSession, tmp_path: Path, awkward: str, name: str) -> None:
+def test_live_table_is_current_after_each_batch_and_recovers(
+    spark: SparkSession, tmp_path: Path, awkward: str, name: str
+) -> None:
     source, failing, open_table = LIVE[name]
     everything, rng = awkward_tables(), random.Random(4)
     # The early batch holds the start of every series whole, and scattered rows from later on.

@@ -1,6 +1,7 @@
 """Reading hand-typed cells, labels, participant ids and file names."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ def duration_seconds(text: Column | str, hours: bool = True) -> Column:
     return seconds
 
 
-def remove_first(text: Column | str, pattern: str) -> Column:
-    """The text without the first match of a regular expression."""
-    return F.regexp_replace(text, f"(?s)^(.*?)(?:{pattern})", "$1")
+def remove_first(text: Column | str, part: str) -> Column:
+    """The text without the first occurrence of ``part``."""
+    place = F.instr(text, part)
+    return F.when(place > 0, F.overlay(text, F.lit(""), place, len(part))).otherwise(as_column(text))
 
 
 def task_label(marker_name: Column | str) -> Column:
@@ -47,7 +49,7 @@ def clean_metric_name(label: Column | str) -> Column:
     """One spelling per metric: ``HF [%]`` gives ``hf_percent`` and ``SDNN_1`` gives ``sdnn``."""
     spelled_out = F.replace(label, F.lit("%"), F.lit("_percent_"))
     words = F.btrim(F.regexp_replace(spelled_out, "[^A-Za-z0-9]+", "_"), F.lit("_"))
-    return F.lower(F.regexp_replace(words, r"_[0-9]+\z", ""))
+    return F.translate(F.regexp_replace(words, r"_[0-9]+\z", ""), ascii_uppercase, ascii_lowercase)
 
 
 def normalize_id(code: Column | str, width: int = 3, role: str = "S") -> Column:

@@ -32,7 +32,8 @@ def _analysis(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
 
 
 def _label_model(segments: DataFrame, data_dir: str) -> MixedModels:
-    return inference.label_model(attach_marker_names(segments, read_input(segments.sparkSession, data_dir, "task_markers")))
+    markers = read_input(segments.sparkSession, data_dir, "task_markers")
+    return inference.label_model(attach_marker_names(segments, markers))
 
 
 def _all_models(spark: SparkSession, data_dir: str, study: Study) -> inference.ModelComparison:
@@ -52,7 +53,9 @@ def _task_probabilities(spark: SparkSession, data_dir: str, study: Study) -> Dat
     return inference.task_probabilities(reports.named_report_summary(lines, markers, study))
 
 
-def analysis_table(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
+def analysis_table(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Build the model input: covariates and heart measures, one row per subject, task and trial.
 
     It is made from the saved CSV ``hrv_wide``, the table that analysts are handed, so the two cannot disagree.
@@ -83,7 +86,8 @@ def participant_features(
     ``keep`` and ``drop`` take names, ranges such as ``min_rt:incong_acc`` and prefixes such as ``rmssd_*``.
     """
     wide = reports.wide_heart_table(_segments(spark, data_dir, study), study)
-    return select_columns(cohort.participant_features(read_input(spark, data_dir, "participants"), wide), keep, drop, rename)
+    features = cohort.participant_features(read_input(spark, data_dir, "participants"), wide)
+    return select_columns(features, keep, drop, rename)
 
 
 def participant_measures(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -167,7 +171,9 @@ def mixed_label_session(spark: SparkSession, data_dir: str, study: Study = STUDY
     return _label_model(_segments(spark, data_dir, study), data_dir).coefficients().drop("measure")
 
 
-def model_comparison(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Compare all fitted models by size, variance components and explained variance.
 
     Saves ``model_comparison``, and the coefficients of all fits as ``model_coefficients``.

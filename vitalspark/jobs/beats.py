@@ -43,7 +43,8 @@ def split_beats_by_marker(spark: SparkSession, data_dir: str, output_dir: str |
     segments = materialize_large(_task_beats(spark, data_dir))
     placed = attach(segments, segments.groupBy(*SEGMENT).agg(F.min("seq").alias("_start")), SEGMENT)
     position = F.col("seq") - F.col("_start")
-    Results(spark, output_dir).save_files("beat_segments", placed, RAW_SEGMENT_FILE.compose(), ["ibi"], position=position)
+    results = Results(spark, output_dir)
+    results.save_files("beat_segments", placed, RAW_SEGMENT_FILE.compose(), ["ibi"], position=position)
     return segments
 
 

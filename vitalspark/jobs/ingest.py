@@ -56,9 +56,8 @@ def signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_signal_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of every raw recording, from a sketch whose size does not depend on its length."""
-    frames = {
-        channel: fold_frames(read_input(spark, data_dir, name), RECORDING, ["value"]) for channel, name in CHANNELS.items()
-    }
+    raw = {channel: read_input(spark, data_dir, name) for channel, name in CHANNELS.items()}
+    frames = {channel: fold_frames(samples, RECORDING, ["value"]) for channel, samples in raw.items()}
     samples = unfold_frames(materialize_large(union_sources("channel", frames)), ["value"])
     return approx_boxplot_stats(samples, ["channel", *RECORDING], "value")
 

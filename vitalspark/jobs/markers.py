@@ -34,7 +34,9 @@ def clean_markers(spark: SparkSession, data_dir: str, study: Study = STUDY, outp
     return read_csv_table(spark, saved, SCHEMAS["task_markers"], na="")
 
 
-def upsert_markers(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
+def upsert_markers(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Merge newly coded sheets into the stored marker table, replacing recordings that were coded again.
 
     The table ``marker_table`` starts as a copy of the input markers. A merge writes only the recoded

@@ -25,7 +25,8 @@ def correct_pulse_drift(
     Saves each recording under ``driftless_pulse`` as one comma-joined line, the form that peak editors read.
     """
     wave = materialize_large(pulse.corrected_wave(read_input(spark, data_dir, "pulse_samples"), study).drop(CHUNK))
-    Results(spark, output_dir).save_files("driftless_pulse", wave, PULSE_FILE.compose(), ["corrected"], row_separator=",")
+    results = Results(spark, output_dir)
+    results.save_files("driftless_pulse", wave, PULSE_FILE.compose(), ["corrected"], row_separator=",")
     return wave
 
 

@@ -29,7 +29,8 @@ def _summary(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
 
 
 def _named_summary(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    return reports.named_report_summary(_reports(spark, data_dir, study), read_input(spark, data_dir, "task_markers"), study)
+    markers = read_input(spark, data_dir, "task_markers")
+    return reports.named_report_summary(_reports(spark, data_dir, study), markers, study)
 
 
 def _analysed(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
@@ -44,7 +45,9 @@ def _all_rmssd(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     return materialize(reports.reported_metrics(_reports(spark, data_dir, study)).select(*SEGMENT, "rmssd"))
 
 
-def hrv_from_reports(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
+def hrv_from_reports(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Merge the per-segment reports into one table with clean metric names and task labels, without outliers.
 
     Saves it as ``report_summary``, and the list of ``report_problems`` beside it.
@@ -67,7 +70,9 @@ def report_problems(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
     return reports.report_problems(_reports(spark, data_dir, study))
 
 
-def hrv_wide_table(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
+def hrv_wide_table(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Trim high RMSSD a second time and spread the trials into one row per participant. Saves ``hrv_wide``."""
     wide = materialize(reports.wide_heart_table(_analysed(spark, data_dir, study), study))
     Results(spark, output_dir).save_csv("hrv_wide", wide)
@@ -102,7 +107,8 @@ def hrv_label_profile(spark: SparkSession, data_dir: str, study: Study = STUDY)
 
 def hrv_boxplots(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Give exact box-plot figures for RMSSD and high-frequency power over all segments."""
-    return boxplot_stats(stack_columns(_summary(spark, data_dir, study), [], BOXPLOT_METRICS, "metric"), ["metric"], "value")
+    values = stack_columns(_summary(spark, data_dir, study), [], BOXPLOT_METRICS, "metric")
+    return boxplot_stats(values, ["metric"], "value")
 
 
 def hrv_histograms(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -133,7 +139,8 @@ def heart_skin_table(spark: SparkSession, data_dir: str, study: Study = STUDY) -
         reduced = skin.reduced_skin(read_input(spark, data_dir, "skin_samples"), study)
         return skin.task_responses(skin.levelled_increases(reduced, read_input(spark, data_dir, "task_markers")))
 
-    return descriptives.heart_beside_skin(*concurrently(spark, lambda: _named_summary(spark, data_dir, study), skin_side))
+    sides = concurrently(spark, lambda: _named_summary(spark, data_dir, study), skin_side)
+    return descriptives.heart_beside_skin(*sides)
 
 
 def pair_concordance(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

@@ -66,5 +66,6 @@ def write_hrv_reports(
     metrics = _per_segment(spark, data_dir, study, partial(heartbeats.both_domains, spectrum=study.spectrum))
     lines = reports.report_lines(materialize(metrics))
     fields = ["variable", "value", "unit"]
-    Results(spark, output_dir).save_files("hrv_reports", lines, lines["file_name"], fields, delimiter=study.report_delimiter)
+    results = Results(spark, output_dir)
+    results.save_files("hrv_reports", lines, lines["file_name"], fields, delimiter=study.report_delimiter)
     return lines.drop("unit")

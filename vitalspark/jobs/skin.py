@@ -38,8 +38,10 @@ def _conditions(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     return skin.condition_responses(scr_increase(spark, data_dir, study), study.conditions)
 
 
-def downsample_skin(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
-    """Reduce every skin recording to the study's target rate. Saves ``reduced_skin_csv`` and returns it as read back."""
+def downsample_skin(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """Reduce every skin recording to the target rate. Saves ``reduced_skin_csv`` and returns it as read back."""
     saved = Results(spark, output_dir).save_csv("reduced_skin_csv", _reduced(spark, data_dir, study))
     return read_csv_table(spark, saved, REDUCED_SCHEMA)
 
@@ -80,7 +82,9 @@ def marker_levels(spark: SparkSession, data_dir: str, study: Study = STUDY) -> D
     return skin.label_levels(skin.task_increases(*_inputs(spark, data_dir, study)))
 
 
-def scr_summarised(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
+def scr_summarised(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Give each task its skin rise, its reactivity over baseline, its standard score and its rank.
 
     Saves ``skin_summary``. The reduced samples are saved as ``reduced_skin``, and a later run on the same
@@ -102,8 +106,10 @@ def scr_largest(spark: SparkSession, data_dir: str, study: Study = STUDY, output
     return largest
 
 
-def scr_aggregated(spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None) -> DataFrame:
-    """Pool the skin rises into the study's conditions, with standard score and reactivity. Saves ``skin_conditions``."""
+def scr_aggregated(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """Pool the skin rises into conditions, with standard score and reactivity. Saves ``skin_conditions``."""
     conditions = _conditions(spark, data_dir, study)
     Results(spark, output_dir).save_csv("skin_conditions", conditions, order=[*RECORDING, "aggregated_marker"])
     return conditions

@@ -1,6 +1,6 @@
 """All processing stages in one resumable run."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
@@ -23,43 +23,53 @@ from vitalspark.study import SEGMENT, STUDY, Study
 class Stage:
     """How a result is built from the inputs and earlier stages that it ``needs``, passed in that order."""
 
-    needs: tuple[str, ...]
+    needs: Sequence[str]
     build: Callable[..., DataFrame]
 
 
 def _stages(study: Study) -> dict[str, Stage]:
     """The stages by name, each after those that it needs."""
 
-    def segment_summary(segments: DataFrame, stored_markers: DataFrame) -> DataFrame:
+    def recordings(parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
+        return exports.stitch_pieces(*parsed)
+
+    def driftless_pulse(samples: DataFrame) -> DataFrame:
+        return pulse.corrected_wave(samples, study).drop(CHUNK)
+
+    def task_beats(intervals: DataFrame, events: DataFrame) -> DataFrame:
+        return beats.task_beats(intervals, events).select(*beats.TASK_BEAT_COLUMNS)
+
+    def segment_summary(segments: DataFrame, events: DataFrame) -> DataFrame:
         metrics = rmssd_and_heart_rate(segments, Series(SEGMENT)).drop("n_beats")
-        return markers.attach_marker_names(beats.without_outliers(metrics, study), stored_markers)
+        return markers.attach_marker_names(beats.without_outliers(metrics, study), events)
+
+    def wide_table(summary: DataFrame) -> DataFrame:
+        return reports.wide_heart_table(reports.trim_high_rmssd(summary, study), study)
+
+    def analysis_table(participants: DataFrame, wide: DataFrame) -> DataFrame:
+        return cohort.analysis_rows(participants, cohort.trials_of_wide(wide, study))
+
+    def skin_summary(reduced: DataFrame, events: DataFrame) -> DataFrame:
+        return skin.task_responses(skin.levelled_increases(reduced, events)).drop("level")
+
+    def skin_largest(reduced: DataFrame, events: DataFrame) -> DataFrame:
+        return skin.largest_responses(skin.levelled_increases(reduced, events))
 
+    report_summary = partial(reports.named_report_summary, study=study)
     return {
-        "ingest_recordings": Stage((EXPORTS,), lambda parsed: exports.stitch_pieces(*parsed)),
+        "ingest_recordings": Stage([EXPORTS], recordings),
         "clean_markers": Stage(SHEETS, partial(markers.clean_markers, excluded_ids=study.excluded_ids)),
-        "correct_pulse_drift": Stage(("pulse_samples",), lambda raw: pulse.corrected_wave(raw, study).drop(CHUNK)),
-        "split_beats_by_marker": Stage(
-            ("beat_intervals", "task_markers"), lambda *inputs: beats.task_beats(*inputs).select(*beats.TASK_BEAT_COLUMNS)
-        ),
-        "convert_filter_segments": Stage(("corrected_beats",), partial(beats.corrected_segments, study=study)),
-        "compute_segment_metrics": Stage(("convert_filter_segments", "task_markers"), segment_summary),
-        "hrv_from_reports": Stage(("hrv_reports", "task_markers"), partial(reports.named_report_summary, study=study)),
-        "hrv_wide_table": Stage(
-            ("hrv_from_reports",), lambda summary: reports.wide_heart_table(reports.trim_high_rmssd(summary, study), study)
-        ),
-        "analysis_table": Stage(
-            ("participants", "hrv_wide_table"),
-            lambda participants, wide: cohort.analysis_rows(participants, cohort.trials_of_wide(wide, study)),
-        ),
-        "downsample_skin": Stage(("skin_samples",), partial(skin.reduced_skin, study=study)),
-        "scr_summarised": Stage(
-            ("downsample_skin", "task_markers"),
-            lambda *inputs: skin.task_responses(skin.levelled_increases(*inputs)).drop("level"),
-        ),
-        "scr_largest": Stage(
-            ("downsample_skin", "task_markers"), lambda *inputs: skin.largest_responses(skin.levelled_increases(*inputs))
-        ),
-        "scr_aggregated": Stage(("scr_summarised",), partial(skin.condition_responses, conditions=study.conditions)),
+        "correct_pulse_drift": Stage(["pulse_samples"], driftless_pulse),
+        "split_beats_by_marker": Stage(["beat_intervals", "task_markers"], task_beats),
+        "convert_filter_segments": Stage(["corrected_beats"], partial(beats.corrected_segments, study=study)),
+        "compute_segment_metrics": Stage(["convert_filter_segments", "task_markers"], segment_summary),
+        "hrv_from_reports": Stage(["hrv_reports", "task_markers"], report_summary),
+        "hrv_wide_table": Stage(["hrv_from_reports"], wide_table),
+        "analysis_table": Stage(["participants", "hrv_wide_table"], analysis_table),
+        "downsample_skin": Stage(["skin_samples"], partial(skin.reduced_skin, study=study)),
+        "scr_summarised": Stage(["downsample_skin", "task_markers"], skin_summary),
+        "scr_largest": Stage(["downsample_skin", "task_markers"], skin_largest),
+        "scr_aggregated": Stage(["scr_summarised"], partial(skin.condition_responses, conditions=study.conditions)),
     }
 
 

@@ -37,7 +37,8 @@ def coefficient_table(spark: SparkSession, labels: Sequence[str], fits: Mapping[
         for key, fit in fits.items()
         for term, estimate, error in zip(fit.terms, fit.estimates, fit.std_errors, strict=True)
     ]
-    schema = "".join(f"{label} string, " for label in labels) + "term string, estimate double, std_error double, dof long"
+    keys = "".join(f"{label} string, " for label in labels)
+    schema = f"{keys}term string, estimate double, std_error double, dof long"
     dof, statistic, margin = F.col("dof"), F.col("statistic"), F.col("_critical") * F.col("std_error")
     return (
         small_table(spark, rows, schema)

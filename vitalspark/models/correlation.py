@@ -35,7 +35,8 @@ def correlate(
     The two columns in ``names`` say which pair a row is about. ``extra`` aggregates see it as ``x`` and ``y``.
     """
     pairs = list(pairs)
-    values = F.expr("array(" + ", ".join(f"named_struct('x', double(`{x}`), 'y', double(`{y}`))" for x, y in pairs) + ")")
+    structs = ", ".join(f"struct(double(`{x}`) as x, double(`{y}`) as y)" for x, y in pairs)
+    values = F.expr(f"array({structs})")
     correlations = (
         df.select(*keys, F.posexplode(values).alias("_pair", "_values"))
         .select(*keys, "_pair", "_values.*")
@@ -43,12 +44,14 @@ def correlate(
         .agg(*named(n=F.regr_count("y", "x"), r=pearson("x", "y"), **extra))
     )
     sides = zip(names, zip(*pairs, strict=True), strict=True)
-    return correlations.select(*keys, *(F.get(F.lit(list(side)), "_pair").alias(name) for name, side in sides), "n", "r", *extra)
+    labels = (F.get(F.lit(list(side)), "_pair").alias(name) for name, side in sides)
+    return correlations.select(*keys, *labels, "n", "r", *extra)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], name: str = "variable", **extra: Column) -> DataFrame:
     """One row for every two of the columns, even if the table is empty."""
-    padded = df.select(*columns).unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    null_row = df.sparkSession.range(1, numPartitions=1).select()
+    padded = df.select(*columns).unionByName(null_row, allowMissingColumns=True)
     return correlate(padded, combinations(columns, 2), (f"{name}_x", f"{name}_y"), **extra)
 
 

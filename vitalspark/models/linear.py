@@ -92,7 +92,8 @@ class LinearFit:
             .withColumn("std_residual", F.col("residual") / F.sqrt(self.residual_variance * slack))
             .withColumn("cooks_distance", studentised * studentised * leverage / (len(self.terms) * slack))
         )
-        ranked = number_rows(with_group_totals(rows, [], _ranked=F.count(studentised)), [], [ascending(studentised), *keys], "_rank")
+        counted = with_group_totals(rows, [], _ranked=F.count(studentised))
+        ranked = number_rows(counted, [], [ascending(studentised), *keys], "_rank")
         share = F.when(studentised.isNotNull(), F.try_divide(F.col("_rank") - 0.5, "_ranked"))
         return ranked.withColumn("normal_quantile", normal_quantile(share)).drop("_rank", "_ranked")
 

@@ -137,9 +137,10 @@ def rolling_variability(frames: DataFrame, series: Series, window_s: int = 30, h
     def inside(moment: str) -> Column:
         return (F.col(moment) / 1000 >= start) & (F.col(moment) / 1000 < start + window_s)
 
+    window = F.floor(F.col("_at") / 1000 / hop_s) - F.col("_back")
     placed = (
         timed.withColumn("_back", back)
-        .withColumn("window_start_s", F.try_multiply(F.floor(F.col("_at") / 1000 / hop_s) - F.col("_back"), F.lit(hop_s)))
+        .withColumn("window_start_s", F.try_multiply(window, F.lit(hop_s)))
         .where((start >= 0) & inside("_at"))
     )
     return placed.groupBy(*series.keys, "window_start_s").agg(

@@ -6,31 +6,51 @@ compared with their neighbours.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.operators.groups import named
 from vitalspark.operators.series import CHUNK, Series, first_known, per_series, previous, row_index
 from vitalspark.runtime import materialize
 
 # Heights closer than this are equal, so that rounding in the moving mean cannot move or add a peak.
 TOLERANCE = 1e-9
 
+CRESTS = "array<struct<seq: long, height: double>>"
+
 
 def runs_above(wave: DataFrame, series: Series, threshold: Column | float, column: str = "corrected") -> DataFrame:
-    """Each chunk's part of each run: ``first_seq``, ``last_seq`` and the samples at its ``top``."""
-    above = series.chunked(wave).where(F.col(column) - threshold >= TOLERANCE)
-    above = above.withColumn("_run", F.col("seq") - F.row_number().over(series.window))
-    highest = F.max(column).over(Window.partitionBy(*series.partition, "_run"))
-    at_top = F.when(highest - F.col(column) < TOLERANCE, F.struct("seq", F.col(column).alias("height")))
+    """Each chunk's part of each run: ``first_seq``, ``last_seq`` and the ``top`` samples that may be its peak."""
+    seq, height, window = F.col("seq"), F.col(column), series.window
+    # Only the end of a climb can be a peak, which spares carrying a run's other samples.
+    no_rise = (F.lag(seq).over(window) == seq - 1) & (F.lag(height).over(window) >= height)
+    outdone = (F.lead(seq).over(window) == seq + 1) & (F.lead(height).over(window) - height >= TOLERANCE)
+    crest = F.when(no_rise | outdone, None).otherwise(F.struct(seq, height.alias("height")))
     return (
-        above.withColumn("_top", at_top)
+        series.chunked(wave)
+        .where(height - threshold >= TOLERANCE)
+        .withColumns({"_run": seq - F.row_number().over(window), "_crest": crest})
         .groupBy(*series.partition, "_run")
-        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.collect_list("_top").alias("top"))
-        .drop("_run")
+        .agg(*named(first_seq=F.min(seq), last_seq=F.max(seq), top=F.collect_list("_crest"), _highest=F.max(height)))
+        .withColumn("top", _contenders("top", "_highest"))
+        .drop("_run", "_highest")
     )
 
 
+def _contenders(crests: str, highest: str) -> Column:
+    """The crests that equal the highest, less those that do not top an earlier one and so can never win."""
+
+    def add_if_higher(kept: Column, crest: Column) -> Column:
+        beaten = crest.height <= F.try_element_at(kept, F.lit(-1)).height
+        too_low = F.col(highest) - crest.height >= TOLERANCE
+        return F.when(beaten | too_low, kept).otherwise(F.array_append(kept, crest))
+
+    several = F.aggregate(F.sort_array(crests), F.array().cast(CRESTS), add_if_higher)
+    return F.when(F.size(crests) > 1, several).otherwise(F.col(crests))
+
+
 def peaks_of_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the parts of runs that cross chunk borders; one row per run with its peak's ``seq`` and ``height``."""
     in_chunk = Window.partitionBy(*keys, CHUNK).orderBy("first_seq")
@@ -45,25 +65,13 @@ def peaks_of_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         laned.withColumn("_start", F.when(~continues, F.col("first_seq")))
         .withColumn("_start", start)
         .groupBy(*keys, "_lane", "_start")
-        .agg(F.flatten(F.collect_list(_record_highs("top"))).alias("top"))
+        .agg(F.flatten(F.collect_list("top")).alias("top"))
         .withColumn("_highest", F.array_max("top.height"))
     )
     peak = F.array_min(F.filter("top", lambda sample: F.col("_highest") - sample.height < TOLERANCE))
     return whole.select(*keys, peak.alias("_peak")).select(*keys, "_peak.*")
 
 
-def _record_highs(samples: str) -> Column:
-    """The samples higher than all before them. No other can be a peak, so a plateau shrinks to its start."""
-    ordered = F.sort_array(samples)
-    return F.aggregate(
-        ordered,
-        F.slice(ordered, 1, 1),
-        lambda highs, sample: F.when(
-            sample.height > F.element_at(highs, -1).height, F.concat(highs, F.array(sample))
-        ).otherwise(highs),
-    )
-
-
 def number_peaks(peaks: DataFrame, keys: Sequence[str], hz: int) -> DataFrame:
     """Add ``peak_no`` from 0, ``time`` and ``since_first`` in seconds, and the ``ibi`` since the peak before."""
 
@@ -79,8 +87,8 @@ def detect_peaks(
     wave: DataFrame, series: Series, threshold: Column | float, hz: int, column: str = "corrected"
 ) -> DataFrame:
     """One row per run above ``threshold``, with ``seq``, ``height`` and the columns of ``number_peaks``."""
-    chunked = Series(series.keys, series.order)
-    return number_peaks(peaks_of_runs(runs_above(wave, chunked, threshold, column), series.keys), series.keys, hz)
+    runs = runs_above(wave, replace(series, whole=False), threshold, column)
+    return number_peaks(peaks_of_runs(runs, series.keys), series.keys, hz)
 
 
 def peak_intervals(peaks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -65,7 +65,9 @@ def unpivot_features(
     return wide.select(*keys, F.inline(F.array(*rows)))
 
 
-def pivot_metrics(lines: DataFrame, keys: Sequence[str], name: str, metrics: Sequence[str], *extra: Column) -> DataFrame:
+def pivot_metrics(
+    lines: DataFrame, keys: Sequence[str], name: str, metrics: Sequence[str], *extra: Column
+) -> DataFrame:
     """One column per metric from ``(name, value)`` lines. Of several lines, the lowest ``seq`` counts."""
     values = (F.min_by("value", F.when(F.col(name) == metric, F.col("seq"))).alias(metric) for metric in metrics)
     return lines.groupBy(*keys).agg(*extra, *values)
@@ -85,8 +87,8 @@ def nest_series(df: DataFrame, series: Series, columns: Sequence[str], name: str
     placed = series.scan(series.with_totals(df, length=F.count("*")), _position=row_index())
     part = floor_div("_position", row_limit(df, GROUP_ROWS)).alias("_part")
     items = F.sort_array(F.collect_list(F.struct(*series.order, *columns)))
-    nested = placed.groupBy(*series.keys, "length", part).agg(F.min("_position").alias("first_position"), items.alias(name))
-    return nested.drop("_part")
+    first_position = F.min("_position").alias("first_position")
+    return placed.groupBy(*series.keys, "length", part).agg(first_position, items.alias(name)).drop("_part")
 
 
 def unnest_series(nested: DataFrame, name: str) -> DataFrame:

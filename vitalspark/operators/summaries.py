@@ -108,7 +108,8 @@ def density(df: DataFrame, keys: Sequence[str], column: str, points: int = 512)
         *named(_n=F.count(column), _sd=F.stddev_samp(column), _min=F.min(column), _max=F.max(column)),
         varies(column).alias("_varies"),
     )
-    shapes = null_safe_join(moments.where("_varies"), quantiles_of_counts(counts, keys, column, QUARTILES), keys, "inner")
+    quartiles = quantiles_of_counts(counts, keys, column, QUARTILES)
+    shapes = null_safe_join(moments.where("_varies"), quartiles, keys, "inner")
     robust_sd = F.when(F.col("q3") > F.col("q1"), (F.col("q3") - F.col("q1")) / 1.34)
     bandwidth = 0.9 * F.least("_sd", robust_sd) * F.pow("_n", -0.2)
     shapes = shapes.select(*keys, "_n", "_min", "_max", bandwidth.alias("bandwidth"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import finite
+from vitalspark.functions.numbers import finite, floor_div
 from vitalspark.operators import heartbeats
 from vitalspark.operators.asof import label_as_of, label_by_exact_second
 from vitalspark.operators.differences import baseline_reactivity
@@ -13,7 +13,7 @@ from vitalspark.operators.groups import attach, group_sizes
 from vitalspark.operators.ranks import descending, number_rows
 from vitalspark.operators.series import CHUNK, Series, last_known, per_series, previous
 from vitalspark.operators.standardize import filter_outliers
-from vitalspark.plans.markers import attach_marker_names, flag_recordings, opens_task, task_events
+from vitalspark.plans.markers import attach_marker_names, opens_task, task_events
 from vitalspark.runtime import materialize, materialize_large
 from vitalspark.sources.schemas import CORRECTED_FILE
 from vitalspark.study import BASELINE, HRV_METRICS, NAMED_SEGMENT, NAMED_SEGMENTS, RECORDING, RECORDINGS, SEGMENT, Study
@@ -48,16 +48,22 @@ def task_beats_by_exact_second(beats: DataFrame, markers: DataFrame) -> DataFram
 
 def markers_without_beat(beats: DataFrame, markers: DataFrame) -> DataFrame:
     """The markers of recordings with beats that fall on no beat's second, with the ``next_beat_s`` after them."""
-    timed = flag_recordings(markers.dropna(subset=["session", "time"]), beats.where(finite("ibi").isNotNull()), "_has_beats")
-    events = timed.where("_has_beats").withColumn("_countdown", -F.col("time").cast("long"))
-    seconds = clocked_beats(beats).select(*RECORDING, F.col("time").alias("_beat_s")).distinct()
-    seconds = seconds.withColumn("_countdown", F.try_subtract(F.lit(0), "_beat_s")).where(F.isnotnull("_countdown"))
-    # Walking backwards in time, a beat sorts before the markers of its second, since its marker is null.
-    backwards = Series(RECORDING, ("_countdown", "marker"), null_keys=False)
-    timeline = materialize_large(events.unionByName(seconds, allowMissingColumns=True))
-    found = backwards.scan(timeline, next_beat_s=last_known("_beat_s"))
-    missed = found.where(F.isnotnull("marker") & ~F.col("next_beat_s").eqNullSafe(F.col("time")))
-    return missed.select(*SEGMENT, "time", "marker_name", "next_beat_s")
+    # Counting minutes backwards lets a forward fill find the first beat of a later minute.
+    minute = (-floor_div("time", 60)).alias("_minute")
+    timed = markers.dropna(subset=["session", "time"]).select("*", minute)
+    seconds = clocked_beats(beats).select(*RECORDING, minute, "time")
+    minutes = materialize(
+        seconds.unionByName(timed.select(*RECORDING, "_minute"), allowMissingColumns=True)
+        .groupBy(*RECORDING, "_minute")
+        .agg(F.collect_set("time").alias("_seconds"))
+    )
+    backwards = Series(RECORDING, ("_minute",), null_keys=False)
+    minutes = backwards.with_totals(minutes, _most=F.max(F.size("_seconds"))).where(F.col("_most") > 0)
+    minutes = backwards.scan(minutes, _later=last_known(F.array_min("_seconds"), inclusive=False))
+
+    next_beat = F.coalesce(F.array_min(F.filter("_seconds", lambda second: second > F.col("time"))), "_later")
+    missed = timed.join(minutes, [*RECORDING, "_minute"]).where(~F.array_contains("_seconds", F.col("time")))
+    return missed.select(*SEGMENT, "time", "marker_name", next_beat.alias("next_beat_s"))
 
 
 def segment_metrics(beats: DataFrame, markers: DataFrame, study: Study) -> DataFrame:

@@ -43,7 +43,8 @@ class Moderation:
         self.fits: dict[str, LinearFit] = {}
         for measure in HEART_MEASURES:
             heart, trauma = F.col(measure), F.col("fac1")
-            if fit := fit_linear(rows, F.col("orienting"), {"heart": heart, "fac1": trauma, "heart:fac1": heart * trauma}):
+            terms = {"heart": heart, "fac1": trauma, "heart:fac1": heart * trauma}
+            if fit := fit_linear(rows, F.col("orienting"), terms):
                 self.fits[measure] = fit
 
     def coefficients(self) -> DataFrame:
@@ -74,7 +75,7 @@ def _measure_rows(analysis: DataFrame) -> DataFrame:
     """One row per trial and heart measure, with sex and task as indicators."""
     male, puzzle = F.col("sex") == "male", F.col("task") == "PUZZLE"
     coded = analysis.withColumns({"sex_male": male.cast("double"), "task_puzzle": puzzle.cast("double")})
-    return stack_columns(coded, [name for name in coded.columns if name not in HEART_MEASURES], HEART_MEASURES, "measure")
+    return stack_columns(coded, coded.drop(*HEART_MEASURES).columns, HEART_MEASURES, "measure")
 
 
 def trial_models(analysis: DataFrame) -> MixedModels:
@@ -119,7 +120,8 @@ class ModelComparison:
     def coefficients(self) -> DataFrame:
         """The coefficients of every fit in one table."""
         mixed = {key: fit.coefficients for key, fit in self.mixed.items()}
-        return coefficient_table(self.spark, FIT_LABELS, mixed | {key: fit.coefficients() for key, fit in self.linear.items()})
+        linear = {key: fit.coefficients() for key, fit in self.linear.items()}
+        return coefficient_table(self.spark, FIT_LABELS, mixed | linear)
 
     def table(self) -> DataFrame:
         """The size, variance components and explained variance of every fit."""
@@ -128,7 +130,8 @@ class ModelComparison:
             for key, fit in self.mixed.items()
         ]
         linear = [
-            (*key, fit.n, fit.n, None, None, fit.residual_variance, None, fit.r2, None) for key, fit in self.linear.items()
+            (*key, fit.n, fit.n, None, None, fit.residual_variance, None, fit.r2, None)
+            for key, fit in self.linear.items()
         ]
         return small_table(self.spark, mixed + linear, COMPARISON)
 

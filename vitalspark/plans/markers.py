@@ -81,7 +81,8 @@ def clean_markers(aap: DataFrame, puzzle: DataFrame, durations: DataFrame, exclu
 def sheet_problems(aap: DataFrame, puzzle: DataFrame) -> DataFrame:
     """One row per ``sheet``, ``row_no`` and ``problem``. Wholly empty rows are no problem."""
     required = {"no_id": "id", "no_session": "session", "no_label": "marker_name", "bad_time": "time"}
-    rows = materialize(_sheet_rows(aap, puzzle).dropna(how="all", subset=["id", "session", "typed_time", "marker_name"]))
+    cells = ["id", "session", "typed_time", "marker_name"]
+    rows = materialize(_sheet_rows(aap, puzzle).dropna(how="all", subset=cells))
     gaps = F.array_compact(F.array(*(F.when(F.isnull(column), problem) for problem, column in required.items())))
 
     complete = drop_missing(rows, list(required.values()))

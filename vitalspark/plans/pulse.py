@@ -67,7 +67,8 @@ def pulse_variability(samples: DataFrame, markers: DataFrame, study: Study) -> D
 def threshold_sweep(samples: DataFrame, study: Study, thresholds: Sequence[int]) -> DataFrame:
     """``n_peaks``, ``meanhr`` and ``rmssd`` of every recording at every threshold, from one pass over the wave."""
     keys, each_threshold = [*RECORDING, "threshold"], F.explode(F.lit(list(thresholds)))
-    wave = corrected_wave(samples, study).where(F.col("corrected") > min(thresholds)).withColumn("threshold", each_threshold)
+    wave = corrected_wave(samples, study).where(F.col("corrected") > min(thresholds))
+    wave = spread(wave, *RECORDING, CHUNK).withColumn("threshold", each_threshold)
     peaks = detect_peaks(wave, RECORDINGS.split_by("threshold"), F.col("threshold"), study.pulse_target_hz)
     metrics = rmssd_and_heart_rate(peaks, Series(tuple(keys), ("peak_no",)))
     everything = samples.select(*RECORDING).distinct().withColumn("threshold", each_threshold)

@@ -77,7 +77,12 @@ def wide_heart_table(segments: DataFrame, study: Study) -> DataFrame:
 def report_lines(metrics: DataFrame) -> DataFrame:
     """Segment metrics as the lines of their reports: ``file_name``, ``seq``, ``variable``, ``value``, ``unit``."""
     lines = (
-        F.struct(F.lit(seq).cast("long").alias("seq"), F.lit(metric).alias("variable"), F.col(metric).alias("value"), F.lit(unit).alias("unit"))
+        F.struct(
+            F.lit(seq).cast("long").alias("seq"),
+            F.lit(metric).alias("variable"),
+            F.col(metric).alias("value"),
+            F.lit(unit).alias("unit"),
+        )
         for seq, (metric, unit) in enumerate(UNITS.items())
     )
     return metrics.select(REPORT_FILE.compose().alias("file_name"), F.inline(F.array(*lines)))

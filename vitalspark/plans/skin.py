@@ -67,7 +67,8 @@ def task_responses(levelled: DataFrame) -> DataFrame:
     def against_baseline(rows: DataFrame, series: Series) -> DataFrame:
         return baseline_reactivity(rows, series, F.col("marker_name") == BASELINE, scr_reactivity="scr_increase")
 
-    reactive = per_series(zscore(levelled, "scr_increase", "scr_increase_std", ["id"]), RECORDING, against_baseline, ["level"])
+    scored = zscore(levelled, "scr_increase", "scr_increase_std", ["id"])
+    reactive = per_series(scored, RECORDING, against_baseline, ["level"])
     ranked = number_rows(reactive, RECORDING, [descending("scr_increase_std"), "level"], "_rank")
     return ranked.withColumn("order_scr_increase", F.col("_rank").cast("int")).select(*SUMMARY_COLUMNS, "level")
 

@@ -27,7 +27,8 @@ def read_keyed_files(spark: SparkSession, folder: str, family: FileName, schema:
 def read_combined_signal(spark: SparkSession, path: str) -> DataFrame:
     """Samples from one CSV of id, session, time and value under a header, each recording in file order."""
     scan = spark.read.csv(path, "id string, session string, time double, value double", header=True, nullValue="NA")
-    lines = with_file_order(scan, across_files=True).withColumns({"session": bare_session("session"), "_line": F.col("seq")})
+    lines = with_file_order(scan, across_files=True).withColumnRenamed("seq", "_line")
+    lines = lines.withColumn("session", bare_session("session"))
     return Series(RECORDING, ("_line",)).scan(lines, seq=row_index()).drop(CHUNK, "_line", "file_name")
 
 
@@ -77,9 +78,9 @@ def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
         if has_table(spark, data_dir, name):
             found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
             for field in StructType.fromDDL(SCHEMAS[name]):
-                expected = field.dataType.simpleString()
-                if found.get(field.name) != expected:
-                    problems.append(f"{name}.{field.name} should be {expected} but is {found.get(field.name, 'missing')}")
+                expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+                if actual != expected:
+                    problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
         elif not any(filesystem.exists(spark, f"{data_dir}/{name}{ending}") for ending in ("", ".csv")):
             problems.append(f"{name} is missing")
     if problems:

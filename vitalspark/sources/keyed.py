@@ -37,7 +37,8 @@ class KeyedTable:
         """
         versions = self._live_versions()
         if not versions:
-            return self.results.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.results.spark.range(0).select(*columns)
         if len(versions) == 1 and only is None:
             return self._scan(versions, listing=False).drop("_version")
 

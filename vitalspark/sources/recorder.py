@@ -50,7 +50,9 @@ def _read_samples(spark: SparkSession, root: str, whole_file_bytes: int) -> Data
     return materialize_large(samples)
 
 
-def read_exports(spark: SparkSession, data_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> tuple[DataFrame, DataFrame]:
+def read_exports(
+    spark: SparkSession, data_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """The samples in all export files, and the files' manifest.
 
     A file of up to ``whole_file_bytes`` is read in one piece. A larger one is read line by line in many tasks.

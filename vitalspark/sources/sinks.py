@@ -90,4 +90,5 @@ def write_series_files(
         .agg(F.array_join(lines, row_separator).alias("text"))
     )
     suffix = F.when(F.col("_part") > 0, F.format_string(PART_FORMAT, "_part"))
-    write_text_blocks(blocks.withColumn("name", F.concat_ws("", _plain_name("name"), suffix)), folder, row_separator, "\n")
+    parts = blocks.withColumn("name", F.concat_ws("", _plain_name("name"), suffix))
+    write_text_blocks(parts, folder, row_separator, "\n")

@@ -59,7 +59,8 @@ class LiveRecordings(LiveTable):
     def __init__(self, results: Results) -> None:
         super().__init__(results)
         self.files = KeyedTable(results, "files", f"{CHANNEL_KEYS}, path string, content string", exports.CHANNEL)
-        self.signals = KeyedTable(results, "signals", f"{CHANNEL_KEYS}, seq long, time double, value double", exports.CHANNEL)
+        samples = f"{CHANNEL_KEYS}, seq long, time double, value double"
+        self.signals = KeyedTable(results, "signals", samples, exports.CHANNEL)
 
     def absorb(self, batch: DataFrame) -> None:
         new = exports.with_export_keys(batch).where(F.isnotnull("id"))
@@ -84,7 +85,8 @@ class LiveSkinBlocks(LiveTable):
     def __init__(self, results: Results, study: Study = STUDY) -> None:
         super().__init__(results, study)
         self.rates = skin.skin_rates(study)
-        self.blocks = KeyedTable(results, "blocks", f"{CHUNK_KEYS}, block long, frame long, value array<double>", RECORDING_CHUNK)
+        frames = f"{CHUNK_KEYS}, block long, frame long, value array<double>"
+        self.blocks = KeyedTable(results, "blocks", frames, RECORDING_CHUNK)
 
     def completed(self, batch: DataFrame) -> DataFrame:
         """The blocks of every chunk that the batch touches, with the stored samples merged in."""
@@ -189,7 +191,7 @@ class LivePulseIntervals(LiveTable):
     def __init__(self, results: Results, study: Study = STUDY) -> None:
         super().__init__(results, study)
         self.rates = pulse.pulse_rates(study)
-        runs = "first_seq long, last_seq long, top array<struct<seq: long, height: double>>"
+        runs = f"first_seq long, last_seq long, top {peaks.CRESTS}"
         intervals = "id string, session string, seq long, peak_time double, ibi double"
         self.frames = KeyedTable(results, "frames", f"{CHUNK_KEYS}, frame long, value array<double>", RECORDING_CHUNK)
         self.runs = KeyedTable(results, "runs", f"{CHUNK_KEYS}, {runs}", RECORDING_CHUNK)
@@ -239,7 +241,9 @@ class LiveReportMetrics(LiveTable):
             self.segments.replace(attach_marker_names(metrics, self.markers), metrics)
 
         ignored = batch.where(~F.col("_used")).distinct()
-        concurrently(self.results.spark, update, lambda: self.lines.replace(lines), lambda: self.ignored_lines.replace(ignored))
+        concurrently(
+            self.results.spark, update, lambda: self.lines.replace(lines), lambda: self.ignored_lines.replace(ignored)
+        )
 
     def read(self) -> DataFrame:
         return self.segments.read()
