@@ -92,7 +92,8 @@ def test_a_combined_signal_file_loses_its_session_prefix(splitting: SparkSession
 
 
 def test_sheet_exports_are_read_as_text_in_row_order(spark: SparkSession, tmp_path: Path) -> None:
-    sheet = '\ufeffsession,id,time,marker,note\r\nAAP,007,0:0:1, a ,"two\r\n""lines"", one cell"\r\n,,,,\r\naap,NA,x,b,\r\n'
+    sheet = "\ufeffsession,id,time,marker,note\r\n"
+    sheet += 'AAP,007,0:0:1, a ,"two\r\n""lines"", one cell"\r\n,,,,\r\naap,NA,x,b,\r\n'
     folder = write_files(tmp_path, {"aap_sheet.csv": sheet})
     rows = read_input(spark, folder, "aap_sheet").drop("note").orderBy("row_no")
     assert rows.collect() == [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import column
-from vitalspark.models import correlation
+from vitalspark.models import correlation, reml
 from vitalspark.models.design import MAX_COLUMNS, Term
 from vitalspark.models.discriminant import held_out_probability, roc_auc
 from vitalspark.models.linear import fit_linear, linear_trend
@@ -94,6 +94,22 @@ def test_balanced_crossed_intercepts_have_their_closed_form(spark: SparkSession)
     assert (fit.var_group, fit.var_crossed, fit.var_residual) == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_optimum_stays_precise_for_a_billion_participants() -> None:
+    people, trials, noise, between = 1e9, 4, 40.0, 140.0
+    effects = np.array([-3.0, -1.0, 1.5, 2.5])
+    # Expected cross-products of [intercept, trial indicators, response] in a balanced design.
+    rows = np.column_stack([np.ones(trials), np.eye(trials), effects])
+    within, sums = people * rows.T @ rows, people * np.outer(rows.sum(0), rows.sum(0))
+    within[-1, -1] += people * trials * (between + noise)
+    sums[-1, -1] += people * trials * (trials * between + noise)
+    row, col = np.triu_indices(6)
+    totals = np.concatenate([within[row, col], sums[row, col]])
+    scatter = reml.Scatter(np.repeat([0, trials], len(row)), np.tile(row, 2), np.tile(col, 2), totals, 6)
+    optimum = reml.maximise(scatter, crossed=[1, 2, 3, 4], fixed=[0], response=5)
+    found = optimum.var_group, optimum.var_crossed, optimum.var_residual
+    assert found == pytest.approx((between, effects.var(ddof=1), noise), abs=1e-3)
+
+
 def test_the_intercept_variance_may_be_exactly_zero(spark: SparkSession) -> None:
     fit = fit_mixed(repeated(spark, [(1, 9), (2, 8), (4, 6)]), "y", [], "id").fits[()]
     assert (fit.var_group, fit.var_residual) == (0, pytest.approx(10.4))

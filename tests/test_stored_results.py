@@ -1,5 +1,6 @@
 """Stored results survive stops, repeats and restarts."""
 
+import math
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, run_definition, shared_data
+from tests.awkward_study import PREAMBLE
+from tests.support import assert_same_rows, run_definition, shared_data, write_files
 from vitalspark import cli, definitions, runtime
-from vitalspark.jobs import analysis, beats, markers, workflow
+from vitalspark.jobs import analysis, beats, markers, pulse, reports, workflow
 from vitalspark.operators.spectra import Spectrum
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
-from vitalspark.study import STUDY, Condition, Study
+from vitalspark.study import SCORES, STUDY, Condition, Study
 
 PAIRS = "key string, value int"
 
@@ -61,7 +63,7 @@ def test_merging_again_changes_nothing_and_rewrites_only_what_was_recoded(
     job(spark, awkward, output_dir=str(tmp_path))
     assert_same_rows(job(spark, awkward, output_dir=str(tmp_path)), run_definition(job.__name__, awkward))
     _, _, merge = Results(spark, str(tmp_path)).versions(table)
-    rewritten = {row.id for row in spark.read.parquet(merge.path).select("id").collect()}
+    rewritten = {row.id for row in spark.read.parquet(f"{merge.path}/*/*.parquet").select("id").collect()}
     assert rewritten == set(run_definition("clean_markers", awkward)["id"].to_pylist())
 
 
@@ -113,6 +115,30 @@ def test_bad_inputs_stop_a_study_before_any_stage(spark: SparkSession, tmp_path:
     assert not (tmp_path / "out").exists()
 
 
+def test_inputs_derived_from_raw_files_lead_to_the_same_variability(spark: SparkSession, tmp_path: Path) -> None:
+    def lines(start: int, stop: int) -> str:
+        wave = (14 * max(math.sin(seq / 32 + math.sin(seq / 170) / 2), 0) ** 3 for seq in range(start, stop))
+        return PREAMBLE + "".join(f"{seq / 256},{value:.4f}\n" for seq, value in enumerate(wave))
+
+    events = ["0:0:1,Baseline start", "0:0:36,Baseline end", "0:0:38,Picture one start"]
+    raw = {
+        "device_exports/csv/002S_AAP_BVP_1.txt": lines(0, 7_000),
+        "device_exports/csv/002S_AAP_BVP_2.txt": lines(7_000, 20_000),
+        "device_exports/csv/002S_AAP_SCR.txt": lines(0, 500),
+        "aap_sheet.csv": "\n".join(["id,session,time,marker", *(f"002S,aap,{event}" for event in events)]),
+        "puzzle_sheet.csv": "id,session,time,marker",
+        "duration_sheet.csv": "id,device_length,sound_file_length",
+        "participants.csv": ",".join(["code", "sex_0_1", "age", *SCORES]) + "\n2,0,14",
+    }
+    counts = dict(workflow.derive_study_inputs(spark, write_files(tmp_path, raw), output_dir=str(tmp_path)).collect())
+    assert (counts["pulse_samples"], counts["skin_samples"], counts["hrv_reports"]) == (20_000, 500, 14)
+
+    derived = Results(spark, str(tmp_path)).latest("study").path
+    assert_same_rows(reports.hrv_from_reports(spark, derived), pulse.pulse_to_hrv(spark, derived).drop("n_beats"))
+    trials = analysis.analysis_table(spark, derived).select("id", "trial", "sex", "age")
+    assert sorted(trials.collect()) == [("002S", 1, "female", 14), ("002S", 3, "female", 14)]
+
+
 def test_report_tables_are_those_of_their_own_jobs_and_replace_earlier_ones(
     spark: SparkSession, tmp_path: Path, awkward: str, empty: str
 ) -> None:

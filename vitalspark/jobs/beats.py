@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import heartbeats, routines
-from vitalspark.operators.groups import attach, broadcast_if_small
+from vitalspark.operators.groups import attach, keep_matches
 from vitalspark.operators.reshape import nest_series, unnest_series
 from vitalspark.operators.summaries import approx_percentiles
 from vitalspark.plans import beats
@@ -135,7 +135,7 @@ def refresh_hrv_after_recoding(
 
     def recompute() -> tuple[DataFrame, DataFrame]:
         coded = materialize(clean_markers(*read_inputs(spark, data_dir, SHEETS), study.excluded_ids))
-        affected = raw.join(broadcast_if_small(coded.select(*RECORDING).distinct()), list(RECORDING), "semi")
+        affected = keep_matches(raw, coded.select(*RECORDING).distinct())
         return coded, materialize(beats.segment_metrics(affected, coded, study))
 
     (coded, fresh), _ = concurrently(

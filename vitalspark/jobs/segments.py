@@ -63,8 +63,7 @@ def write_hrv_reports(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Write a metric report for every repaired segment under ``hrv_reports``, in the form that the report jobs read."""
-    metrics = _per_segment(spark, data_dir, study, partial(heartbeats.both_domains, spectrum=study.spectrum))
-    lines = reports.report_lines(materialize(metrics))
+    lines = reports.report_lines(read_input(spark, data_dir, "corrected_beats"), study)
     fields = ["variable", "value", "unit"]
     results = Results(spark, output_dir)
     results.save_files("hrv_reports", lines, lines["file_name"], fields, delimiter=study.report_delimiter)

@@ -1,4 +1,4 @@
-"""All processing stages in one resumable run."""
+"""Jobs that run many processing stages in one go."""
 
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future
@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitalspark.models.coefficients import small_table
 from vitalspark.operators.heartbeats import rmssd_and_heart_rate
 from vitalspark.operators.series import CHUNK, Series
+from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import beats, cohort, exports, markers, pulse, reports, skin
-from vitalspark.runtime import background
-from vitalspark.sources.inputs import check_inputs, input_stamps, read_input
+from vitalspark.runtime import background, concurrently, materialize_large
+from vitalspark.sources.inputs import check_inputs, input_stamps, read_input, read_inputs
 from vitalspark.sources.recorder import EXPORTS, read_exports
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import SCHEMAS, SHEETS
@@ -129,3 +131,37 @@ def run_study_in_two_sittings(
     folder = Results(spark, output_dir).folder
     run_study(spark, data_dir, study, folder, stop_after=["clean_markers", "hrv_from_reports"])
     return run_study(spark, data_dir, study, folder)
+
+
+def derive_study_inputs(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """Make all other inputs from the recorder's files, the sheets and the questionnaires, and count their rows.
+
+    This is the way in for a study that has had no processing yet: peak detection, artifact repair and metric
+    reports need no desktop tool. The saved result ``study`` is a ``data_dir`` for the other jobs.
+    """
+    stored: dict[str, DataFrame] = {}
+
+    def write(folder: str) -> None:
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(f"{folder}/{name}.parquet")
+            return stored.setdefault(name, read_input(spark, folder, name))
+
+        sheets = read_inputs(spark, data_dir, SHEETS)
+        signals, events, _ = concurrently(
+            spark,
+            lambda: exports.stitch_pieces(*read_exports(spark, data_dir)),
+            lambda: store("task_markers", markers.clean_markers(*sheets, study.excluded_ids)),
+            lambda: store("participants", read_input(spark, data_dir, "participants")),
+        )
+        store("skin_samples", select_cohort(signals, measurement="SCR"))
+        wave = store("pulse_samples", select_cohort(signals, measurement="BVP"))
+        intervals = store("beat_intervals", pulse.pulse_intervals(wave, study))
+        repaired = materialize_large(beats.repaired_beats(beats.task_beats(intervals, events)))
+        corrected = store("corrected_beats", beats.as_corrected_files(repaired))
+        store("hrv_reports", reports.report_lines(corrected, study))
+
+    Results(spark, output_dir).publish("study", write)
+    counts = concurrently(spark, *(table.count for table in stored.values()))
+    return small_table(spark, list(zip(stored, counts, strict=True)), "input string, n_rows long")

@@ -15,7 +15,9 @@ import numpy as np
 # Variance ratios tried before the search narrows in. An optimum at the top means that no residual is left.
 RATIOS = np.logspace(-9, 9, 37)
 GOLDEN = (math.sqrt(5) - 1) / 2
-PRECISION = 1e-8
+# In the logarithm of a ratio: where the search hands over to interpolation, and the spacing of that.
+SEARCH_PRECISION = 5e-3
+STENCIL = np.linspace(-0.04, 0.04, 5)
 
 
 @dataclass(frozen=True)
@@ -55,19 +57,32 @@ class Optimum:
     var_residual: float
 
 
+def _polished(deviance: Callable[[float], float], log_ratio: float) -> float:
+    """The ratio at the bottom of a quartic through nearby deviances.
+
+    With millions of rows, rounding hides the last differences that a search compares, but not the curve's shape.
+    """
+    heights = np.array([deviance(math.exp(log_ratio + offset)) for offset in STENCIL])
+    if not np.isfinite(heights).all():
+        return math.exp(log_ratio)
+    turns = np.roots(np.polyder(np.polyfit(STENCIL, heights - heights.min(), 4)))
+    offset = min(turns[abs(turns) < STENCIL[-1]].real, key=abs, default=0.0)
+    return math.exp(log_ratio + offset)
+
+
 def _best_ratio(deviance: Callable[[float], float]) -> float:
-    """The ratio of least deviance, 0 included, by a coarse grid and a golden-section search."""
+    """The ratio of least deviance, 0 included, by a coarse grid, a golden-section search and a polish."""
     best = int(np.argmin([deviance(ratio) for ratio in RATIOS]))
     if best in (0, len(RATIOS) - 1):
         return RATIOS[-1] if best else 0.0
     near, far = math.log(RATIOS[best - 1]), math.log(RATIOS[best + 1])
     inner = near + GOLDEN * (far - near)
     lowest = deviance(math.exp(inner))
-    while abs(far - near) > PRECISION:
+    while abs(far - near) > SEARCH_PRECISION:
         probe = near + GOLDEN * (inner - near)
         value = deviance(math.exp(probe))
         near, far, inner, lowest = (near, inner, probe, value) if value < lowest else (far, probe, inner, lowest)
-    return math.exp(inner) if lowest < deviance(0.0) else 0.0
+    return _polished(deviance, inner) if lowest < deviance(0.0) else 0.0
 
 
 def maximise(scatter: Scatter, crossed: list[int], fixed: list[int], response: int) -> Optimum | None:
@@ -75,6 +90,7 @@ def maximise(scatter: Scatter, crossed: list[int], fixed: list[int], response: i
     columns, start = [*crossed, *fixed, response], len(crossed)
     sizes, counts = scatter.group_sizes()
     dof = sizes @ counts - len(fixed)
+    total_squares = scatter.matrix(0.0)[response, response]
     is_crossed = np.arange(len(columns)) < start
 
     def factorise(absorbed: np.ndarray, crossed_ratio: float) -> np.ndarray:
@@ -83,10 +99,11 @@ def maximise(scatter: Scatter, crossed: list[int], fixed: list[int], response: i
 
     def remaining_deviance(absorbed: np.ndarray, crossed_ratio: float) -> float:
         try:
-            logs = 2 * np.log(np.diag(factorise(absorbed, crossed_ratio)))
+            squares = np.diag(factorise(absorbed, crossed_ratio)) ** 2
         except np.linalg.LinAlgError:
             return math.inf
-        return logs[:-1].sum() + dof * logs[-1]
+        # As a share of the total, the residual has a small logarithm, whose rounding ``dof`` magnifies less.
+        return np.log(squares[:-1]).sum() + dof * math.log(squares[-1] / total_squares)
 
     def profile(ratio: float) -> tuple[np.ndarray, float]:
         absorbed = scatter.matrix(ratio)[np.ix_(columns, columns)]

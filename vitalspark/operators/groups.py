@@ -25,12 +25,6 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("_rows"))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a narrow table once, and mark it for broadcast only if its row count allows."""
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= row_limit(table, BROADCAST_ROWS) else table
-
-
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a narrow table with one row per key, without sending a hot key's rows to one task.
 
@@ -56,6 +50,16 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*rows.columns, "_found.*")
 
 
+def flag_matches(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """Add whether each row matches one of the distinct rows of ``wanted`` on all of that table's columns."""
+    return attach(rows, wanted.withColumn(name, F.lit(True)), wanted.columns).withColumn(name, F.isnotnull(name))
+
+
+def keep_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi join by way of ``flag_matches``."""
+    return flag_matches(rows, wanted, "_wanted").where("_wanted").drop("_wanted")
+
+
 def split_by_size(
     df: DataFrame, keys: Sequence[str], max_rows: int | None = None, sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -70,8 +74,8 @@ def split_by_size(
         return df, None
     if not keys:
         return df.where(F.lit(False)), df
-    large = broadcast_if_small(large.select(*keys))
-    return null_safe_join(df, large, keys, "anti"), null_safe_join(df, large, keys, "semi")
+    flagged = flag_matches(df, large.select(*keys), "_large")
+    return flagged.where(~F.col("_large")).drop("_large"), flagged.where("_large").drop("_large")
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from vitalspark.functions.numbers import finite, floor_div
 from vitalspark.operators import heartbeats
 from vitalspark.operators.asof import label_as_of, label_by_exact_second
 from vitalspark.operators.differences import baseline_reactivity
-from vitalspark.operators.groups import attach, group_sizes
+from vitalspark.operators.groups import attach, group_sizes, named
 from vitalspark.operators.ranks import descending, number_rows
 from vitalspark.operators.series import CHUNK, Series, last_known, per_series, previous
 from vitalspark.operators.standardize import filter_outliers
@@ -167,6 +167,12 @@ def per_corrected_segment(corrected: DataFrame, study: Study, work: SegmentWork)
     return per_series(_rows_of(files, corrected), SEGMENT, work, sizes=files)
 
 
+def as_corrected_files(repaired: DataFrame) -> DataFrame:
+    """``repaired_beats`` in the form in which an external tool delivers them: ``file_name``, ``seq``, ``ibi``."""
+    lines = number_rows(repaired, SEGMENT, ["seq"], "_line")
+    return lines.select(*named(file_name=CORRECTED_FILE.compose(), seq=F.col("_line") - 1, ibi=F.col("ibi_repaired")))
+
+
 def corrected_metrics(corrected: DataFrame, study: Study) -> DataFrame:
     """RMSSD and heart rate of the externally repaired segments, without outliers."""
     metrics = per_corrected_segment(corrected, study, heartbeats.time_domain)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import parse_decimal
 from vitalspark.functions.text import extract_keys
-from vitalspark.operators.groups import attach
+from vitalspark.operators.groups import attach, keep_matches
 from vitalspark.operators.series import Series, row_index
 from vitalspark.study import RECORDING
 
@@ -107,9 +107,6 @@ def export_rejects(samples: DataFrame, manifest: DataFrame) -> DataFrame:
     file_reason = F.when(status == "ignored", "unrecognised path").otherwise("superseded by a better file")
     files = manifest.where(status != "used").select("path", file_reason.alias("reason"))
     fields = F.concat_ws(" and ", *(F.when(F.isnull(name), name) for name in ("time", "value")))
-    lines = (
-        samples.where(has_unreadable_field())
-        .join(manifest.where(status == "used"), "path", "semi")
-        .select("path", "line_no", "line", F.concat(F.lit("unreadable "), fields).alias("reason"))
-    )
+    damaged = keep_matches(samples.where(has_unreadable_field()), manifest.where(status == "used").select("path"))
+    lines = damaged.select("path", "line_no", "line", F.concat(F.lit("unreadable "), fields).alias("reason"))
     return lines.unionByName(files, allowMissingColumns=True)

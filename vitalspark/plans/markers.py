@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import round_seconds
 from vitalspark.functions.text import duration_seconds, task_label, trimmed_cell
-from vitalspark.operators.groups import attach, named
+from vitalspark.operators.groups import attach, flag_matches, named
 from vitalspark.operators.ranks import ascending, number_rows
 from vitalspark.operators.series import Series, following, per_series
 from vitalspark.operators.tables import drop_missing, exclude_ids, union_sources
@@ -111,5 +111,4 @@ def task_intervals(markers: DataFrame) -> DataFrame:
 
 def flag_recordings(df: DataFrame, others: DataFrame, name: str) -> DataFrame:
     """Add whether each row's recording occurs in ``others``. A null session matches a null session."""
-    recordings = others.select(*RECORDING).distinct().withColumn(name, F.lit(True))
-    return attach(df, recordings, RECORDING).fillna(False, [name])
+    return flag_matches(df, others.select(*RECORDING).distinct(), name)

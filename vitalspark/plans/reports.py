@@ -1,15 +1,19 @@
 """From per-segment metric reports to segment tables, and back."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import finite
 from vitalspark.functions.text import clean_metric_name
 from vitalspark.operators.groups import named
+from vitalspark.operators.heartbeats import both_domains
 from vitalspark.operators.reshape import pivot_features, pivot_metrics
 from vitalspark.operators.standardize import filter_outliers
-from vitalspark.plans.beats import without_outliers
+from vitalspark.plans.beats import per_corrected_segment, without_outliers
 from vitalspark.plans.markers import attach_marker_names
+from vitalspark.runtime import materialize
 from vitalspark.sources.schemas import REPORT_FILE
 from vitalspark.study import HEART_MEASURES, HRV_METRICS, NAMED_SEGMENT, Study
 
@@ -74,8 +78,9 @@ def wide_heart_table(segments: DataFrame, study: Study) -> DataFrame:
     return pivot_features(segments, ["id"], ["session", "marker"], study.trials, HEART_MEASURES)
 
 
-def report_lines(metrics: DataFrame) -> DataFrame:
-    """Segment metrics as the lines of their reports: ``file_name``, ``seq``, ``variable``, ``value``, ``unit``."""
+def report_lines(corrected: DataFrame, study: Study) -> DataFrame:
+    """A report on each repaired segment, as ``file_name``, ``seq``, ``variable``, ``value`` and ``unit``."""
+    metrics = materialize(per_corrected_segment(corrected, study, partial(both_domains, spectrum=study.spectrum)))
     lines = (
         F.struct(
             F.lit(seq).cast("long").alias("seq"),

@@ -1,15 +1,17 @@
 """A stored table in which whole units, such as recordings, are replaced without rewriting the rest."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalspark.operators.groups import null_safe_join
-from vitalspark.runtime import BROADCAST_ROWS, materialize, row_limit
+from vitalspark.operators.groups import attach, keep_matches, null_safe_join
+from vitalspark.runtime import concurrently, materialize
 from vitalspark.sources.results import Results, Version
 
+ROWS, UNITS = "rows", "units"
 SNAPSHOT = "snapshot"
 
 
@@ -39,19 +41,18 @@ class KeyedTable:
         if not versions:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.results.spark.range(0).select(*columns)
-        if len(versions) == 1 and only is None:
-            return self._scan(versions, listing=False).drop("_version")
+        if len(versions) == 1:
+            rows = self._scan(versions, ROWS).drop("_version")
+            return rows if only is None else keep_matches(rows, only.distinct())
 
-        listed = self._scan(versions, listing=True)
+        listed = self._scan(versions, UNITS)
         if only is not None:
             listed = null_safe_join(listed, only, only.columns, "semi")
-        current = materialize(listed.groupBy(*self.unit).agg(F.max("_version").alias("_version")))
-        n_units, numbers = current.agg(F.count("*"), F.collect_set("_version")).first()
-        if n_units <= row_limit(current, BROADCAST_ROWS):
-            current = F.broadcast(current)
+        current = materialize(listed.groupBy(*self.unit).agg(F.max("_version").alias("_current")))
+        numbers = current.agg(F.collect_set("_current")).first()[0]
         needed = [version for version in versions if version.number in numbers] or versions[-1:]
-        rows = null_safe_join(self._scan(needed, listing=False), current, [*self.unit, "_version"], "semi")
-        return rows.drop("_version")
+        rows = attach(self._scan(needed, ROWS), current, self.unit)
+        return rows.where(F.col("_version") == F.col("_current")).drop("_version", "_current")
 
     def replace(self, rows: DataFrame, units: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of the ``units``; a listed unit without rows becomes empty.
@@ -68,14 +69,17 @@ class KeyedTable:
         start = max((version.number for version in versions if version.note == SNAPSHOT), default=0)
         return [version for version in versions if version.number >= start]
 
-    def _scan(self, versions: Sequence[Version], listing: bool) -> DataFrame:
-        stored = StructType([*self.schema]).add("_listing", "boolean").add("_version", "long")
-        scan = self.results.spark.read.schema(stored).parquet(*(version.path for version in versions))
-        return scan.where(F.col("_listing") == listing).drop("_listing")
+    def _scan(self, versions: Sequence[Version], part: str) -> DataFrame:
+        stored = StructType([*self.schema]).add("_version", "long")
+        return self.results.spark.read.schema(stored).parquet(*(f"{version.path}/{part}" for version in versions))
 
     def _write(self, rows: DataFrame, units: DataFrame, note: str) -> None:
-        content = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), F.lit(False).alias("_listing"))
-        listing = units.select(*self.unit).distinct().withColumn("_listing", F.lit(True))
-        number = F.lit(self.results.next_number(self.name)).cast("long")
-        version = content.unionByName(listing, allowMissingColumns=True).withColumn("_version", number)
-        self.results.publish(self.name, version.write.parquet, note)
+        number = F.lit(self.results.next_number(self.name)).cast("long").alias("_version")
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), number)
+        units = units.select(*self.unit, number).distinct()
+
+        def write(path: str) -> None:
+            parts = partial(rows.write.parquet, f"{path}/{ROWS}"), partial(units.write.parquet, f"{path}/{UNITS}")
+            concurrently(self.results.spark, *parts)
+
+        self.results.publish(self.name, write, note)

@@ -9,6 +9,7 @@ from vitalspark.operators import heartbeats, peaks
 from vitalspark.operators.differences import merge_step_digests, rises, step_digests
 from vitalspark.operators.drift import detrend_then_downsample, wave_frames
 from vitalspark.operators.frames import merge_frames
+from vitalspark.operators.groups import keep_matches
 from vitalspark.operators.rates import block_frames, block_means
 from vitalspark.operators.series import CHUNK, chunk_of
 from vitalspark.plans import beats, exports, pulse, reports, skin
@@ -115,7 +116,7 @@ class LiveSkinRises(LiveTable):
         touched = materialize(_chunks(blocks))
 
         def digest() -> DataFrame:
-            markers = self.markers.join(touched, list(RECORDING), "semi")
+            markers = keep_matches(self.markers, _recordings(touched))
             labelled = skin.task_samples(block_means(blocks, RECORDING_CHUNK, self.samples.rates), markers)
             return step_digests(labelled, NAMED_SEGMENTS, "value", rises)
 
@@ -174,7 +175,7 @@ class LiveSegmentHrv(LiveTable):
         lead_in = settled.groupBy(*RECORDING).agg(F.max(CHUNK).alias(CHUNK), F.array(F.sum("value_total")).alias("ibi"))
         clocked = heartbeats.beat_clock(frames.unionByName(lead_in, allowMissingColumns=True), RECORDINGS)
         clocked = materialize(clocked.where(F.isnotnull("seq")))
-        markers = self.markers.join(_recordings(frames), list(RECORDING), "semi")
+        markers = keep_matches(self.markers, _recordings(frames))
         return heartbeats.beat_digests(beats.label_beats(clocked, markers, how="left"), NAMED_SEGMENTS)
 
     def read(self) -> DataFrame:
