@@ -1,12 +1,15 @@
 """Sessions and data sets shared by all tests."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_study import awkward_tables, write_tables
-from tests.support import TIGHT_LIMITS, settings
+from tests.support import TIGHT_LIMITS, Outcomes, settings, shared_data
+from vitalspark.cli import all_jobs
 from vitalspark.session import build_session
 
 
@@ -15,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", local)
@@ -43,3 +48,30 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def folders(awkward: str, empty: str) -> dict[str, str]:
+    """The study folder behind each case that jobs are compared on."""
+    return {"shared": shared_data("sf0.001"), "awkward": awkward, "chunked": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def outcomes(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> Iterator[Outcomes]:
+    """The results for the tests marked ``runs_ahead``. Jobs on small tables mostly wait, so they run meanwhile."""
+    usual, chunking = spark.newSession(), spark.newSession()
+    usual.conf.set("spark.sql.shuffle.partitions", 2)
+    for setting, value in {**TIGHT_LIMITS, "spark.sql.shuffle.partitions": 3}.items():
+        chunking.conf.set(setting, value)
+
+    def run(name: str, case: str) -> pa.Table:
+        return all_jobs()[name](chunking if case == "chunked" else usual, folders[case]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.get_closest_marker("runs_ahead")]
+    pool = ThreadPoolExecutor(4)
+    yield {(test["name"], test["case"]): pool.submit(run, **test) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda item: item.get_closest_marker("runs_ahead") is not None)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator, Mapping
+from concurrent.futures import Future
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -21,6 +22,7 @@ from vitalspark.sources.schemas import SCHEMAS
 TIGHT_LIMITS = {runtime.CHUNK_ROWS: 16, runtime.GROUP_ROWS: 60, runtime.BROADCAST_ROWS: 3, runtime.FILE_ROWS: 500}
 
 Rows = DataFrame | pa.Table | pd.DataFrame
+Outcomes = dict[tuple[str, str], Future[pa.Table]]
 
 
 def shared_data(scale: str) -> str:
@@ -47,7 +49,7 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 @cache
 def run_definition(name: str, data_dir: str) -> pa.Table:
     """A result as its SQL definition gives it."""
-    with duckdb.connect(config={"temp_directory": ""}) as database:
+    with duckdb.connect(config={"temp_directory": "", "threads": 2}) as database:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(definitions.statement(name)).to_arrow_table()

@@ -3,18 +3,15 @@
 The awkward study runs twice: once whole, and once with limits so tight that it is cut into many chunks.
 """
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import brute_force
-from tests.support import TIGHT_LIMITS, assert_same_rows, run_definition, shared_data
+from tests.support import Outcomes, assert_same_rows, run_definition
 from vitalspark import definitions
 from vitalspark.cli import all_jobs
 
+pytestmark = pytest.mark.runs_ahead
+
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if name in definitions.names()]
 BRUTE_FORCED = [name for name in JOBS if hasattr(brute_force, name)]
@@ -27,29 +24,6 @@ ITERATED = {
     "model_coefficients",
 }
 
-Outcomes = dict[tuple[str, str], Future]
-
-
-@pytest.fixture(scope="module")
-def folders(awkward: str, empty: str) -> dict[str, str]:
-    return {"shared": shared_data("sf0.001"), "awkward": awkward, "chunked": awkward, "empty": empty}
-
-
-@pytest.fixture(scope="module")
-def outcomes(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> Iterator[Outcomes]:
-    """The results of the selected tests' jobs. Jobs on small tables mostly wait, so several run at once."""
-    chunking = spark.newSession()
-    for setting, limit in TIGHT_LIMITS.items():
-        chunking.conf.set(setting, limit)
-
-    def run(name: str, case: str) -> pa.Table:
-        return JOBS[name](chunking if case == "chunked" else spark, folders[case]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(test["name"], test["case"]): pool.submit(run, **test) for test in selected}
-    pool.shutdown(cancel_futures=True)
-
 
 @pytest.mark.parametrize("case", ["shared", "awkward", "chunked", "empty"])
 @pytest.mark.parametrize("name", DEFINED)

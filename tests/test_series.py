@@ -150,9 +150,7 @@ def test_as_of_labels_hold_even_if_time_runs_backwards(
         [("a", seq, time) for seq, time in enumerate(clock)], "key string, seq long, time double"
     )
     events = [("a", time, marker) for marker, time in enumerate(times)] + [("b", -99, 0), ("a", None, 99)]
-    labelled = label_as_of(
-        rows, tight.createDataFrame(events, "key string, time int, marker int"), BY_KEY, "marker", how="left"
-    )
+    labelled = label_as_of(rows, tight.createDataFrame(events, "key string, time int, marker int"), BY_KEY, "marker")
     latest = [
         max(((time, marker) for marker, time in enumerate(times) if time <= now), default=(0, None)) for now in clock
     ]
@@ -164,5 +162,5 @@ def test_exact_matching_misses_an_end_that_falls_between_beats(spark: SparkSessi
         [("a", seq, time) for seq, time in enumerate([0, 1, 2, 4, 5])], "key string, seq long, time long"
     )
     events = spark.createDataFrame([("a", 1, 1), ("a", 3, 2)], "key string, time int, marker int")
-    assert column(label_as_of(rows, events, BY_KEY, "marker"), "marker") == [1, 1, 2, 2]
+    assert column(label_as_of(rows, events, BY_KEY, "marker"), "marker") == [None, 1, 1, 2, 2]
     assert column(label_by_exact_second(rows, events, BY_KEY, "marker"), "marker") == [None, 1, 1, 1, 1]

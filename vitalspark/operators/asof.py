@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.operators.groups import named
 from vitalspark.operators.series import CHUNK, Series, chunk_of, last_known
 from vitalspark.runtime import CHUNK_ROWS, materialize_large, row_limit
 
@@ -14,47 +15,53 @@ def _payload(events: DataFrame, keys: Sequence[str], priority: str) -> list[str]
     return [priority, *(name for name in events.columns if name not in (*keys, "time", priority))]
 
 
-def _spans(reach: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each chunk, the events in force while it lasts, with the seconds ``_from`` and ``_to`` they cover."""
+def _timeline(events: DataFrame, keys: Sequence[str], payload: Sequence[str], period: Column) -> DataFrame:
+    """Per series and period, its ``_events`` in order. Each second keeps only its winner, which bounds the list."""
+    return (
+        events.where(" and ".join(f"`{name}` is not null" for name in (*keys, "time")))
+        .withColumn("_second", F.col("time").cast("long"))
+        .groupBy(*keys, "_second")
+        .agg(F.max(F.struct("_second", *payload)).alias("_event"))
+        .groupBy(*keys, period)
+        .agg(F.sort_array(F.collect_list("_event")).alias("_events"))
+    )
+
+
+def _with_opening(reach: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the event in force as each period opens. The window sees one row per period and chunk."""
     closing = timeline.select(*keys, "_period", F.element_at("_events", -1).alias("_closing"))
     earlier = Window.partitionBy(*keys).orderBy("_period").rangeBetween(Window.unboundedPreceding, -1)
-    opened = (
+    return (
         reach.unionByName(closing, allowMissingColumns=True)
         .withColumn("_opening", F.last("_closing", ignorenulls=True).over(earlier))
-        .where(F.col(CHUNK).isNotNull())
-        .join(timeline.hint("merge"), [*keys, "_period"], "left")
-        .withColumn("_events", F.array_compact(F.concat(F.array("_opening"), F.coalesce("_events", F.array()))))
-        .withColumn("_next", F.slice("_events._second", 2, F.size("_events")))
+        .where(F.isnotnull(CHUNK))
     )
-    spans = opened.select(*keys, CHUNK, "_low", "_high", F.inline(F.arrays_zip("_events", "_next"))).select(
-        *keys,
-        CHUNK,
-        F.greatest("_low", "_events._second").alias("_from"),
-        F.least("_high", F.col("_next") - 1).alias("_to"),
-        "_events.*",
-    )
-    return spans.where(F.col("_from") <= F.col("_to")).drop("_second")
-
-
-def label_as_of(
-    rows: DataFrame,
-    events: DataFrame,
-    series: Series,
-    priority: str,
-    keep: Column | None = None,
-    how: str = "inner",
-    dense: bool = False,
-) -> DataFrame:
-    """Give each row the columns of its series' latest event at or before the row's ``time``.
-
-    Events have a ``time`` in whole seconds; among equal times the highest ``priority`` wins. Rows without
-    an event, or whose event fails ``keep``, are dropped, or get nulls with ``how="left"``. Null keys and
-    times match nothing.
-
-    The events are brought to the chunks that they overlap, so the rows keep their partitioning, and
-    neither a long series nor its events meet in one task. Time need not rise along a series. Finding
-    the overlaps takes a pass over the rows' times; say ``dense`` if many rows share each second, and Spark
-    can skip the aggregates that made them.
+
+
+def _schedules(reach: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per chunk and period: the ``_events`` in force from ``_low`` to ``_high``, and each second's ``_index``."""
+    low, high, own = F.col("_low"), F.col("_high"), F.coalesce("_events", F.array())
+    first = F.coalesce(F.try_element_at(F.filter(own, lambda event: event["_second"] <= low), F.lit(-1)), "_opening")
+    later = F.filter(own, lambda event: (event["_second"] > low) & (event["_second"] <= high))
+    overlaps = _with_opening(reach, timeline, keys).join(timeline.hint("merge"), [*keys, "_period"], "left")
+
+    offsets = F.transform("_later", lambda event: event["_second"] - low)
+    lengths = F.zip_with(F.array_prepend(offsets, 0), F.array_append(offsets, high - low + 1), lambda a, b: b - a)
+    index = F.flatten(F.transform(lengths, lambda seconds, place: F.array_repeat(place, seconds.cast("int"))))
+    events = F.array_prepend("_later", first)
+    return overlaps.withColumn("_later", later).select(*keys, CHUNK, low, high, *named(_events=events, _index=index))
+
+
+def label_as_of(rows: DataFrame, events: DataFrame, series: Series, priority: str, dense: bool = False) -> DataFrame:
+    """Give each row the columns of its series' latest event at or before the row's ``time``; nulls without one.
+
+    Events have a ``time`` in whole seconds, and among equal times the highest ``priority`` wins. Null keys
+    and times match nothing. Time need not rise along a series.
+
+    Each chunk gets a schedule of the seconds that it covers, in which its rows look themselves up. So the
+    rows keep their partitioning, and neither a long series nor its events meet in one task. Finding those
+    seconds takes a pass over the rows' times; say ``dense`` if many rows share each second, and Spark can
+    skip the aggregates that made them.
     """
     keys, payload = series.keys, _payload(events, series.keys, priority)
     period = chunk_of("_second", row_limit(rows, CHUNK_ROWS)).alias("_period")
@@ -63,23 +70,14 @@ def label_as_of(
 
     seconds = timed.select(*keys, CHUNK, "_second").distinct() if dense else timed
     reach = seconds.groupBy(*keys, CHUNK, period).agg(F.min("_second").alias("_low"), F.max("_second").alias("_high"))
-    timeline = (
-        events.where(" and ".join(f"`{name}` is not null" for name in (*keys, "time")))
-        .withColumn("_second", F.col("time").cast("long"))
-        .groupBy(*keys, "_second")
-        .agg(F.max(F.struct("_second", *payload)).alias("_event"))
-        .groupBy(*keys, period)
-        .agg(F.sort_array(F.collect_list("_event")).alias("_events"))
-    )
-    spans = _spans(reach, timeline, keys)
-    if keep is not None:
-        spans = spans.where(keep)
+    schedules = _schedules(reach, _timeline(events, keys, payload, period), keys)
 
-    twins = {name: f"_span_{name}" for name in (*keys, CHUNK)}
+    twins = {name: f"_scheduled_{name}" for name in (*keys, CHUNK)}
     matches = [F.col(name) == F.col(twin) for name, twin in twins.items()]
-    covered = F.col("_second").between(F.col("_from"), F.col("_to"))
-    labelled = timed.join(spans.withColumnsRenamed(twins).hint("shuffle_hash"), [*matches, covered], how)
-    return labelled.select(*rows.columns, *payload)
+    covered = F.col("_second").between(F.col("_low"), F.col("_high"))
+    joined = timed.join(schedules.withColumnsRenamed(twins).hint("shuffle_hash"), [*matches, covered], "left")
+    event = F.get("_events", F.get("_index", (F.col("_second") - F.col("_low")).try_cast("int")))
+    return joined.select(*rows.columns, *(event[name].alias(name) for name in payload))
 
 
 def join_on_second(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:

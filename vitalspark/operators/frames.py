@@ -65,7 +65,9 @@ def unfold_frames(frames: DataFrame, columns: Sequence[str], **extra: Column) ->
 def chunked_frames(samples: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """The frames of each series with their ``CHUNK``, partitioned for ordered work."""
     chunk = chunk_of("frame", math.ceil(row_limit(samples, CHUNK_ROWS) / FRAME_SLOTS))
-    return spread(fold_frames(series.keyed(samples), series.keys, columns).withColumn(CHUNK, chunk), *series.partition)
+    frames = fold_frames(series.keyed(samples), series.keys, columns).withColumn(CHUNK, chunk)
+    # The sort fixes the order of floating-point sums, so a recomputed task gives the very same totals.
+    return spread(frames, *series.partition).sortWithinPartitions(*series.partition, "frame")
 
 
 @dataclass(frozen=True)

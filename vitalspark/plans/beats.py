@@ -29,10 +29,14 @@ def clocked_beats(beats: DataFrame) -> DataFrame:
     return heartbeats.beat_clock(heartbeats.beat_frames(beats, RECORDINGS), RECORDINGS)
 
 
-def label_beats(clocked: DataFrame, markers: DataFrame, how: str = "inner") -> DataFrame:
-    """The clocked beats that lie in a task, with its ``marker`` and ``marker_name``; with ``how="left"``, all."""
-    events = task_events(markers, opens_task())
-    return label_as_of(clocked, events, RECORDINGS, "marker", F.col("in_task"), how).drop("in_task")
+def with_markers(clocked: DataFrame, markers: DataFrame) -> DataFrame:
+    """All clocked beats with the ``marker`` and ``marker_name`` in force, and whether they lie ``in_task``."""
+    return label_as_of(clocked, task_events(markers, opens_task()), RECORDINGS, "marker")
+
+
+def label_beats(clocked: DataFrame, markers: DataFrame) -> DataFrame:
+    """The clocked beats that lie in a task, with its ``marker`` and ``marker_name``."""
+    return with_markers(clocked, markers).where("in_task").drop("in_task")
 
 
 def task_beats(beats: DataFrame, markers: DataFrame) -> DataFrame:

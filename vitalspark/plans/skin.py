@@ -33,7 +33,7 @@ def reduced_skin(samples: DataFrame, study: Study) -> DataFrame:
 def task_samples(reduced: DataFrame, markers: DataFrame) -> DataFrame:
     """The reduced samples that follow a marker other than a task's end, with its ``marker`` and ``marker_name``."""
     events = task_events(markers, ~closes_task())
-    return label_as_of(reduced, events, RECORDINGS, "marker", F.col("in_task"), dense=True).drop("in_task")
+    return label_as_of(reduced, events, RECORDINGS, "marker", dense=True).where("in_task").drop("in_task")
 
 
 def task_increases(reduced: DataFrame, markers: DataFrame) -> DataFrame:

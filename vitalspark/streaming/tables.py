@@ -176,7 +176,8 @@ class LiveSegmentHrv(LiveTable):
         clocked = heartbeats.beat_clock(frames.unionByName(lead_in, allowMissingColumns=True), RECORDINGS)
         clocked = materialize(clocked.where(F.isnotnull("seq")))
         markers = keep_matches(self.markers, _recordings(frames))
-        return heartbeats.beat_digests(beats.label_beats(clocked, markers, how="left"), NAMED_SEGMENTS)
+        task = {name: F.when(F.col("in_task"), F.col(name)) for name in ("marker", "marker_name")}
+        return heartbeats.beat_digests(beats.with_markers(clocked, markers).withColumns(task), NAMED_SEGMENTS)
 
     def read(self) -> DataFrame:
         return self.segments.read()
