@@ -119,7 +119,10 @@ def latest_value(column: str, inclusive: bool = True) -> Running:
 
 
 def scan_frames(frames: DataFrame, series: Series, columns: Sequence[str], **aggregates: Running) -> DataFrame:
-    """Unfold ``chunked_frames`` into samples, with one more column per running aggregate."""
+    """Unfold ``chunked_frames`` into samples, with one more column per running aggregate.
+
+    With more than two aggregates, the generated method gets too long for the JVM to compile, and runs slowly.
+    """
     before = {f"_inherited_{name}": running.before_frame() for name, running in aggregates.items()}
     values = {name: running.at_sample(f"_inherited_{name}") for name, running in aggregates.items()}
     return unfold_frames(replace(series, order=("frame",)).scan(frames, **before), columns, **values).drop(*before)

@@ -130,7 +130,7 @@ def rolling_variability(frames: DataFrame, series: Series, window_s: int = 30, h
     A difference counts in a window only if both of its beats lie there.
     """
     earlier = {"_before_at": total_so_far("ibi", inclusive=False), "_before": latest_value("ibi", inclusive=False)}
-    timed = scan_frames(frames, series, ["ibi"], _at=total_so_far("ibi"), **earlier)
+    timed = scan_frames(frames, series, ["ibi"], **earlier).withColumn("_at", F.col("_before_at") + F.col("ibi"))
     back = F.explode(F.sequence(F.lit(0), F.lit((window_s - 1) // hop_s)))
     start = F.col("window_start_s")
 
