@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("local[*]", local)
+    session = build_session("local[*, 2]", local)
     session.sparkContext.setLogLevel("OFF")
     return session
 

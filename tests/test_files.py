@@ -3,9 +3,12 @@
 from collections.abc import Iterator
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyarrow.fs import LocalFileSystem
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from tests.support import (
     shared_data,
     write_files,
 )
+from vitalspark import filesystem
 from vitalspark.jobs import beats, ingest, pulse, reports, segments, skin
 from vitalspark.plans import exports
 from vitalspark.plans.reports import reported_metrics
@@ -130,6 +134,26 @@ def test_a_long_series_continues_in_parts_that_read_back_as_one(tight: SparkSess
     assert_same_rows(back, rows.select(F.lit("a+b.txt").alias("file_name"), "*"))
 
 
+def test_a_writing_task_that_dies_and_runs_again_doubles_nothing(
+    spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    def dying_filesystem(path: str) -> tuple[SimpleNamespace, str]:
+        system, finished = LocalFileSystem(), []
+
+        def move(draft: str, target: str) -> None:
+            if finished and TaskContext.get().attemptNumber() == 0:
+                raise OSError("stopped on purpose")
+            finished.append(system.move(draft, target))
+
+        return SimpleNamespace(open_output_stream=system.open_output_stream, move=move), path.removeprefix("file:")
+
+    monkeypatch.setattr(filesystem, "task_filesystem", dying_filesystem)
+    rows = spark.range(40).withColumnRenamed("id", "seq")
+    sinks.write_series_files(rows, str(tmp_path), (F.col("seq") % 20).cast("string"), ["seq"])
+    assert read_files(tmp_path) == {str(name): f"{name}\n{name + 20}\n" for name in range(20)}
+    assert list(tmp_path.glob(".*.tmp")), "no task died"
+
+
 def test_no_key_can_place_a_file_outside_its_folder(spark: SparkSession, tmp_path: Path) -> None:
     rows = spark.createDataFrame([("../x", 0, "1"), ("a/b", 0, "2")], "name string, block long, text string")
     sinks.write_series_files(rows, str(tmp_path / "series"), F.col("name"), ["text"], position="block")

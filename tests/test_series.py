@@ -72,14 +72,14 @@ def test_scan_by_position_equals_plain_windows(either: SparkSession) -> None:
 
 def test_scan_by_measured_size_equals_plain_windows(either: SparkSession) -> None:
     rows = skewed(either)
-    assert_same_rows(series.per_series(rows, ["key"], all_steps), plain_windows(rows))
+    assert_same_rows(series.per_series(rows, BY_KEY, all_steps), plain_windows(rows))
 
 
 def test_no_task_sorts_more_of_a_series_than_the_limits_allow(tight: SparkSession) -> None:
     def sizes(rows: DataFrame, layout: Series) -> DataFrame:
         return rows.groupBy(*layout.partition).count()
 
-    largest = dict(series.per_series(skewed(tight), ["key"], sizes).groupBy("key").max("count").collect())
+    largest = dict(series.per_series(skewed(tight), BY_KEY, sizes).groupBy("key").max("count").collect())
     assert largest["hot"] == largest[None] == TIGHT_LIMITS[CHUNK_ROWS]
     assert max(largest.values()) <= TIGHT_LIMITS[GROUP_ROWS]
 

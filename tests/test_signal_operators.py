@@ -163,11 +163,11 @@ def test_a_routine_sees_each_series_whole_and_in_order(spark: SparkSession) -> N
     rows = session.range(599, -1, -1).select(
         F.nullif(F.col("id") % 20, F.lit(0)).alias("key"), F.col("id").alias("seq")
     )
-    seen = map_series(rows, ["key"], lambda beats: beats["seq"].tolist(), "seen array<long>")
+    seen = map_series(rows, BY_KEY, lambda beats: beats["seq"].tolist(), "seen array<long>")
     assert dict(seen.collect()) == {key or None: list(range(key, 600, 20)) for key in range(20)}
-    assert column(map_series(rows, ["key"], lambda beats: beats.head(1), "seq long"), "seq") == list(range(20))
+    assert column(map_series(rows, BY_KEY, lambda beats: beats.head(1), "seq long"), "seq") == list(range(20))
 
 
 def test_a_routine_is_not_handed_a_series_that_is_too_long(spark: SparkSession) -> None:
     with pytest.raises(ValueError, match="too long for one task"):
-        map_series(signal(spark, range(9)), ["key"], len, "n long", max_rows=8)
+        map_series(signal(spark, range(9)), BY_KEY, len, "n long", max_rows=8)

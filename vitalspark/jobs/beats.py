@@ -14,7 +14,7 @@ from vitalspark.sources.inputs import read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import RAW_SEGMENT_FILE, SHEETS
-from vitalspark.study import RECORDING, RECORDINGS, SEGMENT, STUDY, Study
+from vitalspark.study import RECORDING, RECORDINGS, SEGMENT, SEGMENTS, STUDY, Study
 
 SUMMARY_SCHEMA = "id string, session string, marker long, rmssd double, meanhr double, marker_name string"
 RANGE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -115,7 +115,7 @@ def map_beat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = materialize_large(_task_beats(spark, data_dir).select(*SEGMENT, "seq", "ibi"))
     trends = routines.map_series(
         segments,
-        SEGMENT,
+        SEGMENTS,
         routines.linear_trend_routine,
         routines.TREND_COLUMNS,
         distributed=routines.linear_trend_distributed,

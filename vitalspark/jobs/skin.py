@@ -16,7 +16,7 @@ from vitalspark.runtime import materialize, materialize_large
 from vitalspark.sources.files import read_csv_table
 from vitalspark.sources.inputs import input_stamps, read_input
 from vitalspark.sources.results import Results
-from vitalspark.study import RECORDING, RECORDINGS, SEGMENT, STUDY, Study
+from vitalspark.study import RECORDING, RECORDINGS, SEGMENT, SEGMENTS, STUDY, Study
 
 REDUCED_SCHEMA = "id string not null, session string not null, seq long, time double, value double"
 CHANGE_REDUCERS = {"mean_change": F.avg, "sum_change": F.sum, "median_change": MEDIAN}
@@ -74,7 +74,7 @@ def skin_change(
 ) -> DataFrame:
     """Reduce the rises, the falls or all steps of conductance in each task occurrence, with any reducers."""
     labelled = materialize_large(label_skin_samples(spark, data_dir, study).select(*SEGMENT, "seq", "value"))
-    return per_series(labelled, SEGMENT, lambda rows, series: change(rows, series, "value", directions, reducers))
+    return per_series(labelled, SEGMENTS, lambda rows, series: change(rows, series, "value", directions, reducers))
 
 
 def marker_levels(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

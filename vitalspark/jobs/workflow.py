@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from vitalspark.models.coefficients import small_table
 from vitalspark.operators.heartbeats import rmssd_and_heart_rate
-from vitalspark.operators.series import CHUNK, Series
+from vitalspark.operators.series import CHUNK
 from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import beats, cohort, exports, markers, pulse, reports, skin
 from vitalspark.runtime import background, concurrently, materialize_large
@@ -18,7 +18,7 @@ from vitalspark.sources.inputs import check_inputs, input_stamps, read_input, re
 from vitalspark.sources.recorder import EXPORTS, read_exports
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import SCHEMAS, SHEETS
-from vitalspark.study import SEGMENT, STUDY, Study
+from vitalspark.study import SEGMENTS, STUDY, Study
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def _stages(study: Study) -> dict[str, Stage]:
         return beats.task_beats(intervals, events).select(*beats.TASK_BEAT_COLUMNS)
 
     def segment_summary(segments: DataFrame, events: DataFrame) -> DataFrame:
-        metrics = rmssd_and_heart_rate(segments, Series(SEGMENT)).drop("n_beats")
+        metrics = rmssd_and_heart_rate(segments, SEGMENTS).drop("n_beats")
         return markers.attach_marker_names(beats.without_outliers(metrics, study), events)
 
     def wide_table(summary: DataFrame) -> DataFrame:

@@ -118,6 +118,7 @@ def fdr_adjust(tests: DataFrame, column: str = "p_value") -> DataFrame:
         scaled = F.try_divide(F.col(column) * F.col("_tests"), F.col("_tests") - F.col("_larger"))
         return replace(series, order=("_larger",)).scan(placed, _least=running_min(scaled)).drop("_tests", "_larger")
 
-    adjusted = per_series(materialize(tests).withColumn("_order", descending(column)), [], adjust, ["_order"])
+    tests = materialize(tests).withColumn("_order", descending(column))
+    adjusted = per_series(tests, Series((), ("_order",)), adjust)
     capped = F.when(F.isnotnull(column), F.least("_least", F.lit(1.0)))
     return adjusted.withColumn("p_adjusted", capped).drop("_order", "_least")

@@ -82,7 +82,7 @@ def label_as_of(rows: DataFrame, events: DataFrame, series: Series, priority: st
 
 def join_on_second(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the events whose ``time`` equals the row's. Two events in one second double the row."""
-    return rows.join(events, [*keys, "time"], "left")
+    return rows.join(events.hint("merge"), [*keys, "time"], "left")
 
 
 def label_by_exact_second(rows: DataFrame, events: DataFrame, series: Series, priority: str) -> DataFrame:

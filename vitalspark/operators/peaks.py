@@ -80,7 +80,7 @@ def number_peaks(peaks: DataFrame, keys: Sequence[str], hz: int) -> DataFrame:
 
     seq = F.col("seq")
     times = {"time": seq / hz, "since_first": (seq - F.col("_first")) / hz, "ibi": (seq - F.col("_before")) * 1e3 / hz}
-    return per_series(materialize(peaks), keys, number).withColumns(times).drop("_before", "_first")
+    return per_series(materialize(peaks), Series(tuple(keys)), number).withColumns(times).drop("_before", "_first")
 
 
 def detect_peaks(

@@ -29,7 +29,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     def number(rows: DataFrame, series: Series) -> DataFrame:
         return series.scan(rows, _index=row_index())
 
-    numbered = per_series(df.withColumn("_order", F.struct(*order)), keys, number, ["_order"])
+    numbered = per_series(df.withColumn("_order", F.struct(*order)), Series(tuple(keys), ("_order",)), number)
     return numbered.withColumn(name, F.col("_index") + 1).drop("_order", "_index")
 
 
@@ -50,7 +50,7 @@ def value_places(counts: DataFrame, keys: Sequence[str], column: str) -> DataFra
     def place(rows: DataFrame, series: Series) -> DataFrame:
         return series.scan(series.with_totals(rows, n=F.sum("copies")), below=running_sum("copies", inclusive=False))
 
-    return per_series(counts, keys, place, [column])
+    return per_series(counts, Series(tuple(keys), (column,)), place)
 
 
 def with_average_ranks(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -37,10 +37,9 @@ def _as_table(result: object, names: Sequence[str]) -> pd.DataFrame:
 
 def map_series(
     df: DataFrame,
-    keys: Sequence[str],
+    series: Series,
     routine: Routine,
     columns: str,
-    order: Sequence[str] = ("seq",),
     max_rows: int | None = None,
     distributed: Callable[[DataFrame, Series], DataFrame] | None = None,
 ) -> DataFrame:
@@ -53,7 +52,7 @@ def map_series(
     default the session's group limit) go to ``distributed``, the same computation as DataFrame operations.
     Without one they are refused rather than cut short.
     """
-    output = StructType.fromDDL(columns)
+    keys, output = list(series.keys), StructType.fromDDL(columns)
     schema = StructType([*(df.schema[key] for key in keys), *output])
     output_types = to_arrow_schema(output)
 
@@ -70,13 +69,13 @@ def map_series(
 
     # With many short series, applyInPandas spends most of its time converting each one on its own.
     short, long = split_by_size(df, keys, max_rows)
-    mapped = spread(short, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    mapped = spread(short, *keys).sortWithinPartitions(*keys, *series.order).mapInArrow(run, schema)
     if long is None:
         return mapped
     if distributed is None:
         example = long.select(*keys).first().asDict()
         raise ValueError(f"series {example} is too long for one task: raise max_rows or pass a distributed form")
-    return mapped.unionByName(per_series(long, keys, distributed, order).select(*schema.names))
+    return mapped.unionByName(per_series(long, series, distributed).select(*schema.names))
 
 
 TREND_COLUMNS = "seq long, position long, slope double, residual double"

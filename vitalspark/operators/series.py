@@ -185,11 +185,7 @@ class Series:
 
 
 def per_series(
-    df: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[DataFrame, Series], DataFrame],
-    order: Sequence[str] = ("seq",),
-    sizes: DataFrame | None = None,
+    df: DataFrame, series: Series, work: Callable[[DataFrame, Series], DataFrame], sizes: DataFrame | None = None
 ) -> DataFrame:
     """Run ``work(rows, series)`` in the cheapest layout that is safe for each series.
 
@@ -197,13 +193,12 @@ def per_series(
     cluster and cut into chunks of equal size, whatever the type and spread of their order columns.
     ``sizes`` is as in ``split_by_size``.
     """
-    series = Series(tuple(keys), tuple(order))
-    short, long = split_by_size(df, keys, sizes=sizes)
+    short, long = split_by_size(df, series.keys, sizes=sizes)
     result = work(short, replace(series, whole=True))
     if long is None:
         return result
     chunk = chunk_of(F.monotonically_increasing_id(), row_limit(df, CHUNK_ROWS))
-    ordered = long.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ordered = long.repartitionByRange(*series.keys, *series.order).sortWithinPartitions(*series.keys, *series.order)
     return result.unionByName(work(materialize_large(ordered.withColumn(CHUNK, chunk)), series).drop(CHUNK))
 
 

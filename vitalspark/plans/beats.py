@@ -16,7 +16,17 @@ from vitalspark.operators.standardize import filter_outliers
 from vitalspark.plans.markers import attach_marker_names, opens_task, task_events
 from vitalspark.runtime import materialize, materialize_large
 from vitalspark.sources.schemas import CORRECTED_FILE
-from vitalspark.study import BASELINE, HRV_METRICS, NAMED_SEGMENT, NAMED_SEGMENTS, RECORDING, RECORDINGS, SEGMENT, Study
+from vitalspark.study import (
+    BASELINE,
+    HRV_METRICS,
+    NAMED_SEGMENT,
+    NAMED_SEGMENTS,
+    RECORDING,
+    RECORDINGS,
+    SEGMENT,
+    SEGMENTS,
+    Study,
+)
 
 SUMMARY_COLUMNS = (*SEGMENT, "rmssd", "meanhr", "marker_name")
 TASK_BEAT_COLUMNS = (*RECORDING, "seq", "marker", "marker_name", "time", "ibi")
@@ -66,7 +76,8 @@ def markers_without_beat(beats: DataFrame, markers: DataFrame) -> DataFrame:
     minutes = backwards.scan(minutes, _later=last_known(F.array_min("_seconds"), inclusive=False))
 
     next_beat = F.coalesce(F.array_min(F.filter("_seconds", lambda second: second > F.col("time"))), "_later")
-    missed = timed.join(minutes, [*RECORDING, "_minute"]).where(~F.array_contains("_seconds", F.col("time")))
+    missed = timed.join(minutes.hint("merge"), [*RECORDING, "_minute"])
+    missed = missed.where(~F.array_contains("_seconds", F.col("time")))
     return missed.select(*SEGMENT, "time", "marker_name", next_beat.alias("next_beat_s"))
 
 
@@ -93,7 +104,7 @@ def heart_reactivity(summary: DataFrame) -> DataFrame:
         is_baseline = F.col("marker_name") == BASELINE
         return baseline_reactivity(rows, series, is_baseline, rmssd_reactivity="rmssd", hr_reactivity="meanhr")
 
-    reactive = per_series(summary, RECORDING, against_baseline, ["marker"])
+    reactive = per_series(summary, Series(RECORDING, ("marker",)), against_baseline)
     return number_rows(reactive, RECORDING, [descending("meanhr"), "marker"], "hr_rank").select(
         *NAMED_SEGMENT,
         F.col("baseline.marker").alias("baseline_marker"),
@@ -105,7 +116,7 @@ def heart_reactivity(summary: DataFrame) -> DataFrame:
 
 def per_task_segment(segments: DataFrame, work: SegmentWork) -> DataFrame:
     """Run ``work`` along every segment of ``task_beats``."""
-    return per_series(materialize_large(segments.drop(CHUNK, "time")), NAMED_SEGMENT, work)
+    return per_series(materialize_large(segments.drop(CHUNK, "time")), NAMED_SEGMENTS, work)
 
 
 def _repair(rows: DataFrame, series: Series) -> DataFrame:
@@ -168,7 +179,7 @@ def corrected_segments(corrected: DataFrame, study: Study) -> DataFrame:
 def per_corrected_segment(corrected: DataFrame, study: Study, work: SegmentWork) -> DataFrame:
     """Run ``work`` along every one of the ``corrected_segments``."""
     files = _long_enough_files(corrected, study)
-    return per_series(_rows_of(files, corrected), SEGMENT, work, sizes=files)
+    return per_series(_rows_of(files, corrected), SEGMENTS, work, sizes=files)
 
 
 def as_corrected_files(repaired: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ def task_events(markers: DataFrame, in_task: Column) -> DataFrame:
 
 def attach_marker_names(segments: DataFrame, markers: DataFrame) -> DataFrame:
     """Add each segment's task as ``marker_name``; null if the marker table lacks the segment."""
-    return segments.join(markers.select(*SEGMENT, "marker_name"), list(SEGMENT), "left").withColumn(
-        "marker_name", task_label("marker_name")
-    )
+    # Markers compress so well that Spark would broadcast millions of them on the strength of their file size.
+    names = markers.select(*SEGMENT, task_label("marker_name").alias("marker_name")).hint("merge")
+    return segments.join(names, list(SEGMENT), "left")
 
 
 def clock_ratios(durations: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def task_intervals(markers: DataFrame) -> DataFrame:
     def pair_with_next(rows: DataFrame, series: Series) -> DataFrame:
         return series.scan(rows, end_s=following("time"), _next_name=following("marker_name"))
 
-    paired = per_series(drop_missing(markers, ["session", "time"]), RECORDING, pair_with_next, ["time", "marker"])
+    timed = drop_missing(markers, ["session", "time"])
+    paired = per_series(timed, Series(RECORDING, ("time", "marker")), pair_with_next)
     tasks = paired.where(opens_task()).withColumn("marker_name", task_label("marker_name"))
     return tasks.select(
         *SEGMENT,

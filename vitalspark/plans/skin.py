@@ -68,7 +68,7 @@ def task_responses(levelled: DataFrame) -> DataFrame:
         return baseline_reactivity(rows, series, F.col("marker_name") == BASELINE, scr_reactivity="scr_increase")
 
     scored = zscore(levelled, "scr_increase", "scr_increase_std", ["id"])
-    reactive = per_series(scored, RECORDING, against_baseline, ["level"])
+    reactive = per_series(scored, Series(RECORDING, ("level",)), against_baseline)
     ranked = number_rows(reactive, RECORDING, [descending("scr_increase_std"), "level"], "_rank")
     return ranked.withColumn("order_scr_increase", F.col("_rank").cast("int")).select(*SUMMARY_COLUMNS, "level")
 

@@ -12,6 +12,7 @@ SEGMENT = (*RECORDING, "marker")
 NAMED_SEGMENT = (*SEGMENT, "marker_name")
 
 RECORDINGS = Series(RECORDING, null_keys=False)
+SEGMENTS = Series(SEGMENT, null_keys=False)
 NAMED_SEGMENTS = Series(NAMED_SEGMENT, null_keys=False)
 
 BASELINE = "Baseline"
