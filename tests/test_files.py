@@ -256,7 +256,7 @@ def test_the_skin_summary_is_in_label_order_and_reuses_reduced_samples(spark: Sp
     folder, results = shared_data("sf0.001"), Results(spark, str(tmp_path))
     for study, versions in [(replace(STUDY, skin_target_hz=16), 1), (STUDY, 2), (STUDY, 2)]:
         summary = skin.scr_summarised(spark, folder, study, str(tmp_path))
-        assert len(results.versions("reduced_skin")) == versions
+        assert results.latest("reduced_skin").number == versions
     assert_same_rows(summary, run_definition("scr_summarised", folder))
     written = saved_csv(spark, tmp_path, "skin_summary").merge(defined("marker_levels", folder), how="left")
     assert written.sort_values(["id", "session", "level"]).index.is_monotonic_increasing

@@ -62,7 +62,7 @@ def test_merging_again_changes_nothing_and_rewrites_only_what_was_recoded(
 ) -> None:
     job(spark, awkward, output_dir=str(tmp_path))
     assert_same_rows(job(spark, awkward, output_dir=str(tmp_path)), run_definition(job.__name__, awkward))
-    _, _, merge = Results(spark, str(tmp_path)).versions(table)
+    merge, _, _ = Results(spark, str(tmp_path)).history(table)
     rewritten = {row.id for row in spark.read.parquet(f"{merge.path}/*/*.parquet").select("id").collect()}
     assert rewritten == set(run_definition("clean_markers", awkward)["id"].to_pylist())
 
@@ -84,7 +84,7 @@ def test_a_stopped_study_resumes_and_redoes_a_half_written_stage(
     counts = dict(workflow.run_study_in_two_sittings(spark, awkward, output_dir=str(tmp_path)).collect())
     assert len(counts) == 13
     for stage, n_rows in counts.items():
-        (version,) = results.versions(stage)
+        (version,) = results.history(stage)
         assert n_rows == run_definition(stage, awkward).num_rows
         assert_same_rows(spark.read.parquet(version.path), run_definition(stage, awkward))
 
@@ -96,7 +96,7 @@ def test_new_inputs_or_constants_rebuild_a_stage_and_those_after_it(
 
     def run(study: Study) -> list[int]:
         workflow.run_study(spark, str(data), study, output, stop_after=["hrv_wide_table", "downsample_skin"])
-        return [len(Results(spark, output).versions(stage)) for stage in ("hrv_wide_table", "downsample_skin")]
+        return [Results(spark, output).latest(stage).number for stage in ("hrv_wide_table", "downsample_skin")]
 
     assert run(STUDY) == [1, 1]
     shutil.copyfile(f"{shared_data('sf0.001')}/hrv_reports.parquet", data / "hrv_reports.parquet")

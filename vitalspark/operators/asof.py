@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators.groups import named
-from vitalspark.operators.series import CHUNK, Series, chunk_of, last_known
+from vitalspark.operators.series import CHUNK, Series, chunk_of, fill_forward
 from vitalspark.runtime import CHUNK_ROWS, materialize_large, row_limit
 
 
@@ -95,5 +95,5 @@ def label_by_exact_second(rows: DataFrame, events: DataFrame, series: Series, pr
     events = events.select(*series.keys, "time", F.struct(*payload).alias("_event"))
     matched = join_on_second(series.chunked(rows), events, series.keys)
     matched = materialize_large(matched.withColumn("_priority", F.col("_event")[priority]))
-    filled = replace(series, order=(*series.order, "_priority")).scan(matched, _event=last_known("_event"))
+    filled = fill_forward(matched, replace(series, order=(*series.order, "_priority")), ["_event"])
     return filled.select(*rows.columns, "_event.*")

@@ -50,7 +50,7 @@ class KeyedTable:
             listed = null_safe_join(listed, only, only.columns, "semi")
         current = materialize(listed.groupBy(*self.unit).agg(F.max("_version").alias("_current")))
         numbers = current.agg(F.collect_set("_current")).first()[0]
-        needed = [version for version in versions if version.number in numbers] or versions[-1:]
+        needed = [version for version in versions if version.number in numbers] or versions[:1]
         rows = attach(self._scan(needed, ROWS), current, self.unit)
         return rows.where(F.col("_version") == F.col("_current")).drop("_version", "_current")
 
@@ -65,9 +65,13 @@ class KeyedTable:
             self._write(current, current, note=SNAPSHOT)
 
     def _live_versions(self) -> list[Version]:
-        versions = self.results.versions(self.name)
-        start = max((version.number for version in versions if version.note == SNAPSHOT), default=0)
-        return [version for version in versions if version.number >= start]
+        """The versions back to the last snapshot."""
+        live = []
+        for version in self.results.history(self.name):
+            live.append(version)
+            if version.note == SNAPSHOT:
+                break
+        return live
 
     def _scan(self, versions: Sequence[Version], part: str) -> DataFrame:
         stored = StructType([*self.schema]).add("_version", "long")

@@ -9,7 +9,7 @@ import hashlib
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,17 +47,16 @@ class Results:
         self.spark = spark
         self.folder = filesystem.qualified(spark, folder) if folder else scratch_folder(spark, "results")
 
-    def versions(self, name: str) -> list[Version]:
-        """The finished versions of a result, oldest first."""
-        markers = map(posixpath.split, filesystem.matching(self.spark, f"{self.folder}/{name}/v*/{MARKER}*"))
-        return [
-            Version(int(posixpath.basename(path)[1:].partition("-")[0]), path, marker.partition(".")[2])
-            for path, marker in markers
-        ]
+    def history(self, name: str) -> Iterator[Version]:
+        """The finished versions of a result, newest first. Older folders are opened only when they are reached."""
+        for path in reversed(filesystem.matching(self.spark, f"{self.folder}/{name}/v[0-9]*")):
+            number = int(posixpath.basename(path)[1:].partition("-")[0])
+            for marker in filesystem.matching(self.spark, f"{path}/{MARKER}*"):
+                yield Version(number, path, posixpath.basename(marker).partition(".")[2])
 
     def latest(self, name: str) -> Version | None:
         """The version in force, if any has been finished."""
-        return next(reversed(self.versions(name)), None)
+        return next(self.history(name), None)
 
     def next_number(self, name: str) -> int:
         """The number that the next version will get."""
