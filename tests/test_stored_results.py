@@ -115,6 +115,12 @@ def test_bad_inputs_stop_a_study_before_any_stage(spark: SparkSession, tmp_path:
     assert not (tmp_path / "out").exists()
 
 
+def test_a_sheet_export_is_checked_by_its_header(spark: SparkSession, tmp_path: Path) -> None:
+    folder = write_files(tmp_path, {"aap_sheet.csv": "id,session,time,marker", "puzzle_sheet.csv": "id,session,time"})
+    with pytest.raises(ValueError, match=": puzzle_sheet.marker should be string but is missing; duration_sheet is"):
+        workflow.run_study(spark, folder, stop_after=["clean_markers"])
+
+
 def test_inputs_derived_from_raw_files_lead_to_the_same_variability(spark: SparkSession, tmp_path: Path) -> None:
     def lines(start: int, stop: int) -> str:
         wave = (14 * max(math.sin(seq / 32 + math.sin(seq / 170) / 2), 0) ** 3 for seq in range(start, stop))

@@ -8,7 +8,8 @@ from vitalspark.operators.reshape import stack_columns
 from vitalspark.operators.standardize import trim_until_stable, zscore
 from vitalspark.operators.summaries import boxplot_stats, histogram, mean_se
 from vitalspark.operators.tables import drop_missing
-from vitalspark.plans import beats, descriptives, reports, skin
+from vitalspark.plans import descriptives, reports, skin
+from vitalspark.plans.corrected import corrected_metrics
 from vitalspark.plans.markers import attach_marker_names
 from vitalspark.runtime import concurrently, materialize
 from vitalspark.sources.inputs import read_input
@@ -128,7 +129,7 @@ def approx_metric_rank_correlations(spark: SparkSession, data_dir: str, study: S
 def route_agreement(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Reconcile the metrics computed here from repaired beats with those in the external reports."""
     corrected = read_input(spark, data_dir, "corrected_beats")
-    routes = [lambda: beats.corrected_metrics(corrected, study), lambda: _summary(spark, data_dir, study)]
+    routes = [lambda: corrected_metrics(corrected, study), lambda: _summary(spark, data_dir, study)]
     return descriptives.route_agreement(*concurrently(spark, *routes))
 
 

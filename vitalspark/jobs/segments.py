@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.operators import heartbeats
-from vitalspark.plans import beats, reports
+from vitalspark.plans import reports
+from vitalspark.plans.beats import SegmentWork
+from vitalspark.plans.corrected import corrected_segments, corrected_summary, per_corrected_segment
 from vitalspark.runtime import concurrently, materialize
 from vitalspark.sources.inputs import read_input
 from vitalspark.sources.results import Results
@@ -13,15 +15,15 @@ from vitalspark.sources.schemas import PLAIN_SEGMENT_FILE
 from vitalspark.study import SEGMENT, STUDY, Study
 
 
-def _per_segment(spark: SparkSession, data_dir: str, study: Study, work: beats.SegmentWork) -> DataFrame:
-    return beats.per_corrected_segment(read_input(spark, data_dir, "corrected_beats"), study, work)
+def _per_segment(spark: SparkSession, data_dir: str, study: Study, work: SegmentWork) -> DataFrame:
+    return per_corrected_segment(read_input(spark, data_dir, "corrected_beats"), study, work)
 
 
 def convert_filter_segments(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Collect the repaired segments that are long enough. Saves each as a plain file under ``filtered_segments``."""
-    segments = beats.corrected_segments(read_input(spark, data_dir, "corrected_beats"), study)
+    segments = corrected_segments(read_input(spark, data_dir, "corrected_beats"), study)
     Results(spark, output_dir).save_files("filtered_segments", segments, PLAIN_SEGMENT_FILE.compose(), ["ibi"])
     return segments
 
@@ -34,7 +36,7 @@ def compute_segment_metrics(
     Saves the table as ``segment_summary``, and with one row per participant as ``segment_summary_wide``.
     """
     corrected, markers = read_input(spark, data_dir, "corrected_beats"), read_input(spark, data_dir, "task_markers")
-    summary = materialize(beats.corrected_summary(corrected, markers, study))
+    summary = materialize(corrected_summary(corrected, markers, study))
     results = Results(spark, output_dir)
     concurrently(
         spark,

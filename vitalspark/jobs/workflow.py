@@ -13,6 +13,7 @@ from vitalspark.operators.heartbeats import rmssd_and_heart_rate
 from vitalspark.operators.series import CHUNK
 from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import beats, cohort, exports, markers, pulse, reports, skin
+from vitalspark.plans.corrected import as_corrected_files, corrected_segments
 from vitalspark.runtime import background, concurrently, materialize_large
 from vitalspark.sources.inputs import check_inputs, input_stamps, read_input, read_inputs
 from vitalspark.sources.recorder import EXPORTS, read_exports
@@ -63,7 +64,7 @@ def _stages(study: Study) -> dict[str, Stage]:
         "clean_markers": Stage(SHEETS, partial(markers.clean_markers, excluded_ids=study.excluded_ids)),
         "correct_pulse_drift": Stage(["pulse_samples"], driftless_pulse),
         "split_beats_by_marker": Stage(["beat_intervals", "task_markers"], task_beats),
-        "convert_filter_segments": Stage(["corrected_beats"], partial(beats.corrected_segments, study=study)),
+        "convert_filter_segments": Stage(["corrected_beats"], partial(corrected_segments, study=study)),
         "compute_segment_metrics": Stage(["convert_filter_segments", "task_markers"], segment_summary),
         "hrv_from_reports": Stage(["hrv_reports", "task_markers"], report_summary),
         "hrv_wide_table": Stage(["hrv_from_reports"], wide_table),
@@ -117,8 +118,9 @@ def run_study(
         return results.reuse_or_build(name, origin, lambda: stage.build(*map(load, stage.needs)))
 
     with background(spark) as start:
-        for name in filter(wanted.__contains__, stages):
-            started[name] = start(finish, name)
+        for name in stages:
+            if name in wanted:
+                started[name] = start(finish, name)
         counts = {name: start(lambda saved: saved.result().count(), saved) for name, saved in started.items()}
     return small_table(spark, [(name, count.result()) for name, count in counts.items()], "stage string, n_rows long")
 
@@ -159,7 +161,7 @@ def derive_study_inputs(
         wave = store("pulse_samples", select_cohort(signals, measurement="BVP"))
         intervals = store("beat_intervals", pulse.pulse_intervals(wave, study))
         repaired = materialize_large(beats.repaired_beats(beats.task_beats(intervals, events)))
-        corrected = store("corrected_beats", beats.as_corrected_files(repaired))
+        corrected = store("corrected_beats", as_corrected_files(repaired))
         store("hrv_reports", reports.report_lines(corrected, study))
 
     Results(spark, output_dir).publish("study", write)

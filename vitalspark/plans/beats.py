@@ -5,28 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import finite, floor_div
+from vitalspark.functions.numbers import floor_div
 from vitalspark.operators import heartbeats
 from vitalspark.operators.asof import label_as_of, label_by_exact_second
 from vitalspark.operators.differences import baseline_reactivity
-from vitalspark.operators.groups import attach, group_sizes, named
 from vitalspark.operators.ranks import descending, number_rows
 from vitalspark.operators.series import CHUNK, Series, last_known, per_series, previous
 from vitalspark.operators.standardize import filter_outliers
-from vitalspark.plans.markers import attach_marker_names, opens_task, task_events
+from vitalspark.plans.markers import opens_task, task_events
 from vitalspark.runtime import materialize, materialize_large
-from vitalspark.sources.schemas import CORRECTED_FILE
-from vitalspark.study import (
-    BASELINE,
-    HRV_METRICS,
-    NAMED_SEGMENT,
-    NAMED_SEGMENTS,
-    RECORDING,
-    RECORDINGS,
-    SEGMENT,
-    SEGMENTS,
-    Study,
-)
+from vitalspark.study import BASELINE, HRV_METRICS, NAMED_SEGMENT, NAMED_SEGMENTS, RECORDING, RECORDINGS, SEGMENT, Study
 
 SUMMARY_COLUMNS = (*SEGMENT, "rmssd", "meanhr", "marker_name")
 TASK_BEAT_COLUMNS = (*RECORDING, "seq", "marker", "marker_name", "time", "ibi")
@@ -158,42 +146,3 @@ def repair_effects(segments: DataFrame) -> DataFrame:
             heartbeats.root_mean_square(F.col("ibi_repaired") - F.col("_repaired")).alias("rmssd_repaired"),
         )
     )
-
-
-def _long_enough_files(corrected: DataFrame, study: Study) -> DataFrame:
-    """The keys and sizes of the well-named files that have enough rows. Rows with a null count."""
-    sizes = group_sizes(CORRECTED_FILE.candidates(corrected), ["file_name"])
-    return materialize(CORRECTED_FILE.parse(sizes.where(F.col("_rows") >= study.min_beats)))
-
-
-def _rows_of(files: DataFrame, corrected: DataFrame) -> DataFrame:
-    keyed = attach(CORRECTED_FILE.candidates(corrected), files, ["file_name"]).where(F.isnotnull("id"))
-    return keyed.select(*SEGMENT, "seq", finite("ibi").alias("ibi"))
-
-
-def corrected_segments(corrected: DataFrame, study: Study) -> DataFrame:
-    """The rows of the externally repaired segments that are long enough, under the keys in their file names."""
-    return _rows_of(_long_enough_files(corrected, study), corrected)
-
-
-def per_corrected_segment(corrected: DataFrame, study: Study, work: SegmentWork) -> DataFrame:
-    """Run ``work`` along every one of the ``corrected_segments``."""
-    files = _long_enough_files(corrected, study)
-    return per_series(_rows_of(files, corrected), SEGMENTS, work, sizes=files)
-
-
-def as_corrected_files(repaired: DataFrame) -> DataFrame:
-    """``repaired_beats`` in the form in which an external tool delivers them: ``file_name``, ``seq``, ``ibi``."""
-    lines = number_rows(repaired, SEGMENT, ["seq"], "_line")
-    return lines.select(*named(file_name=CORRECTED_FILE.compose(), seq=F.col("_line") - 1, ibi=F.col("ibi_repaired")))
-
-
-def corrected_metrics(corrected: DataFrame, study: Study) -> DataFrame:
-    """RMSSD and heart rate of the externally repaired segments, without outliers."""
-    metrics = per_corrected_segment(corrected, study, heartbeats.time_domain)
-    return without_outliers(metrics.select(*SEGMENT, "rmssd", "meanhr"), study)
-
-
-def corrected_summary(corrected: DataFrame, markers: DataFrame, study: Study) -> DataFrame:
-    """``corrected_metrics`` with the name of each task."""
-    return attach_marker_names(corrected_metrics(corrected, study), markers)

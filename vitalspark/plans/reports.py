@@ -11,7 +11,8 @@ from vitalspark.operators.groups import named
 from vitalspark.operators.heartbeats import both_domains
 from vitalspark.operators.reshape import pivot_features, pivot_metrics
 from vitalspark.operators.standardize import filter_outliers
-from vitalspark.plans.beats import per_corrected_segment, without_outliers
+from vitalspark.plans.beats import without_outliers
+from vitalspark.plans.corrected import per_corrected_segment
 from vitalspark.plans.markers import attach_marker_names
 from vitalspark.runtime import materialize
 from vitalspark.sources.schemas import REPORT_FILE

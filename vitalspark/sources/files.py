@@ -19,6 +19,8 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 PART_FORMAT = ".part%08d"
 PART_SUFFIX = r"\.part[0-9]{8}\z"
 
+OPTIONAL_SHEET_COLUMNS = ("row_no", "note")
+
 LISTING = "path string, is_folder boolean, n_bytes long, modified_at timestamp"
 
 

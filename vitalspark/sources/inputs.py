@@ -1,6 +1,7 @@
 """A study's inputs, each stored either as a Parquet table or in the raw form in which the lab produces it."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from vitalspark import filesystem
 from vitalspark.functions.text import bare_session
 from vitalspark.operators.groups import attach
 from vitalspark.operators.series import CHUNK, Series, row_index
-from vitalspark.sources.files import read_series_files, read_sheet, with_file_order
+from vitalspark.runtime import concurrently
+from vitalspark.sources.files import CSV_DIALECT, OPTIONAL_SHEET_COLUMNS, read_series_files, read_sheet, with_file_order
 from vitalspark.sources.schemas import BEATS_FILE, PULSE_FILE, SCHEMAS, SKIN_FILE, FileName
 from vitalspark.study import RECORDING, STUDY, Study
 
@@ -71,17 +73,27 @@ def input_stamps(spark: SparkSession, data_dir: str, name: str) -> list[tuple]:
     return [(path, filesystem.stamp(spark, path)) for path in filesystem.matching(spark, f"{data_dir}/{name}*")]
 
 
+def _problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    export = f"{data_dir}/{name}.csv"
+    if has_table(spark, data_dir, name):
+        found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+    elif name not in SIGNAL_FILES and filesystem.exists(spark, export):
+        header = [*spark.read.options(**CSV_DIALECT, multiLine=True).csv(export).columns, *OPTIONAL_SHEET_COLUMNS]
+        found = {column: kind for column, kind in declared.items() if column in header}
+    else:
+        # The other raw forms are read by position, so there is no header to check.
+        is_there = filesystem.exists(spark, export) or filesystem.exists(spark, f"{data_dir}/{name}")
+        return [] if is_there else [f"{name} is missing"]
+    return [
+        f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
+        for column, kind in declared.items()
+        if found.get(column) != kind
+    ]
+
+
 def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise one error that lists every missing input, missing column and wrong type. No rows are read."""
-    problems = []
-    for name in names:
-        if has_table(spark, data_dir, name):
-            found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
-            for field in StructType.fromDDL(SCHEMAS[name]):
-                expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-                if actual != expected:
-                    problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
-        elif not any(filesystem.exists(spark, f"{data_dir}/{name}{ending}") for ending in ("", ".csv")):
-            problems.append(f"{name} is missing")
-    if problems:
+    checks = concurrently(spark, *(partial(_problems, spark, data_dir, name) for name in names))
+    if problems := [problem for found in checks for problem in found]:
         raise ValueError(f"unusable inputs in {data_dir}: " + "; ".join(problems))

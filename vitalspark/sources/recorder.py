@@ -12,7 +12,7 @@ from vitalspark.sources.sinks import write_text_blocks
 
 EXPORTS = "device_exports"
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-WHOLE_FILE_BYTES = 8 << 20
+WHOLE_FILE_BYTES = 2 * 1024 * 1024
 
 
 def list_exports(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
