@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from vitalspark.functions.numbers import parse_decimal
 from vitalspark.functions.text import extract_keys
 from vitalspark.operators.groups import attach, keep_matches
-from vitalspark.operators.series import Series, row_index
+from vitalspark.operators.series import CHUNK, Series, row_index
+from vitalspark.runtime import spread
 from vitalspark.study import RECORDING
 
 CHANNEL = (*RECORDING, "measurement")
@@ -59,14 +60,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _samples(Series(("path",), ("line_no",), null_keys=False).scan(data, seq=row_index()))
 
 
-def parse_contents(files: DataFrame) -> DataFrame:
-    """The same samples, without a shuffle, from files that are each held whole in a ``content`` cell."""
+def parse_contents(files: DataFrame, all_small: bool = False) -> DataFrame:
+    """The same samples from files that are each held whole in a ``content`` cell.
+
+    Unless the files are known to be ``all_small``, their lines are dealt out to many tasks before they are read.
+    """
     lines = F.transform(
         F.split("content", r"\r\n?|\n"),
         lambda line, index: F.struct(line.alias("line"), (index + 1).cast("long").alias("line_no")),
     )
     data = F.filter(lines, lambda numbered: _holds_sample(numbered.line, numbered.line_no))
     rows = files.select("path", F.posexplode(data).alias("seq", "_line"))
+    if not all_small:
+        rows = spread(Series(("path",)).chunked(rows), "path", CHUNK)
     return _samples(rows.select("path", F.col("seq").cast("long"), "_line.*"))
 
 

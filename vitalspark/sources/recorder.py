@@ -41,7 +41,7 @@ def _read_samples(spark: SparkSession, root: str, whole_file_bytes: int) -> Data
     folders = [f"{root}/{name}" for name in FORMATS if filesystem.exists(spark, f"{root}/{name}")]
     files = spark.read.format("binaryFile").schema(BINARY_FILES).load(folders, pathGlobFilter="*.txt")
     is_small = F.col("length") <= whole_file_bytes
-    samples = parse_contents(_contents(files.where(is_small)))
+    samples = parse_contents(_contents(files.where(is_small)), all_small=True)
     if not files.where(~is_small).isEmpty():
         large = spark.read.schema("line string").text(folders, pathGlobFilter="*.txt")
         lines = with_file_order(large.where(F.col("_metadata.file_size") > whole_file_bytes), depth=2)
