@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.operators.frames import fold_frames, unfold_frames
+from vitalspark.operators.frames import chunked_frames, unfold_frames
 from vitalspark.operators.summaries import approx_boxplot_stats, count_by
 from vitalspark.operators.tables import drop_missing, union_sources
 from vitalspark.plans import exports, quality
@@ -11,7 +11,7 @@ from vitalspark.sources.inputs import read_input
 from vitalspark.sources.recorder import list_exports, read_exports
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import CHANNEL_FILE, CORRECTED_FILE, REPORT_FILE
-from vitalspark.study import RECORDING, STUDY, Study
+from vitalspark.study import RECORDING, RECORDINGS, STUDY, Study
 
 CHANNELS = {"pulse": "pulse_samples", "skin": "skin_samples"}
 
@@ -57,7 +57,8 @@ def signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_signal_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of every raw recording, from a sketch whose size does not depend on its length."""
     raw = {channel: read_input(spark, data_dir, name) for channel, name in CHANNELS.items()}
-    frames = {channel: fold_frames(samples, RECORDING, ["value"]) for channel, samples in raw.items()}
+    # With its frames together in chunks, a recording needs few partial sketches.
+    frames = {channel: chunked_frames(samples, RECORDINGS, ["value"]) for channel, samples in raw.items()}
     samples = unfold_frames(materialize_large(union_sources("channel", frames)), ["value"])
     return approx_boxplot_stats(samples, ["channel", *RECORDING], "value")
 
