@@ -2,15 +2,19 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.jobs import pulse, skin
+from vitalspark.jobs import beats, ingest, pulse, segments, skin
 from vitalspark.operators.series import CHUNK
 from vitalspark.plans.beats import segment_metrics
 from vitalspark.plans.skin import reduced_skin
 from vitalspark.sources.inputs import read_inputs
 from vitalspark.study import STUDY
 
+# The JVM interprets a method of more bytes than this instead of compiling it.
+LONGEST_COMPILED_METHOD = 8_000
+
 
 def final_plan(df: DataFrame) -> str:
     df.collect()
@@ -38,3 +42,13 @@ def test_gap_filling_shares_one_scan_between_carries_and_rows(spark: SparkSessio
 
 def test_narrowing_the_drift_check_reaches_the_scan(spark: SparkSession, awkward: str) -> None:
     assert "EqualTo(id,002M)" in final_plan(pulse.check_pulse_drift(spark, awkward, participant="002M"))
+
+
+@pytest.mark.parametrize("job", [beats.rolling_hrv, ingest.signal_quality, segments.hrv_frequency_domain])
+def test_unrolled_expressions_stay_small_enough_to_compile(
+    spark: SparkSession, awkward: str, capsys: pytest.CaptureFixture, job
+) -> None:
+    result = job(spark, awkward)
+    result.collect()
+    result.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= LONGEST_COMPILED_METHOD

@@ -22,6 +22,8 @@ from vitalspark.operators.series import CHUNK, Series, Step, chunk_of, last_know
 from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
 
 FRAME_SLOTS = 16
+# Running aggregates are noted once per frame at every fourth slot, so a sample has at most four more to add.
+STRIDE = 4
 
 
 def fold_frames(samples: DataFrame, keys: Sequence[str], columns: Sequence[str], slots: int = FRAME_SLOTS) -> DataFrame:
@@ -81,14 +83,21 @@ class Running:
 
     def before_frame(self) -> Step:
         """The aggregate of all earlier frames."""
-        whole_frame = self.fold([self.cell.format(slot) for slot in range(FRAME_SLOTS)])
-        return self.between_frames(F.expr(whole_frame), inclusive=False)
+        return self.between_frames(F.expr(self.fold(self._first_cells(FRAME_SLOTS))), inclusive=False)
 
-    def at_sample(self, before_frame: str) -> Column:
+    def before_strides(self, before_frame: str) -> Column:
+        """An array of the aggregate as each stride of the frame begins."""
+        folds = (self.fold([before_frame, *self._first_cells(count)]) for count in range(0, FRAME_SLOTS, STRIDE))
+        return F.expr(f"array({', '.join(folds)})")
+
+    def at_sample(self, before_strides: str) -> Column:
         """The aggregate at the sample in ``_slot``."""
-        reached = ">=" if self.inclusive else ">"
-        cells = (f"if(_slot {reached} {slot}, {self.cell.format(slot)}, null)" for slot in range(FRAME_SLOTS))
-        return F.expr(self.fold([before_frame, *cells]))
+        steps_back = reversed(range(0 if self.inclusive else 1, STRIDE))
+        cells = (f"if(_slot % {STRIDE} >= {back}, {self.cell.format(f'_slot - {back}')}, null)" for back in steps_back)
+        return F.expr(self.fold([f"get({before_strides}, int(_slot div {STRIDE}))", *cells]))
+
+    def _first_cells(self, count: int) -> list[str]:
+        return [self.cell.format(slot) for slot in range(count)]
 
 
 def _usable(column: str) -> str:
@@ -119,13 +128,13 @@ def latest_value(column: str, inclusive: bool = True) -> Running:
 
 
 def scan_frames(frames: DataFrame, series: Series, columns: Sequence[str], **aggregates: Running) -> DataFrame:
-    """Unfold ``chunked_frames`` into samples, with one more column per running aggregate.
-
-    With more than two aggregates, the generated method gets too long for the JVM to compile, and runs slowly.
-    """
-    before = {f"_inherited_{name}": running.before_frame() for name, running in aggregates.items()}
+    """Unfold ``chunked_frames`` into samples, with one more column per running aggregate."""
+    inherited = {f"_inherited_{name}": running for name, running in aggregates.items()}
+    steps = {name: running.before_frame() for name, running in inherited.items()}
+    strides = {name: running.before_strides(name) for name, running in inherited.items()}
     values = {name: running.at_sample(f"_inherited_{name}") for name, running in aggregates.items()}
-    return unfold_frames(replace(series, order=("frame",)).scan(frames, **before), columns, **values).drop(*before)
+    frames = replace(series, order=("frame",)).scan(frames, **steps).withColumns(strides)
+    return unfold_frames(frames, columns, **values).drop(*inherited)
 
 
 def count_samples(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
