@@ -67,7 +67,8 @@ class MasterProblem:
         self.capacity, self.lengths = capacity, sorted(demand)
         self.rows = {length: row for row, length in enumerate(self.lengths)}
         # Demands that differ in their decimals leave no ties in the ratio test, so the simplex cannot cycle.
-        wanted = np.array([demand[length] for length in self.lengths]) + np.random.default_rng(0).random(len(demand)) / 100
+        decimals = np.random.default_rng(0).random(len(demand)) / 100
+        wanted = decimals + [demand[length] for length in self.lengths]
         self.patterns = self._greedy_basis(dict(zip(self.lengths, wanted)))
         basis = np.zeros((len(demand), len(demand)))
         for position, pattern in enumerate(self.patterns):
@@ -76,7 +77,7 @@ class MasterProblem:
         self.repeats, self.duals = self.inverse @ wanted, self.inverse.sum(axis=0)
 
     def _greedy_basis(self, left: dict[int, float]) -> list[Pattern]:
-        """Greedy patterns, each repeated until one length runs out. No later one has that length: they are independent."""
+        """Greedy patterns, each repeated until a length runs out. No later one has it, so they are independent."""
         lengths, plenty, patterns = list(self.lengths), dict.fromkeys(self.lengths, self.capacity), []
         while lengths:
             pattern = _longest_first(lengths, plenty, self.capacity)

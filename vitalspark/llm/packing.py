@@ -4,74 +4,28 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
-from vitalspark.llm.batches import Columns, binary_column, flat_bytes, map_batches, offsets_of, owners, ranges
+from vitalspark.llm.batches import Columns, binary_column, map_batches, owners, ranges
 from vitalspark.llm.cutting_stock import Pattern, plan_patterns
 from vitalspark.llm.expressions import or_empty
 from vitalspark.llm.tables import one_row_per_id, store
-from vitalspark.llm.vocabularies import read_tokenizer
+from vitalspark.llm.vocabularies import text_encoder
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-PLACES = "length long, first_rank long, end_rank long, first_sequence long, copies long, first_offset long"
+PLACES = ["length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset"]
 RANK_SHARDS = 1024
-SPACE = 0x20
-
-
-class WordEncoder:
-    """Encodes each distinct word once, and looks its ids up for every further occurrence.
-
-    A byte-level tokenizer never merges across a space that follows a visible character, so the ids of a text are
-    those of the words between such spaces. With any other tokenizer, the whole text counts as one word.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        splitter = tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        self.tokenizer = tokenizer
-        self.cuts_at_spaces = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and tokenizer.normalizer is None
-            and not any(" " in token.content or token.rstrip for token in added)
-        )
-
-    def _word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] < 0x80)
-            # A space before a visible character starts a token as well, whatever stands before it.
-            is_cut[:-2] |= (data[:-1] == SPACE) & (data[1:] > SPACE) & (data[1:] < 0x80)
-        is_cut[text_offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and the offsets of the texts in them."""
-        data, text_offsets = flat_bytes(texts)
-        word_offsets = self._word_offsets(data, text_offsets)
-        words = binary_column(data, np.diff(word_offsets)).dictionary_encode()
-        distinct = [word.decode(errors="replace") for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        groups = (distinct[first : first + 4096] for first in range(0, len(distinct), 4096))
-        encoded = (self.tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        word_ids = pa.array([word.ids for group in encoded for word in group], pa.list_(pa.uint32()))
-
-        numbers = words.indices.to_numpy()
-        lengths = pc.list_value_length(word_ids).to_numpy()[numbers]
-        ids = word_ids.flatten().to_numpy()[ranges(word_ids.offsets.to_numpy()[numbers], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(word_offsets, text_offsets)]
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator: int) -> DataFrame:
     """Tokenize each text, append ``separator``, and cut the ids into full sequences and one shorter remainder."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    encode, ending = text_encoder(docs.sparkSession, tokenizer_path), np.array([separator], ID_TYPE)
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> Columns:
-        ids, offsets = WordEncoder(tokenizer.value).encode(texts)
-        ids, doc_tokens = np.insert(ids, offsets[1:], separator).astype(ID_TYPE), np.diff(offsets) + 1
+        encoded = [np.append(encode(text), ending) for text in texts.to_pylist()]
+        ids, doc_tokens = np.concatenate(encoded, dtype=ID_TYPE), np.array([len(ids) for ids in encoded])
         n_pieces = -(-doc_tokens // capacity)
         doc, starts = owners(n_pieces), ranges(0, n_pieces) * capacity
         lengths = np.minimum(doc_tokens[doc] - starts, capacity)
@@ -91,8 +45,7 @@ def _places(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
             places.append((length, first_rank, ranks_taken[length], first_sequence, copies, offset))
             offset += length * copies
         first_sequence += repeats
-    names = [field.split()[0] for field in PLACES.split(", ")]
-    return spark.createDataFrame(pa.table(list(np.array(places, np.int64).reshape(-1, len(names)).T), names))
+    return spark.createDataFrame(pa.table(list(np.array(places, np.int64).reshape(-1, len(PLACES)).T), PLACES))
 
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:

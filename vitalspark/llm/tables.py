@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.runtime import BROADCAST_ROWS, CHUNK_ROWS, row_limit, scratch_folder
@@ -81,14 +81,20 @@ def join_groups(rows: DataFrame, groups: Stored, keys: Sequence[str], spread_by:
     return salted_join(rows, groups.df, groups.df, keys, spread_by, how)
 
 
+def first_of_each(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+    """One row per key. Spark applies the limit before the shuffle as well, so copies do not pile up in a task."""
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.select(F.struct("*").alias("row"), position.alias("position")).where("position = 1").select("row.*")
+
+
 def one_row_per_id(df: DataFrame, key: str, value: str) -> DataFrame:
-    """The columns ``key`` and ``value``, without null ids. Of rows that share an id, the greatest value stays.
+    """Leave out the rows without an id. Of rows that share one, keep one with the greatest ``value``.
 
-    Only the ids are shuffled, and the values of those that come more than once.
+    Only the ids are shuffled, and the rows of those that come more than once.
     """
-    rows = df.select(F.col(key).cast("long"), value).where(F.isnotnull(key))
-    repeated = store(rows.groupBy(key).count().where("count > 1").select(key))
+    rows = df.where(F.isnotnull(key))
+    repeated = store(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
     if not repeated.size:
         return rows
-    merged = rows.join(repeated.hinted(), key, "semi").groupBy(key).agg(F.max(value).alias(value))
-    return rows.join(repeated.hinted(), key, "anti").unionByName(merged)
+    chosen = first_of_each(rows.join(repeated.hinted(), key, "semi"), key, F.desc(value))
+    return rows.join(repeated.hinted(), key, "anti").union(chosen).to(df.schema.toNullable())
