@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from vitalspark.llm.batches import Columns, map_batches
 from vitalspark.llm.expressions import or_empty
-from vitalspark.llm.markup import Page, read_page
+from vitalspark.llm.markup import FLOW, Page, read_page
 from vitalspark.llm.slots import SlottedPage, Template, class_layouts
 from vitalspark.llm.tables import Stored, join_groups, store
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
-OCCURRENCES = "token long, element long, is_text boolean, count int, n_texts int, longest_block long"
+OCCURRENCES = "token long, element long, is_text boolean, count int, n_texts int, article long"
 LAYOUTS = "class long, tokens array<long>, slot long, article_owner long"
 # A class must have one layout on this share of its pages. The rest may be broken markup.
 VALID_SHARE = 0.9
@@ -63,11 +63,12 @@ def _with_templates(pages: DataFrame, entries: DataFrame, hosts: Stored) -> Data
 
 def _occurrences(page: Page, template: Template) -> Iterator[tuple]:
     filling = SlottedPage(page, template).filling
-    longest = max(filling, key=lambda block: len(block.text)).token if filling else 0
+    prose = [block for block in filling if block.element.tag in FLOW] or filling
+    article = sum(block.token for block in prose) % 2**63
     elements = {block.token: block.element.token for block in page.blocks}
     n_texts = Counter(block.element.token for block in page.blocks)
     for token, count in Counter(page.tokens).items():
-        yield token, elements.get(token, token), token in elements, count, n_texts[token], longest
+        yield token, elements.get(token, token), token in elements, count, n_texts[token], article
 
 
 def _shared_tokens(pages: DataFrame, hosts: Stored) -> DataFrame:
@@ -79,7 +80,7 @@ def _shared_tokens(pages: DataFrame, hosts: Stored) -> DataFrame:
         F.count("*").alias("support"),
         F.sum("count").alias("count"),
         F.sum("n_texts").alias("n_texts"),
-        (F.min("longest_block") != F.max("longest_block")).alias("in_several_articles"),
+        (F.min("article") != F.max("article")).alias("in_several_articles"),
     )
     # A text that recurs only in copies of one article belongs to that article.
     tokens = tokens.where("support > 1 AND (in_several_articles OR NOT is_text)")
