@@ -24,11 +24,13 @@ def cross_products(df: DataFrame, columns: Sequence[Column], by: Sequence[str] =
 
 def independent_columns(gram: np.ndarray, candidates: Sequence[int]) -> list[int]:
     """The candidates, left to right, that are neither zero nor a combination of those kept before them."""
-    remainder, kept = gram.copy(), []
-    for column in candidates:
-        if remainder[column, column] > DEPENDENCE * gram[column, column]:
+    block, kept = gram[np.ix_(candidates, candidates)], []
+    factor = np.zeros_like(block)
+    for place, column in enumerate(candidates):
+        remainder = block[place, place:] - factor[: len(kept), place] @ factor[: len(kept), place:]
+        if remainder[0] > DEPENDENCE * block[place, place]:
+            factor[len(kept), place:] = remainder / np.sqrt(remainder[0])
             kept.append(column)
-            remainder -= np.outer(remainder[column], remainder[column]) / remainder[column, column]
     return kept
 
 

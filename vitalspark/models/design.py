@@ -1,16 +1,11 @@
 """Sparse design rows for models with categorical terms."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The cross-products of a model are solved as one dense matrix, which bounds its width.
-MAX_COLUMNS = 4_000
-
 
 @dataclass(frozen=True)
 class Term:
@@ -27,54 +22,55 @@ class Term:
 INTERCEPT = Term("intercept")
 
 
+def _cell_key(term: Term) -> Column:
+    """The levels of a term's factors in a row, as one line of text."""
+    return F.to_json(F.struct(*term.factors))
+
+
 @dataclass(frozen=True)
 class Design:
-    """A numbered slot for every numeric term and every combination of a term's factor levels.
+    """A numbered slot for every numeric term, and for every combination of a term's factor levels that occurs.
 
     A row fills one slot per term. Numeric values are stored less their mean, which keeps the
     cross-products well conditioned.
     """
 
     terms: Sequence[Term]
-    levels: Mapping[str, list]
+    cells: Mapping[Term, dict[str, tuple]]
     centres: Mapping[str, float]
 
     @classmethod
     def of(cls, rows: DataFrame, terms: Sequence[Term]) -> "Design":
-        """Find the sorted levels and the means in ``rows``."""
-        factors = dict.fromkeys(factor for term in terms for factor in term.factors)
-        levels = {f: sorted(row[0] for row in rows.select(f).distinct().take(MAX_COLUMNS + 1)) for f in factors}
-        values = [term.value for term in terms if term.value]
-        design = cls(terms, levels, dict(zip(values, rows.agg(*map(F.avg, values)).first(), strict=True)))
-        if design.width > MAX_COLUMNS:
-            raise ValueError(f"the levels of {list(factors)} make the model wider than {MAX_COLUMNS} columns")
-        return design
+        """Find the cells and the means in one pass over ``rows``. The first factor of a term changes fastest."""
+        found = rows.agg(*(
+            F.avg(term.value) if term.value else F.collect_set(F.struct(_cell_key(term), F.struct(*term.factors)))
+            for term in terms
+        )).first()
+        cells = {
+            term: dict(sorted(own, key=lambda cell: cell[1][::-1])) if term.factors else {"": ()}
+            for term, own in zip(terms, found, strict=True)
+        }
+        return cls(terms, cells, {term.value: mean for term, mean in zip(terms, found, strict=True) if term.value})
 
     @property
     def width(self) -> int:
         """The number of slots."""
-        return sum(map(self._size, self.terms))
+        return sum(map(len, self.cells.values()))
 
     def offset(self, term: Term) -> int:
         """The first slot of a term."""
-        return sum(map(self._size, self.terms[: self.terms.index(term)]))
+        return sum(len(self.cells[earlier]) for earlier in self.terms[: self.terms.index(term)])
 
     def slots(self, term: Term) -> dict[int, tuple]:
-        """The factor levels behind each slot of a term. The first factor changes fastest."""
-        combinations = product(*(self.levels[factor] for factor in reversed(term.factors)))
-        return {slot: levels[::-1] for slot, levels in enumerate(combinations, self.offset(term))}
+        """The factor levels behind each slot of a term."""
+        return dict(enumerate(self.cells[term].values(), self.offset(term)))
 
     def row(self) -> Column:
         """A row's filled slots, as an array of ``(slot, value)``."""
         entries = []
         for term in self.terms:
-            place = F.lit(0)
-            for factor in reversed(term.factors):
-                known = self.levels[factor]
-                place = place * len(known) + F.array_position(F.lit(known), F.col(factor)) - 1
+            keys = F.split(F.lit("\n".join(self.cells[term])), "\n")
+            place = F.array_position(keys, _cell_key(term)) - 1 if term.factors else F.lit(0)
             value = F.col(term.value) - self.centres[term.value] if term.value else F.lit(1.0)
             entries.append(F.struct((place + self.offset(term)).cast("int").alias("slot"), value.alias("value")))
         return F.array(*entries)
-
-    def _size(self, term: Term) -> int:
-        return math.prod(len(self.levels[factor]) for factor in term.factors)

@@ -103,7 +103,8 @@ def _contrasts(design: Design, terms: Sequence[Term], gram: np.ndarray) -> dict[
         for slot, levels in design.slots(term).items()
         if gram[slot, slot] > 0
     ]
-    base = {f: min((levels[f] for _, _, levels in present if f in levels), default=None) for f in design.levels}
+    factors = {factor for term in terms for factor in term.factors}
+    base = {f: min((levels[f] for _, _, levels in present if f in levels), default=None) for f in factors}
     return {
         slot: term.name.format(*levels.values())
         for slot, term, levels in present
@@ -160,7 +161,7 @@ def fit_mixed(
     Each ``group`` has a random intercept, and so has each of the few levels of ``crossed``, if given. Rows
     with a null are left out, as are terms that depend on earlier ones. There is no fit where there is one
     group or crossed level, no residual variance, or no more rows than groups or terms. ``df`` is read
-    several times.
+    several times. There is no limit on the levels, but the solve takes memory in the square of their number.
     """
     fixed = [INTERCEPT, *terms]
     random = [Term("random {}", factors=(crossed,))] if crossed else []

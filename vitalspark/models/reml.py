@@ -38,6 +38,13 @@ class Scatter:
         intercepts = (self.col == 0) & (self.size > 0)
         return self.size[intercepts], np.rint(self.total[intercepts] / self.size[intercepts] ** 2.0)
 
+    def restricted(self, columns: list[int]) -> "Scatter":
+        """The cross-products of these columns alone, in this order."""
+        places = np.full(self.width, -1)
+        places[columns] = range(len(columns))
+        row, col = np.sort([places[self.row], places[self.col]], axis=0)
+        return Scatter(*(values[row >= 0] for values in (self.size, row, col, self.total)), len(columns))
+
     def matrix(self, ratio: float) -> np.ndarray:
         """The cross-products with the group intercepts absorbed."""
         weight = np.where(self.size == 0, 1.0, -ratio / (1 + ratio * self.size))
@@ -90,10 +97,13 @@ def maximise(scatter: Scatter, crossed: list[int], fixed: list[int], response: i
     columns, start = [*crossed, *fixed, response], len(crossed)
     sizes, counts = scatter.group_sizes()
     dof = sizes @ counts - len(fixed)
-    total_squares = scatter.matrix(0.0)[response, response]
+    used = scatter.restricted(columns)
+    total_squares = used.matrix(0.0)[-1, -1]
     is_crossed = np.arange(len(columns)) < start
 
     def factorise(absorbed: np.ndarray, crossed_ratio: float) -> np.ndarray:
+        if not crossed:
+            return np.linalg.cholesky(absorbed)
         scale = np.where(is_crossed, math.sqrt(crossed_ratio), 1.0)
         return np.linalg.cholesky(absorbed * np.outer(scale, scale) + np.diag(is_crossed))
 
@@ -106,7 +116,7 @@ def maximise(scatter: Scatter, crossed: list[int], fixed: list[int], response: i
         return np.log(squares[:-1]).sum() + dof * math.log(squares[-1] / total_squares)
 
     def profile(ratio: float) -> tuple[np.ndarray, float]:
-        absorbed = scatter.matrix(ratio)[np.ix_(columns, columns)]
+        absorbed = used.matrix(ratio)
         return absorbed, _best_ratio(lambda other: remaining_deviance(absorbed, other)) if crossed else 0.0
 
     ratio = _best_ratio(lambda ratio: counts @ np.log1p(ratio * sizes) + remaining_deviance(*profile(ratio)))
