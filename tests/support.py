@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -19,7 +20,7 @@ from vitalspark import definitions, runtime
 from vitalspark.sources.schemas import SCHEMAS
 
 # With these limits, a few hundred rows already take the paths meant for very long series and hot keys.
-TIGHT_LIMITS = {runtime.CHUNK_ROWS: 16, runtime.GROUP_ROWS: 60, runtime.BROADCAST_ROWS: 3, runtime.FILE_ROWS: 500}
+TIGHT_LIMITS = {runtime.CHUNK_ROWS: 16, runtime.GROUP_ROWS: 60, runtime.BROADCAST_ROWS: 3, runtime.STATE_BUCKETS: 3}
 
 Rows = DataFrame | pa.Table | pd.DataFrame
 Outcomes = dict[tuple[str, str], Future[pa.Table]]
@@ -51,7 +52,8 @@ def run_definition(name: str, data_dir: str) -> pa.Table:
     """A result as its SQL definition gives it."""
     with duckdb.connect(config={"temp_directory": "", "threads": 2}) as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            path = Path(data_dir, f"{table}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(definitions.statement(name)).to_arrow_table()
 
 
@@ -66,10 +68,19 @@ def _as_arrow(rows: Rows) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
 
+def _kinds(table: pa.Table) -> list[str]:
+    """The type of each column, apart from its width. DuckDB gives sums of integers as decimals."""
+    kinds = (re.sub(r"^large_|^u(?=int)|[\d\[(<].*", "", str(field.type)) for field in table.schema)
+    return ["int" if kind == "decimal" else kind for kind in kinds]
+
+
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-10) -> None:
-    """The tables have the same columns and, in any order, the same rows. NaN equals nothing."""
+    """The tables have the same columns of the same kinds and, in any order, the same rows. NaN equals nothing."""
+    # pandas turns integers into floats where there is a null.
+    is_typed = not any(isinstance(rows, pd.DataFrame) for rows in (actual, expected))
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names
+    assert not is_typed or _kinds(actual) == _kinds(expected), f"{_kinds(actual)}, expected {_kinds(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]

@@ -24,6 +24,26 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return float(np.mean(np.sign(np.subtract.outer(scores[labels].to_numpy(), scores[~labels].to_numpy())) + 1) / 2)
 
 
+def mediation_paths(x: np.ndarray, m: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    _, direct, path_b = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x, m]), y)[0]
+    path_a = np.polyfit(x, m, 1)[0]
+    return len(x), path_a, path_b, direct, path_a * path_b, direct + path_a * path_b
+
+
+def test_mediation_paths_are_exact_and_the_interval_fits_true_resampling(spark: SparkSession, empty: str) -> None:
+    folder, rng = shared_data("sf0.01"), np.random.default_rng(0)
+    found = sorted(analysis.trauma_mediation(spark, folder).collect())
+    assert [row[:2] for row in found] == [(task, measure) for task in ("AAP", "PUZZLE") for measure in ("meanhr", "rmssd")]
+    for row in found:
+        scores = defined("analysis_table", folder).query("trial == 1 and task == @row.task")
+        scores = scores[["fac1", row.measure, "orienting"]]
+        scores = ((scores - scores.mean()) / scores.std()).dropna().to_numpy()
+        assert row[2:8] == pytest.approx(mediation_paths(*scores.T), abs=1e-9)
+        indirect = np.array([mediation_paths(*rng.choice(scores, len(scores)).T)[4] for _ in range(4_000)])
+        assert 0.01 < np.mean(indirect < row.ci_low) < 0.045 and 0.955 < np.mean(indirect < row.ci_high) < 0.99
+    assert analysis.trauma_mediation(spark, empty).collect() == []
+
+
 def test_interval_percentiles_are_within_a_thousandth(spark: SparkSession) -> None:
     folder = shared_data("sf0.01")
     groups = defined("split_beats_by_marker", folder).groupby(["session", "marker_name"])["ibi"]

@@ -118,7 +118,7 @@ def test_csv_tables_read_back_unchanged(spark: SparkSession, tmp_path: Path, na:
     schema = "label string not null, value double, note string"
     table = spark.createDataFrame([(label, 0.1 + 0.2 if label else None, None) for label in labels], schema).coalesce(2)
     sinks.write_csv_table(table, str(tmp_path / "table"), na=na)
-    assert_same_rows(files.read_csv_table(spark, str(tmp_path / "table"), schema, na), table)
+    assert_same_rows(files.read_csv_table(spark, str(tmp_path / "table"), schema, na, line_breaks=True), table)
 
 
 def test_csv_types_can_be_inferred(spark: SparkSession, tmp_path: Path) -> None:
@@ -126,14 +126,31 @@ def test_csv_types_can_be_inferred(spark: SparkSession, tmp_path: Path) -> None:
     assert table.collect() == [("1S", 2, None), ("2S", 3, 0.5)]
 
 
-def test_a_long_series_continues_in_parts_that_read_back_as_one(tight: SparkSession, tmp_path: Path) -> None:
-    rows = tight.range(1_200).select(F.col("id").alias("seq"), F.nullif(F.col("id") / 7, F.lit(1.0)).alias("ibi"))
+def test_a_large_csv_table_is_read_in_splits_unless_a_cell_has_a_line_break(splitting: SparkSession) -> None:
+    for label, is_split in [("one line", True), ("two\nlines", False)]:
+        table = splitting.range(500, numPartitions=1).withColumn("label", F.lit(label))
+        back = Results(splitting).save_csv_and_read("table", table, table.schema)
+        assert_same_rows(back, table)
+        assert (back.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
+def test_a_long_series_is_one_file_that_reads_back_unchanged(either: SparkSession, tmp_path: Path) -> None:
+    rows = either.range(5_000).select(F.col("id").alias("seq"), F.nullif(F.col("id") / 7, F.lit(1.0)).alias("ibi"))
     sinks.write_series_files(rows.repartition(5), str(tmp_path / "a b"), F.lit("a+b.txt"), ["ibi"])
-    assert list(read_files(tmp_path / "a b")) == ["a+b.txt", "a+b.txt.part00000001", "a+b.txt.part00000002"]
-    back = files.read_series_files(tight, str(tmp_path / "a b"), "ibi double", glob="*.txt")
+    assert read_files(tmp_path / "a b") == {"a+b.txt": "".join(f"{'NA' if n == 7 else n / 7}\n" for n in range(5_000))}
+    back = files.read_series_files(either, str(tmp_path / "a b"), "ibi double", glob="*.txt")
     assert_same_rows(back, rows.select(F.lit("a+b.txt").alias("file_name"), "*"))
 
 
+def test_a_recording_of_over_a_million_samples_is_saved_as_one_line(spark: SparkSession, tmp_path: Path) -> None:
+    samples = spark.range(1_100_000).selectExpr("'1S' id", "'AAP' session", "id seq", "0D time", "id % 7 / 1 value")
+    samples.write.parquet(f"{tmp_path}/pulse_samples.parquet")
+    wave = pulse.correct_pulse_drift(spark, str(tmp_path), output_dir=str(tmp_path)).toArrow().sort_by("seq")
+    ((name, text),) = read_files(saved(spark, tmp_path, "driftless_pulse")).items()
+    assert (name, text.count("\n"), len(wave)) == ("1S_AAP_BVP.txt", 1, 550_000)
+    assert list(map(float, text.split(","))) == wave["corrected"].to_pylist()
+
+
 def test_a_writing_task_that_dies_and_runs_again_doubles_nothing(
     spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
 ) -> None:
@@ -186,6 +203,21 @@ def test_the_manifest_of_a_folder_tree_includes_empty_files(spark: SparkSession,
     assert sorted(manifest.collect()) == expected
 
 
+def test_a_name_pattern_changes_no_status(spark: SparkSession, tmp_path: Path) -> None:
+    write_files(tmp_path / "device_exports", dict.fromkeys(["csv/1S_AAP_BVP.txt", "csv/1S_AAP_BVP_1.txt"], ""))
+    pieces = ingest.export_manifest(spark, str(tmp_path), pattern=r"_[0-9]\.txt").select("path", "status")
+    assert pieces.collect() == [("csv/1S_AAP_BVP_1.txt", "superseded")]
+
+
+def test_an_ecg_is_joined_halved_and_saved_without_its_drift(spark: SparkSession, tmp_path: Path) -> None:
+    texts = {"1S_AAP_ECG_1": "0,1\n0,3\n0,4\n", "1S_AAP_ECG_2": "0,8\n0,x\n0,\n0,16\n", "1S_ECG_BVP": "0,9\n"}
+    write_files(tmp_path, {f"device_exports/csv/{name}.txt": PREAMBLE + text for name, text in texts.items()})
+    wave = pulse.correct_ecg_drift(spark, str(tmp_path), replace(STUDY, ecg_hz=8, ecg_target_hz=4), str(tmp_path))
+    expected = [(0, 0, 2, 4, -2), (1, 0.25, 6, 8, -2), (2, 0.5, None, 11, None), (3, 0.75, 16, 16, 0)]
+    assert sorted(wave.collect()) == [("1S", "AAP", *row) for row in expected]
+    assert read_files(saved(spark, tmp_path, "driftless_ecg")) == {"1S_AAP_ECG.txt": "-2.0,-2.0,NA,0.0\n"}
+
+
 def test_a_second_ingestion_replaces_the_first(spark: SparkSession, tmp_path: Path) -> None:
     pieces = {
         "csv/1S_AAP_BVP_1.txt": PREAMBLE + "0,1\n0.5,x\n",
@@ -240,6 +272,7 @@ def test_written_reports_read_back_as_the_same_metrics(spark: SparkSession, tmp_
         (beats.hrv_summary, "hrv_summary", ["id", "session", "marker"]),
         (segments.compute_segment_metrics, "segment_summary", ["id", "session", "marker"]),
         (reports.hrv_from_reports, "report_summary", ["id", "session", "marker"]),
+        (reports.hrv_all_metrics, "all_metrics", ["id", "session", "marker", "metric"]),
         (reports.hrv_wide_table, "hrv_wide", []),
         (skin.scr_largest, "skin_largest", ["id", "session"]),
         (skin.scr_aggregated, "skin_conditions", ["id", "session", "aggregated_marker"]),

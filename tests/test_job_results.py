@@ -3,7 +3,10 @@
 The awkward study runs twice: once whole, and once with limits so tight that it is cut into many chunks.
 """
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests import brute_force
 from tests.support import Outcomes, assert_same_rows, run_definition
@@ -15,6 +18,7 @@ pytestmark = pytest.mark.runs_ahead
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if name in definitions.names()]
 BRUTE_FORCED = [name for name in JOBS if hasattr(brute_force, name)]
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 ITERATED = {
     "mixed_trial_effects",
     "mixed_task_trauma",
@@ -43,3 +47,10 @@ def test_job_equals_its_brute_force_version(name: str, case: str, outcomes: Outc
 def test_job_runs_without_input(name: str, case: str, outcomes: Outcomes) -> None:
     variable_pairs = 36 if name == "baseline_correlation_tests" else 0
     assert outcomes[name, case].result().num_rows == variable_pairs
+
+
+@pytest.mark.parametrize("case", ["empty"])
+@pytest.mark.parametrize("name", COLUMNS)
+def test_job_keeps_its_published_column_types(name: str, case: str, outcomes: Outcomes) -> None:
+    schema = from_arrow_schema(outcomes[name, case].result().schema)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema) == COLUMNS[name]

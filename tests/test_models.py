@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import column
 from vitalspark.models import correlation, reml
-from vitalspark.models.design import MAX_COLUMNS, Term
+from vitalspark.models.design import Term
 from vitalspark.models.discriminant import held_out_probability, roc_auc
 from vitalspark.models.linear import fit_linear, linear_trend
+from vitalspark.models.mediation import mediation
 from vitalspark.models.mixed import fit_mixed
 
 LINE = [(1, 2), (2, 4), (3, 5), (4, 4), (5, 5)]
@@ -124,10 +125,25 @@ def test_a_mixed_model_gives_no_fit_for_degenerate_data(spark: SparkSession, peo
     assert fit_mixed(repeated(spark, people), "y", [], "id").coefficients().collect() == []
 
 
-def test_a_factor_with_a_level_per_row_is_refused(spark: SparkSession) -> None:
-    rows = spark.range(MAX_COLUMNS).withColumn("y", F.rand(1))
-    with pytest.raises(ValueError, match="wider than"):
-        fit_mixed(rows, "y", [Term("id={}", factors=("id",))], "id")
+def test_a_model_with_1500_labels_fits_the_mean_of_every_cell(spark: SparkSession) -> None:
+    # Three people do every label in one session and a few labels in the other, so the design is balanced.
+    cells = [(f"{label:04d}", session) for label in range(1_500) for session in "AB"[: 1 + (label < 5)]]
+    values = np.random.default_rng(0).normal(size=(len(cells), 3)) + [0, 1, 3]
+    rows = [(*cell, person, float(y)) for cell, own in zip(cells, values) for person, y in enumerate(own)]
+    terms = [Term("{}", factors=("label",)), Term("{}", factors=("session",)), Term("{}{}", factors=("label", "session"))]
+    fit = fit_mixed(spark.createDataFrame(rows, "label string, session string, id int, y double"), "y", terms, "id")
+    found, means = dict(fit.coefficients().select("term", "estimate").collect()), dict(zip(cells, values.mean(axis=1)))
+    assert len(found) == len(cells)
+    assert found["intercept"] + found["1499"] == pytest.approx(means["1499", "A"])
+    assert found["intercept"] + found["0004"] + found["B"] + found["0004B"] == pytest.approx(means["0004", "B"])
+
+
+def test_mediation_needs_five_rows_and_independent_terms(spark: SparkSession) -> None:
+    groups = {"few": (4, "id", "id % 3"), "flat": (9, "2", "id"), "twins": (9, "id", "3 * id"), "fine": (5, "id", "id % 3")}
+    for name, (n_rows, cause, mediator) in groups.items():
+        rows = spark.range(n_rows).selectExpr(f"'{name}' name", "id", f"{cause} / 1 a", f"{mediator} / 1 b")
+        fits = mediation(rows.withColumn("c", F.expr("a + 2 * b")), ["name"], "id", "a", "b", "c", resamples=50).collect()
+        assert [fit[1:7] for fit in fits] == [pytest.approx((5, 0.1, 2, 1, 0.2, 1.2))] * (name == "fine")
 
 
 def test_a_fold_is_scored_without_its_own_labels(spark: SparkSession) -> None:

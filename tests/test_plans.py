@@ -1,15 +1,19 @@
 """The physical plans of the heavy stages: what they read, shuffle and sort."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalspark.jobs import beats, ingest, pulse, segments, skin
+from vitalspark.jobs import beats, ingest, pulse, reports, segments, skin
 from vitalspark.operators.series import CHUNK
 from vitalspark.plans.beats import segment_metrics
 from vitalspark.plans.skin import reduced_skin
 from vitalspark.sources.inputs import read_inputs
+from vitalspark.sources.results import Results
+from vitalspark.streaming.tables import LivePulseIntervals, LiveSkinBlocks
 from vitalspark.study import STUDY
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
@@ -44,6 +48,39 @@ def test_narrowing_the_drift_check_reaches_the_scan(spark: SparkSession, awkward
     assert "EqualTo(id,002M)" in final_plan(pulse.check_pulse_drift(spark, awkward, participant="002M"))
 
 
+def test_the_reports_are_read_once_for_summary_and_problems(
+    spark: SparkSession, awkward: str, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    (lines,), n_read = read_inputs(spark, awkward, ["hrv_reports"]), spark.sparkContext.accumulator(0)
+    counted = lines.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), lines.schema)
+    read_input = reports.read_input
+    monkeypatch.setattr(reports, "read_input", lambda *source: counted if "hrv_reports" in source else read_input(*source))
+    reports.hrv_from_reports(spark, awkward).collect()
+    assert n_read.value == lines.count()
+
+
+def samples(spark: SparkSession, start: int, stop: int) -> DataFrame:
+    return spark.range(start, stop).selectExpr("'1S' id", "'AAP' session", "id seq", "10 * sin(id / 32) value")
+
+
+def test_a_batch_scans_only_the_state_partition_of_its_chunk(spark: SparkSession, tmp_path: Path) -> None:
+    table = LiveSkinBlocks(Results(spark, str(tmp_path)))
+    table.absorb(samples(spark, 0, 500_000))
+    state = table.blocks.read(samples(spark, 0, 1).select("id", "session", F.lit(3).alias(CHUNK)))
+    plan = final_plan(state)
+    assert re.search(r"PartitionFilters: \[[^]]*\(_bucket#\d+ = \d+\)", plan) and "EqualTo(id,1S)" in plan
+    assert len(state.inputFiles()) > 4 and state.count() == 4_096
+
+
+def test_appended_pulse_samples_leave_earlier_intervals_alone(spark: SparkSession, tmp_path: Path) -> None:
+    table = LivePulseIntervals(Results(spark, str(tmp_path)))
+    table.absorb(samples(spark, 0, 200_000))
+    table.absorb(samples(spark, 200_000, 201_000))
+    appended, first = (spark.read.parquet(f"{version.path}/rows") for version in table.results.history("intervals"))
+    assert first.count() > 900 and 0 < appended.count() < 50
+    assert table.read().count() == 999
+
+
 @pytest.mark.parametrize("job", [beats.rolling_hrv, ingest.signal_quality, segments.hrv_frequency_domain])
 def test_unrolled_expressions_stay_small_enough_to_compile(
     spark: SparkSession, awkward: str, capsys: pytest.CaptureFixture, job

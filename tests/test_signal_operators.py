@@ -168,6 +168,6 @@ def test_a_routine_sees_each_series_whole_and_in_order(spark: SparkSession) -> N
     assert column(map_series(rows, BY_KEY, lambda beats: beats.head(1), "seq long"), "seq") == list(range(20))
 
 
-def test_a_routine_is_not_handed_a_series_that_is_too_long(spark: SparkSession) -> None:
-    with pytest.raises(ValueError, match="too long for one task"):
-        map_series(signal(spark, range(9)), BY_KEY, len, "n long", max_rows=8)
+def test_a_routine_sees_a_series_of_any_length_whole(either: SparkSession) -> None:
+    rows = either.range(70_000).selectExpr("'a' AS key", "id AS seq")
+    assert map_series(rows, BY_KEY, len, "n long").collect() == [("a", 70_000)]

@@ -15,10 +15,11 @@ from tests import brute_force
 from tests.awkward_study import PREAMBLE
 from tests.support import assert_same_rows, run_definition, shared_data, write_files
 from vitalspark import cli, definitions, runtime
-from vitalspark.jobs import analysis, beats, markers, pulse, reports, workflow
+from vitalspark.jobs import analysis, beats, ingest, markers, pulse, reports, skin, workflow
 from vitalspark.operators.spectra import Spectrum
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
+from vitalspark.sources.schemas import SCHEMAS
 from vitalspark.study import SCORES, STUDY, Condition, Study
 
 PAIRS = "key string, value int"
@@ -40,7 +41,13 @@ def test_units_are_replaced_whole_and_snapshots_change_nothing(either: SparkSess
 
     recent = table.read(pairs(either, ("d", 0), ("b", 0)).select("key"))
     assert recent.collect() == [("d", 8)]
-    assert len({Path(file).parent for file in recent.inputFiles()}) == 1
+    assert len({Path(file).parents[2] for file in recent.inputFiles()}) == 1
+
+    for buckets in ([0, 1], range(2, 8)):
+        table.compact(buckets)
+        assert_same_rows(table.read(), pairs(either, ("a", 6), (None, 7), ("c", 5), ("d", 8)))
+    compacted = tuple(version.path.rpartition("/")[2] for version in table.results.history("t") if not version.note)[:2]
+    assert {Path(file).parents[2].name for file in table.read().inputFiles()} <= set(compacted)
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark: SparkSession, tmp_path: Path) -> None:
@@ -63,7 +70,7 @@ def test_merging_again_changes_nothing_and_rewrites_only_what_was_recoded(
     job(spark, awkward, output_dir=str(tmp_path))
     assert_same_rows(job(spark, awkward, output_dir=str(tmp_path)), run_definition(job.__name__, awkward))
     merge, _, _ = Results(spark, str(tmp_path)).history(table)
-    rewritten = {row.id for row in spark.read.parquet(f"{merge.path}/*/*.parquet").select("id").collect()}
+    rewritten = {row.id for row in spark.read.parquet(merge.path, recursiveFileLookup=True).select("id").collect()}
     assert rewritten == set(run_definition("clean_markers", awkward)["id"].to_pylist())
 
 
@@ -104,6 +111,20 @@ def test_new_inputs_or_constants_rebuild_a_stage_and_those_after_it(
     assert run(replace(STUDY, skin_target_hz=16))[1] == 2
 
 
+def test_a_raw_file_edited_in_place_rebuilds_what_was_made_from_it(spark: SparkSession, tmp_path: Path) -> None:
+    events = {"task_markers.csv": "id,session,marker,time,marker_name\n1S,AAP,1,0,Baseline start"}
+    data, output = write_files(tmp_path / "data", events), str(tmp_path / "out")
+
+    def run() -> tuple:
+        workflow.run_study(spark, data, output_dir=output, stop_after=["downsample_skin"])
+        increase = skin.scr_summarised(spark, data, output_dir=output).first().scr_increase
+        return increase, *(Results(spark, output).latest(name).number for name in ("reduced_skin", "downsample_skin"))
+
+    for level, version in [(3, 1), (7, 2)]:
+        write_files(tmp_path / "data", {"skin_samples/1S_AAP_SCR.txt": "0,0\n" * 8 + f"0,{level}\n" * 8})
+        assert run() == run() == (level, version, version)
+
+
 def test_bad_inputs_stop_a_study_before_any_stage(spark: SparkSession, tmp_path: Path, awkward: str) -> None:
     data = shutil.copytree(awkward, tmp_path / "data", ignore=shutil.ignore_patterns("participants*", "beat_*"))
     spark.createDataFrame([(7, "AAP", 0)], "id int, session string, seq long").write.parquet(
@@ -143,6 +164,18 @@ def test_inputs_derived_from_raw_files_lead_to_the_same_variability(spark: Spark
     assert_same_rows(reports.hrv_from_reports(spark, derived), pulse.pulse_to_hrv(spark, derived).drop("n_beats"))
     trials = analysis.analysis_table(spark, derived).select("id", "trial", "sex", "age")
     assert sorted(trials.collect()) == [("002S", 1, "female", 14), ("002S", 3, "female", 14)]
+    assert ingest.ingest_recordings(spark, derived).count() == 20_500
+
+
+def test_a_study_derived_from_archived_sessions_runs_the_other_jobs(spark: SparkSession, tmp_path: Path) -> None:
+    counts = dict(workflow.derive_study_inputs(spark, shared_data("sf0.001"), output_dir=str(tmp_path)).collect())
+    assert counts.keys() == SCHEMAS.keys() and all(counts.values())
+    derived = Results(spark, str(tmp_path)).latest("study").path.removeprefix("file:")
+    assert ingest.export_manifest(spark, derived).select("path").distinct().count() == counts["device_exports"]
+    for stage, n_rows in workflow.run_study(spark, derived).collect():
+        assert n_rows == run_definition(stage, derived).num_rows
+    for job in (markers.upsert_markers, beats.refresh_hrv_after_recoding):
+        assert_same_rows(job(spark, derived), run_definition(job.__name__, derived))
 
 
 def test_report_tables_are_those_of_their_own_jobs_and_replace_earlier_ones(

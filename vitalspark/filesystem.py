@@ -1,4 +1,4 @@
-"""Folder bookkeeping on whichever file system Spark is configured for. Nothing here deletes."""
+"""Folder bookkeeping on whichever file system Spark is configured for."""
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -27,6 +27,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes when the JVM ends. One that exists is refused, since it is somebody else's."""
+    system, location = _open(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _open(spark, path)
@@ -46,11 +55,10 @@ def matching(spark: SparkSession, glob: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """The size, file count and modification time of a file or folder, which change when its content does."""
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or below ``path``, empty ones included."""
     system, location = _open(spark, path)
-    content = system.getContentSummary(location)
-    return content.getLength(), content.getFileCount(), system.getFileStatus(location).getModificationTime()
+    return system.getContentSummary(location).getFileCount()
 
 
 def task_filesystem(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -12,7 +12,6 @@ from vitalspark.operators.tables import select_columns
 from vitalspark.plans import cohort, descriptives, inference, reports
 from vitalspark.plans.markers import attach_marker_names
 from vitalspark.runtime import concurrently, materialize
-from vitalspark.sources.files import read_csv_table
 from vitalspark.sources.inputs import read_input
 from vitalspark.sources.results import Results
 from vitalspark.study import STUDY, Study
@@ -64,7 +63,7 @@ def analysis_table(
     results, participants = Results(spark, output_dir), read_input(spark, data_dir, "participants")
     results.save_csv("unused_participant_records", cohort.unused_records(participants))
     wide = reports.wide_heart_table(_segments(spark, data_dir, study), study)
-    wide = read_csv_table(spark, results.save_csv("hrv_wide", wide), wide.schema)
+    wide = results.save_csv_and_read("hrv_wide", wide, wide.schema)
     return cohort.analysis_rows(participants, cohort.trials_of_wide(wide, study))
 
 
@@ -150,6 +149,11 @@ def regression_collinearity(spark: SparkSession, data_dir: str, study: Study = S
     return inference.Moderation(_analysis(spark, data_dir, study)).collinearity()
 
 
+def trauma_mediation(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Test whether resting heart measures carry the link from the first trauma factor to orienting attention."""
+    return inference.trauma_mediation(_analysis(spark, data_dir, study))
+
+
 def mixed_trial_effects(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Estimate how far each trial moves RMSSD and heart rate from baseline, allowing each subject their own level."""
     return inference.trial_models(materialize(_analysis(spark, data_dir, study))).coefficients()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import heartbeats, routines
-from vitalspark.operators.groups import attach, keep_matches
+from vitalspark.operators.groups import keep_matches
 from vitalspark.operators.reshape import nest_series, unnest_series
 from vitalspark.operators.summaries import approx_percentiles
 from vitalspark.plans import beats
@@ -14,7 +14,7 @@ from vitalspark.sources.inputs import read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import RAW_SEGMENT_FILE, SHEETS
-from vitalspark.study import RECORDING, RECORDINGS, SEGMENT, SEGMENTS, STUDY, Study
+from vitalspark.study import NAMED_SEGMENTS, RECORDING, RECORDINGS, SEGMENT, SEGMENTS, STUDY, Study
 
 SUMMARY_SCHEMA = "id string, session string, marker long, rmssd double, meanhr double, marker_name string"
 RANGE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -41,10 +41,7 @@ def hrv_summary(spark: SparkSession, data_dir: str, study: Study = STUDY, output
 def split_beats_by_marker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut each recording of beats into task segments. Saves one file per segment under ``beat_segments``."""
     segments = materialize_large(_task_beats(spark, data_dir))
-    placed = attach(segments, segments.groupBy(*SEGMENT).agg(F.min("seq").alias("_start")), SEGMENT)
-    position = F.col("seq") - F.col("_start")
-    results = Results(spark, output_dir)
-    results.save_files("beat_segments", placed, RAW_SEGMENT_FILE.compose(), ["ibi"], position=position)
+    Results(spark, output_dir).save_files("beat_segments", segments, RAW_SEGMENT_FILE.compose(), ["ibi"])
     return segments
 
 
@@ -103,23 +100,16 @@ def approx_ibi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_beat_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each segment's beats as one ordered list in ``packed_segments``, and return the lists expanded."""
-    packed = beats.per_task_segment(
-        _task_beats(spark, data_dir), lambda rows, series: nest_series(rows, series, ["ibi"], "beats")
-    )
-    stored = Results(spark, output_dir).save_table("packed_segments", packed.withColumnRenamed("length", "n_beats"))
+    packed = nest_series(beats.task_beats(*_inputs(spark, data_dir)), NAMED_SEGMENTS, ["ibi"], "beats")
+    packed = packed.withColumn("n_beats", F.size("beats").cast("long"))
+    stored = Results(spark, output_dir).save_table("packed_segments", packed)
     return unnest_series(stored, "beats").select(*SEGMENT, "position", "marker_name", "n_beats", "seq", "ibi")
 
 
 def map_beat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove each segment's linear trend, as a model for running one's own routine with ``map_series``."""
-    segments = materialize_large(_task_beats(spark, data_dir).select(*SEGMENT, "seq", "ibi"))
-    trends = routines.map_series(
-        segments,
-        SEGMENTS,
-        routines.linear_trend_routine,
-        routines.TREND_COLUMNS,
-        distributed=routines.linear_trend_distributed,
-    )
+    segments = _task_beats(spark, data_dir).select(*SEGMENT, "seq", "ibi")
+    trends = routines.map_series(segments, SEGMENTS, routines.linear_trend_routine, routines.TREND_COLUMNS)
     return trends.select(*RECORDING, "seq", "marker", "position", "slope", "residual")
 
 

@@ -7,6 +7,7 @@ from vitalspark.operators.summaries import approx_boxplot_stats, count_by
 from vitalspark.operators.tables import drop_missing, union_sources
 from vitalspark.plans import exports, quality
 from vitalspark.runtime import concurrently, materialize_large
+from vitalspark.sources.files import name_matches
 from vitalspark.sources.inputs import read_input
 from vitalspark.sources.recorder import list_exports, read_exports
 from vitalspark.sources.results import Results
@@ -20,9 +21,9 @@ def export_manifest(spark: SparkSession, data_dir: str, pattern: str = "") -> Da
     """List the recorder's files with the keys in their names, and say which of them ingestion uses.
 
     The files may be a table or the folder tree ``device_exports``. ``pattern`` narrows the list to the file
-    names that contain a match.
+    names that contain a match. It changes no status: a file is ranked against all others, listed or not.
     """
-    manifest = exports.classify_exports(list_exports(spark, data_dir, pattern))
+    manifest = exports.classify_exports(list_exports(spark, data_dir)).where(name_matches(pattern))
     return manifest.select("path", *exports.PATH_KEYS, "status", "n_bytes", "modified_at")
 
 

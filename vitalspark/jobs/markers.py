@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.plans import markers
 from vitalspark.runtime import concurrently, materialize
-from vitalspark.sources.files import read_csv_table, read_sheet
+from vitalspark.sources.files import read_sheet
 from vitalspark.sources.inputs import has_table, read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
@@ -30,8 +30,8 @@ def clean_markers(spark: SparkSession, data_dir: str, study: Study = STUDY, outp
         return read_sheet(spark, results.save_csv(name, sheet, na=""), SCHEMAS[name])
 
     sheets = concurrently(spark, *(partial(from_export, name) for name in SHEETS))
-    saved = results.save_csv("markers", markers.clean_markers(*sheets, study.excluded_ids), na="")
-    return read_csv_table(spark, saved, SCHEMAS["task_markers"], na="")
+    cleaned = markers.clean_markers(*sheets, study.excluded_ids)
+    return results.save_csv_and_read("markers", cleaned, SCHEMAS["task_markers"], na="")
 
 
 def upsert_markers(

@@ -1,17 +1,19 @@
-"""Jobs on the raw pulse wave."""
+"""Jobs on the raw pulse and ECG waves."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.operators.rates import Rates
 from vitalspark.operators.series import CHUNK
 from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import pulse
 from vitalspark.runtime import materialize_large
 from vitalspark.sources.inputs import read_input
+from vitalspark.sources.recorder import read_channel
 from vitalspark.sources.results import Results
-from vitalspark.sources.schemas import BEATS_FILE, PULSE_FILE
+from vitalspark.sources.schemas import BEATS_FILE, ECG_FILE, PULSE_FILE
 from vitalspark.study import RECORDING, SEGMENT, STUDY, Study
 
 SWEPT_THRESHOLDS = (1, 2, 4, 6, 8)
@@ -35,7 +37,20 @@ def check_pulse_drift(
 ) -> DataFrame:
     """Show wave, drift and corrected wave side by side, for all recordings or one, to check the correction."""
     samples = select_cohort(read_input(spark, data_dir, "pulse_samples"), id=participant, session=session)
-    return pulse.drift_view(samples, study)
+    return pulse.drift_view(samples, pulse.pulse_rates(study))
+
+
+def correct_ecg_drift(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """Take every ECG from the recorder's files to a lower rate, and remove its drift with a one-second moving mean.
+
+    Saves each recording under ``driftless_ecg`` as one comma-joined line, the form that peak editors read.
+    """
+    samples = read_channel(spark, data_dir, "ECG")
+    wave = materialize_large(pulse.drift_view(samples, Rates(study.ecg_hz, study.ecg_target_hz)))
+    Results(spark, output_dir).save_files("driftless_ecg", wave, ECG_FILE.compose(), ["corrected"], row_separator=",")
+    return wave
 
 
 def detect_pulse_peaks(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

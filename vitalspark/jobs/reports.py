@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.models.correlation import approx_rank_correlations
+from vitalspark.operators.ranks import number_rows
 from vitalspark.operators.reshape import stack_columns
 from vitalspark.operators.standardize import trim_until_stable, zscore
 from vitalspark.operators.summaries import boxplot_stats, histogram, mean_se
-from vitalspark.operators.tables import drop_missing
+from vitalspark.operators.tables import drop_missing, order_by_levels
 from vitalspark.plans import descriptives, reports, skin
 from vitalspark.plans.corrected import corrected_metrics
-from vitalspark.plans.markers import attach_marker_names
+from vitalspark.plans.markers import attach_marker_names, protocol_levels
 from vitalspark.runtime import concurrently, materialize
 from vitalspark.sources.inputs import read_input
 from vitalspark.sources.results import Results
-from vitalspark.study import HEART_MEASURES, HRV_METRICS, RECORDING, SEGMENT, STUDY, Study
+from vitalspark.study import HEART_MEASURES, HRV_METRICS, NAMED_SEGMENT, RECORDING, SEGMENT, STUDY, Study
 
 BOXPLOT_METRICS = ("rmssd", "hf_abs", "hf_percent")
 METRIC_BINS = 30
@@ -53,22 +54,40 @@ def hrv_from_reports(
 
     Saves it as ``report_summary``, and the list of ``report_problems`` beside it.
     """
-    results = Results(spark, output_dir)
+    results, files = Results(spark, output_dir), materialize(reports.report_files(_reports(spark, data_dir, study)))
 
     def summarise() -> DataFrame:
-        summary = materialize(_named_summary(spark, data_dir, study))
+        named = reports.summary_of_files(files, read_input(spark, data_dir, "task_markers"), study)
+        summary = materialize(named.select(*NAMED_SEGMENT, *HRV_METRICS))
         results.save_csv("report_summary", summary, order=SEGMENT)
         return summary
 
     summary, _ = concurrently(
-        spark, summarise, lambda: results.save_csv("report_problems", report_problems(spark, data_dir, study))
+        spark, summarise, lambda: results.save_csv("report_problems", reports.report_problems(files))
     )
     return summary
 
 
 def report_problems(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """List the report files that are ignored for their name, and the metrics that a file gives twice."""
-    return reports.report_problems(_reports(spark, data_dir, study))
+    return reports.report_problems(reports.report_files(_reports(spark, data_dir, study)))
+
+
+def hrv_all_metrics(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """Collect every metric that the reports hold, whatever its name, in one long table without outlier segments.
+
+    Saves it as ``all_metrics``, and with one column per metric as ``all_metrics_wide``.
+    """
+    results, markers = Results(spark, output_dir), read_input(spark, data_dir, "task_markers")
+    metrics = reports.all_metrics(_reports(spark, data_dir, study), markers, study)
+    concurrently(
+        spark,
+        lambda: results.save_csv("all_metrics", metrics, order=[*SEGMENT, "metric"]),
+        lambda: results.save_csv("all_metrics_wide", reports.spread_metrics(metrics)),
+    )
+    return metrics
 
 
 def hrv_wide_table(
@@ -106,6 +125,20 @@ def hrv_label_profile(spark: SparkSession, data_dir: str, study: Study = STUDY)
     return mean_se(values, ["measure", "session", "marker_name"], "value")
 
 
+def hrv_protocol_profile(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Lay out each session's mean RMSSD and heart rate in the order in which the protocol starts its tasks.
+
+    ``level`` is a task's place in the whole protocol and ``position`` its place in the chart. Tasks with a single
+    segment have no standard error and are left out.
+    """
+    levels = materialize(protocol_levels(read_input(spark, data_dir, "task_markers")))
+    profile, chart = hrv_label_profile(spark, data_dir, study).where(F.col("n") >= 2), ["measure", "session"]
+    placed = number_rows(materialize(profile.join(levels, "marker_name")), chart, ["level"], "position")
+    figures = profile.drop(*chart, "marker_name").columns
+    placed = placed.select(*chart, "marker_name", "level", F.col("position").cast("int"), *figures)
+    return order_by_levels(placed, "marker_name", levels, within=chart)
+
+
 def hrv_boxplots(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Give exact box-plot figures for RMSSD and high-frequency power over all segments."""
     values = stack_columns(_summary(spark, data_dir, study), [], BOXPLOT_METRICS, "metric")

@@ -13,7 +13,6 @@ from vitalspark.operators.summaries import count_by, mean_se
 from vitalspark.operators.tables import sort_rows
 from vitalspark.plans import skin
 from vitalspark.runtime import materialize, materialize_large
-from vitalspark.sources.files import read_csv_table
 from vitalspark.sources.inputs import input_stamps, read_input
 from vitalspark.sources.results import Results
 from vitalspark.study import RECORDING, RECORDINGS, SEGMENT, SEGMENTS, STUDY, Study
@@ -42,8 +41,8 @@ def downsample_skin(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Reduce every skin recording to the target rate. Saves ``reduced_skin_csv`` and returns it as read back."""
-    saved = Results(spark, output_dir).save_csv("reduced_skin_csv", _reduced(spark, data_dir, study))
-    return read_csv_table(spark, saved, REDUCED_SCHEMA)
+    reduced = _reduced(spark, data_dir, study)
+    return Results(spark, output_dir).save_csv_and_read("reduced_skin_csv", reduced, REDUCED_SCHEMA)
 
 
 def fill_skin_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +59,11 @@ def label_skin_samples(spark: SparkSession, data_dir: str, study: Study = STUDY)
     return labelled.select(*RECORDING, "seq", "time", "value", "marker", "marker_name")
 
 
+def detect_skin_responses(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Find the single conductance responses in every recording, with their size, their timing and their task."""
+    return skin.single_responses(*_inputs(spark, data_dir, study), study.min_response)
+
+
 def scr_increase(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Measure arousal in each task as the mean rise of conductance per sample, falls counting as zero."""
     return skin.task_increases(*_inputs(spark, data_dir, study)).drop("first_seq")

@@ -15,8 +15,8 @@ from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import beats, cohort, exports, markers, pulse, reports, skin
 from vitalspark.plans.corrected import as_corrected_files, corrected_segments
 from vitalspark.runtime import background, concurrently, materialize_large
-from vitalspark.sources.inputs import check_inputs, input_stamps, read_input, read_inputs
-from vitalspark.sources.recorder import EXPORTS, read_exports
+from vitalspark.sources.inputs import check_inputs, input_stamps, read_input
+from vitalspark.sources.recorder import EXPORTS, gather_exports, list_exports, read_exports
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import SCHEMAS, SHEETS
 from vitalspark.study import SEGMENTS, STUDY, Study
@@ -141,7 +141,8 @@ def derive_study_inputs(
     """Make all other inputs from the recorder's files, the sheets and the questionnaires, and count their rows.
 
     This is the way in for a study that has had no processing yet: peak detection, artifact repair and metric
-    reports need no desktop tool. The saved result ``study`` is a ``data_dir`` for the other jobs.
+    reports need no desktop tool. The saved result ``study`` holds every input, the given ones too, and so is a
+    ``data_dir`` for every other job. A table ``session_exports`` counts among the recorder's files.
     """
     stored: dict[str, DataFrame] = {}
 
@@ -150,12 +151,17 @@ def derive_study_inputs(
             rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(f"{folder}/{name}.parquet")
             return stored.setdefault(name, read_input(spark, folder, name))
 
-        sheets = read_inputs(spark, data_dir, SHEETS)
+        def recordings() -> DataFrame:
+            gather_exports(spark, data_dir, folder)
+            stored[EXPORTS] = list_exports(spark, folder)
+            return exports.stitch_pieces(*read_exports(spark, folder))
+
+        def coded_markers() -> DataFrame:
+            sheets = [store(name, read_input(spark, data_dir, name)) for name in SHEETS]
+            return store("task_markers", markers.clean_markers(*sheets, study.excluded_ids))
+
         signals, events, _ = concurrently(
-            spark,
-            lambda: exports.stitch_pieces(*read_exports(spark, data_dir)),
-            lambda: store("task_markers", markers.clean_markers(*sheets, study.excluded_ids)),
-            lambda: store("participants", read_input(spark, data_dir, "participants")),
+            spark, recordings, coded_markers, lambda: store("participants", read_input(spark, data_dir, "participants"))
         )
         store("skin_samples", select_cohort(signals, measurement="SCR"))
         wave = store("pulse_samples", select_cohort(signals, measurement="BVP"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators.groups import named
 from vitalspark.operators.ranks import with_quantiles
-from vitalspark.operators.series import CHUNK, Series, last_known, previous
+from vitalspark.operators.series import CHUNK, Series, following, last_known, previous
+from vitalspark.runtime import materialize_large
 
 Term = Callable[[Column], Column]
 Reducer = Callable[[Column], Column] | float
@@ -39,6 +40,25 @@ def successive_diff(df: DataFrame, series: Series, column: str, name: str = "ste
     return paired.withColumn(name, F.col(column) - F.col("_before")).drop("_before")
 
 
+def rising_stretches(df: DataFrame, series: Series, column: str, tolerance: float = 1e-9) -> DataFrame:
+    """The last row of each longest stretch in which every value tops the one before, with its first as ``onset``.
+
+    A null, a gap in the positions, or a step of no more than ``tolerance`` ends a stretch. Only the rows at a stretch's
+    ends go through the second scan, which pairs them however many chunks lie between.
+    """
+    (position,) = series.order
+    sample = F.struct(position, column)
+
+    def climbs(lower: Column, upper: Column) -> Column:
+        return ((upper[position] == lower[position] + 1) & (upper[column] - lower[column] > tolerance)).eqNullSafe(True)
+
+    rows = series.scan(df, _before=previous(sample), _after=following(sample))
+    rows = rows.withColumn("_is_top", climbs(F.col("_before"), sample))
+    ends = rows.where(F.col("_is_top") != climbs(sample, F.col("_after"))).drop("_before", "_after")
+    onset = previous(F.struct(*(name for name in df.columns if name not in series.partition)))
+    return series.scan(materialize_large(ends), onset=onset).where("_is_top").select(*df.columns, "onset")
+
+
 def change(
     df: DataFrame,
     series: Series,

@@ -95,3 +95,25 @@ def peak_intervals(peaks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The beat series between numbered peaks: ``seq`` from 0, the later peak's ``peak_time``, and ``ibi``."""
     later = peaks.where(F.col("peak_no") > 0)
     return later.select(*keys, (F.col("peak_no") - 1).alias("seq"), F.col("time").alias("peak_time"), "ibi")
+
+
+def split_at_borders(runs: DataFrame, keys: Sequence[str], hz: int) -> tuple[DataFrame, DataFrame]:
+    """What each chunk's ``runs_above`` settle alone, and what depends on other chunks.
+
+    The first is the ``ibi`` before each peak ``seq`` among its inner runs. The second is its first and last two runs.
+    """
+    chunk = Window.partitionBy(*keys, CHUNK)
+    in_order, peak = chunk.orderBy("first_seq"), F.array_min("top.seq")
+    placed = runs.withColumns({"_place": F.row_number().over(in_order), "_runs": F.count("*").over(chunk)})
+    inner = placed.withColumns({"seq": peak, "ibi": (peak - F.lag(peak).over(in_order)) * 1e3 / hz})
+    at_edges = placed.where("_place <= 2 OR _place >= _runs - 1").select(runs.columns)
+    return inner.where("_place > 2 AND _place < _runs").select(*keys, CHUNK, "seq", "ibi"), at_edges
+
+
+def join_at_borders(inner: DataFrame, at_edges: DataFrame, keys: Sequence[str], hz: int) -> DataFrame:
+    """The ``peak_intervals`` of whole recordings from both parts of ``split_at_borders``."""
+    crossing = number_peaks(peaks_of_runs(at_edges, keys), keys, hz).where("peak_no > 0").select(*keys, "seq", "ibi")
+    # Among the edge runs, a chunk's last inner peak follows its first. The stored interval is the true, shorter one.
+    intervals = crossing.unionByName(inner.drop(CHUNK)).groupBy(*keys, "seq").agg(F.min("ibi").alias("ibi"))
+    numbered = Series(tuple(keys)).scan(intervals, _number=row_index())
+    return numbered.select(*keys, F.col("_number").alias("seq"), (F.col("seq") / hz).alias("peak_time"), "ibi")

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import floor_div
-from vitalspark.operators.series import Series, row_index
-from vitalspark.runtime import GROUP_ROWS, row_limit
+from vitalspark.operators.series import CHUNK, Series
 
 Cell = tuple[object, ...]
 
@@ -79,20 +77,20 @@ def stack_columns(df: DataFrame, keys: Sequence[Column | str], columns: Sequence
 
 
 def nest_series(df: DataFrame, series: Series, columns: Sequence[str], name: str) -> DataFrame:
-    """Pack each series, in order, into the list ``name``, beside its ``length``.
+    """One row per series, with all its rows in order in the list ``name``.
 
-    A series too long for one task is also too long for one cell. It continues on further rows, each
-    with the ``first_position`` of its part of the list.
+    The chunks of a long series are packed by many tasks, and only their finished lists meet in one.
     """
-    placed = series.scan(series.with_totals(df, length=F.count("*")), _position=row_index())
-    part = floor_div("_position", row_limit(df, GROUP_ROWS)).alias("_part")
-    items = F.sort_array(F.collect_list(F.struct(*series.order, *columns)))
-    first_position = F.min("_position").alias("first_position")
-    return placed.groupBy(*series.keys, "length", part).agg(first_position, items.alias(name)).drop("_part")
+    items = F.sort_array(F.collect_list(F.struct(*series.order, *columns))).alias(name)
+    lists = series.chunked(df).groupBy(*series.partition).agg(items)
+    if series.whole:
+        return lists
+    in_order = F.sort_array(F.collect_list(F.struct(CHUNK, name)))[name]
+    return lists.groupBy(*series.keys).agg(F.flatten(in_order).alias(name))
 
 
 def unnest_series(nested: DataFrame, name: str) -> DataFrame:
     """The inverse of ``nest_series``: one row per item, with its ``position`` in the series from 0."""
-    others = [column for column in nested.columns if column not in (name, "first_position")]
-    items = nested.select(*others, "first_position", F.posexplode(name).alias("_offset", "_item"))
-    return items.select(*others, (F.col("first_position") + F.col("_offset")).alias("position"), "_item.*")
+    others = nested.drop(name).columns
+    items = nested.select(*others, F.posexplode(name).alias("position", "_item"))
+    return items.select(*others, F.col("position").cast("long"), "_item.*")

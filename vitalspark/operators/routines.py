@@ -1,81 +1,42 @@
 """Running an analyst's own pandas routine on every series."""
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vitalspark.operators.groups import split_by_size
-from vitalspark.operators.series import Series, per_series, row_index
+from vitalspark.operators.series import Series
 from vitalspark.runtime import spread
 
 Routine = Callable[[pd.DataFrame], object]
 
 
-def _whole_series(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Regroup sorted batches so that no series is split, each with the rows at which its series start."""
-    unfinished = []
-    for batch in batches:
-        table = pa.Table.from_batches([*unfinished, batch])
-        *starts, last = np.flatnonzero(~table.select(keys).to_pandas().duplicated())
-        if starts:
-            yield table.slice(0, last), starts
-        unfinished = table.slice(last).to_batches()
-    if unfinished:
-        yield pa.Table.from_batches(unfinished), [0]
-
-
-def _as_table(result: object, names: Sequence[str]) -> pd.DataFrame:
-    return result if isinstance(result, pd.DataFrame) else pd.DataFrame([[result]], columns=names)
-
-
-def map_series(
-    df: DataFrame,
-    series: Series,
-    routine: Routine,
-    columns: str,
-    max_rows: int | None = None,
-    distributed: Callable[[DataFrame, Series], DataFrame] | None = None,
-) -> DataFrame:
-    """Call ``routine`` on each series: whole, alone and in order. Returns the keys and ``columns``.
+def map_series(df: DataFrame, series: Series, routine: Routine, columns: str) -> DataFrame:
+    """Call ``routine`` on each series: whole, alone and in order, however long. Returns the keys and ``columns``.
 
     ``columns`` declares the routine's output, as in ``"slope double"``. The routine returns a table with
     those columns, or a single value if only one is declared.
 
-    A routine holds its series in the memory of one task, so series of more than ``max_rows`` rows (by
-    default the session's group limit) go to ``distributed``, the same computation as DataFrame operations.
-    Without one they are refused rather than cut short.
+    A routine holds its series in the memory of one Python task, so select only the columns that it needs. For
+    work that need not see a series at once, ``series.per_series`` has no such limit.
     """
     keys, output = list(series.keys), StructType.fromDDL(columns)
     schema = StructType([*(df.schema[key] for key in keys), *output])
-    output_types = to_arrow_schema(output)
+    output_types, order = to_arrow_schema(output), [(name, "ascending") for name in series.order]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_series(batches, keys):
-            rows = table.to_pandas()
-            results = [
-                _as_table(routine(rows.iloc[start:stop].reset_index(drop=True)), output.names)
-                for start, stop in pairwise([*starts, len(rows)])
-            ]
-            owners = table.select(keys).take(np.repeat(starts, [len(result) for result in results]))
-            values = pa.Table.from_pandas(pd.concat(results, ignore_index=True), output_types)
-            yield from pa.table([*owners.columns, *values.columns], schema.names).to_batches()
+    def run(rows: pa.Table) -> pa.Table:
+        result = routine(rows.sort_by(order).to_pandas())
+        if not isinstance(result, pd.DataFrame):
+            result = {output.names[0]: [result]}
+        values = [pa.array(result[field.name], field.type, from_pandas=True) for field in output_types]
+        owners = rows.select(keys).take(np.zeros(len(values[0]), np.int64))
+        return pa.table([*owners.columns, *values], schema.names)
 
-    # With many short series, applyInPandas spends most of its time converting each one on its own.
-    short, long = split_by_size(df, keys, max_rows)
-    mapped = spread(short, *keys).sortWithinPartitions(*keys, *series.order).mapInArrow(run, schema)
-    if long is None:
-        return mapped
-    if distributed is None:
-        example = long.select(*keys).first().asDict()
-        raise ValueError(f"series {example} is too long for one task: raise max_rows or pass a distributed form")
-    return mapped.unionByName(per_series(long, series, distributed).select(*schema.names))
+    return spread(df, *keys).groupBy(*keys).applyInArrow(run, schema)
 
 
 TREND_COLUMNS = "seq long, position long, slope double, residual double"
@@ -88,11 +49,3 @@ def linear_trend_routine(beats: pd.DataFrame) -> pd.DataFrame:
     slope = x @ y / (x @ x) if len(beats) > 1 else np.nan
     residual = y - np.nan_to_num(slope) * x
     return pd.DataFrame({"seq": beats["seq"].to_numpy(), "position": position, "slope": slope, "residual": residual})
-
-
-def linear_trend_distributed(beats: DataFrame, series: Series) -> DataFrame:
-    """``linear_trend_routine`` for series of any length."""
-    placed = series.scan(beats, position=row_index())
-    fitted = series.with_totals(placed, slope=F.regr_slope("ibi", "position"), _x=F.avg("position"), _y=F.avg("ibi"))
-    trend = F.coalesce("slope", F.lit(0.0)) * (F.col("position") - F.col("_x"))
-    return fitted.withColumn("residual", F.col("ibi") - F.col("_y") - trend)

@@ -1,9 +1,9 @@
 """Standard scores, and the outlier rules built on them. All use the sample standard deviation."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import finite, varies
@@ -24,13 +24,31 @@ def pooled_zscores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def _scale(column: str) -> dict[str, Column]:
+    """The aggregates that ``_score`` needs, in its order, under names that belong to this column."""
+    aggregates = {"mean": F.avg, "sd": F.stddev_samp, "min": F.min, "max": F.max}
+    return {f"_{name}_{column}": aggregate(column) for name, aggregate in aggregates.items()}
+
+
+def _score(column: str, mean: Column, deviation: Column, least: Column, greatest: Column) -> Column:
+    return F.when(least < greatest, F.try_divide(F.col(column) - mean, deviation))
+
+
+def zscore_over(column: str, group: WindowSpec) -> Column:
+    """The standard score within a window, for groups that are known to fit in one task."""
+    return _score(column, *(aggregate.over(group) for aggregate in _scale(column).values()))
+
+
+def zscores(df: DataFrame, columns: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    """Add under each new name the standard score of its column within each group, of any size."""
+    totals = {name: aggregate for column in columns.values() for name, aggregate in _scale(column).items()}
+    scores = {name: _score(column, *map(F.col, _scale(column))) for name, column in columns.items()}
+    return with_group_totals(df, keys, **totals).withColumns(scores).drop(*totals)
+
+
 def zscore(df: DataFrame, column: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add the standard score within each group, or over all rows; null where the values do not vary."""
-    if not keys:
-        return df.withColumn(name, pooled_zscores(df, [column])[column])
-    totals = {"_mean": F.avg(column), "_sd": F.stddev_samp(column), "_min": F.min(column), "_max": F.max(column)}
-    score = F.when(F.col("_min") < F.col("_max"), F.try_divide(F.col(column) - F.col("_mean"), "_sd"))
-    return with_group_totals(df, keys, **totals).withColumn(name, score).drop(*totals)
+    return zscores(df, {name: column}, keys) if keys else df.withColumn(name, pooled_zscores(df, [column])[column])
 
 
 def filter_outliers(df: DataFrame, column: str, limit: float = 3.0, side: str = "both") -> DataFrame:

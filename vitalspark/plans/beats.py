@@ -120,6 +120,7 @@ def repaired_summary(segments: DataFrame, study: Study) -> DataFrame:
     """Both metric domains of every long enough task segment after repair, without outliers."""
 
     def measure(rows: DataFrame, series: Series) -> DataFrame:
+        rows = series.with_totals(rows, _beats=F.count("*")).where(F.col("_beats") >= study.min_beats).drop("_beats")
         repaired = materialize_large(_repair(rows, series).drop("ibi").withColumnRenamed("ibi_repaired", "ibi"))
         return heartbeats.both_domains(repaired, series, study.spectrum, n_repaired=F.count_if("is_artifact"))
 

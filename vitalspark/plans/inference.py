@@ -12,11 +12,12 @@ from vitalspark.models.coefficients import coefficient_table, small_table
 from vitalspark.models.design import Term
 from vitalspark.models.discriminant import held_out_probability
 from vitalspark.models.linear import LinearFit, fit_linear
+from vitalspark.models.mediation import mediation
 from vitalspark.models.mixed import MixedFit, MixedModels, fit_mixed
 from vitalspark.operators.groups import with_group_totals
 from vitalspark.operators.reshape import stack_columns
-from vitalspark.operators.standardize import pooled_zscores, zscore
-from vitalspark.operators.tables import drop_missing
+from vitalspark.operators.standardize import pooled_zscores, zscore, zscores
+from vitalspark.operators.tables import drop_missing, select_cohort
 from vitalspark.plans.descriptives import baseline_rows
 from vitalspark.runtime import materialize
 from vitalspark.study import BASELINE, HEART_MEASURES, RECORDING, SEGMENT
@@ -71,6 +72,14 @@ class Moderation:
         return small_table(self.spark, rows, "term string, r2_others double, vif double, se_factor double")
 
 
+def trauma_mediation(analysis: DataFrame) -> DataFrame:
+    """Per task and heart measure of the first trial: the paths from trauma to orienting, standardised in the task."""
+    rows = materialize(select_cohort(analysis, trial=1))
+    rows = zscores(rows, {name: name for name in ("orienting", "fac1", *HEART_MEASURES)}, ["task"])
+    stacked = stack_columns(rows, ["task", "id", "orienting", "fac1"], HEART_MEASURES, "measure")
+    return mediation(stacked, ["task", "measure"], "id", cause="fac1", mediator="value", outcome="orienting")
+
+
 def _measure_rows(analysis: DataFrame) -> DataFrame:
     """One row per trial and heart measure, with sex and task as indicators."""
     male, puzzle = F.col("sex") == "male", F.col("task") == "PUZZLE"

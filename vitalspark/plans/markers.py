@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.numbers import round_seconds
 from vitalspark.functions.text import duration_seconds, task_label, trimmed_cell
 from vitalspark.operators.groups import attach, flag_matches, named
-from vitalspark.operators.ranks import ascending, number_rows
+from vitalspark.operators.ranks import ascending, distinct_levels, number_rows
 from vitalspark.operators.series import Series, following, per_series
 from vitalspark.operators.tables import drop_missing, exclude_ids, union_sources
 from vitalspark.runtime import materialize
@@ -39,6 +39,13 @@ def attach_marker_names(segments: DataFrame, markers: DataFrame) -> DataFrame:
     return segments.join(names, list(SEGMENT), "left")
 
 
+def protocol_levels(markers: DataFrame) -> DataFrame:
+    """The tasks that markers start, each with its ``level``: by first appearance in order of session, id and marker."""
+    starts = markers.where(opens_task())
+    starts = starts.withColumns({"marker_name": task_label("marker_name"), "session": ascending("session")})
+    return distinct_levels(starts, "marker_name", ["session", "id", "marker"]).drop("first")
+
+
 def clock_ratios(durations: DataFrame) -> DataFrame:
     """Each id's session length on the device clock and the audio clock, from its first usable row."""
     lengths = durations.select(

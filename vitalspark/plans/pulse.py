@@ -39,9 +39,8 @@ def corrected_wave(samples: DataFrame, study: Study) -> DataFrame:
     return detrend_then_downsample(wave_frames(samples, RECORDING, rates), RECORDING, rates)
 
 
-def drift_view(samples: DataFrame, study: Study) -> DataFrame:
-    """The reduced wave beside its drift and their difference."""
-    rates = pulse_rates(study)
+def drift_view(samples: DataFrame, rates: Rates) -> DataFrame:
+    """A pulse or ECG wave at the lower rate, beside its drift and their difference."""
     return downsample_then_detrend(wave_frames(samples, RECORDING, rates), RECORDING, rates).drop(CHUNK)
 
 
@@ -60,7 +59,7 @@ def pulse_variability(samples: DataFrame, markers: DataFrame, study: Study) -> D
     # The intervals up to a peak add up to its distance from the first, so that is the beat clock.
     clock = round_seconds("since_first").alias("time")
     peaks = pulse_peaks(samples, study).where(F.col("peak_no") > 0)
-    clocked = materialize(peaks.select(*RECORDING, F.col("peak_no").alias("seq"), clock, "ibi"))
+    clocked = peaks.select(*RECORDING, F.col("peak_no").alias("seq"), clock, "ibi")
     return repaired_summary(label_beats(clocked, markers), study).drop("n_repaired")
 
 

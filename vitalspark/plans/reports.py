@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import finite
 from vitalspark.functions.text import clean_metric_name
-from vitalspark.operators.groups import named
+from vitalspark.operators.groups import attach, named
 from vitalspark.operators.heartbeats import both_domains
 from vitalspark.operators.reshape import pivot_features, pivot_metrics
 from vitalspark.operators.standardize import filter_outliers
@@ -19,18 +19,10 @@ from vitalspark.sources.schemas import REPORT_FILE
 from vitalspark.study import HEART_MEASURES, HRV_METRICS, NAMED_SEGMENT, Study
 
 UNITS = dict(zip(HRV_METRICS, ("ms", "bpm", "ms", "s", "ms^2", "ms^2", "%"), strict=True))
-REMEMBERED_LABELS = 100
 
 
 def _metric_lines(reports: DataFrame) -> DataFrame:
-    """The lines with their cleaned ``metric``. Labels repeat endlessly, so the usual ones are cleaned only once."""
-    labels = reports.select("variable").dropna().distinct().limit(REMEMBERED_LABELS)
-    cleaned = labels.groupBy(clean_metric_name("variable")).agg(F.collect_list("variable")).collect()
-    metric = F.when(F.isnull("variable"), None)
-    for name, spellings in sorted(cleaned):
-        metric = metric.when(F.col("variable").isin(*sorted(spellings)), name)
-    metric = metric.otherwise(clean_metric_name("variable"))
-    return reports.select("file_name", "seq", metric.alias("metric"), finite("value").alias("value"))
+    return reports.select("file_name", "seq", *named(metric=clean_metric_name("variable"), value=finite("value")))
 
 
 def reported_metrics(reports: DataFrame, *extra: Column) -> DataFrame:
@@ -39,16 +31,21 @@ def reported_metrics(reports: DataFrame, *extra: Column) -> DataFrame:
     return REPORT_FILE.parse(files).drop("file_name")
 
 
-def report_problems(reports: DataFrame) -> DataFrame:
-    """The files that are ignored for their name, and the metrics that a file gives on two different lines."""
+def report_files(reports: DataFrame) -> DataFrame:
+    """One row per file of any name, with its metrics and the first and last line of each: all from one pass."""
 
-    def lines_of(metric: str) -> Column:
-        seq = F.when(F.col("metric") == metric, F.col("seq"))
-        return F.struct(*named(metric=F.lit(metric), first_seq=F.min(seq), last_seq=F.max(seq)))
+    def lines_of(metric: str) -> str:
+        seq = f"if(metric = '{metric}', seq, NULL)"
+        return f"struct('{metric}' AS metric, min({seq}) AS first_seq, max({seq}) AS last_seq)"
 
-    files = _metric_lines(reports).groupBy("file_name").agg(F.array(*map(lines_of, HRV_METRICS)).alias("_metrics"))
+    places = F.expr(f"array({', '.join(map(lines_of, HRV_METRICS))}) AS _places")
+    return pivot_metrics(_metric_lines(reports), ["file_name"], "metric", HRV_METRICS, places)
+
+
+def report_problems(files: DataFrame) -> DataFrame:
+    """The ``report_files`` that are ignored for their name, and the metrics that one gives on two different lines."""
     used = F.col("_used")
-    repeated = F.filter("_metrics", lambda lines: used & (lines.first_seq < lines.last_seq))
+    repeated = F.filter("_places", lambda lines: used & (lines.first_seq < lines.last_seq))
     found = files.withColumn("_used", REPORT_FILE.matches()).select("file_name", "_used", F.inline_outer(repeated))
     problem = F.when(~used, "ignored_file").when(F.isnotnull("metric"), "repeated_metric")
     return found.withColumn("problem", problem).where(F.isnotnull("problem")).drop("_used")
@@ -64,6 +61,28 @@ def named_report_summary(reports: DataFrame, markers: DataFrame, study: Study) -
     return attach_marker_names(report_summary(reports, study), markers).select(*NAMED_SEGMENT, *HRV_METRICS)
 
 
+def summary_of_files(files: DataFrame, markers: DataFrame, study: Study) -> DataFrame:
+    """The well-named of some stored ``files`` whose ``rmssd`` is no outlier, with their keys and the task's name."""
+    return attach_marker_names(filter_outliers(REPORT_FILE.parse(files), "rmssd", study.outlier_limit), markers)
+
+
+def all_metrics(reports: DataFrame, markers: DataFrame, study: Study) -> DataFrame:
+    """One row per segment of ``named_report_summary`` and ``metric`` of any name, with its first line's ``value``."""
+    firsts = _metric_lines(reports).groupBy("file_name", "metric").agg(F.min_by("value", "seq").alias("value"))
+    firsts = materialize(firsts).where(F.col("metric") != "")
+    rmssd = firsts.where(F.col("metric") == "rmssd").select("file_name", F.col("value").alias("rmssd"))
+    labelled = attach(firsts, summary_of_files(rmssd, markers, study), ["file_name"])
+    return labelled.where(F.isnotnull("id")).select(*NAMED_SEGMENT, "metric", "value")
+
+
+def spread_metrics(metrics: DataFrame) -> DataFrame:
+    """``all_metrics`` with a column per metric found. One that is named like a key gets an underscore at its end."""
+    column = F.concat("metric", F.when(F.col("metric").isin(*NAMED_SEGMENT), "_").otherwise(""))
+    metrics = metrics.withColumn("metric", column)
+    found = sorted(row.metric for row in metrics.select("metric").distinct().collect())
+    return metrics.groupBy(*NAMED_SEGMENT).pivot("metric", found).agg(F.max("value"))
+
+
 def trim_high_rmssd(summary: DataFrame, study: Study) -> DataFrame:
     """A second, one-sided outlier pass. The first leaves high values that the most extreme ones had masked."""
     return filter_outliers(summary, "rmssd", study.outlier_limit, side="upper")

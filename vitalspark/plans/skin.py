@@ -1,19 +1,20 @@
 """From raw skin conductance to its rise in each task and condition."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators.asof import label_as_of
-from vitalspark.operators.differences import baseline_reactivity, mean_of_steps, rises
-from vitalspark.operators.groups import attach
+from vitalspark.operators.differences import baseline_reactivity, mean_of_steps, rises, rising_stretches
+from vitalspark.operators.groups import attach, split_by_size
 from vitalspark.operators.ranks import descending, distinct_levels, number_rows
 from vitalspark.operators.rates import Rates, downsample
 from vitalspark.operators.series import Series, per_series
-from vitalspark.operators.standardize import zscore
+from vitalspark.operators.standardize import zscore, zscore_over
 from vitalspark.plans.markers import closes_task, task_events
-from vitalspark.runtime import materialize
+from vitalspark.runtime import materialize, materialize_large
 from vitalspark.study import BASELINE, NAMED_SEGMENTS, RECORDING, RECORDINGS, Condition, Study
 
 TASK = (*RECORDING, "marker_name")
@@ -36,6 +37,24 @@ def task_samples(reduced: DataFrame, markers: DataFrame) -> DataFrame:
     return label_as_of(reduced, events, RECORDINGS, "marker", dense=True).where("in_task").drop("in_task")
 
 
+def single_responses(reduced: DataFrame, markers: DataFrame, min_amplitude: float) -> DataFrame:
+    """The unbroken rises of at least ``min_amplitude``, each with the task that it began in and its latency there."""
+    responses = rising_stretches(reduced, RECORDINGS, "value").selectExpr(
+        *RECORDING, "onset.seq", "onset.time", "time - onset.time AS rise_s", "value - onset.value AS amplitude"
+    )
+    responses = materialize_large(responses.where(F.col("amplitude") >= min_amplitude))
+    events = task_events(markers, ~closes_task()).withColumn("_began", F.col("time"))
+    task = {"marker": F.col("marker"), "marker_name": F.col("marker_name"), "latency_s": F.expr("time - _began")}
+    return label_as_of(responses, events, RECORDINGS, "marker").select(
+        *RECORDING,
+        F.col("seq").alias("onset_seq"),
+        F.col("time").alias("onset_time"),
+        "rise_s",
+        "amplitude",
+        *(F.when(F.col("in_task"), value).alias(name) for name, value in task.items()),
+    )
+
+
 def task_increases(reduced: DataFrame, markers: DataFrame) -> DataFrame:
     """The mean rise per sample in each task. A task done more than once counts each time equally."""
     occurrences = mean_of_steps(task_samples(reduced, markers), NAMED_SEGMENTS, "value", rises)
@@ -67,9 +86,19 @@ def task_responses(levelled: DataFrame) -> DataFrame:
     def against_baseline(rows: DataFrame, series: Series) -> DataFrame:
         return baseline_reactivity(rows, series, F.col("marker_name") == BASELINE, scr_reactivity="scr_increase")
 
-    scored = zscore(levelled, "scr_increase", "scr_increase_std", ["id"])
-    reactive = per_series(scored, Series(RECORDING, ("level",)), against_baseline)
-    ranked = number_rows(reactive, RECORDING, [descending("scr_increase_std"), "level"], "_rank")
+    by_level, order = Series(RECORDING, ("level",)), [descending("scr_increase_std"), "level"]
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        scored = rows.withColumn("scr_increase_std", zscore_over("scr_increase", Window.partitionBy("id")))
+        rank = F.row_number().over(Window.partitionBy(*RECORDING).orderBy(order))
+        return against_baseline(scored, replace(by_level, whole=True)).withColumn("_rank", rank)
+
+    def in_chunks(rows: DataFrame) -> DataFrame:
+        scored = zscore(rows, "scr_increase", "scr_increase_std", ["id"])
+        return number_rows(per_series(scored, by_level, against_baseline), RECORDING, order, "_rank")
+
+    usual, huge = split_by_size(levelled, ["id"])
+    ranked = in_one_shuffle(usual) if huge is None else in_one_shuffle(usual).unionByName(in_chunks(huge))
     return ranked.withColumn("order_scr_increase", F.col("_rank").cast("int")).select(*SUMMARY_COLUMNS, "level")
 
 

@@ -18,17 +18,19 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 CHUNK_ROWS = "spark.vitalspark.chunkRows"
 GROUP_ROWS = "spark.vitalspark.groupRows"
 BROADCAST_ROWS = "spark.vitalspark.broadcastRows"
-FILE_ROWS = "spark.vitalspark.fileRows"
+STATE_BUCKETS = "spark.vitalspark.stateBuckets"
 
-# These limits choose how work is laid out. None of them changes a result.
+# These limits choose how work is laid out. None of them changes a returned table or a saved file.
 DEFAULT_LIMITS = {
     CHUNK_ROWS: 4_096,  # rows of a long series that are sorted together
-    GROUP_ROWS: 65_536,  # largest group that one task may take whole
+    GROUP_ROWS: 65_536,  # largest group that gets a plain window instead of chunks
     BROADCAST_ROWS: 200_000,  # largest lookup table that is broadcast
-    FILE_ROWS: 524_288,  # rows after which a named text file continues in a numbered part
+    STATE_BUCKETS: 8,  # partitions of each version of a table that is merged into
 }
 
 CONCURRENT_ACTIONS = 16
+# Compressed input per partition of a heavy shuffle: about five million samples.
+SPREAD_BYTES = 16 << 20
 
 T = TypeVar("T")
 _checkpoint_setup = threading.Lock()
@@ -63,6 +65,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_table(spark: SparkSession) -> str:
+    """A new path for an intermediate table, which is removed when the application ends."""
+    path = scratch_folder(spark, "table")
+    filesystem.make_temporary_folder(spark, path)
+    return f"{path}/rows"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the executors that made it."""
     if df not in _materialized:
@@ -74,20 +83,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_large(df: DataFrame) -> DataFrame:
     """``materialize`` for samples and beats. Parquet costs more to set up, but is smaller and read by column."""
-    path = scratch_folder(df.sparkSession, "table")
+    path = scratch_table(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Repartition rows that stand for far more work than their bytes suggest.
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partitions if it sets them, else one per core; more if the files behind ``df`` need it."""
+    spark, leaves = df.sparkSession, df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    n_bytes = sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return max(int(configured), n_bytes // SPREAD_BYTES)
 
-    Adaptive execution would merge their partitions by size, so the number is fixed: at the session's
-    shuffle partitions if it sets them, else at one per core.
-    """
-    spark = df.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return df.repartition(int(partitions), *columns)
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Repartition rows that stand for far more work than their bytes suggest, so adaptive execution must not merge."""
+    return df.repartition(shuffle_partitions(df), *columns)
 
 
 @contextmanager

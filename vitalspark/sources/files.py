@@ -1,11 +1,15 @@
 """Reading text files whose names hold keys and whose line order matters."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from vitalspark import filesystem
@@ -15,42 +19,58 @@ from vitalspark.runtime import materialize, materialize_large, spread
 # Quoting as in RFC 4180, with the spaces in a cell left alone.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file too long for one task continues in parts named like ``007S_AAP_BVP.txt.part00000001``.
-PART_FORMAT = ".part%08d"
-PART_SUFFIX = r"\.part[0-9]{8}\z"
-
 OPTIONAL_SHEET_COLUMNS = ("row_no", "note")
 
 LISTING = "path string, is_folder boolean, n_bytes long, modified_at timestamp"
+LISTED_TOGETHER = 4_096
+
+
+def _children(system: arrow_fs.FileSystem, folder: str) -> Iterator[arrow_fs.FileInfo]:
+    """What lies directly in a folder. A mounted folder is streamed, so it may have any number of entries."""
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(arrow_fs.FileSelector(folder))
 
 
-def list_files(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
-    """The files under ``root`` whose name contains a match of ``pattern``: ``path``, ``n_bytes``, ``modified_at``.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` relative to ``root``, ``n_bytes`` and ``modified_at`` of the files below it.
 
-    Paths are relative to ``root``. Unlike Spark's own file index, the list includes empty files.
+    The tree is walked level by level, and the folders of a level are dealt over the tasks. Unlike Spark's own file
+    index, the list includes empty files.
     """
-    root = filesystem.qualified(spark, root)
-    types = [pa.string(), pa.bool_(), pa.int64(), pa.timestamp("us", "UTC")]
-
-    def entries(folders: DataFrame, recursive: bool) -> DataFrame:
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = filesystem.task_filesystem(root)
-            for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-                selector = arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-                found = [
-                    (info.path[len(base) + 1 :], not info.is_file, info.size, info.mtime)
-                    for info in system.get_file_info(selector)
-                ]
-                if found:
-                    columns = map(pa.array, zip(*found, strict=True), types)
-                    yield pa.record_batch(list(columns), names=["path", "is_folder", "n_bytes", "modified_at"])
-
-        return folders.select("path").mapInArrow(visit, LISTING)
-
-    top = materialize(entries(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), recursive=False))
-    below = entries(spread(top.where("is_folder")), recursive=True)
-    wanted = ~F.col("is_folder") & F.substring_index("path", "/", -1).rlike(pattern)
-    return top.union(below).where(wanted).drop("is_folder")
+    root, schema = filesystem.qualified(spark, root), to_arrow_schema(StructType.fromDDL(LISTING))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = filesystem.task_filesystem(root)
+        folders = (f"{base}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
+        found = (
+            (info.path[len(base) + 1 :], not info.is_file, info.size, info.mtime)
+            for folder in folders
+            for info in _children(system, folder)
+            if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
+        )
+        while some := list(islice(found, LISTED_TOGETHER)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(visit, LISTING)))
+        folders = spread(levels[-1].where("is_folder").select("path"), "path")
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
+
+
+def name_matches(pattern: str) -> Column:
+    """Whether the last step of a row's ``path`` contains a match of the regular expression."""
+    return F.substring_index("path", "/", -1).rlike(pattern)
+
+
+def stamp_files(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """A digest of the path, length and modification time of every file at or below ``paths``. No content is read."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return digest, [(path, filesystem.count_files(spark, path)) for path in paths]
 
 
 def with_file_order(scan: DataFrame, depth: int = 1, across_files: bool = False) -> DataFrame:
@@ -71,7 +91,7 @@ def with_file_order(scan: DataFrame, depth: int = 1, across_files: bool = False)
             F.monotonically_increasing_id().alias("_row"),
         )
     )
-    name = F.regexp_replace(F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B"))), PART_SUFFIX, "")
+    name = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     earlier = Window.partitionBy(*([] if across_files else ["file_name"])).orderBy(*split)
     rows_before = F.sum("_rows").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")
     offsets = (
@@ -88,17 +108,19 @@ def read_series_files(
     spark: SparkSession, folder: str, schema: str, glob: str = "*", header: bool = False, delimiter: str = ","
 ) -> DataFrame:
     """The delimited files of a folder as one table, with ``file_name`` and ``seq``; unreadable fields are null."""
-    options = {"header": header, "sep": delimiter, "nullValue": "NA", "pathGlobFilter": glob + "*"}
+    options = {"header": header, "sep": delimiter, "nullValue": "NA", "pathGlobFilter": glob}
     return with_file_order(spark.read.schema(schema).options(**options).csv(folder))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: str | StructType | None = None, na: str = "NA") -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, na: str = "NA", line_breaks: bool = False
+) -> DataFrame:
     """A CSV table with a header, in which ``na`` marks nulls. Without a schema, the types are inferred.
 
     A header that does not fit the schema is an error. In a text column declared ``not null``, ``na`` is
-    ordinary text.
+    ordinary text. A large file is read by many tasks, unless its cells may hold ``line_breaks``.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=na)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=line_breaks, nullValue=na)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

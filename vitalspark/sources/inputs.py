@@ -12,7 +12,14 @@ from vitalspark.functions.text import bare_session
 from vitalspark.operators.groups import attach
 from vitalspark.operators.series import CHUNK, Series, row_index
 from vitalspark.runtime import concurrently
-from vitalspark.sources.files import CSV_DIALECT, OPTIONAL_SHEET_COLUMNS, read_series_files, read_sheet, with_file_order
+from vitalspark.sources.files import (
+    CSV_DIALECT,
+    OPTIONAL_SHEET_COLUMNS,
+    read_series_files,
+    read_sheet,
+    stamp_files,
+    with_file_order,
+)
 from vitalspark.sources.schemas import BEATS_FILE, PULSE_FILE, SCHEMAS, SKIN_FILE, FileName
 from vitalspark.study import RECORDING, STUDY, Study
 
@@ -68,9 +75,9 @@ def read_inputs(spark: SparkSession, data_dir: str, names: Iterable[str], study:
     return [read_input(spark, data_dir, name, study) for name in names]
 
 
-def input_stamps(spark: SparkSession, data_dir: str, name: str) -> list[tuple]:
+def input_stamps(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """What identifies the present state of an input, to tell whether a saved result still belongs to it."""
-    return [(path, filesystem.stamp(spark, path)) for path in filesystem.matching(spark, f"{data_dir}/{name}*")]
+    return stamp_files(spark, filesystem.matching(spark, f"{data_dir}/{name}*"))
 
 
 def _problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:

@@ -1,26 +1,28 @@
-"""A stored table in which whole units, such as recordings, are replaced without rewriting the rest."""
+"""A stored table in which whole units, such as recordings, are replaced without reading or rewriting the rest."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import posixpath
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalspark.operators.groups import attach, keep_matches, null_safe_join
-from vitalspark.runtime import concurrently, materialize
+from vitalspark.operators.groups import attach, null_safe_join
+from vitalspark.runtime import STATE_BUCKETS, concurrently, materialize, row_limit
 from vitalspark.sources.results import Results, Version
 
-ROWS, UNITS = "rows", "units"
+ROWS, INDEX = "rows", "index"
 SNAPSHOT = "snapshot"
+# A lookup of at most so many values of the first key is also pushed into the sorted Parquet files.
+PUSHED_KEYS = 32
 
 
 class KeyedTable:
-    """Parquet versions that each list the units they replace, next to those units' new rows.
+    """Parquet versions that each hold the new rows of some units, and an index of those units.
 
-    A unit's rows are those of the last version that lists it. A replacement thus costs what it changes
-    and takes effect at once or not at all. Every ``snapshot_every`` versions the current rows are written
-    out again, so that readers never open more folders than that.
+    A unit's rows are those of the last version that lists it, so a replacement takes effect at once or not at all.
+    Rows are partitioned by a hash bucket of their unit, and a lookup scans only the versions and buckets that the index
+    names. Every ``snapshot_every`` versions the index is written out whole. No row is rewritten but by ``compact``.
     """
 
     def __init__(self, results: Results, name: str, schema: str, unit: Sequence[str], snapshot_every: int = 64) -> None:
@@ -33,39 +35,47 @@ class KeyedTable:
             self.replace(build())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``only`` narrows them to the units that match it on its columns.
-
-        Only versions that still hold one of those units are scanned for rows.
-        """
+        """The current rows. ``only`` narrows them to the units that match it on its columns, the first of the keys."""
         versions = self._live_versions()
         if not versions:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.results.spark.range(0).select(*columns)
-        if len(versions) == 1:
-            rows = self._scan(versions, ROWS).drop("_version")
-            return rows if only is None else keep_matches(rows, only.distinct())
-
-        listed = self._scan(versions, UNITS)
-        if only is not None:
-            listed = null_safe_join(listed, only, only.columns, "semi")
-        current = materialize(listed.groupBy(*self.unit).agg(F.max("_version").alias("_current")))
-        numbers = current.agg(F.collect_set("_current")).first()[0]
-        needed = [version for version in versions if version.number in numbers] or versions[:1]
-        rows = attach(self._scan(needed, ROWS), current, self.unit)
-        return rows.where(F.col("_version") == F.col("_current")).drop("_version", "_current")
+            return self._empty()
+        if only is None:
+            return self._rows_of(self._current(self._index(versions)))
+        wanted = self._first_key_filter(only)
+        listed = null_safe_join(self._index(versions).where(wanted), only, only.columns, "semi")
+        return self._rows_of(self._current(listed)).where(wanted)
 
     def replace(self, rows: DataFrame, units: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of the ``units``; a listed unit without rows becomes empty.
 
         The units default to those of the rows, and must otherwise include them.
         """
-        self._write(rows, rows if units is None else units, note="")
-        if len(self._live_versions()) > self.snapshot_every:
-            current = self.read()
-            self._write(current, current, note=SNAPSHOT)
+        bucket = F.pmod(F.xxhash64(*self.unit), F.lit(row_limit(rows, STATE_BUCKETS))).cast("int")
+        units = self._typed(rows if units is None else units, self.unit).distinct().sortWithinPartitions(self.unit)
+        rows = self._typed(rows, self.schema.names).withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+
+        def write(path: str) -> None:
+            version = F.lit(posixpath.basename(path))
+            ordered = rows.withColumn("_version", version).sortWithinPartitions("_bucket", *self.unit)
+            concurrently(
+                self.results.spark,
+                lambda: ordered.write.partitionBy("_bucket").parquet(f"{path}/{ROWS}"),
+                lambda: units.withColumns({"_version": version, "_bucket": bucket}).write.parquet(f"{path}/{INDEX}"),
+            )
+
+        self.results.publish(self.name, write)
+        if len(versions := self._live_versions()) > self.snapshot_every:
+            index = self._current(self._index(versions)).orderBy(self.unit)
+            self.results.publish(self.name, lambda path: index.write.parquet(f"{path}/{INDEX}"), SNAPSHOT)
+
+    def compact(self, buckets: Collection[int]) -> None:
+        """Gather the current rows of some buckets in one new version. Run it between batches, a few at a time."""
+        if versions := self._live_versions():
+            units = materialize(self._current(self._index(versions)).where(F.col("_bucket").isin(*buckets)))
+            self.replace(self._rows_of(units), units)
 
     def _live_versions(self) -> list[Version]:
-        """The versions back to the last snapshot."""
+        """The versions back to the last snapshot of the index."""
         live = []
         for version in self.results.history(self.name):
             live.append(version)
@@ -73,17 +83,37 @@ class KeyedTable:
                 break
         return live
 
-    def _scan(self, versions: Sequence[Version], part: str) -> DataFrame:
-        stored = StructType([*self.schema]).add("_version", "long")
-        return self.results.spark.read.schema(stored).parquet(*(f"{version.path}/{part}" for version in versions))
+    def _typed(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
+        return df.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
 
-    def _write(self, rows: DataFrame, units: DataFrame, note: str) -> None:
-        number = F.lit(self.results.next_number(self.name)).cast("long").alias("_version")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), number)
-        units = units.select(*self.unit, number).distinct()
+    def _stored(self, names: Sequence[str]) -> StructType:
+        return StructType([self.schema[name] for name in names]).add("_version", "string").add("_bucket", "integer")
 
-        def write(path: str) -> None:
-            parts = partial(rows.write.parquet, f"{path}/{ROWS}"), partial(units.write.parquet, f"{path}/{UNITS}")
-            concurrently(self.results.spark, *parts)
+    def _empty(self) -> DataFrame:
+        nulls = self.results.spark.range(0).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))
+        return self._typed(nulls, self.schema.names)
 
-        self.results.publish(self.name, write, note)
+    def _first_key_filter(self, only: DataFrame) -> Column:
+        key = F.col(self.unit[0])
+        values = [row[0] for row in only.select(key).distinct().take(PUSHED_KEYS + 1)]
+        return key.isin(values) if len(values) <= PUSHED_KEYS and None not in values else F.lit(True)
+
+    def _index(self, versions: Sequence[Version]) -> DataFrame:
+        reader = self.results.spark.read.schema(self._stored(self.unit))
+        return reader.parquet(*(f"{version.path}/{INDEX}" for version in versions))
+
+    def _current(self, index: DataFrame) -> DataFrame:
+        """Each unit's last ``_version``, and its ``_bucket`` there."""
+        last = index.groupBy(self.unit).agg(F.max(F.struct("_version", "_bucket")).alias("_last"))
+        return last.select(*self.unit, "_last.*")
+
+    def _rows_of(self, current: DataFrame) -> DataFrame:
+        current = materialize(current.withColumnRenamed("_version", "_current"))
+        versions, buckets = current.agg(F.collect_set("_current"), F.collect_set("_bucket")).first()
+        if not versions:
+            return self._empty()
+        reader = self.results.spark.read.schema(self._stored(self.schema.names))
+        folders = (f"{self.results.folder}/{self.name}/{version}/{ROWS}" for version in versions)
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        rows = attach(rows.where(F.col("_bucket").isin(buckets)).drop("_bucket"), current, self.unit)
+        return rows.where(F.col("_version") == F.col("_current")).select(self.schema.names)

@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark import filesystem
-from vitalspark.plans.exports import EXPORT_PATH, FORMATS, classify_exports, parse_contents, parse_lines
+from vitalspark.operators.groups import flag_matches
+from vitalspark.operators.tables import union_sources
+from vitalspark.plans.exports import EXPORT_PATH, FORMATS, classify_exports, parse_contents, parse_lines, stitch_pieces
 from vitalspark.runtime import concurrently, materialize, materialize_large, scratch_folder
 from vitalspark.sources.files import list_files, with_file_order
 from vitalspark.sources.inputs import has_table, read_input
-from vitalspark.sources.sinks import write_text_blocks
+from vitalspark.sources.schemas import SCHEMAS
+from vitalspark.sources.sinks import copy_folder, write_text_blocks
 
 EXPORTS = "device_exports"
+# An optional second archive in the same form, with the files that hold whole sessions.
+SESSION_EXPORTS = "session_exports"
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 WHOLE_FILE_BYTES = 2 * 1024 * 1024
 
 
-def list_exports(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
-    """The ``path``, ``n_bytes`` and ``modified_at`` of the files whose name contains a match of ``pattern``."""
+def list_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``path``, ``n_bytes`` and ``modified_at`` of all files."""
     if not has_table(spark, data_dir, EXPORTS):
-        return list_files(spark, f"{data_dir}/{EXPORTS}", pattern)
-    archive = read_input(spark, data_dir, EXPORTS).where(F.substring_index("path", "/", -1).rlike(pattern))
+        return list_files(spark, f"{data_dir}/{EXPORTS}")
+    archive = read_input(spark, data_dir, EXPORTS)
     return archive.select("path", F.octet_length("content").cast("long").alias("n_bytes"), "modified_at")
 
 
@@ -37,13 +42,13 @@ def _contents(files: DataFrame) -> DataFrame:
     return files.select(F.substring_index("path", "/", -2).alias("path"), F.col("content").cast("string"))
 
 
-def _read_samples(spark: SparkSession, root: str, whole_file_bytes: int) -> DataFrame:
+def _read_samples(spark: SparkSession, root: str, whole_file_bytes: int, glob: str = "*.txt") -> DataFrame:
     folders = [f"{root}/{name}" for name in FORMATS if filesystem.exists(spark, f"{root}/{name}")]
-    files = spark.read.format("binaryFile").schema(BINARY_FILES).load(folders, pathGlobFilter="*.txt")
+    files = spark.read.format("binaryFile").schema(BINARY_FILES).load(folders, pathGlobFilter=glob)
     is_small = F.col("length") <= whole_file_bytes
     samples = parse_contents(_contents(files.where(is_small)), all_small=True)
     if not files.where(~is_small).isEmpty():
-        large = spark.read.schema("line string").text(folders, pathGlobFilter="*.txt")
+        large = spark.read.schema("line string").text(folders, pathGlobFilter=glob)
         lines = with_file_order(large.where(F.col("_metadata.file_size") > whole_file_bytes), depth=2)
         numbered = lines.select(F.col("file_name").alias("path"), (F.col("seq") + 1).alias("line_no"), "line")
         samples = samples.unionByName(parse_lines(numbered))
@@ -65,6 +70,34 @@ def read_exports(
     return samples, manifest
 
 
+def read_channel(spark: SparkSession, data_dir: str, measurement: str) -> DataFrame:
+    """The uniform recordings of one measurement, such as ``ECG``. The files of the others are not parsed."""
+    if has_table(spark, data_dir, EXPORTS):
+        files = read_input(spark, data_dir, EXPORTS).where(F.col("path").contains(f"_{measurement}"))
+        samples = materialize_large(parse_contents(files))
+    else:
+        samples = _read_samples(spark, f"{data_dir}/{EXPORTS}", WHOLE_FILE_BYTES, glob=f"*_{measurement}*.txt")
+    manifest = classify_exports(list_exports(spark, data_dir).select("path"))
+    return stitch_pieces(samples, manifest.where(F.col("measurement") == measurement)).drop("measurement")
+
+
+def gather_exports(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Give the new study ``folder`` all recorder files of ``data_dir``, in the form that they have there.
+
+    An archive is merged with that of the session files, if there is one. Of two files with one path, the later counts.
+    """
+    if not has_table(spark, data_dir, EXPORTS):
+        copy_folder(spark, f"{data_dir}/{EXPORTS}", f"{folder}/{EXPORTS}")
+        return
+    names = [name for name in (EXPORTS, SESSION_EXPORTS) if has_table(spark, data_dir, name)]
+    reader = spark.read.schema(SCHEMAS[EXPORTS])
+    files = union_sources("_archive", {name: reader.parquet(f"{data_dir}/{name}.parquet") for name in names})
+    earlier = F.min(F.struct("modified_at", "_archive"))["_archive"].alias("_archive")
+    replaced = files.groupBy("path").agg(earlier, F.count("*").alias("_files")).where("_files > 1").drop("_files")
+    latest = flag_matches(files, replaced, "_replaced").where(~F.col("_replaced"))
+    latest.drop("_archive", "_replaced").write.parquet(f"{folder}/{EXPORTS}.parquet")
+
+
 def watch_exports(spark: SparkSession, root: str) -> DataFrame:
     """A stream of the ``path`` and ``content`` of the non-empty files that appear in the format folders of ``root``."""
     return _contents(spark.readStream.format("binaryFile").schema(BINARY_FILES).load(f"{root}/*/*.txt"))

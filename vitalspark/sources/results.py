@@ -12,10 +12,13 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalspark import filesystem
 from vitalspark.runtime import scratch_folder
+from vitalspark.sources.files import read_csv_table
 from vitalspark.sources.sinks import write_csv_table, write_series_files
 
 MARKER = "_COMPLETE"
@@ -87,6 +90,13 @@ class Results:
         """Save a table as CSV with a header and return its path."""
         return self.publish(name, lambda path: write_csv_table(df, path, order, na))
 
+    def save_csv_and_read(self, name: str, df: DataFrame, schema: str | StructType, na: str = "NA") -> DataFrame:
+        """Save a table as CSV and return it as read back: in parallel splits, unless a cell had a line break."""
+        texts, written = F.concat_ws("", *(column for column, kind in df.dtypes if kind == "string")), Observation()
+        breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks")
+        path = self.save_csv(name, df.observe(written, breaks), na=na)
+        return read_csv_table(self.spark, path, schema, na, line_breaks=written.get["breaks"] > 0)
+
     def save_files(self, name: str, df: DataFrame, file_name: Column, columns: Sequence[str], **layout) -> str:
         """Save one text file per series, laid out as in ``write_series_files``, and return their folder."""
         return self.publish(name, lambda path: write_series_files(df, path, file_name, columns, **layout))

@@ -77,6 +77,7 @@ class FileName:
 
 CHANNEL_FILE = FileName("{}_{}_{}.txt", (*RECORDING, "measurement"))
 PULSE_FILE = FileName("{}_{}_BVP.txt", RECORDING)
+ECG_FILE = FileName("{}_{}_ECG.txt", RECORDING)
 SKIN_FILE = FileName("{}_{}_SCR.txt", RECORDING)
 BEATS_FILE = FileName("IBIs_from_{}_{}_BVP.txt", RECORDING)
 RAW_SEGMENT_FILE = FileName("ibi_{}_{}_{}.txt", SEGMENT)

@@ -6,18 +6,19 @@ groups and orders the text, and its tasks write the files.
 
 import itertools
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark import filesystem
 from vitalspark.functions.numbers import as_column, floor_div
 from vitalspark.operators.tables import sort_rows
-from vitalspark.runtime import FILE_ROWS, row_limit
-from vitalspark.sources.files import CSV_DIALECT, PART_FORMAT
+from vitalspark.runtime import spread
+from vitalspark.sources.files import CSV_DIALECT, list_files
 
 BLOCK_ROWS = 1_024
 
@@ -58,6 +59,23 @@ def write_text_blocks(blocks: DataFrame, folder: str, separator: str = "", endin
     ordered.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the files of a folder tree into a new one, many tasks at a time."""
+    roots = [filesystem.qualified(spark, root) for root in (source, target)]
+    filesystem.make_folder(spark, target)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (reading, old), (writing, new) = map(filesystem.task_filesystem, roots)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            writing.create_dir(posixpath.dirname(f"{new}/{path}"))
+            with reading.open_input_file(f"{old}/{path}") as original:
+                with writing.open_output_stream(f"{new}/{path}", compression=None) as duplicate:
+                    shutil.copyfileobj(original, duplicate)
+        yield from ()
+
+    spread(list_files(spark, source), "path").mapInArrow(copy, "path string").write.format("noop").mode("append").save()
+
+
 def _plain_name(name: str) -> Column:
     """The name with the characters that no file name may hold written as in a URL."""
     escaped = F.col(name)
@@ -71,24 +89,20 @@ def write_series_files(
     folder: str,
     name: Column,
     columns: Sequence[Column | str],
-    position: Column | str = "seq",
     na: str = "NA",
     delimiter: str = ",",
     row_separator: str = "\n",
 ) -> None:
-    """Write each series as a headerless file called ``name``, in the order of a ``position`` that starts near 0.
+    """Write each series, however long, as one headerless file called ``name``, in the order of ``seq``.
 
-    Cells are not quoted. A ``row_separator`` of ``","`` puts a series on one line. Rows beyond the session's
-    file limit continue in numbered parts, which other tasks write and ``read_series_files`` joins again.
+    Cells are not quoted. A ``row_separator`` of ``","`` puts a series on one line. Blocks of rows are formatted by
+    many tasks, and the task that writes a file only streams their bytes into it.
     """
-    part = floor_div("_position", row_limit(df, FILE_ROWS))
     line = F.concat_ws(delimiter, *(F.coalesce(as_column(column).cast("string"), F.lit(na)) for column in columns))
-    lines = F.sort_array(F.collect_list(F.struct("_position", "_line")))["_line"]
+    lines = F.sort_array(F.collect_list(F.struct("seq", "_line")))["_line"]
     blocks = (
-        df.select(name.alias("name"), as_column(position).alias("_position"), line.alias("_line"))
-        .groupBy("name", part.alias("_part"), floor_div("_position", BLOCK_ROWS).alias("block"))
+        df.select(name.alias("name"), "seq", line.alias("_line"))
+        .groupBy("name", floor_div("seq", BLOCK_ROWS).alias("block"))
         .agg(F.array_join(lines, row_separator).alias("text"))
     )
-    suffix = F.when(F.col("_part") > 0, F.format_string(PART_FORMAT, "_part"))
-    parts = blocks.withColumn("name", F.concat_ws("", _plain_name("name"), suffix))
-    write_text_blocks(parts, folder, row_separator, "\n")
+    write_text_blocks(blocks.withColumn("name", _plain_name("name")), folder, row_separator, "\n")

@@ -1,6 +1,9 @@
-"""The live tables. Signals are stored by chunk, so a batch costs what it touches, not what came before."""
+"""The live tables. Signals are stored by chunk, and a batch reads and writes only the chunks that it touches.
 
-from collections.abc import Callable
+Results per task also read one digest per chunk of the touched recordings.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +43,6 @@ def _chunks(rows: DataFrame) -> DataFrame:
     return rows.select(*RECORDING_CHUNK).distinct()
 
 
-def _refresh(
-    by_chunk: KeyedTable,
-    by_recording: KeyedTable,
-    touched: DataFrame,
-    digest: Callable[[], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Replace the digests of the touched chunks, and the results of their recordings by the merge of all digests."""
-    spark = by_chunk.results.spark
-    fresh, stored = concurrently(spark, lambda: materialize(digest()), lambda: by_chunk.read(_recordings(touched)))
-    current = fresh.unionByName(stored.join(touched, list(RECORDING_CHUNK), "anti"))
-    concurrently(spark, lambda: by_chunk.replace(fresh, touched), lambda: by_recording.replace(merge(current), touched))
-
-
 class LiveRecordings(LiveTable):
     """Uniform recordings. A late piece or a better file rebuilds its recording from the files kept for it."""
 
@@ -118,17 +107,17 @@ class LiveSkinRises(LiveTable):
         def digest() -> DataFrame:
             markers = keep_matches(self.markers, _recordings(touched))
             labelled = skin.task_samples(block_means(blocks, RECORDING_CHUNK, self.samples.rates), markers)
-            return step_digests(labelled, NAMED_SEGMENTS, "value", rises)
+            return materialize(step_digests(labelled, NAMED_SEGMENTS, "value", rises))
 
-        def merge(digests: DataFrame) -> DataFrame:
-            merged = merge_step_digests(digests, NAMED_SEGMENT, rises)
-            return merged.withColumnsRenamed({"n_steps": "n_diffs", "mean_term": "pos_change"})
+        def refresh() -> None:
+            fresh, stored = concurrently(self.results.spark, digest, lambda: self.digests.read(_recordings(touched)))
+            current = fresh.unionByName(stored.join(touched, list(RECORDING_CHUNK), "anti"))
+            merged = merge_step_digests(current, NAMED_SEGMENT, rises)
+            merged = merged.withColumnsRenamed({"n_steps": "n_diffs", "mean_term": "pos_change"})
+            stores = partial(self.digests.replace, fresh, touched), partial(self.rises.replace, merged, touched)
+            concurrently(self.results.spark, *stores)
 
-        concurrently(
-            self.results.spark,
-            lambda: _refresh(self.digests, self.rises, touched, digest, merge),
-            lambda: self.samples.blocks.replace(blocks, touched),
-        )
+        concurrently(self.results.spark, refresh, lambda: self.samples.blocks.replace(blocks, touched))
 
     def read(self) -> DataFrame:
         return self.rises.read()
@@ -187,39 +176,35 @@ class LivePulseIntervals(LiveTable):
     """Beat intervals from the pulse wave.
 
     A chunk is stored with the margin that its moving mean needs, so it is detrended again exactly when a
-    sample within its reach arrives. Intervals are then drawn from the stored runs, a few per second.
+    sample within its reach arrives. The intervals that lie within a chunk are stored with it, and so are the runs at
+    its edges. Reading adds the few intervals that cross a border, and numbers them all.
     """
 
     def __init__(self, results: Results, study: Study = STUDY) -> None:
         super().__init__(results, study)
         self.rates = pulse.pulse_rates(study)
         runs = f"first_seq long, last_seq long, top {peaks.CRESTS}"
-        intervals = "id string, session string, seq long, peak_time double, ibi double"
         self.frames = KeyedTable(results, "frames", f"{CHUNK_KEYS}, frame long, value array<double>", RECORDING_CHUNK)
         self.runs = KeyedTable(results, "runs", f"{CHUNK_KEYS}, {runs}", RECORDING_CHUNK)
-        self.intervals = KeyedTable(results, "intervals", intervals, RECORDING)
+        self.intervals = KeyedTable(results, "intervals", f"{CHUNK_KEYS}, seq long, ibi double", RECORDING_CHUNK)
 
     def absorb(self, batch: DataFrame) -> None:
         new = materialize(wave_frames(batch, RECORDING, self.rates))
         touched = materialize(_chunks(new))
         frames = materialize(merge_frames(new.unionByName(self.frames.read(touched)), "value"))
 
-        def digest() -> DataFrame:
+        def find_beats() -> None:
             wave = detrend_then_downsample(frames, RECORDING, self.rates)
-            return peaks.runs_above(wave, RECORDINGS, self.study.peak_threshold)
-
-        def merge(runs: DataFrame) -> DataFrame:
-            numbered = peaks.number_peaks(peaks.peaks_of_runs(runs, RECORDING), RECORDING, self.rates.to_hz)
-            return peaks.peak_intervals(numbered, RECORDING)
+            runs = materialize(peaks.runs_above(wave, RECORDINGS, self.study.peak_threshold))
+            inner, at_edges = peaks.split_at_borders(runs, RECORDING, self.rates.to_hz)
+            stores = partial(self.intervals.replace, inner, touched), partial(self.runs.replace, at_edges, touched)
+            concurrently(self.results.spark, *stores)
 
-        concurrently(
-            self.results.spark,
-            lambda: _refresh(self.runs, self.intervals, touched, digest, merge),
-            lambda: self.frames.replace(frames, touched),
-        )
+        concurrently(self.results.spark, find_beats, lambda: self.frames.replace(frames, touched))
 
     def read(self) -> DataFrame:
-        return self.intervals.read()
+        inner, at_edges = concurrently(self.results.spark, self.intervals.read, self.runs.read)
+        return peaks.join_at_borders(inner, at_edges, RECORDING, self.rates.to_hz)
 
 
 class LiveReportMetrics(LiveTable):

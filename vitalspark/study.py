@@ -59,9 +59,12 @@ class Study:
 
     pulse_hz: int = 256
     pulse_target_hz: int = 128
+    ecg_hz: int = 256
+    ecg_target_hz: int = 128
     skin_hz: int = 256
     skin_target_hz: int = 32
     peak_threshold: float = 4.0
+    min_response: float = 0.01
     min_beats: int = 30
     outlier_limit: float = 3.0
     spectrum: Spectrum = Spectrum()
