@@ -31,7 +31,7 @@ def findings(spark: SparkSession, scanner: SecretScanner, texts: list[str]) -> l
 def plain_report(doc_id: int | None, text: str | None) -> tuple:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    spans = {kind: [m.span() for m in re.finditer(form, text or "") if len(m[1]) >= least] for kind, form, least in kinds}
+    spans = {kind: [m.span(1) for m in re.finditer(form, text or "") if len(m[1]) >= least] for kind, form, least in kinds}
     ordered = sorted(((kind, *span) for kind in spans for span in spans[kind]), key=lambda span: span[1])
     joined = ",".join(":".join(map(str, span)) for span in ordered)
     return doc_id, *map(len, spans.values()), hashlib.sha256(joined.encode()).hexdigest()

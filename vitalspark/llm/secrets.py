@@ -14,22 +14,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from vitalspark.llm.batches import bound_batches
 from vitalspark.llm.vocabularies import read_ranks
 
-FINDINGS = pa.list_(
-    pa.struct({
-        "kind": pa.string(),
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "value_start": pa.int64(),
-        "chars_per_token": pa.float64(),
-    })
-)
-FINDINGS_DDL = "array<struct<kind: string, start: long, end: long, value_start: long, chars_per_token: double>>"
-
-# Forms that count as a secret whatever the token test says: the pattern, and the least length of its value.
+FINDINGS = "array<struct<kind: string, start: long, end: long, chars_per_token: double>>"
+
+# Forms that count whatever the token test says: a pattern whose group is the secret, and its least length.
 FORMS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
@@ -71,7 +64,7 @@ class SecretScanner:
         for kind, (pattern, min_length) in FORMS.items():
             for match in re.finditer(pattern, text, re.ASCII):
                 if len(match[1]) >= min_length:
-                    yield kind, *match.span(), match.start(1), self._chars_per_token(match[1])
+                    yield kind, *match.span(1), self._chars_per_token(match[1])
 
     def _find_random(self, text: str, values: set[tuple[int, int]]) -> Iterator[tuple]:
         for match in re.finditer(f"({KEY_CHARACTER}{{{self.min_length},}})={{0,2}}", text):
@@ -79,7 +72,7 @@ class SecretScanner:
             is_public = IDENTIFIER.fullmatch(match[1]) or DIGEST_LABEL.search(text[max(start - LABEL_REACH, 0) : start])
             if not is_public and (start, end) not in values:
                 if (efficiency := self._chars_per_token(match[1])) <= self.max_chars_per_token:
-                    yield RANDOM, start, end, start, efficiency
+                    yield RANDOM, start, end, efficiency
 
     def _scan_batch(self, texts: pa.Array) -> Iterator[tuple[int, str, list[tuple]]]:
         """The row number, text and findings of those texts in which one pass of an automaton sees any candidate."""
@@ -87,21 +80,22 @@ class SecretScanner:
         for row in np.flatnonzero(pc.match_substring_regex(texts, candidate).fill_null(False)).tolist():
             text = texts[row].as_py()
             found = list(self._find_forms(text))
-            found += self._find_random(text, {(value_start, end) for _, _, end, value_start, _ in found})
+            found += self._find_random(text, {(start, end) for _, start, end, _ in found})
             yield row, text, sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0])))
 
     def findings(self, text: Column | str) -> Column:
-        """An array of kind, start, end, value_start and chars_per_token, by start and then by the order of ``KINDS``.
+        """An array of kind, start, end and chars_per_token, by start and then by the order of ``KINDS``.
 
-        Positions count code points from 0, and ends are exclusive. An assignment starts at its keyword, and its secret
-        at value_start. Findings of different kinds may overlap, but the very value of a form is not reported again as
-        random. A null or empty text has no findings.
+        Positions count code points from 0, and ends are exclusive. The span of an assignment is its value. Findings of
+        different kinds may overlap, but the very span of a form is not reported again as random. A null or empty text
+        has no findings, a text of any length is scanned whole, and other columns play no part.
         """
+        arrow_type = to_arrow_type(DataType.fromDDL(FINDINGS))
 
-        @F.arrow_udf(FINDINGS_DDL)
+        @F.arrow_udf(FINDINGS)
         def find_secrets(texts: pa.Array) -> pa.Array:
             found = {row: findings for row, _, findings in self._scan_batch(texts)}
-            return pa.array([found.get(row, []) for row in range(len(texts))], FINDINGS)
+            return pa.array([found.get(row, []) for row in range(len(texts))], arrow_type)
 
         return find_secrets(text)
 
@@ -110,7 +104,7 @@ class SecretScanner:
 
         def redact(text: str, findings: list[tuple]) -> str:
             parts, position = [], 0
-            for start, end in sorted((value_start, end) for _, _, end, value_start, _ in findings):
+            for _, start, end, _ in findings:
                 if start >= position:
                     parts += text[position:start], placeholder
                 position = max(position, end)
