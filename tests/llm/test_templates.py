@@ -26,6 +26,8 @@ LAYOUTS = {
         <p>Thanks for reading, and tell your friends.</p></div><div class="y">{comments}</div><div>{advert}</div>""",
     "tables.test": """<table><tr><td><a href="/a">Home</a><br><a href="/b">News</a><td><h1>{title}</h1>
         {paragraphs}<td><p>{about}</p><p>{advert}</p></table>""",
+    "boxes.test": """<div class="page sidebar-left"><div class="post"><h1>{title}</h1><div class="b">{boxes}</div></div>
+        <div class="y">{comments}</div><div class="sidebar">{advert}</div></div>""",
 }
 
 
@@ -38,6 +40,7 @@ def site(host: str, n_pages: int) -> list[tuple[str, str, str]]:
         html = LAYOUTS[host].format(
             title=title,
             paragraphs="".join(f"<p>{paragraph}</p>" for paragraph in body),
+            boxes="".join(f'<div class="line"><p>{paragraph}</p></div>' for paragraph in body),
             comments="".join(f'<div class="z"><p>{comment}</p></div>' for comment in comments),
             advert=prose(number % 3, 12),
             about=prose("about", 400),
@@ -61,6 +64,8 @@ def extracted(spark: SparkSession, rows: list[tuple]) -> list[tuple]:
         ("<article><ul><li>a<li>b</ul><blockquote><p>c</blockquote><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ('<form><div class="has-sidebar"><h1>a</h1><p>b</p></div></form>', "a\nb"),
         (f'<h1>a</h1><div class="text"><p>{"b" * 9}</p><ul><li><a href="/">no</a></ul></div>', "a\n" + "b" * 9),
+        ("<div><h1>a</h1><p>b<section><h2>c</h2><p>a long text</section><section>d</div>", "a\nb\nc\na long text\nd"),
+        ("<nav><button>never closed</nav><p>a", "a"),
         ("<nav>no</nav><article></article><footer>no</footer>", ""),
         ("<p>a<script>never closed", "a"),
         ("<div>" * 5_000 + "deep" + "<a " * 20_000, "deep"),

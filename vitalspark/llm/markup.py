@@ -19,6 +19,7 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+TELLING = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that structure a text, and elements that lay out a page.
@@ -29,8 +30,8 @@ WIDGETS = set("button select label svg canvas video audio object".split())
 BLOCKS = FLOW | LAYOUT | FURNITURE
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
-ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-ENDS_SIBLING["tr"] = {"td", "th", "tr"}
+TERMS, CELLS = {"dt", "dd"}, {"td", "th"}
+ENDS_SIBLING = {"li": {"li"}, "dt": TERMS, "dd": TERMS, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}}
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_NAMES = set(
     """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
@@ -48,14 +49,18 @@ def _token(label: str, parent: int) -> int:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``token`` is that of its start tag. It is ``marked`` if its own tag or names say that it is no content."""
+    """``token`` is that of its start tag. It is ``marked`` if its own tag or names say that it is no content.
+
+    ``n_blocks`` and ``n_chars`` count all text within it, and ``n_unnamed`` its children without a class or id.
+    """
 
     tag: str
     token: int
     parent: "Element | None" = None
     named: bool = False
     marked: bool = False
-    n_children: int = 0
+    n_blocks: int = 0
+    n_chars: int = 0
     n_unnamed: int = 0
 
     def lineage(self) -> Iterator["Element"]:
@@ -103,6 +108,7 @@ class _PageBuilder:
         self.page, self.n_open = Page([0], [self.current]), Counter()
         self.pieces, self.link_chars, self.in_link = [], 0, False
         self.muting: list[str] = []
+        self.muted_in: Element | None = None
 
     def add_text(self, text: str) -> None:
         if not self.muting:
@@ -114,6 +120,8 @@ class _PageBuilder:
             if text := " ".join("".join(self.pieces).split()):
                 self.page.tokens.append(token := _token(text, self.current.token + 1))
                 self.page.blocks.append(Block(text, token, self.current, min(self.link_chars, len(text))))
+                self.current.n_blocks += 1
+                self.current.n_chars += len(text)
             self.pieces, self.link_chars = [], 0
 
     def inline_tag(self, tag: str, is_end: bool, attributes: str) -> None:
@@ -125,19 +133,23 @@ class _PageBuilder:
         if tag == "a":
             self.in_link = not is_end and "href" in attributes.lower()
         if is_end:
-            if tag in self.muting[-1:]:
+            if tag in self.muting:
                 self.muting.pop()
         elif tag != "html" and not attributes.endswith("/"):
-            could_be_marked = re.search("class|id|role|style", attributes, re.IGNORECASE)
-            if tag in self.muting[-1:] if self.muting else tag in WIDGETS or could_be_marked and _describe(attributes)[1]:
+            if tag in self.muting:
                 self.muting.append(tag)
+            elif not self.muting and (tag in WIDGETS or TELLING.search(attributes) and _describe(attributes)[1]):
+                self.muting, self.muted_in = [tag], self.current
 
     def close_current(self) -> None:
-        self.page.tokens.append(self.current.token + 1)
-        self.n_open[self.current.tag] -= 1
-        if not self.current.marked:
+        closed, self.current = self.current, self.current.parent
+        self.page.tokens.append(closed.token + 1)
+        self.n_open[closed.tag] -= 1
+        if closed is self.muted_in:
             self.muting.clear()
-        self.current = self.current.parent
+        if self.current:
+            self.current.n_blocks += closed.n_blocks
+            self.current.n_chars += closed.n_chars
 
     def close(self, tag: str) -> None:
         remaining = self.n_open[tag] - 1
@@ -150,7 +162,6 @@ class _PageBuilder:
         if self.n_open.total() >= MAX_DEPTH:
             return
         parent, (name, marked) = self.current, _describe(attributes) if attributes and tag != "body" else ("", False)
-        parent.n_children += 1
         # Layout elements without a name differ only by their place among their siblings.
         parent.n_unnamed += (is_unnamed := not name and tag in ("div", "td"))
         token = _token(f"{tag} {parent.n_unnamed if is_unnamed else name}", parent.token)
@@ -163,7 +174,7 @@ class _PageBuilder:
 def read_page(source: str) -> Page:
     """Tokenize a whole page. Comments, scripts, styles and the title give no tokens."""
     builder, parts = _PageBuilder(), MARKUP.split(source)
-    builder.add_text(parts[0].lstrip("﻿"))
+    builder.add_text(parts[0].lstrip("\ufeff"))
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if tag and (tag := tag.lower()) in BLOCKS:
             builder.end_block()

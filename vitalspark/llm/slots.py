@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from vitalspark.llm.markup import FLOW, HEADINGS, Block, Element, Page
 
@@ -53,67 +54,87 @@ def class_layouts(page: Page, template: Template) -> Iterator[tuple[int, list[in
     return ((name, orders[name], *slots[name]) for name in orders if name not in crossing and len(slots[name]) == 1)
 
 
+def _furniture(page: Page) -> set[Element]:
+    """The marked elements and all within them. A mark counts for nothing on what wraps the page's main content."""
+    wrappers = set()
+    for landmark in (element for element in page.elements if element.tag in ("main", "h1")):
+        marked = [outer for outer in landmark.lineage() if outer.marked and outer.tag not in ("aside", "nav", "footer")]
+        if any(outer.tag in ("main", "article") for outer in landmark.lineage()):
+            wrappers.update(marked)
+        else:
+            wrappers.update(outer for outer in marked if 2 * outer.n_chars > page.elements[0].n_chars)
+    furniture = set()
+    for element in page.elements:
+        if element.parent in furniture or element.marked and element not in wrappers:
+            furniture.add(element)
+    return furniture
+
+
+def _containers(page: Page) -> dict[Element, Element]:
+    """For each element the nearest that lays out text. A box around one block, unnamed or repeated, is a paragraph."""
+    containers, repeats = {}, Counter((element.parent, element.token) for element in page.elements)
+    for element in page.elements:
+        is_box = element.tag in ("div", "td") and element.n_blocks == 1
+        is_paragraph = is_box and (not element.named or repeats[element.parent, element.token] > 1)
+        containers[element] = containers[element.parent] if element.tag in FLOW or is_paragraph else element
+    return containers
+
+
 class SlottedPage:
-    """A page's text blocks, sorted into template, furniture and the contents of slots."""
+    """A page's text blocks, sorted into template, furniture and the ``filling`` of slots."""
 
     def __init__(self, page: Page, template: Template) -> None:
         self.page, self.template = page, template
-        wrappers = {outer for element in page.elements if element.tag in ("main", "h1") for outer in _wrappers(element)}
-        self.furniture: set[Element] = set()
-        self.container: dict[Element, Element] = {}
-        self.slot_owner: dict[Element, int] = {}
-        for element in page.elements:
-            parent = element.parent
-            if parent in self.furniture or element.marked and element not in wrappers:
-                self.furniture.add(element)
-            is_paragraph = element.tag in ("div", "td") and not element.named and not element.n_children
-            self.container[element] = self.container[parent] if element.tag in FLOW or is_paragraph else element
-            is_template = element.token in template.classes or not parent
-            self.slot_owner[element] = element.token if is_template else self.slot_owner[parent]
-        self.filling = [
-            block for block in page.blocks if block.token not in template.classes and block.element not in self.furniture
-        ]
+        self.furniture, self.container = _furniture(page), _containers(page)
+        variable = (block for block in page.blocks if block.token not in template.classes)
+        self.filling = [block for block in variable if block.element not in self.furniture]
+
+    def slot_owner(self, element: Element) -> int:
+        """The token of the innermost template element at or around an element; without any, that of the root."""
+        return next((outer.token for outer in element.lineage() if outer.token in self.template.classes), 0)
 
     def main_container(self) -> Element:
         """The element with the most prose in its slots, weighed by how often the site's articles lie there."""
-        prose, headed = Counter(), set()
+        prose, headed, follows_headline = Counter(), set(), False
         for block in self.filling:
-            prose[self.container[block.element]] += len(block.text) - block.link_chars
-            if block.element.tag == "h1":
-                headed.add(self.container[block.element])
+            container, tag = self.container[block.element], block.element.tag
+            prose[container] += len(block.text) - block.link_chars
+            if tag == "h1" or follows_headline and tag == "p":
+                headed.add(container)
+                follows_headline = tag == "h1"
 
         def merit(element: Element) -> float:
-            share = self.template.shares.get(self.slot_owner[element], 0)
-            is_article = element in headed or element.tag in ("article", "main")
-            credit = PRIOR_CHARS * self.template.shares.get(element.token, 0)
-            return (prose[element] * (ARTICLE_BONUS if is_article else 1) + credit) * max(share, LEAST_SHARE) ** 2
+            share = max(self.template.shares.get(self.slot_owner(element), 0), LEAST_SHARE)
+            bonus = ARTICLE_BONUS if element in headed or element.tag in ("article", "main") else 1
+            return (prose[element] * bonus + PRIOR_CHARS * self.template.shares.get(element.token, 0)) * share**2
 
-        return max((element for element in self.page.elements if element not in self.furniture), key=merit)
+        containers = dict.fromkeys(self.container.values())
+        return max((element for element in containers if element not in self.furniture), key=merit)
 
     def _is_aside(self, block: Block, main: Element) -> bool:
         """Whether a block within the article is an entry in a list of links, or one of the site's stock texts."""
-        tag, container = block.element.tag, self.container[block.element]
-        is_link = tag != "p" and block.link_chars > LINK_LIST_DENSITY * len(block.text)
-        is_inset = container.token != main.token or block.element.named and block.element is not container
-        return tag not in HEADINGS and (is_link or is_inset and block.element.token in self.template.stock)
-
-    def article(self) -> list[Block]:
-        """What fills the slots of the main container, or of the article element around it, after its headline."""
-        main, inside = self.main_container(), set()
-        region = next((element for element in main.lineage() if element.tag == "article"), main)
+        element, container = block.element, self.container[block.element]
+        is_link = element.tag != "p" and block.link_chars > LINK_LIST_DENSITY * len(block.text)
+        is_inset = container.token != main.token or element.named and element.tag in FLOW
+        return element.tag not in HEADINGS and (is_link or is_inset and element.token in self.template.stock)
+
+    def _region(self, main: Element) -> set[Element]:
+        """All within the article element around the main container, or else within that container and its repeats."""
+        article, inside = next((outer for outer in main.lineage() if outer.tag == "article"), None), set()
         for element in self.page.elements:
-            if element is region or element.parent in inside or element.token == region.token and region.tag != "article":
+            if element.parent in inside or (element is article if article else element.token == main.token):
                 inside.add(element)
-        blocks = [block for block in self.filling if block.element in inside and not self._is_aside(block, main)]
-        if not blocks or any(block.element.tag == "h1" for block in blocks):
-            return blocks
-        before = self.filling[: self.filling.index(blocks[0])]
-        return [block for block in before if block.element.tag == "h1" and not block.link_chars][-1:] + blocks
-
-
-def _wrappers(landmark: Element) -> list[Element]:
-    """The elements around a main element or a headline that are no furniture, whatever they are called."""
-    lineage = list(landmark.lineage())
-    if landmark.tag == "main" or any(element.tag == "article" for element in lineage):
-        return [element for element in lineage if element.tag not in ("aside", "nav", "footer")]
-    return [element for element in lineage if element.tag == "form"]
+        return inside
+
+    def article(self) -> list[Block]:
+        """What fills the slots of the main region. A headline before it is added, with the lead that stands by it."""
+        main = self.main_container()
+        region, blocks = self._region(main), [block for block in self.filling if not self._is_aside(block, main)]
+        before = list(takewhile(lambda block: block.element not in region, blocks))
+        headlines = [block.element for block in before if block.element.tag == "h1" and not block.link_chars]
+        if headlines and len(before) < len(blocks) and not any(element.tag == "h1" for element in region):
+            region.add(headlines[-1])
+            if self.container[headlines[-1]] is main.parent and main.parent.tag not in ("body", "root"):
+                beside = (element for element, container in self.container.items() if container is main.parent)
+                region.update(element for element in beside if element.tag in FLOW)
+        return [block for block in blocks if block.element in region]

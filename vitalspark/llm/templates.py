@@ -104,7 +104,7 @@ def _stock_elements(tokens: DataFrame) -> DataFrame:
 def _layouts(page: Page, template: Template) -> Iterator[tuple]:
     layouts = list(class_layouts(page, template))
     slotted = SlottedPage(page, Template({token: name for name, tokens, _ in layouts for token in tokens}))
-    owner = slotted.slot_owner[slotted.main_container()]
+    owner = slotted.slot_owner(slotted.main_container())
     return ((name, tokens, slot, owner if owner in tokens else None) for name, tokens, slot in layouts)
 
 
