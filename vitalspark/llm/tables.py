@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalspark.runtime import BROADCAST_ROWS, CHUNK_ROWS, row_limit, scratch_folder
+from vitalspark.runtime import BROADCAST_ROWS, CHUNK_ROWS, row_limit, scratch_table
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TABLE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 8 << 20}
@@ -46,7 +46,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def store(df: DataFrame, size: Column | None = None) -> Stored:
     """Write ``df`` to the shared folder, where it outlives executors. ``size`` is an aggregate; by default, rows."""
     spark, measured = df.sparkSession, Observation()
-    path = scratch_folder(spark, "table")
+    path = scratch_table(spark)
     observed = df.observe(measured, (F.count("*") if size is None else size).alias("size"))
     with _releasing_shuffles(spark):
         observed.write.options(**TABLE_OPTIONS).parquet(path)
