@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import shared_data
@@ -34,6 +34,11 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return table(spark, rows, "doc_id long, text string")
 
 
+def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
+    """The value of an expression over ``text`` for each of the texts."""
+    return [row[1] for row in sorted(documents(spark, enumerate(texts)).select("doc_id", expression).collect())]
+
+
 def with_odd_rows(texts: Sequence[str]) -> list[tuple]:
     """The texts and the odd ones under ids from -1 on, then a repeated row, a repeated id and a row without an id."""
     rows = list(enumerate([*texts, *ODD_TEXTS], start=-1))

@@ -18,7 +18,8 @@ from vitalspark.runtime import GROUP_ROWS
 def all_pairs(rows: list[tuple]) -> list[tuple]:
     words = {key: text.encode().lower().split() for key, text in by_id(rows).items()}
     sets = {key: {tuple(own[i : i + 5]) for i in range(max(len(own) - 4, bool(own)))} for key, own in words.items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0]
     return [(key, len(sets[key]), least, key == least) for key, least in smallest_reachable(sets, links).items()]
 
 
@@ -61,7 +62,7 @@ def test_members_unlike_their_centre_still_meet(spark: SparkSession, block_weigh
     # With one bin, the bucket is the least shingle. Every text has it, so there is a single star around a stranger.
     vocabulary = [f"w{number}" for number in range(400)]
     least = vocabulary.pop(shingle_sets(pa.array(vocabulary), 1)[0].argmin())
-    texts = [least, *(" ".join([least, *vocabulary[pair * 20 :][:length]]) for length in (20, 18) for pair in range(19))]
+    texts = [least, *(" ".join([least, *vocabulary[pair * 20 :][:n]]) for n in (20, 18) for pair in range(19))]
     with settings(spark, {GROUP_ROWS: block_weight}):
         found = find_near_duplicates(documents(spark, enumerate(texts)), MinHash(1, bands=1, band_rows=1))
         assert [row.component_id for row in sorted(found.collect())] == [0, *range(1, 20), *range(1, 20)]

@@ -41,7 +41,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark: SparkSession,
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, docs, folder)).df
         assert kept.dtypes == docs.dtypes
-        assert {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()} == set(PLANTED.get(name, ()))
+        removed = {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()}
+        assert removed == set(PLANTED.get(name, ()))
         docs = kept
     expected = [(key, text, len(text), "extra") for key, text in SURVIVORS.items()]
     assert sorted(docs.select("doc_id", "text", "n_chars", "score").collect()) == expected

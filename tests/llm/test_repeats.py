@@ -38,7 +38,8 @@ def cut_by_brute_force(texts: dict[int, str], length: int) -> list[tuple]:
 
 def excerpts_of(texts: list[bytes], parsing: Parsing) -> tuple[list[bytes], np.ndarray]:
     numbers, starts, leads, counts, _ = parsing.phrases(*flat_bytes(pa.array(texts, pa.binary())))
-    return [texts[n][start : start + count + parsing.depth - 1] for n, start, count in zip(numbers, starts, counts)], leads
+    ends = starts + counts + parsing.depth - 1
+    return [texts[number][start:end] for number, start, end in zip(numbers, starts, ends)], leads
 
 
 @settings(deadline=None)
@@ -50,7 +51,8 @@ def test_the_parse_covers_every_position_and_is_prefix_free(texts: list[bytes],
     parsing = Parsing(depth)
     excerpts, leads = excerpts_of(texts, parsing)
     assert strings(excerpts) == strings(texts) and all(leads < parsing.max_gap)
-    suffixes = sorted({e[start : lead + parsing.width] for e, lead in zip(excerpts, leads) for start in range(lead + 1)})
+    phrases = [excerpt[: lead + parsing.width] for excerpt, lead in zip(excerpts, leads)]
+    suffixes = sorted({phrase[start:] for phrase in phrases for start in range(len(phrase) - parsing.width + 1)})
     assert not any(longer.startswith(shorter) for shorter, longer in zip(suffixes, suffixes[1:]))
 
 
@@ -81,8 +83,8 @@ def test_removal_equals_brute_force(either: SparkSession) -> None:
     periodic = ["a" * 100, "a" * 101, "a" * 900, "é😀" * 200, "\0" * 300]
     crowded = [prose(n, 8, "ab") + line + prose(-n, 8, "ab") for n in range(1, 60)]
     spliced = ["".join(passage[rng.randrange(600) :][: rng.randrange(60, 200)] for _ in range(4)) for _ in range(30)]
-    texts = [*at_the_limit, *across_documents, *periodic, *crowded, *spliced, *[passage] * 20, prose("long", 20_000) * 2]
-    rows = with_odd_rows(texts)
+    texts = [*at_the_limit, *across_documents, *periodic, *crowded, *spliced, *[passage] * 20]
+    rows = with_odd_rows([*texts, prose("long", 20_000) * 2])
     assert sorted(remove_repeats(documents(either, rows)).collect()) == cut_by_brute_force(by_id(rows), 100)
 
 

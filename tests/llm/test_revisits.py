@@ -1,4 +1,4 @@
-"""Revisit records on worked cases, and the as-of join against a search through all responses. The crawls are made up."""
+"""Revisit records on worked cases, and the as-of join against a plain search. The crawls are made up."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -33,7 +33,8 @@ def pairs(headers: str | None) -> list[tuple] | None:
 
 def response(name: str | None, path: str, at: int | None, headers: str | None = "ETag: 1", **odd: object) -> tuple:
     status, payload = odd.get("status", 200), odd.get("payload", str(name).encode())
-    return name, "response", None, odd.get("truncated"), f"http://a.test/{path}", moment(at), status, pairs(headers), payload
+    url = f"http://a.test/{path}"
+    return name, "response", None, odd.get("truncated"), url, moment(at), status, pairs(headers), payload
 
 
 def revisit(name: str | None, path: str | None, at: int | None, headers: str | None = "etag: 1") -> tuple:
@@ -91,7 +92,8 @@ def test_only_earlier_full_responses_count(either: SparkSession) -> None:
         ("all null", *[None] * 8),
     ]
     found = [(row.record_id, row.outcome, row.response_id) for row in resolved(either, records)]
-    assert found == [("a", "resolved", "tie 2"), ("b", "resolved", "same instant"), *((n, "no_response", None) for n in "cde")]
+    assert found[:2] == [("a", "resolved", "tie 2"), ("b", "resolved", "same instant")]
+    assert found[2:] == [(name, "no_response", None) for name in "cde"]
 
 
 def test_the_join_equals_a_search_through_all_responses(either: SparkSession) -> None:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import Row, SparkSession
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, evaluate, prose
 from tests.support import shared_data
 from vitalspark.llm import jobs
 from vitalspark.llm.secrets import SecretScanner, secret_scanner
@@ -25,13 +25,13 @@ def scanner(spark: SparkSession) -> SecretScanner:
 
 
 def findings(spark: SparkSession, scanner: SecretScanner, texts: list[str]) -> list[list[Row]]:
-    return [row[1] for row in sorted(documents(spark, enumerate(texts)).select("doc_id", scanner.findings("text")).collect())]
+    return evaluate(spark, scanner.findings("text"), texts)
 
 
 def plain_report(doc_id: int | None, text: str | None) -> tuple:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    spans = {kind: [m.span(1) for m in re.finditer(form, text or "") if len(m[1]) >= least] for kind, form, least in kinds}
+    spans = {kind: [m.span(1) for m in re.finditer(form, text or "") if len(m[1]) >= n] for kind, form, n in kinds}
     ordered = sorted(((kind, *span) for kind in spans for span in spans[kind]), key=lambda span: span[1])
     joined = ",".join(":".join(map(str, span)) for span in ordered)
     return doc_id, *map(len, spans.values()), hashlib.sha256(joined.encode()).hexdigest()
@@ -71,8 +71,8 @@ def test_words_digests_and_identifiers_are_no_secrets(spark: SparkSession, scann
 
 def test_redaction_replaces_values_and_leaves_the_rest(spark: SparkSession, scanner: SecretScanner) -> None:
     texts = [f'😀 token = "{DIGEST}" and {KEY}.', f"password:{KEY}.{DIGEST} end", *ODD_TEXTS]
-    redacted = sorted(documents(spark, enumerate(texts)).select("doc_id", scanner.redacted("text")).collect())
-    assert [row[1] for row in redacted] == ['😀 token = "[SECRET]" and [SECRET].', "password:[SECRET] end", *ODD_TEXTS]
+    redacted = evaluate(spark, scanner.redacted("text"), texts)
+    assert redacted == ['😀 token = "[SECRET]" and [SECRET].', "password:[SECRET] end", *ODD_TEXTS]
 
 
 def test_the_shared_prose_raises_no_false_alarm(spark: SparkSession) -> None:

@@ -18,7 +18,7 @@ LAYOUTS = {
     "semantic.test": """<!DOCTYPE html><html><head><title>{title}</title><script>x = "</p>"</script></head><body>
         <header><h1><a href="/">Site</a></h1></header><nav><ul><li><a href="/a">Home</a></ul></nav>
         <div class="cookie-notice">We use cookies.</div><main><article><header><h1>{title}</h1></header>
-        <div class="entry">{paragraphs}<div class="ad">{advert}</div></div><footer>Filed under {advert}</footer></article>
+        <div class="entry">{paragraphs}<div class="ad">{advert}</div></div><footer>See {advert}</footer></article>
         <section id="comments">{comments}</section><form><label>Mail</label><button>Send</button></form></main>
         <aside>{advert}</aside><footer>&copy; Site</footer></body></html>""",
     "nameless.test": """<body><div class="k1"><a href="/a">Home</a> <a href="/b">News</a></div>

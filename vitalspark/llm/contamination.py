@@ -64,7 +64,7 @@ def document_depth(partition: Column, item_partition: Column, threshold: float,
 
 
 def _sketch(text: Column, width: int, depth: Callable[[Column], Column]) -> Column:
-    """Two columns: the text's size partition, and the hashes of its sketch, as deep as ``depth`` says for that partition."""
+    """Two columns: the text's size partition, and the hashes of its sketch at that partition's ``depth``."""
 
     def cut(hashes: Column) -> Column:
         partition = size_partition(F.array_size(hashes))

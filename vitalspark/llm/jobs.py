@@ -107,7 +107,8 @@ def secret_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         return F.filter("findings", lambda found: found.kind.isin(*kinds))
 
     def joined(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.array_join(spans, ",")
 
     return scanned.select(
         "doc_id",

@@ -57,19 +57,20 @@ def read_rules(path: Path = RULES_FILE) -> list[Rule]:
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
     entries = [
-        rule._asdict() | {"pattern": f" ({rule.pattern})(?= )", "priority": priority} for priority, rule in enumerate(rules)
+        rule._asdict() | {"pattern": f" ({rule.pattern})(?= )", "priority": priority}
+        for priority, rule in enumerate(rules)
     ]
     return F.from_json(F.lit(json.dumps(entries)), RULES)
 
 
 def _matches(line: Column, rule: Column) -> Column:
-    """The word intervals that a rule matches. They are bracketed in the line, where no word has a bracket of its own."""
+    """The word intervals that a rule matches. They are bracketed in the line, where no word has a bracket."""
 
     def intervals(words: Column) -> Column:
-        firsts = F.array_compact(F.transform(words, lambda word, index: F.when(word.startswith("["), index)))
-        lasts = F.array_compact(F.transform(words, lambda word, index: F.when(word.endswith("]"), index)))
+        starts = F.array_compact(F.transform(words, lambda word, index: F.when(word.startswith("["), index)))
+        ends = F.array_compact(F.transform(words, lambda word, index: F.when(word.endswith("]"), index + 1)))
         about = [rule[name].alias(name) for name in ("priority", "label", "confidence")]
-        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"), *about))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end"), *about))
 
     return let(F.split(F.trim(F.regexp_replace(line, rule.pattern, F.lit(" [$1]"))), " "), intervals)
 

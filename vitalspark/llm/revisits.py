@@ -29,7 +29,7 @@ HOP_BY_HOP = [
     "transfer-encoding",
     "upgrade",
 ]
-OF_THE_PAYLOAD = ["content-digest", "content-encoding", "content-length", "content-md5", "content-range", "content-type"]
+OF_THE_PAYLOAD = [f"content-{name}" for name in ("digest", "encoding", "length", "md5", "range", "type")]
 
 URL = r"(?is)^(https?)://(?:[^/?#]*@)?(\[[^\]]+\]|[^/?#:]+)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
 TRACKING_PARAMETER = r"(?i)^(?:utm_\w+|gclid|fbclid|msclkid|jsessionid|phpsessid)="
@@ -137,7 +137,7 @@ def _latest_earlier(events: DataFrame) -> DataFrame:
     hours = hours.select("url", "hour", last_before(["url"], "hour").alias("carried"))
     moments = moments.withColumn("within", last_before(["url", "hour"], "warc_date")).where("n_rows > 0")
     moments = moments.join(hours.hint("merge"), ["url", "hour"])
-    return moments.select("url", "warc_date", "n_rows", F.coalesce("within", "carried").response_id.alias("response_id"))
+    return moments.selectExpr("url", "warc_date", "n_rows", "coalesce(within, carried).response_id AS response_id")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def _layouts(page: Page, template: Template) -> Iterator[tuple]:
 
 
 def _nest(pages: DataFrame, classes: DataFrame, hosts: Stored) -> DataFrame:
-    """The tokens of the classes that have one valid layout, with the share of pages whose article their element holds."""
+    """The tokens of the classes with one valid layout, and the share of pages whose article their element holds."""
     trial = classes.selectExpr("host", "class", "explode(tokens) AS token", "0D AS share", "false AS is_stock")
     layouts = _map_pages(_with_templates(pages, trial, hosts), ["host"], _layouts, LAYOUTS)
     layouts = store(layouts.groupBy(layouts.columns).count()).df
