@@ -1,6 +1,7 @@
 """Jobs whose result is an estimate: each is held to its error bound or its accuracy."""
 
 import math
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,7 @@ def mediation_paths(x: np.ndarray, m: np.ndarray, y: np.ndarray) -> tuple[float,
 def test_mediation_paths_are_exact_and_the_interval_fits_true_resampling(spark: SparkSession, empty: str) -> None:
     folder, rng = shared_data("sf0.01"), np.random.default_rng(0)
     found = sorted(analysis.trauma_mediation(spark, folder).collect())
-    assert [row[:2] for row in found] == [(task, measure) for task in ("AAP", "PUZZLE") for measure in ("meanhr", "rmssd")]
+    assert [row[:2] for row in found] == list(product(["AAP", "PUZZLE"], ["meanhr", "rmssd"]))
     for row in found:
         scores = defined("analysis_table", folder).query("trial == 1 and task == @row.task")
         scores = scores[["fac1", row.measure, "orienting"]]

@@ -130,7 +130,7 @@ def test_a_model_with_1500_labels_fits_the_mean_of_every_cell(spark: SparkSessio
     cells = [(f"{label:04d}", session) for label in range(1_500) for session in "AB"[: 1 + (label < 5)]]
     values = np.random.default_rng(0).normal(size=(len(cells), 3)) + [0, 1, 3]
     rows = [(*cell, person, float(y)) for cell, own in zip(cells, values) for person, y in enumerate(own)]
-    terms = [Term("{}", factors=("label",)), Term("{}", factors=("session",)), Term("{}{}", factors=("label", "session"))]
+    terms = [Term("{}" * len(factors), factors=factors) for factors in [("label",), ("session",), ("label", "session")]]
     fit = fit_mixed(spark.createDataFrame(rows, "label string, session string, id int, y double"), "y", terms, "id")
     found, means = dict(fit.coefficients().select("term", "estimate").collect()), dict(zip(cells, values.mean(axis=1)))
     assert len(found) == len(cells)
@@ -139,11 +139,12 @@ def test_a_model_with_1500_labels_fits_the_mean_of_every_cell(spark: SparkSessio
 
 
 def test_mediation_needs_five_rows_and_independent_terms(spark: SparkSession) -> None:
-    groups = {"few": (4, "id", "id % 3"), "flat": (9, "2", "id"), "twins": (9, "id", "3 * id"), "fine": (5, "id", "id % 3")}
-    for name, (n_rows, cause, mediator) in groups.items():
-        rows = spark.range(n_rows).selectExpr(f"'{name}' name", "id", f"{cause} / 1 a", f"{mediator} / 1 b")
-        fits = mediation(rows.withColumn("c", F.expr("a + 2 * b")), ["name"], "id", "a", "b", "c", resamples=50).collect()
-        assert [fit[1:7] for fit in fits] == [pytest.approx((5, 0.1, 2, 1, 0.2, 1.2))] * (name == "fine")
+    def fits(n_rows: int, cause: str, mediator: str) -> list[tuple]:
+        rows = spark.range(n_rows).selectExpr("id", f"{cause} / 1 AS a", f"{mediator} / 1 AS b", "a + 2 * b AS c")
+        return [fit[:6] for fit in mediation(rows, [], "id", "a", "b", "c", resamples=50).collect()]
+
+    assert fits(5, "id", "id % 3") == [pytest.approx((5, 0.1, 2, 1, 0.2, 1.2))]
+    assert fits(4, "id", "id % 3") == fits(9, "2", "id") == fits(9, "id", "3 * id") == []
 
 
 def test_a_fold_is_scored_without_its_own_labels(spark: SparkSession) -> None:

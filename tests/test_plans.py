@@ -53,8 +53,8 @@ def test_the_reports_are_read_once_for_summary_and_problems(
 ) -> None:
     (lines,), n_read = read_inputs(spark, awkward, ["hrv_reports"]), spark.sparkContext.accumulator(0)
     counted = lines.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), lines.schema)
-    read_input = reports.read_input
-    monkeypatch.setattr(reports, "read_input", lambda *source: counted if "hrv_reports" in source else read_input(*source))
+    read = reports.read_input
+    monkeypatch.setattr(reports, "read_input", lambda *source: counted if "hrv_reports" in source else read(*source))
     reports.hrv_from_reports(spark, awkward).collect()
     assert n_read.value == lines.count()
 

@@ -48,18 +48,19 @@ def report(segment: str, *lines: tuple[str | None, float | None], **metrics: flo
 
 def test_clock_ratios_stretch_puzzle_markers_only(spark: SparkSession, study_of: Tables) -> None:
     lengths = [("2S", "10:00", "0:00"), (" 2S", "10:00", "08:00"), ("2S", "9:00", "9:00"), ("3S", "61:00", "1:00")]
+    coded = [("2S", "0:0:10"), ("2S", "0:0:30"), ("3S", "0:1:0")]
     folder = study_of(
         duration_sheet=[(row_no, *row) for row_no, row in enumerate(lengths)],
         aap_sheet=[(1, "2S", "aap", "00:00:10", "a start", None)],
-        puzzle_sheet=[(n, who, "puzzle", time, "b start", None) for n, who, time in [(1, "2S", "0:0:10"), (2, "3S", "0:1:0")]],
+        puzzle_sheet=[(row_no, who, "puzzle", time, "b start", None) for row_no, (who, time) in enumerate(coded)],
     )
     assert_rows(markers.clock_ratios(spark, folder), [("2S", 600, 480, 1.25)])
     times = markers.clean_markers(spark, folder).select("id", "session", "time")
-    assert_rows(times, [("2S", "AAP", 10), ("2S", "PUZZLE", 12), ("3S", "PUZZLE", 60)])
+    assert_rows(times, [("2S", "AAP", 10), ("2S", "PUZZLE", 12), ("2S", "PUZZLE", 38), ("3S", "PUZZLE", 60)])
 
 
 def test_a_task_runs_to_the_next_marker_of_any_kind(spark: SparkSession, study_of: Tables) -> None:
-    timeline = events((2, "a start"), (7, "a end"), (20, "c start"), (9, "b start"), (None, "b end"), (9, "Interruption"))
+    timeline = events((2, "a start"), (7, "a end"), (20, "c start"), (9, "b start"), (None, "b end"), (9, "Pause"))
     tasks = markers.task_intervals(spark, study_of(task_markers=timeline)).drop("id", "session")
     assert_rows(tasks, [(1, "a", 2, 7, 5, True), (3, "c", 20, None, None, False), (4, "b", 9, 9, 0, False)])
 
@@ -94,19 +95,19 @@ def test_skin_rises_by_task_and_by_condition(either: SparkSession, study_of: Tab
     assert_rows(skin.scr_aggregated(either, folder, SLOW).drop("id", "session"), by_condition)
 
 
-def test_single_responses_end_at_a_null_or_a_plateau_but_not_at_a_marker(either: SparkSession, study_of: Tables) -> None:
+def test_single_responses_end_at_nulls_and_plateaus_but_not_markers(either: SparkSession, study_of: Tables) -> None:
     samples = conductance(1, 2, 2, 2.005, None, 3, 3.5, 3.5, *range(4, 60), 0, 1)
     folder = study_of(skin_samples=samples, task_markers=events((2, "a start"), (9, "a end")))
-    outside = None, None, None
-    expected = [(0, 0, 1, 1, *outside), (5, 5, 1, 0.5, 1, "a", 3), (7, 7, 56, 55.5, 1, "a", 5), (64, 64, 1, 1, *outside)]
+    outside, in_task = (None, None, None), [(5, 5, 1, 0.5, 1, "a", 3), (7, 7, 56, 55.5, 1, "a", 5)]
+    expected = [(0, 0, 1, 1, *outside), *in_task, (64, 64, 1, 1, *outside)]
     assert_rows(skin.detect_skin_responses(either, folder, SLOW).drop("id", "session"), expected)
 
 
 def test_agreement_of_computed_and_reported_metrics(spark: SparkSession, study_of: Tables) -> None:
     # Computed RMSSD of 10, 20, 30 and 40 at 60 beats a minute.
     name = "IBI_artifactCorrected_ibi_1S_AAP_{}.txt.csv"
-    corrected = [(name.format(marker), seq, 1000 + marker * (10 * seq - 5)) for marker in (1, 2, 3, 4) for seq in (0, 1)]
-    reported = [line for marker, rmssd in [(2, 21), (3, 28), (4, 35)] for line in report(f"1S_AAP_{marker}", rmssd=rmssd)]
+    corrected = [(name.format(n), seq, 1000 + n * (10 * seq - 5)) for n in (1, 2, 3, 4) for seq in (0, 1)]
+    reported = [line for n, rmssd in [(2, 21), (3, 28), (4, 35)] for line in report(f"1S_AAP_{n}", rmssd=rmssd)]
     folder = study_of(corrected_beats=corrected, hrv_reports=reported + report("2S_AAP_1", rmssd=9, meanhr=70))
     expected = [("AAP", "meanhr", 0, 4, 1, None, None, None, None), ("AAP", "rmssd", 3, 1, 1, 2, 3, 5, 1)]
     assert_rows(reports.route_agreement(spark, folder, SLOW), expected)
@@ -138,7 +139,8 @@ def test_every_metric_of_a_report_is_kept(spark: SparkSession, study_of: Tables)
     lines = report("1S_AAP_1", *odd, RMSSD=20) * 2 + report("1S_AAP_2", rmssd=30) + report("1S_AAP_3", sdnn=5)
     folder = study_of(hrv_reports=lines, task_markers=events((0, "a start")))
     first = [(1, "a", *metric) for metric in [("hf_percent", 30), ("id", 4), ("nn", None), ("rmssd", 20)]]
-    assert_rows(reports.hrv_all_metrics(spark, folder, STUDY, folder).drop("id", "session"), [*first, (2, None, "rmssd", 30)])
+    metrics = reports.hrv_all_metrics(spark, folder, output_dir=folder)
+    assert_rows(metrics.drop("id", "session"), [*first, (2, None, "rmssd", 30)])
     wide = read_csv_table(spark, Results(spark, folder).latest("all_metrics_wide").path)
     assert wide.columns[4:] == ["hf_percent", "id_", "nn", "rmssd"]
     assert_rows(wide.drop("id", "session"), [(1, "a", 30, 4, None, 20), (2, None, None, None, None, 30)])
@@ -147,8 +149,8 @@ def test_every_metric_of_a_report_is_kept(spark: SparkSession, study_of: Tables)
 def test_the_profile_follows_the_order_of_the_start_markers(spark: SparkSession, study_of: Tables) -> None:
     timeline = events((None, "z start"), (0, "once start"), (0, "a start"), (0, "Pause"))
     timeline += events((0, "a start"), (0, "z start"), (0, "Pause"), person="2S") + events((0, "a start"), session=None)
-    rmssd = {"1S_AAP_1": 10, "1S_AAP_2": 1, "1S_AAP_3": 20, "1S_AAP_4": 1, "2S_AAP_1": 40, "2S_AAP_2": 14, "2S_AAP_3": 1}
-    lines = [line for segment, value in rmssd.items() for line in report(segment, rmssd=value)]
+    segments = zip(timeline, [10, 1, 20, 1, 40, 14, 1])
+    lines = [line for event, rmssd in segments for line in report("{}_{}_{}".format(*event), rmssd=rmssd)]
     profile = reports.hrv_protocol_profile(spark, study_of(hrv_reports=lines, task_markers=timeline))
     found = [row[2:8] for row in profile.collect() if row.measure == "rmssd"]
     assert found == [pytest.approx(("z", 1, 1, 2, 12, 2)), pytest.approx(("a", 3, 2, 2, 30, 10))]
