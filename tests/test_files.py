@@ -173,7 +173,7 @@ def test_a_writing_task_that_dies_and_runs_again_doubles_nothing(
 
 def test_no_key_can_place_a_file_outside_its_folder(spark: SparkSession, tmp_path: Path) -> None:
     rows = spark.createDataFrame([("../x", 0, "1"), ("a/b", 0, "2")], "name string, block long, text string")
-    sinks.write_series_files(rows, str(tmp_path / "series"), F.col("name"), ["text"], position="block")
+    sinks.write_series_files(rows.withColumnRenamed("block", "seq"), str(tmp_path / "series"), F.col("name"), ["text"])
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["..%2Fx", "a%2Fb", "series"]
     with pytest.raises(PythonException, match="does not name a file inside"):
         sinks.write_text_blocks(rows, str(tmp_path / "blocks"))
