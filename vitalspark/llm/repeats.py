@@ -14,11 +14,14 @@ from vitalspark.llm.batches import Columns, binary_column, flat_bytes, list_colu
 from vitalspark.llm.expressions import or_empty
 from vitalspark.llm.phrases import Parsing, SuffixOrder
 from vitalspark.llm.tables import Stored, join_groups, one_row_per_id, store
-from vitalspark.runtime import CHUNK_ROWS, GROUP_ROWS, row_limit, spread
+from vitalspark.operators.groups import flag_matches
+from vitalspark.runtime import CHUNK_ROWS, GROUP_ROWS, row_limit, shuffle_partitions, spread
 
 PARSE = "doc_id long, start int, lead byte, n_positions byte, trigger long"
 FIRST_OCCURRENCES = "doc_id long, start int, fresh long"
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+# Shards are dealt to tasks by a hash, which only comes out even if each task gets several.
+SHARDS_PER_TASK = 6
 
 
 def _parse(docs: DataFrame, parsing: Parsing) -> DataFrame:
@@ -47,7 +50,7 @@ def _order_in_shards(excerpts: DataFrame, n_excerpts: int, parsing: Parsing) ->
         fresh = order.first_occurrences()
         return shard.select(["doc_id", "start"]).append_column("fresh", pa.array(fresh)).filter(fresh != 0)
 
-    n_shards = 4 * n_excerpts // row_limit(excerpts, GROUP_ROWS) + 1
+    n_shards = SHARDS_PER_TASK * max(n_excerpts // row_limit(excerpts, GROUP_ROWS), shuffle_partitions(excerpts))
     dealt = excerpts.select(F.pmod("trigger", F.lit(n_shards)).alias("shard"), "doc_id", "start", "lead", "excerpt")
     return spread(dealt, "shard").groupBy("shard").applyInArrow(order_shard, FIRST_OCCURRENCES)
 
@@ -62,23 +65,20 @@ def _order_by_position(excerpts: DataFrame, depth: int) -> DataFrame:
     return _earliest(strings, "string").select("doc_id", "start", F.lit(1).cast("long").alias("fresh"))
 
 
-def _first_occurrences(excerpts: Stored, triggers: Stored, parsing: Parsing) -> DataFrame:
+def _first_occurrences(excerpts: Stored, parsing: Parsing) -> DataFrame:
     """Rows whose bits say which positions from ``start`` on begin a string that has not occurred before."""
-    limit = row_limit(excerpts.df, CHUNK_ROWS)
-    frequent = store(triggers.df.where(F.col("n_rows") > limit))
-    if not frequent.size:
-        return _order_in_shards(excerpts.df, excerpts.size, parsing)
-
-    def split(rows: DataFrame, listed: Stored) -> tuple[DataFrame, DataFrame]:
-        flagged = join_groups(rows, listed, ["trigger"], spread_by="doc_id", how="left")
-        return flagged.where("n_rows IS NULL").drop("n_rows"), flagged.where("n_rows IS NOT NULL").drop("n_rows")
+    trigger = F.xxhash64(F.substring("excerpt", F.col("lead") + 1, parsing.width))
+    rare = excerpts.df.where("NOT is_frequent").drop("is_frequent").withColumn("trigger", trigger)
 
     # Most frequent triggers lie inside a passage with many copies, and shrink to one excerpt before any shuffle.
-    rare, common = split(excerpts.df, frequent)
-    distinct = store(_earliest(common, "trigger", "lead", "excerpt")).df
-    collapsed, crowded = split(distinct, _triggers_above(distinct, limit))
-    in_shards = _order_in_shards(rare.unionByName(collapsed), excerpts.size, parsing)
-    return in_shards.unionByName(_order_by_position(crowded, parsing.depth))
+    distinct = store(_earliest(excerpts.df.where("is_frequent"), "lead", "excerpt").withColumn("trigger", trigger)).df
+    crowded = _triggers_above(distinct, row_limit(distinct, CHUNK_ROWS))
+    if not crowded.size:
+        return _order_in_shards(rare.unionByName(distinct), excerpts.size, parsing)
+    distinct = flag_matches(distinct, crowded.df.select("trigger"), "is_crowded")
+    by_position = store(_order_by_position(distinct.where("is_crowded"), parsing.depth)).df
+    others = rare.unionByName(distinct.where("NOT is_crowded").drop("is_crowded"))
+    return _order_in_shards(others, excerpts.size, parsing).unionByName(by_position)
 
 
 def _repeat_starts(offsets: np.ndarray, phrases: pa.Array, firsts: pa.Array) -> np.ndarray:
@@ -136,10 +136,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     parse = _parse(docs, parsing)
     triggers = _triggers_above(parse, 1)
     shared = join_groups(parse, triggers, ["trigger"], spread_by="doc_id")
-    phrases = _per_document(shared, "phrases", "start", "lead", "n_positions", "trigger")
+    shared = shared.withColumn("is_frequent", F.col("n_rows") > row_limit(docs, CHUNK_ROWS) // 8)
+    phrases = _per_document(shared, "phrases", "start", "lead", "n_positions", "is_frequent")
 
     excerpt = F.substring("text", F.col("start") + 1, F.col("n_positions") + (min_bytes - 1)).alias("excerpt")
     excerpts = docs.join(phrases, "doc_id").select("doc_id", "text", F.inline("phrases"))
-    excerpts = store(excerpts.select("doc_id", "start", "lead", "trigger", excerpt))
-    firsts = _per_document(_first_occurrences(excerpts, triggers, parsing), "firsts", "start", "fresh")
+    excerpts = store(excerpts.select("doc_id", "start", "lead", "is_frequent", excerpt))
+    firsts = _per_document(_first_occurrences(excerpts, parsing), "firsts", "start", "fresh")
     return _cut(docs.join(phrases, "doc_id", "left").join(firsts, "doc_id", "left"), min_bytes)
