@@ -10,6 +10,7 @@ Everything here is a built-in Spark function.
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +23,28 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 PARTITION_RATIO = 1.25
 
 
-def _windows(text: Column, width: int, summarize: Callable[[Column], Column]) -> Column:
-    """The distinct summaries of every run of ``width`` words, or of all the words if there are fewer."""
+def _windows(text: Column, width: int, summarize: Callable[..., Column]) -> Column:
+    """The distinct summaries of every run of ``width`` words. If there are fewer, nulls fill the one run."""
 
     def slide(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, lambda start: summarize(F.slice(words, start, width))))
+        # The words are picked one by one, because a slice within a lambda copies the whole array.
+        def window(start: Column) -> Column:
+            return summarize(*(F.get(words, start + shift) for shift in range(width)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(starts, window))
 
     return F.array_distinct(let(matches_of(F.lower(or_empty(text)), WORD), slide))
 
 
 def shingles(text: Column, width: int) -> Column:
     """A text's distinct shingles, regardless of case and punctuation. Null without words."""
-    return _windows(text, width, lambda words: F.array_join(words, " "))
+    return _windows(text, width, partial(F.concat_ws, " "))
 
 
 def ascending_hashes(text: Column, width: int) -> Column:
     """The hashes of ``shingles``, smallest first, so that the first k are the bottom-k sketch."""
-    return F.sort_array(_windows(text, width, lambda words: F.xxhash64(F.array_join(words, " "))))
+    return F.sort_array(_windows(text, width, lambda *words: F.xxhash64(F.concat_ws(" ", *words))))
 
 
 def size_partition(size: Column) -> Column:
