@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_study import write_tables
-from vitalspark.jobs import analysis, beats, markers, reports, skin
+from vitalspark.jobs import analysis, beats, markers, reports, segments, skin
 from vitalspark.sources.files import read_csv_table
 from vitalspark.sources.results import Results
 from vitalspark.study import SCORES, STUDY
@@ -154,3 +154,30 @@ def test_the_profile_follows_the_order_of_the_start_markers(spark: SparkSession,
     profile = reports.hrv_protocol_profile(spark, study_of(hrv_reports=lines, task_markers=timeline))
     found = [row[2:8] for row in profile.collect() if row.measure == "rmssd"]
     assert found == [pytest.approx(("z", 1, 1, 2, 12, 2)), pytest.approx(("a", 3, 2, 2, 30, 10))]
+
+
+def test_a_partner_who_follows_two_seconds_later_peaks_at_that_lag(either: SparkSession, study_of: Tables) -> None:
+    # Each pair of beats lasts two seconds, so there is one beat in every second.
+    rhythm = [1000 + sign * swing for swing in np.random.default_rng(0).integers(-200, 200, 40) for sign in (1, -1)]
+    partner = [("1M", *beat[1:]) for beat in intervals(1000, 1000, *rhythm)]
+    found = beats.pair_synchrony(either, study_of(beat_intervals=intervals(*rhythm) + partner))
+    assert found.count() == 11
+    assert_rows(found.where("r > 0.6"), [("1", "AAP", 2, 80, 1)])
+
+
+def test_onset_curves_count_each_participant_once(spark: SparkSession, study_of: Tables) -> None:
+    # One person does the task twice and rises by 1 and 3, the other rises by 6 and then by 7.
+    samples = conductance(5, 6, 20, 23) + [("2S", *sample[1:]) for sample in conductance(1, 7, 8, 99)]
+    timeline = events((0, "a start"), (2, "a start")) + events((0, "a start"), person="2S")
+    curves = skin.skin_onset_curves(spark, study_of(skin_samples=samples, task_markers=timeline), SLOW, 3.0, 1.0)
+    assert_rows(curves.drop("session", "marker_name"), [(0, 2, 0, 0), (1, 2, 4, 2), (2, 1, 7, None)])
+
+
+def test_nonlinear_metrics_tell_jitter_from_noise_and_drift(spark: SparkSession, study_of: Tables) -> None:
+    noise, name = np.random.default_rng(0).normal(0, 20, 3_000), "IBI_artifactCorrected_ibi_1S_AAP_{}.txt.csv"
+    rhythms = [[800, 900] * 40 + [800], 800 + noise, 800 + noise.cumsum() / 10, [800.1] * 40]
+    rows = [(name.format(n), seq, ibi) for n, rhythm in enumerate(rhythms, start=1) for seq, ibi in enumerate(rhythm)]
+    jitter, white, drifting, flat = sorted(segments.hrv_nonlinear(spark, study_of(corrected_beats=rows)).collect())
+    assert jitter[3:7] == pytest.approx((80, 100, 100 * math.sqrt(40 / 79), 0)) and jitter.alpha1 < 0.2
+    assert (white.sd1, white.sd2, white.alpha1, drifting.alpha1) == pytest.approx((20, 20, 0.58, 1.5), rel=0.05)
+    assert flat[3:] == (39, 0, 0, 0, None)

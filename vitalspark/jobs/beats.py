@@ -92,6 +92,14 @@ def hrv_reactivity(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
     return beats.heart_reactivity(beats.hrv_summary(*_inputs(spark, data_dir), study))
 
 
+def pair_synchrony(spark: SparkSession, data_dir: str, max_lag_s: int = 5) -> DataFrame:
+    """Correlate the second-by-second heart rates of each pair at several lags, to see who follows whom.
+
+    At a positive ``lag_s`` the partner's rate is taken that much later than the subject's.
+    """
+    return beats.pair_synchrony(read_input(spark, data_dir, "beat_intervals"), max_lag_s)
+
+
 def approx_ibi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cohort's normal ranges: sketched percentiles of all beat intervals per session and task."""
     ranges = approx_percentiles(_task_beats(spark, data_dir), ["session", "marker_name"], "ibi", RANGE_PERCENTS)

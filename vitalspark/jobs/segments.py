@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.operators import heartbeats
+from vitalspark.operators.fluctuations import nonlinear_metrics
 from vitalspark.plans import reports
 from vitalspark.plans.beats import SegmentWork
 from vitalspark.plans.corrected import corrected_segments, corrected_summary, per_corrected_segment
@@ -51,6 +52,14 @@ def hrv_time_domain(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
     return _per_segment(spark, data_dir, study, heartbeats.time_domain)
 
 
+def hrv_nonlinear(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Give the Poincaré widths, pNN50 and short-term fractal exponent of every repaired segment.
+
+    They tell apart rhythms of equal RMSSD: beat-to-beat jitter from slow swings, and noise from regulation.
+    """
+    return _per_segment(spark, data_dir, study, nonlinear_metrics)
+
+
 def resample_beats(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Interpolate each repaired segment's intervals onto the even grid that spectral analysis needs."""
     return _per_segment(spark, data_dir, study, partial(heartbeats.resample_intervals, hz=study.spectrum.hz))

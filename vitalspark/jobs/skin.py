@@ -64,6 +64,13 @@ def detect_skin_responses(spark: SparkSession, data_dir: str, study: Study = STU
     return skin.single_responses(*_inputs(spark, data_dir, study), study.min_response)
 
 
+def skin_onset_curves(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, window_s: float = 10.0, step_s: float = 0.25
+) -> DataFrame:
+    """Trace the cohort's average course of conductance from the start of each task, to see when it responds."""
+    return skin.onset_curves(*_inputs(spark, data_dir, study), window_s, step_s)
+
+
 def scr_increase(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Measure arousal in each task as the mean rise of conductance per sample, falls counting as zero."""
     return skin.task_increases(*_inputs(spark, data_dir, study)).drop("first_seq")

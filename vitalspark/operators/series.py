@@ -185,15 +185,19 @@ class Series:
 
 
 def per_series(
-    df: DataFrame, series: Series, work: Callable[[DataFrame, Series], DataFrame], sizes: DataFrame | None = None
+    df: DataFrame,
+    series: Series,
+    work: Callable[[DataFrame, Series], DataFrame],
+    max_rows: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``work(rows, series)`` in the cheapest layout that is safe for each series.
 
     Series that fit in a task go through plain windows. The few that do not are sorted across the
     cluster and cut into chunks of equal size, whatever the type and spread of their order columns.
-    ``sizes`` is as in ``split_by_size``.
+    ``max_rows`` and ``sizes`` are as in ``split_by_size``.
     """
-    short, long = split_by_size(df, series.keys, sizes=sizes)
+    short, long = split_by_size(df, series.keys, max_rows, sizes)
     result = work(short, replace(series, whole=True))
     if long is None:
         return result

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import floor_div
+from vitalspark.functions.numbers import floor_div, heart_rate, pearson
+from vitalspark.functions.text import pair_number
 from vitalspark.operators import heartbeats
 from vitalspark.operators.asof import label_as_of, label_by_exact_second
 from vitalspark.operators.differences import baseline_reactivity
@@ -102,6 +103,21 @@ def heart_reactivity(summary: DataFrame) -> DataFrame:
     )
 
 
+def pair_synchrony(beats: DataFrame, max_lag_s: int) -> DataFrame:
+    """Per pair, session and lag: the ``n_seconds`` in which both have a plausible beat, and their rates' ``r``."""
+    plausible = clocked_beats(beats).where(F.col("ibi").between(*heartbeats.PLAUSIBLE_IBI_MS))
+    seconds = materialize_large(plausible.groupBy(*RECORDING, "time").agg(heart_rate(F.avg("ibi")).alias("rate")))
+
+    def of_role(role: str) -> DataFrame:
+        own = seconds.where(F.col("id").rlike(rf"^[0-9]+{role}\z"))
+        return own.select(pair_number("id").alias("pair"), "session", "time", F.col("rate").alias(role))
+
+    lagged = of_role("S").withColumn("lag_s", F.explode(F.sequence(F.lit(-max_lag_s), F.lit(max_lag_s))))
+    lagged = lagged.withColumn("time", F.col("time") + F.col("lag_s"))
+    both = lagged.join(of_role("M").hint("merge"), ["pair", "session", "time"])
+    return both.groupBy("pair", "session", "lag_s").agg(F.count("*").alias("n_seconds"), pearson("S", "M").alias("r"))
+
+
 def per_task_segment(segments: DataFrame, work: SegmentWork) -> DataFrame:
     """Run ``work`` along every segment of ``task_beats``."""
     return per_series(materialize_large(segments.drop(CHUNK, "time")), NAMED_SEGMENTS, work)

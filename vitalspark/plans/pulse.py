@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.numbers import floor_div, round_seconds
 from vitalspark.operators.drift import detrend_then_downsample, downsample_then_detrend, wave_frames
 from vitalspark.operators.groups import attach
-from vitalspark.operators.heartbeats import rmssd_and_heart_rate
+from vitalspark.operators.heartbeats import PLAUSIBLE_IBI_MS, rmssd_and_heart_rate
 from vitalspark.operators.peaks import TOLERANCE, detect_peaks, peak_intervals
 from vitalspark.operators.ranks import quantiles
 from vitalspark.operators.rates import Rates
@@ -21,8 +21,6 @@ from vitalspark.study import RECORDING, RECORDINGS, Study
 THRESHOLD_SHARES = (0.4, 0.5, 0.3, 0.6, 0.2)
 # Any stretch of this length holds a beat, so its maximum is a beat's height unless the sensor moved.
 AMPLITUDE_WINDOW_S = 2
-# Intervals that a heart can produce: 200 down to 30 beats a minute.
-PLAUSIBLE_IBI_MS = (300, 2_000)
 # An interval, or a height, outside these multiples of the recording's typical one deserves a look.
 USUAL_IBI = (0.7, 1.5)
 USUAL_HEIGHT = (0.5, 2.0)

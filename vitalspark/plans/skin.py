@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators.asof import label_as_of
 from vitalspark.operators.differences import baseline_reactivity, mean_of_steps, rises, rising_stretches
-from vitalspark.operators.groups import attach, split_by_size
+from vitalspark.operators.groups import attach, named, split_by_size
 from vitalspark.operators.ranks import descending, distinct_levels, number_rows
 from vitalspark.operators.rates import Rates, downsample
 from vitalspark.operators.series import Series, per_series
 from vitalspark.operators.standardize import zscore, zscore_over
 from vitalspark.plans.markers import closes_task, task_events
 from vitalspark.runtime import materialize, materialize_large
-from vitalspark.study import BASELINE, NAMED_SEGMENTS, RECORDING, RECORDINGS, Condition, Study
+from vitalspark.study import BASELINE, NAMED_SEGMENT, NAMED_SEGMENTS, RECORDING, RECORDINGS, Condition, Study
 
 TASK = (*RECORDING, "marker_name")
 SUMMARY_COLUMNS = (*TASK, "scr_increase", "scr_reactivity", "scr_increase_std", "order_scr_increase")
@@ -37,21 +37,41 @@ def task_samples(reduced: DataFrame, markers: DataFrame) -> DataFrame:
     return label_as_of(reduced, events, RECORDINGS, "marker", dense=True).where("in_task").drop("in_task")
 
 
+def _with_latency(rows: DataFrame, markers: DataFrame, dense: bool = False) -> DataFrame:
+    """All rows with the marker in force, the ``latency_s`` since it, and whether they lie ``in_task``."""
+    events = task_events(markers, ~closes_task()).withColumn("_began", F.col("time"))
+    return label_as_of(rows, events, RECORDINGS, "marker", dense).withColumn("latency_s", F.expr("time - _began"))
+
+
+def onset_curves(reduced: DataFrame, markers: DataFrame, window_s: float, step_s: float) -> DataFrame:
+    """Per session, task and step of time: the mean change since the task's first step, each participant counting once.
+
+    A curve ends with its task or after ``window_s``. An occurrence without a value in its first step is left out.
+    """
+    early = _with_latency(reduced, markers, dense=True).where(F.col("in_task") & (F.col("latency_s") < window_s))
+    offset = (F.floor(F.col("latency_s") / step_s) * step_s).alias("offset_s")
+    steps = early.groupBy(*NAMED_SEGMENT, offset).agg(F.avg("value").alias("level"))
+    first = F.max(F.when(F.col("offset_s") == 0, F.col("level"))).over(Window.partitionBy(*NAMED_SEGMENT))
+    changes = steps.withColumn("change", F.col("level") - first).where(F.isnotnull("change"))
+    people = changes.groupBy(*TASK, "offset_s").agg(F.avg("change").alias("change"))
+    return people.groupBy("session", "marker_name", "offset_s").agg(
+        *named(n_ids=F.count("*"), mean_change=F.avg("change"), se=F.stddev_samp("change") / F.sqrt(F.count("*")))
+    )
+
+
 def single_responses(reduced: DataFrame, markers: DataFrame, min_amplitude: float) -> DataFrame:
     """The unbroken rises of at least ``min_amplitude``, each with the task that it began in and its latency there."""
     responses = rising_stretches(reduced, RECORDINGS, "value").selectExpr(
         *RECORDING, "onset.seq", "onset.time", "time - onset.time AS rise_s", "value - onset.value AS amplitude"
     )
     responses = materialize_large(responses.where(F.col("amplitude") >= min_amplitude))
-    events = task_events(markers, ~closes_task()).withColumn("_began", F.col("time"))
-    task = {"marker": F.col("marker"), "marker_name": F.col("marker_name"), "latency_s": F.expr("time - _began")}
-    return label_as_of(responses, events, RECORDINGS, "marker").select(
+    return _with_latency(responses, markers).select(
         *RECORDING,
         F.col("seq").alias("onset_seq"),
         F.col("time").alias("onset_time"),
         "rise_s",
         "amplitude",
-        *(F.when(F.col("in_task"), value).alias(name) for name, value in task.items()),
+        *(F.when(F.col("in_task"), F.col(name)).alias(name) for name in ("marker", "marker_name", "latency_s")),
     )
 
 
