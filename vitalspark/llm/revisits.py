@@ -4,11 +4,13 @@ A revisit is joined to the latest earlier full response for its canonical URL. I
 response's payload, and its headers as a cache would update them (RFC 9111, sections 3.2 and 4.3.4).
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.expressions import let
 from vitalspark.llm.tables import join_groups, one_row_per_id, salted_join, store
+from vitalspark.operators.series import Series, last_known, per_series
+from vitalspark.runtime import CHUNK_ROWS, row_limit
 
 RECORDS = (
     "record_id string, warc_type string, profile string, truncated string, target_uri string, warc_date timestamp, "
@@ -119,25 +121,19 @@ def validators_agree(stored: Column, fresh: Column) -> Column:
 def _latest_earlier(events: DataFrame) -> DataFrame:
     """For each url and warc_date that has ``n_rows`` revisits, the id of the last full response before it.
 
-    Records of one instant are merged first. A URL's history is then sorted hour by hour, and only one row per hour is
-    passed on, so no task holds all records of a URL.
+    Records of one instant are merged first. A long history is sorted across the cluster and scanned in chunks, so no
+    task holds all records of a URL, however they are spread over time.
     """
+
+    def look_back(moments: DataFrame, history: Series) -> DataFrame:
+        return history.scan(moments, response_id=last_known("response_id", inclusive=False))
+
     moments = events.groupBy("url", "warc_date").agg(
         F.max(F.when(~F.col("is_revisit"), F.col("record_id"))).alias("response_id"),
         F.count_if("is_revisit").alias("n_rows"),
     )
-    response = F.when(F.isnotnull("response_id"), F.struct("warc_date", "response_id"))
-    moments = store(moments).df.withColumns({"hour": F.date_trunc("hour", "warc_date"), "response": response})
-
-    def last_before(keys: list[str], order: str) -> Column:
-        before = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("response", ignorenulls=True).over(before)
-
-    hours = moments.groupBy("url", "hour").agg(F.max("response").alias("response"))
-    hours = hours.select("url", "hour", last_before(["url"], "hour").alias("carried"))
-    moments = moments.withColumn("within", last_before(["url", "hour"], "warc_date")).where("n_rows > 0")
-    moments = moments.join(hours.hint("merge"), ["url", "hour"])
-    return moments.selectExpr("url", "warc_date", "n_rows", "coalesce(within, carried).response_id AS response_id")
+    histories = Series(("url",), ("warc_date",), null_keys=False)
+    return per_series(store(moments).df, histories, look_back, row_limit(events, CHUNK_ROWS)).where("n_rows > 0")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -161,7 +157,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     events = store(events).df
 
-    moments = store(_latest_earlier(events.dropna(subset=["url", "warc_date"])))
+    # A long URL counts as many rows against the broadcast limit.
+    moments = store(_latest_earlier(events.dropna(subset=["url", "warc_date"])), F.expr("sum(1 + length(url) DIV 32)"))
     revisits = join_groups(events.where("is_revisit"), moments, ["url", "warc_date"], spread_by="record_id", how="left")
 
     # Only the payloads that are asked for enter a shuffle.
