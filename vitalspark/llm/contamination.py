@@ -21,6 +21,7 @@ from vitalspark.llm.tables import Stored, one_row_per_id, store
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The largest set of a size partition is so many times as large as the smallest.
 PARTITION_RATIO = 1.25
+SALTS = 32
 
 
 def _windows(text: Column, width: int, summarize: Callable[..., Column]) -> Column:
@@ -78,8 +79,12 @@ def _sketch(text: Column, width: int, depth: Callable[[Column], Column]) -> Colu
     return F.inline(F.transform(F.array(ascending_hashes(text, width)), cut))
 
 
-def _as_index(table: Stored, max_broadcast: int) -> DataFrame:
-    return table.df.hint("broadcast" if table.size <= max_broadcast else "merge")
+def _probe(entries: DataFrame, index: Stored, key: str, max_broadcast: int) -> DataFrame:
+    """Join the documents' entries to an index of the items. If that is too large to broadcast, the join is salted."""
+    if index.size <= max_broadcast:
+        return entries.join(F.broadcast(index.df), key)
+    copies = index.df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return entries.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(copies.hint("merge"), [key, "salt"])
 
 
 def find_contamination(
@@ -113,7 +118,7 @@ def find_contamination(
 
     sketches = docs.select("doc_id", _sketch(text, shingle_words, depth))
     sketches = sketches.select("doc_id", "partition", F.posexplode("hashes").alias("rank", "hash"))
-    hits = sketches.join(_as_index(index, max_broadcast), "hash")
+    hits = _probe(sketches, index, "hash", max_broadcast)
     hits = hits.where(F.col("rank") < depth(F.col("partition"), F.col("item_partition")))
     candidates = store(hits.select("doc_id", "item").distinct())
 
@@ -122,7 +127,7 @@ def find_contamination(
     wanted = store(wanted.select("item", "item_id", n_item_shingles, F.explode("shingles").alias("shingle")))
     suspects = docs.join(candidates.hinted(), "doc_id", "semi")
     shared = suspects.select("doc_id", F.explode(shingles(text, shingle_words)).alias("shingle"))
-    shared = shared.join(_as_index(wanted, max_broadcast // shingle_words), "shingle")
+    shared = _probe(shared, wanted, "shingle", max_broadcast // shingle_words)
     counts = shared.groupBy("doc_id", "item", "item_id", "n_item_shingles").agg(F.count("*").alias("n_shared"))
     containment = F.col("n_shared") / F.col("n_item_shingles")
     verified = counts.join(candidates.hinted(), ["doc_id", "item"], "semi").where(containment >= threshold)
