@@ -26,6 +26,7 @@ LAYOUTS = {
         <p>Thanks for reading, and tell your friends.</p></div><div class="y">{comments}</div><div>{advert}</div>""",
     "tables.test": """<table><tr><td><a href="/a">Home</a><br><a href="/b">News</a><td><h1>{title}</h1>
         {paragraphs}<td><p>{about}</p><p>{advert}</p></table>""",
+    "flat.test": """<body><div><a href="/">Home</a></div><h1>{title}</h1>{paragraphs}<div>{advert}</div><div>Site""",
     "boxes.test": """<div class="page sidebar-left"><div class="post"><h1>{title}</h1><div class="b">{boxes}</div></div>
         <div class="y">{comments}</div><div class="sidebar">{advert}</div></div>""",
 }

@@ -32,12 +32,12 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # The open elements that a start tag closes, besides a paragraph.
 TERMS, CELLS = {"dt", "dd"}, {"td", "th"}
 ENDS_SIBLING = {"li": {"li"}, "dt": TERMS, "dd": TERMS, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}}
-# Words in a class, id or role that mark what surrounds an article.
-FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
+# What marks the surroundings of an article in a class, id or role: some stems anywhere, and some whole words.
+FURNITURE_NAME = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|consent|cookie|disqus|footer|masthead|menu|navbar|navigation|newsletter"
+    r"|pagination|popup|promo|sidebar|signup|sponsor|toolbar|topbar|widget"
+    r"|\b(?:ad|ads|adv|adbox|adslot|adsbygoogle|aside|complementary|contentinfo|copyright|dialog|foot|gdpr|header"
+    r"|login|modal|nav|notice|recommended|related|replies|reply|respond|search|share|sharing|side|social|subscribe)\b"
 )
 MAX_DEPTH = 256
 
@@ -95,9 +95,9 @@ def _describe(attributes: str) -> tuple[str, bool]:
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     telling = " ".join(name for name in names if not re.match("(?:has|with|no|tag|category)-", name))
-    words = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", telling).lower())
+    words = re.sub("[^A-Za-z]+|(?<=[a-z])(?=[A-Z])", " ", telling).lower()
     is_hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
-    return re.sub(r"\d+", "", names[0]) if names else "", bool(is_hidden) or not FURNITURE_NAMES.isdisjoint(words)
+    return re.sub(r"\d+", "", names[0]) if names else "", bool(is_hidden or FURNITURE_NAME.search(words))
 
 
 class _PageBuilder:

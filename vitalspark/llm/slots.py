@@ -115,8 +115,8 @@ class SlottedPage:
         """Whether a block within the article is an entry in a list of links, or one of the site's stock texts."""
         element, container = block.element, self.container[block.element]
         is_link = element.tag != "p" and block.link_chars > LINK_LIST_DENSITY * len(block.text)
-        is_inset = container.token != main.token or element.named and element.tag in FLOW
-        return element.tag not in HEADINGS and (is_link or is_inset and element.token in self.template.stock)
+        is_running_text = container.token == main.token and element.tag in FLOW and not element.named
+        return element.tag not in HEADINGS and (is_link or element.token in self.template.stock and not is_running_text)
 
     def _region(self, main: Element) -> set[Element]:
         """All within the article element around the main container, or else within that container and its repeats."""

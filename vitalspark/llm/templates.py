@@ -24,6 +24,7 @@ OCCURRENCES = "token long, element long, is_text boolean, count int, n_texts int
 LAYOUTS = "class long, tokens array<long>, slot long, article_owner long"
 # A class must have one layout on this share of its pages. The rest may be broken markup.
 VALID_SHARE = 0.9
+STOCK_SHARE = 0.75
 
 
 def _map_pages(
@@ -42,7 +43,7 @@ def _map_pages(
         made = [[row[position] for row in rows] for position in range(n_columns)]
         return *(column.take(pa.array(page_numbers, pa.int64())) for column in kept), *made
 
-    sent = pages.select(or_empty("html"), F.col("host").alias("_host"), "template", *keys)
+    sent = pages.select(F.make_valid_utf8(or_empty("html")), F.col("host").alias("_host"), "template", *keys)
     return map_batches(sent, apply, f"{pages.select(keys).schema.toNullable().toDDL()}, {schema}")
 
 
@@ -97,8 +98,8 @@ def _frequent_classes(frequent_tokens: DataFrame) -> DataFrame:
 def _stock_elements(tokens: DataFrame) -> DataFrame:
     """Frequent elements most of whose texts recur, such as an advert's place that is filled from a small pool."""
     elements = tokens.groupBy("host", F.col("element").alias("token"))
-    is_stock = F.expr("2 * sum(if(is_text, count, 0)) > sum(if(is_frequent AND NOT is_text, n_texts, NULL))")
-    return elements.agg(is_stock.alias("is_stock")).where("is_stock")
+    recurring = F.expr("sum(if(is_text, count, 0)) / nullif(sum(if(is_frequent AND NOT is_text, n_texts, 0)), 0)")
+    return elements.agg((recurring >= STOCK_SHARE).alias("is_stock")).where("is_stock")
 
 
 def _layouts(page: Page, template: Template) -> Iterator[tuple]:
