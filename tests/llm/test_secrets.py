@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, evaluate, prose
 from tests.support import shared_data
@@ -78,3 +79,8 @@ def test_redaction_replaces_values_and_leaves_the_rest(spark: SparkSession, scan
 def test_the_shared_prose_raises_no_false_alarm(spark: SparkSession) -> None:
     report = jobs.secret_report(spark, shared_data("sf0.01")).toPandas()
     assert report["n_assign"].sum() > 0 and not report["spans"].str.contains("random").any()
+
+
+def test_a_byte_that_is_no_utf8_counts_as_one_character(spark: SparkSession, scanner: SecretScanner) -> None:
+    damaged = F.concat(F.lit(b"\xff ").cast("string"), "text")
+    assert [found[:3] for found in evaluate(spark, scanner.findings(damaged), [DIGEST])[0]] == [("hex", 2, 42)]

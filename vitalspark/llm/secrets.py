@@ -97,7 +97,7 @@ class SecretScanner:
             found = {row: findings for row, _, findings in self._scan_batch(texts)}
             return pa.array([found.get(row, []) for row in range(len(texts))], arrow_type)
 
-        return find_secrets(text)
+        return find_secrets(F.make_valid_utf8(text))
 
     def redacted(self, text: Column | str, placeholder: str = "[SECRET]") -> Column:
         """The text with one placeholder for each secret value, or for each run of overlapping ones. Null stays null."""
@@ -116,7 +116,7 @@ class SecretScanner:
             is_changed = np.isin(np.arange(len(texts)), list(changed))
             return pc.replace_with_mask(texts, is_changed, pa.array(changed.values(), texts.type))
 
-        return redact_secrets(text)
+        return redact_secrets(F.make_valid_utf8(text))
 
 
 def secret_scanner(
