@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_study import write_tables
-from vitalspark.jobs import analysis, beats, markers, reports, segments, skin
+from vitalspark.jobs import analysis, beats, ingest, markers, pulse, reports, segments, skin
 from vitalspark.sources.files import read_csv_table
 from vitalspark.sources.results import Results
 from vitalspark.study import SCORES, STUDY
@@ -181,3 +181,97 @@ def test_nonlinear_metrics_tell_jitter_from_noise_and_drift(spark: SparkSession,
     assert jitter[3:7] == pytest.approx((80, 100, 100 * math.sqrt(40 / 79), 0)) and jitter.alpha1 < 0.2
     assert (white.sd1, white.sd2, white.alpha1, drifting.alpha1) == pytest.approx((20, 20, 0.58, 1.5), rel=0.05)
     assert flat[3:] == (39, 0, 0, 0, None)
+
+
+def test_coverage_counts_each_source_once(spark: SparkSession, study_of: Tables) -> None:
+    folder = study_of(
+        skin_samples=conductance(1, None, 3) * 2,
+        beat_intervals=intervals(800),
+        hrv_reports=report("1S_AAP_1", rmssd=1, sdnn=2) + report("stray", rmssd=1),
+        task_markers=events((None, "a"), person="2M") + events((0, "b"), session=None),
+    )
+    expected = [("1S", "AAP", 0, 3, 1, 0, 1, 0), ("2M", "AAP", 0, 0, 0, 0, 0, 1)]
+    assert_rows(ingest.recording_coverage(spark, folder), expected)
+
+
+def test_the_audit_names_each_problem_of_a_sheet_row(spark: SparkSession, study_of: Tables) -> None:
+    typed = [("1S", "aap", "0:1:0", "a"), (" 1S", "AAP", "00:01:00", "a"), (" ", None, "", ""), ("", "AAP", "1:0", "a")]
+    problems = markers.audit_marker_sheets(spark, study_of(aap_sheet=[(n, *row, None) for n, row in enumerate(typed)]))
+    assert_rows(problems.drop("sheet"), [(1, "repeated"), (3, "bad_time"), (3, "no_id")])
+
+
+def test_weak_beats_show_only_at_low_thresholds(spark: SparkSession, study_of: Tables) -> None:
+    # At 4 Hz a spike keeps three quarters of its height after the drift correction: 9, 3 and 9.
+    folder = study_of(pulse_samples=conductance(0, 0, 12, 0, 0, 0, 4, 0, 0, 0, 0, 12, 0, 0))
+    study = replace(STUDY, pulse_hz=4, pulse_target_hz=4)
+    peaks = pulse.detect_pulse_peaks(spark, folder, study).drop("id", "session")
+    assert_rows(peaks, [(0, 2, 0.5, 9), (1, 11, 2.75, 9)])
+    sweep = pulse.peak_threshold_sweep(spark, folder, study, [2, 4, 9]).drop("id", "session")
+    assert_rows(sweep, [(2, 3, 60 / 1.125, 250), (4, 2, 60 / 2.25, None), (9, 0, None, None)])
+
+
+def test_exact_matching_doubles_a_beat_and_loses_a_marker(spark: SparkSession, study_of: Tables) -> None:
+    timeline = events((2, "a start"), (2, "b start"), (3, "b end"))
+    folder = study_of(beat_intervals=intervals(2000, 2000), task_markers=timeline)
+    matched = beats.split_beats_exact_match(spark, folder)
+    assert_rows(matched.select("marker_name", "time"), [("a", 2), ("b", 2), ("b", 4)])
+
+
+def test_a_missed_beat_is_flagged_and_stands_out_from_the_trend(spark: SparkSession, study_of: Tables) -> None:
+    # The steps have quartiles of 10 and 10, so the criterion is a sixth of the median, 840.
+    folder = study_of(beat_intervals=intervals(800, 810, 820, 1530, 840, 850, 860), task_markers=events((0, "a start")))
+    flagged = beats.flag_beat_artifacts(spark, folder).where("is_artifact")
+    assert_rows(flagged.select("seq", "criterion"), [(3, 140)])
+    trend = beats.map_beat_segments(spark, folder).select("position", "slope", "residual")
+    assert_rows(trend, [(position, 10, 600 if position == 3 else -100) for position in range(7)])
+
+
+def test_an_outlier_that_masks_another_goes_first(spark: SparkSession, study_of: Tables) -> None:
+    values = [9, 11] * 10 + [100]
+    lines = [line for marker, rmssd in enumerate(values, start=1) for line in report(f"1S_AAP_{marker}", rmssd=rmssd)]
+    folder = study_of(hrv_reports=lines + report("2S_AAP_1", rmssd=10_000))
+    removed = reports.trim_outliers_until_stable(spark, folder).dropna()
+    assert_rows(removed.select("rmssd", "removed_in_round"), [(100, 2), (10_000, 1)])
+    z_all = (10_000 - np.mean([*values, 10_000])) / np.std([*values, 10_000], ddof=1)
+    assert_rows(reports.hrv_zscores(spark, folder).where("NOT kept").select("z_all", "z_id"), [(z_all, None)])
+    assert_rows(reports.segment_counts(spark, folder), [("AAP", None, 20, 1)])
+
+
+def test_descriptions_of_five_subjects(spark: SparkSession, study_of: Tables) -> None:
+    # RMSSD has mean 20. The scores are a falling line in it.
+    rmssd = {f"00{code}S": value for code, value in enumerate([10, 14, 15, 21, 40])}
+    se = math.sqrt((100 + 36 + 25 + 1 + 400) / 4 / 5)
+    folder = study_of(
+        hrv_reports=[line for person, value in rmssd.items() for line in report(f"{person}_AAP_1", rmssd=value)],
+        task_markers=[event for person in rmssd for event in events((0, "a start"), person=person)],
+        participants=[(n, str(n), 0, 14, *[50 - value] * len(SCORES)) for n, value in enumerate(rmssd.values())],
+    )
+    assert_rows(reports.hrv_boxplots(spark, folder), [("rmssd", 5, 14, 15, 21, 10, 21, 1)])
+    bins = [("rmssd", number, number + 9, number + 10, 1) for number in (1, 5, 6, 12, 30)]
+    assert_rows(reports.hrv_histograms(spark, folder), bins)
+    profile = reports.hrv_label_profile(spark, folder).select("measure", "n", "mean", "se", "n_valid")
+    assert_rows(profile, [("meanhr", 5, None, None, 0), ("rmssd", 5, 20, se, 5)])
+    assert_rows(analysis.trial_profile(spark, folder), [("rmssd", "AAP", 1, 5, 20, se, 20 - se, 20 + se)])
+    assert_rows(analysis.participant_measures(spark, folder).select("id", "value"), list(rmssd.items()))
+    correlations = analysis.baseline_correlations(spark, folder).where("variable_x = 'incong_acc'")
+    assert_rows(correlations.drop("variable_x"), [("meanhr", 0, None), ("rmssd", 5, -1)])
+
+
+def test_skin_tables_of_one_recording(spark: SparkSession, study_of: Tables) -> None:
+    # The baseline steps by 4 and -2, and the picture by 5. The samples in the pause belong to neither.
+    folder = study_of(
+        skin_samples=conductance(1, 5, 3, 99, 0, 5),
+        task_markers=events((0, "Baseline start"), (3, "Baseline end"), (4, "Picture two start")),
+        hrv_reports=report("1S_AAP_1", rmssd=30) + report("1S_AAP_9", rmssd=40),
+    )
+    labelled = skin.label_skin_samples(spark, folder, SLOW).select("seq", "marker")
+    assert_rows(labelled, [(0, 1), (1, 1), (2, 1), (4, 3), (5, 3)])
+    changes = skin.skin_change(spark, folder, SLOW).where("marker = 1").select("direction", "mean_change", "sum_change")
+    assert_rows(changes, [("negative", -1, -2), ("none", 1, 2), ("positive", 2, 4)])
+    by_role = skin.scr_role_profile(spark, folder, SLOW).select("role", "marker_name", "mean", "se")
+    assert_rows(by_role, [("S", "Baseline", 2, None), ("S", "Picture two", 5, None)])
+    by_condition = skin.scr_condition_profile(spark, folder, SLOW).select("aggregated_marker", "mean")
+    assert_rows(by_condition, [("aap_baseline", -math.sqrt(0.5)), ("aap_single", math.sqrt(0.5))])
+    assert_rows(skin.scr_largest_counts(spark, folder, SLOW), [("S", "AAP", "Picture two", 1)])
+    both = reports.heart_skin_table(spark, folder, SLOW).drop("id", "session", "meanhr")
+    assert_rows(both, [("Baseline", "both", 1, 30, 2, 0), ("Picture two", "skin", 0, None, 5, 3)])
