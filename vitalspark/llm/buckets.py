@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.tables import Stored, join_groups, store
+from vitalspark.llm.tables import join_groups, store
 
 FINGERPRINT = ["fingerprint_a", "fingerprint_b"]
 
@@ -46,6 +46,15 @@ def blocks_needed(weight: Column, block_weight: int) -> Column:
     return F.coalesce(F.ceil(F.sum(weight) / block_weight), F.lit(0))
 
 
+def settle_largest_part(members: DataFrame, part: str) -> DataFrame:
+    """Mark as ``settled`` the members with their star's most common ``part``, whose pairs need no comparison."""
+    parts = members.groupBy("centre", part).count()
+    largest = F.max(F.when(F.isnotnull(part), F.struct("count", part)))[part].alias("_largest")
+    stars = store(parts.groupBy("centre").agg(largest, F.sum("count").alias("n_rows")))
+    members = join_groups(members, stars, ["centre"], spread_by="id")
+    return members.withColumn("settled", (F.col(part) == F.col("_largest")).eqNullSafe(True)).drop("_largest", "n_rows")
+
+
 def cut_into_tiles(members: DataFrame, weight: Column, block_weight: int, settled: Column) -> DataFrame:
     """Repeat the members of each star so that every two meet in a tile (centre, left, right) of bounded weight.
 

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import Columns, list_column, map_batches, mix, offsets_of, owners, ranges, run_starts
-from vitalspark.llm.buckets import Copies, blocks_needed, cut_into_tiles, star_members
+from vitalspark.llm.buckets import Copies, blocks_needed, cut_into_tiles, settle_largest_part, star_members
 from vitalspark.llm.components import connected_components
 from vitalspark.llm.expressions import or_empty
 from vitalspark.llm.tables import Stored, join_groups, one_row_per_id, store
+from vitalspark.operators.groups import named
 from vitalspark.runtime import GROUP_ROWS, row_limit, spread
 
 SIGNATURES = "id long, n_shingles long, fingerprint_a long, fingerprint_b long, buckets array<long>"
@@ -133,22 +134,41 @@ def _confirm(blocks: DataFrame, keys: list[str], texts: DataFrame, method: MinHa
     return store(spread(blocks, *keys).groupBy(keys).applyInArrow(lambda block: method.link(block), LINKS))
 
 
-def _unsettled_tiles(members: DataFrame, components: Stored, block_weight: int) -> DataFrame:
-    """Tiles in which the members outside a star's largest component meet all its other members."""
+def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """For each text that has any, the number of its shingles that none of the others has."""
+
+    def list_shingles(ids: pa.Array, texts: pa.Array) -> Columns:
+        hashes, sizes = shingle_sets(texts, width)
+        return ids, list_column(hashes.view(np.int64), sizes)
+
+    shingles = map_batches(texts, list_shingles, "id long, shingles array<long>")
+    holders = shingles.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("id").alias("id"), F.count("*").alias("n_texts")).where("n_texts = 1")
+    return private.groupBy("id").agg(F.count("*").alias("n_private"))
+
+
+def _unsettled_members(members: DataFrame, components: Stored, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The members of large stars that may still gain a link, and those of each star's largest component.
+
+    A member is out if the shingles that it shares with anyone are too few even for the star's smallest set. That
+    clears a bucket of texts that have only some boilerplate in common, without comparing any two of them.
+    """
     members = members.join(components.hinted(), "id", "left")
-    members = store(members.withColumn("component_id", F.coalesce("component_id", "id"))).df
-    parts = members.groupBy("centre", "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-    stars = store(parts.groupBy("centre").agg(largest, F.sum("count").alias("n_rows")))
-    members = join_groups(members, stars, ["centre"], spread_by="id").drop("n_rows")
-    return cut_into_tiles(members, F.col("weight"), block_weight, settled=F.col("component_id") == F.col("largest"))
+    members = store(members.withColumn("component_id", F.coalesce("component_id", "id")))
+    private = store(_private_shingles(texts.join(members.hinted(), "id", "semi"), method.shingle_words))
+    n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - n_shared, F.lit(0))
+    hopeful = members.df.join(private.hinted(), "id", "left").where(100 * n_shared >= method.min_percent * least_union)
+    return settle_largest_part(store(hopeful).df, "component_id")
 
 
 def _components(members: DataFrame, texts: DataFrame, method: MinHash) -> Stored:
     """Confirm each star in blocks, which all hold its centre. What stays apart in a large star then meets in tiles."""
     block_weight = row_limit(members, GROUP_ROWS)
-    n_blocks = blocks_needed(F.when(F.col("id") != F.col("centre"), F.col("weight")), block_weight).alias("n_blocks")
-    stars = store(members.groupBy("centre").agg(n_blocks, F.count("*").alias("n_rows")))
+    weight = F.least(F.col("n_shingles") + DOCUMENT_WEIGHT, F.lit(block_weight))
+    n_blocks = blocks_needed(F.when(F.col("id") != F.col("centre"), weight), block_weight)
+    sizes = named(n_blocks=n_blocks, smallest=F.min("n_shingles"), n_rows=F.count("*"))
+    stars = store(members.groupBy("centre").agg(*sizes))
     members = join_groups(members, stars, ["centre"], spread_by="id").drop("n_rows")
     own_blocks = F.expr("if(id = centre, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))")
     blocks = members.select("*", F.explode(own_blocks).alias("block"), F.col("id").alias("component_id"))
@@ -156,7 +176,8 @@ def _components(members: DataFrame, texts: DataFrame, method: MinHash) -> Stored
     if stars.df.where("n_blocks > 1").isEmpty():
         return components
 
-    tiles = _unsettled_tiles(members.where("n_blocks > 1"), components, block_weight * BLOCKS_PER_TILE_SIDE)
+    unsettled = _unsettled_members(members.where("n_blocks > 1 AND id <> centre"), components, texts, method)
+    tiles = cut_into_tiles(unsettled, weight, block_weight * BLOCKS_PER_TILE_SIDE, F.col("settled"))
     further = _confirm(tiles, ["centre", "left", "right"], texts, method)
     return connected_components(components.df.union(further.df)) if further.size else components
 
@@ -177,8 +198,7 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     # Buckets with the same centre are one star. Two of its members share a bucket if they have a band in common.
     members = star_members(copies.originals().select("id", "n_shingles", "buckets"), "buckets")
     bands = F.expr("bit_or(shiftleft(1L, position))").alias("bands")
-    weight = F.least(F.max("n_shingles") + DOCUMENT_WEIGHT, F.lit(row_limit(docs, GROUP_ROWS))).alias("weight")
-    members = store(members.groupBy("centre", "id").agg(bands, weight))
+    members = store(members.groupBy("centre", "id", "n_shingles").agg(bands))
     texts = store(docs.join(members.hinted(), "id", "semi")).df
 
     grouped = copies.share(_components(members.df, texts, method).df)
