@@ -4,23 +4,48 @@ The vectors of all filters with the same smallest member form a star, which is v
 it is large. No pair ever becomes a row: a tile returns each vector's number of links and one vector that it reaches.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import Columns, list_column, map_batches
-from vitalspark.llm.buckets import FINGERPRINT, Copies, cut_into_tiles, star_members
+from vitalspark.llm.buckets import FINGERPRINT, Copies, cut_into_tiles, settle_largest_part, star_members
 from vitalspark.llm.components import connected_components
+from vitalspark.llm.expressions import let
 from vitalspark.llm.product_codes import BLOCKS, ProductCodes, design_codes, unit_rows
-from vitalspark.llm.tables import one_row_per_id, store
+from vitalspark.llm.tables import join_groups, one_row_per_id, store
+from vitalspark.operators.groups import named
 from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
 
 # Codes are made for multiples of this dimension, and decode so many vectors at a time.
 DIMENSION_STEP = 22 * BLOCKS
 DECODED_TOGETHER = 2_048
 TILE = ["centre", "left", "right"]
+FOUND = "id long, n_links long, reached long"
+ROUNDING_MARGIN = 1e-9
+
+
+def _block(df: DataFrame) -> int:
+    """The vectors on one side of a tile."""
+    return row_limit(df, CHUNK_ROWS) // 8
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _unit(vector: Column) -> Column:
+    """The vector at length 1 in double precision; nulls if it is zero."""
+
+    def scaled(vector: Column) -> Column:
+        length = F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value))
+        return let(length, lambda length: F.transform(vector, lambda value: F.try_divide(value, length)))
+
+    return let(vector, scaled)
 
 
 def _unit_matrix(vectors: pa.Array) -> np.ndarray:
@@ -63,20 +88,48 @@ def _verify_tile(tile: pa.Table, cosine: float) -> pa.Table:
     ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
     units = _unit_matrix(tile["embedding"].combine_chunks())
     sides = ids if tile["left"][0] == tile["right"][0] else blocks
-    linked = np.triu(units @ units.T >= cosine) & (sides[:, None] != sides)
+    cliques, is_loose = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy()
+    is_open = (sides[:, None] != sides) & ((cliques[:, None] != cliques) | is_loose[:, None] | is_loose)
+    linked = np.triu(units @ units.T >= cosine) & is_open
     if linked.any():
         linked = (linked | linked.T) & ~_meet_earlier(tile["earlier_stars"].combine_chunks())
     found = {"id": ids, "n_links": linked @ copies, "reached": ids[_least_reachable(linked)]}
     return pa.table({name: values[found["n_links"] > 0] for name, values in found.items()})
 
 
+def _tight_cliques(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """The ids within half the threshold's angle of a large star's mean direction, with that star as their ``clique``.
+
+    By the triangle inequality all vectors of a clique are linked, so a huge group of near copies costs linear work.
+    """
+    large = store(members.groupBy("centre").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > _block(members)))
+    if not large.size:
+        return members.where(F.lit(False)).selectExpr("id", "centre AS clique", "1L AS copies")
+
+    placed = join_groups(members, large, ["centre"], spread_by="id").join(vectors.hint("merge"), "id")
+    placed = placed.withColumn("embedding", _unit(F.col("embedding")))
+    coordinates = placed.select("centre", "n_rows", F.posexplode("embedding"))
+    sums = coordinates.groupBy("centre", "n_rows", "pos").agg(F.sum("col").alias("sum")).groupBy("centre", "n_rows")
+    means = store(sums.agg(_unit(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]).alias("mean")))
+    is_tight = _dot(F.col("embedding"), F.col("mean")) >= math.sqrt((1 + cosine) / 2) + ROUNDING_MARGIN
+    tight = join_groups(placed.drop("n_rows"), means, ["centre"], spread_by="id").where(is_tight)
+    clique = F.max(F.struct("n_rows", "centre"))["centre"].alias("clique")
+    return store(tight.groupBy("id", "copies").agg(clique)).df
+
+
 def _verify_stars(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
-    """Per vector and tile: id, n_links and an id that it has reached."""
+    """Per vector and tile or clique: id, n_links and an id that it has reached."""
     before = Window.partitionBy("id").orderBy("centre").rowsBetween(Window.unboundedPreceding, -1)
     members = store(members.withColumn("earlier_stars", F.collect_list("centre").over(before))).df
-    tiles = cut_into_tiles(members, F.lit(1), row_limit(members, CHUNK_ROWS) // 8, settled=F.lit(False))
+    cliques = _tight_cliques(members, vectors, cosine)
+    totals = cliques.groupBy("clique").agg(*named(total=F.sum("copies"), reached=F.min("id"), n_rows=F.count("*")))
+    within = join_groups(cliques, store(totals), ["clique"], spread_by="id")
+
+    members = store(members.join(cliques.select("id", "clique").hint("merge"), "id", "left")).df
+    tiles = cut_into_tiles(settle_largest_part(members, "clique"), F.lit(1), _block(members), F.col("settled"))
     tiles = spread(tiles.join(vectors.hint("merge"), "id"), *TILE).groupBy(TILE)
-    return tiles.applyInArrow(lambda tile: _verify_tile(tile, cosine), "id long, n_links long, reached long")
+    between = tiles.applyInArrow(lambda tile: _verify_tile(tile, cosine), FOUND)
+    return between.unionByName(within.selectExpr("id", "total - copies AS n_links", "reached"))
 
 
 def find_similar_vectors(
@@ -108,6 +161,8 @@ def find_similar_vectors(
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     linked = copies.share(counts.join(connected_components(found.select("id", "reached")).hinted(), "id", "left"))
     linked = linked.selectExpr(
-        "id AS vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, original) AS component_id"
+        "id AS vec_id",
+        "coalesce(n_links, 0) + copies - 1 AS n_links",
+        "coalesce(component_id, original) AS component_id",
     )
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
