@@ -12,11 +12,11 @@ from vitalspark.llm.cutting_stock import Pattern, plan_patterns
 from vitalspark.llm.expressions import or_empty
 from vitalspark.llm.tables import one_row_per_id, store
 from vitalspark.llm.vocabularies import text_encoder
+from vitalspark.runtime import shuffle_partitions
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACES = ["length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset"]
-RANK_SHARDS = 1024
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator: int) -> DataFrame:
@@ -50,7 +50,7 @@ def _places(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. They are counted in shards, so one length may be of any frequency."""
-    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(RANK_SHARDS)))
+    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(pieces))))
     in_earlier_shards = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     shards = pieces.groupBy("length", "shard").count().select("length", "shard", in_earlier_shards.alias("before"))
     numbered = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("length", "shard").orderBy("doc_id")))
