@@ -55,7 +55,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark: SparkSession, limits:
     seeds = unit_rows(rng.normal(size=(120, 64)))
     cluster = at_cosine(seeds[[0] * 70], 0.972, rng)
     near = at_cosine(seeds[:40], 0.95 + 1e-9, rng), at_cosine(seeds[40:80], 0.95 - 1e-9, rng)
-    points = rng.permutation(np.vstack([seeds, cluster, *near, cluster[[3] * 30], seeds[80:83] * 1e200]))
+    tight = at_cosine(seeds[[0] * 50], 0.99, rng)
+    points = rng.permutation(np.vstack([seeds, cluster, tight, *near, cluster[[3] * 30], seeds[80:83] * 1e200]))
     with settings(spark, limits):
         found = find_similar_vectors(vectors(spark, list(enumerate(points.tolist()))))
         assert sorted(found.collect()) == all_pairs(points)

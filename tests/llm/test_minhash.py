@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.llm.corpus import by_id, documents, prose, run_sql, smallest_reachable, with_odd_rows
 from tests.support import assert_same_rows, settings, shared_data
-from vitalspark.llm import jobs
+from vitalspark.llm import jobs, minhash
+from vitalspark.llm.buckets import cut_into_tiles
 from vitalspark.llm.minhash import MinHash, find_near_duplicates, one_permutation_signatures, shingle_sets
 from vitalspark.runtime import GROUP_ROWS
 
@@ -68,6 +69,19 @@ def test_members_unlike_their_centre_still_meet(spark: SparkSession, block_weigh
         assert [row.component_id for row in sorted(found.collect())] == [0, *range(1, 20), *range(1, 20)]
 
 
+def test_texts_that_share_only_boilerplate_never_meet_in_tiles(
+    tight: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    def counted_tiles(*arguments: object) -> DataFrame:
+        tiles = cut_into_tiles(*arguments)
+        n_rows.append(tiles.count())
+        return tiles
+
+    n_rows, rows = [], [(n, f"{prose('boilerplate', 74)} {prose(n, 30)}") for n in range(60)]
+    monkeypatch.setattr(minhash, "cut_into_tiles", counted_tiles)
+    assert all(row.kept for row in find_near_duplicates(documents(tight, rows)).collect()) and n_rows == [0]
+
+
 def test_an_empty_table_gives_no_rows(spark: SparkSession) -> None:
     assert find_near_duplicates(documents(spark, [])).collect() == []
 

@@ -41,7 +41,7 @@ def star_members(rows: DataFrame, buckets: str) -> DataFrame:
     return join_groups(entries, store(centres.where("n_rows > 1")), ["bucket"], spread_by="id").drop("bucket", "n_rows")
 
 
-def blocks_needed(weight: Column, block_weight: int) -> Column:
+def blocks_needed(weight: Column, block_weight: Column | int) -> Column:
     """An aggregate: how many blocks the rows of a group fill."""
     return F.coalesce(F.ceil(F.sum(weight) / block_weight), F.lit(0))
 
@@ -59,10 +59,12 @@ def cut_into_tiles(members: DataFrame, weight: Column, block_weight: int, settle
     """Repeat the members of each star so that every two meet in a tile (centre, left, right) of bounded weight.
 
     Each member is dealt to a ``block``, and a tile holds two blocks, or one on the diagonal. Members that are
-    ``settled`` have blocks of their own, which do not meet each other.
+    ``settled`` have blocks of their own, which do not meet each other. Where few members are open, repeating them is
+    cheap, and the settled blocks are made smaller to spread the work.
     """
     open_blocks = blocks_needed(F.when(~settled, weight), block_weight).alias("_open")
-    settled_blocks = blocks_needed(F.when(settled, weight), block_weight).alias("_settled")
+    like_open = F.least(F.greatest(F.sum(F.when(~settled, weight)), F.lit(block_weight / 16)), F.lit(block_weight))
+    settled_blocks = blocks_needed(F.when(settled, weight), like_open).alias("_settled")
     stars = store(members.groupBy("centre").agg(open_blocks, settled_blocks, F.count("*").alias("n_rows")))
     members = join_groups(members, stars, ["centre"], spread_by="id").where("_open > 0")
 

@@ -20,7 +20,7 @@ from vitalspark.llm.components import connected_components
 from vitalspark.llm.expressions import or_empty
 from vitalspark.llm.tables import Stored, join_groups, one_row_per_id, store
 from vitalspark.operators.groups import named
-from vitalspark.runtime import GROUP_ROWS, row_limit, spread
+from vitalspark.runtime import GROUP_ROWS, row_limit, shuffle_partitions, spread
 
 SIGNATURES = "id long, n_shingles long, fingerprint_a long, fingerprint_b long, buckets array<long>"
 LINKS = "id long, other long"
@@ -57,13 +57,18 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.bincount(text[first], minlength=len(texts))
 
 
+def _bins(hashes: np.ndarray, n_bins: int) -> np.ndarray:
+    """Which of so many equal ranges each hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n_bins) >> np.uint64(32)).astype(np.int64)
+
+
 def one_permutation_signatures(hashes: np.ndarray, sizes: np.ndarray, n_bins: int) -> np.ndarray:
     """The minimum of each bin for each of the ``shingle_sets``. An empty set has zeros.
 
     An empty bin probes others in an order that depends on the bin alone, and borrows from the first that is filled.
     So two sets agree in any bin with their Jaccard similarity, and neighbouring empty bins borrow independently.
     """
-    text, bins = owners(sizes), ((hashes >> np.uint64(32)) * np.uint64(n_bins) >> np.uint64(32)).astype(np.int64)
+    text, bins = owners(sizes), _bins(hashes, n_bins)
     least = run_starts(text, bins)
     minima, filled = np.zeros((len(sizes), n_bins), np.uint64), np.zeros((len(sizes), n_bins), bool)
     minima[text[least], bins[least]], filled[text[least], bins[least]] = hashes[least], True
@@ -134,17 +139,32 @@ def _confirm(blocks: DataFrame, keys: list[str], texts: DataFrame, method: MinHa
     return store(spread(blocks, *keys).groupBy(keys).applyInArrow(lambda block: method.link(block), LINKS))
 
 
+def _sole_holders(hashes: np.ndarray, holders: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct hashes in ascending order, each with its holder, or with null if it has several."""
+    distinct, first, count = np.unique(hashes, return_index=True, return_counts=True)
+    return distinct, holders.take(pa.array(first, mask=count > 1))
+
+
 def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """For each text that has any, the number of its shingles that none of the others has."""
+    """For each id, the number of its shingles that no other text has. A text with a null id only counts as an other.
 
-    def list_shingles(ids: pa.Array, texts: pa.Array) -> Columns:
+    A batch merges its own shingles first, and sends those of each range of hashes as one row.
+    """
+    n_ranges = shuffle_partitions(texts)
+
+    def deal(ids: pa.Array, texts: pa.Array) -> Columns:
         hashes, sizes = shingle_sets(texts, width)
-        return ids, list_column(hashes.view(np.int64), sizes)
+        hashes, holders = _sole_holders(hashes, ids.take(owners(sizes)))
+        numbers, lengths = np.unique(_bins(hashes, n_ranges), return_counts=True)
+        return numbers, list_column(hashes.view(np.int64), lengths), list_column(holders, lengths)
+
+    def count(parts: pa.Table) -> pa.Table:
+        _, holders = _sole_holders(pc.list_flatten(parts["hashes"]).to_numpy(), pc.list_flatten(parts["holders"]))
+        return pa.table(pc.value_counts(holders.drop_null()).flatten(), ["id", "n"])
 
-    shingles = map_batches(texts, list_shingles, "id long, shingles array<long>")
-    holders = shingles.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.min("id").alias("id"), F.count("*").alias("n_texts")).where("n_texts = 1")
-    return private.groupBy("id").agg(F.count("*").alias("n_private"))
+    dealt = spread(map_batches(texts, deal, "range long, hashes array<long>, holders array<long>"), "range")
+    counts = dealt.groupBy("range").applyInArrow(count, "id long, n long")
+    return counts.groupBy("id").agg(F.sum("n").alias("n_private"))
 
 
 def _unsettled_members(members: DataFrame, components: Stored, texts: DataFrame, method: MinHash) -> DataFrame:
@@ -155,11 +175,13 @@ def _unsettled_members(members: DataFrame, components: Stored, texts: DataFrame,
     """
     members = members.join(components.hinted(), "id", "left")
     members = store(members.withColumn("component_id", F.coalesce("component_id", "id")))
-    private = store(_private_shingles(texts.join(members.hinted(), "id", "semi"), method.shingle_words))
+    marked = settle_largest_part(members.df, "component_id")
+    holders = Stored(marked.groupBy("id").agg(F.expr("max(if(settled, NULL, id)) AS holder")), members.size)
+    texts = texts.join(holders.hinted(), "id").select("holder", "text")
+    private = store(_private_shingles(texts, method.shingle_words))
     n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - n_shared, F.lit(0))
-    hopeful = members.df.join(private.hinted(), "id", "left").where(100 * n_shared >= method.min_percent * least_union)
-    return settle_largest_part(store(hopeful).df, "component_id")
+    return marked.join(private.hinted(), "id", "left").where(100 * n_shared >= method.min_percent * least_union)
 
 
 def _components(members: DataFrame, texts: DataFrame, method: MinHash) -> Stored:

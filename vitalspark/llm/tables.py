@@ -16,7 +16,7 @@ TABLE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level":
 
 
 class Stored(NamedTuple):
-    """A table in the shared folder, and the size that was measured while it was written."""
+    """A table that is cheap to read again, and its measured size or a bound on it."""
 
     df: DataFrame
     size: int
