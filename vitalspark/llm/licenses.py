@@ -14,10 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalspark.llm.expressions import let, matches_of, or_empty
+from vitalspark.llm.expressions import let, or_empty
 
-# Digits, letters in lower case, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What lies between words: all of ASCII but digits and letters in lower case.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RULES = "array<struct<label: string, keywords: array<string>, pattern: string, confidence: double, priority: int>>"
 RULES_FILE = Path(__file__).with_name("license_rules.txt")
 
@@ -55,6 +55,10 @@ def read_rules(path: Path = RULES_FILE) -> list[Rule]:
     return [*rules, *BASE_RULES]
 
 
+def _words(lowered: Column) -> Column:
+    return F.array_remove(F.split(lowered, GAP), "")
+
+
 def _rule_table(rules: Sequence[Rule]) -> Column:
     entries = [
         rule._asdict() | {"pattern": f" ({rule.pattern})(?= )", "priority": priority}
@@ -93,8 +97,8 @@ def _resolve(by_rule: Column) -> Column:
 
     def mark(found: Column, reach: Column) -> Column:
         def judged(detection: Column, index: Column) -> Column:
-            rivals = F.slice(found, F.greatest(index - reach, F.lit(0)) + 1, 2 * reach + 1)
-            return detection.withField("suppressed", F.exists(rivals, lambda rival: _suppresses(rival, detection)))
+            nearby = F.sequence(F.greatest(index - reach, F.lit(0)), F.least(index + reach, F.size(found) - 1))
+            return detection.withField("suppressed", F.exists(nearby, lambda at: _suppresses(found[at], detection)))
 
         return F.transform(found, judged)
 
@@ -112,20 +116,22 @@ def scan_licenses(text: Column | str, rules: Sequence[Rule]) -> Column:
     are put in lower case. A null or empty text has no words and no detections. The result depends on the text alone,
     so repeated rows give repeated results and other columns play no part.
     """
-    keywords = F.split(F.lit(" ".join(sorted({keyword for rule in rules for keyword in rule.keywords}))), " ")
+    keywords = sorted({keyword for rule in rules for keyword in rule.keywords})
 
-    def detect(words: Column, present: Column) -> Column:
+    def detect(present: Column) -> Column:
         gated = F.filter(_rule_table(rules), lambda rule: F.arrays_overlap(rule.keywords, present))
 
         def by_rule(line: Column) -> Column:
             matching = F.filter(gated, lambda rule: F.regexp_like(line, rule.pattern))
             return F.transform(matching, lambda rule: _matches(line, rule))
 
+        words = _words(F.translate(text, ascii_uppercase, ascii_lowercase))
         line = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
         return F.when(F.size(present) > 0, let(let(line, by_rule), _resolve)).otherwise(F.array())
 
     def scan(words: Column) -> Column:
-        detections = let(F.array_intersect(words, keywords), lambda present: detect(words, present))
+        detections = let(F.array_intersect(words, F.lit(keywords)), detect)
         return F.struct(F.size(words).cast("long").alias("n_words"), detections.alias("detections"))
 
-    return let(matches_of(F.translate(or_empty(text), ascii_uppercase, ascii_lowercase), WORD), scan)
+    # Lowering all letters is far cheaper than only A to Z. It gives as many words, and loses no keyword.
+    return let(_words(F.lower(or_empty(text))), scan)
