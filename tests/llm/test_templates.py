@@ -66,6 +66,7 @@ def extracted(spark: SparkSession, rows: list[tuple]) -> list[tuple]:
         ('<form><div class="has-sidebar"><h1>a</h1><p>b</p></div></form>', "a\nb"),
         (f'<h1>a</h1><div class="text"><p>{"b" * 9}</p><ul><li><a href="/">no</a></ul></div>', "a\n" + "b" * 9),
         ("<div><h1>a</h1><p>b<section><h2>c</h2><p>a long text</section><section>d</div>", "a\nb\nc\na long text\nd"),
+        (f'<p>{"a" * 60}<div class="code"><pre>{"b" * 99}</pre></div><p>c', f"{'a' * 60}\n{'b' * 99}\nc"),
         ("<nav><button>never closed</nav><p>a", "a"),
         ("<nav>no</nav><article></article><footer>no</footer>", ""),
         ("<p>a<script>never closed", "a"),

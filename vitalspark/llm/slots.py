@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import takewhile
 
 from vitalspark.llm.markup import FLOW, HEADINGS, Block, Element, Page
 
@@ -12,6 +11,8 @@ PRIOR_CHARS = 200
 # How much more text counts in an article element or under the headline.
 ARTICLE_BONUS = 4
 LEAST_SHARE = 0.02
+# Unless it stands by the headline, a paragraph shorter than this is no sign of running text.
+LEAD_CHARS = 60
 LINK_LIST_DENSITY = 0.8
 
 
@@ -118,23 +119,36 @@ class SlottedPage:
         is_running_text = container.token == main.token and element.tag in FLOW and not element.named
         return element.tag not in HEADINGS and (is_link or element.token in self.template.stock and not is_running_text)
 
-    def _region(self, main: Element) -> set[Element]:
-        """All within the article element around the main container, or else within that container and its repeats."""
-        article, inside = next((outer for outer in main.lineage() if outer.tag == "article"), None), set()
+    def _region(self, main: Element, article: Element | None) -> set[Element]:
+        """All within the article element, or without one all within the main container and its repeats."""
+        inside = set()
         for element in self.page.elements:
             if element.parent in inside or (element is article if article else element.token == main.token):
                 inside.add(element)
         return inside
 
+    def _text_around(self, main: Element, blocks: list[Block]) -> list[int]:
+        """The places of the running text in which the main container is set, as a section or a long example is."""
+        outer = next((self.container[outer] for outer in main.lineage() if outer.n_blocks > main.n_blocks), None)
+        running = {
+            place: block
+            for place, block in enumerate(blocks)
+            if block.element.tag in FLOW and self.container[block.element] is outer
+        }
+        enough = 1 if any(block.element.tag == "h1" for block in running.values()) else LEAD_CHARS
+        paragraphs = (block for block in running.values() if block.element.tag == "p" and not block.element.named)
+        return list(running) if any(len(block.text) - block.link_chars >= enough for block in paragraphs) else []
+
     def article(self) -> list[Block]:
-        """What fills the slots of the main region. A headline before it is added, with the lead that stands by it."""
+        """What fills the slots of the main region and of any running text around it, after the last headline."""
         main = self.main_container()
-        region, blocks = self._region(main), [block for block in self.filling if not self._is_aside(block, main)]
-        before = list(takewhile(lambda block: block.element not in region, blocks))
-        headlines = [block.element for block in before if block.element.tag == "h1" and not block.link_chars]
-        if headlines and len(before) < len(blocks) and not any(element.tag == "h1" for element in region):
-            region.add(headlines[-1])
-            if self.container[headlines[-1]] is main.parent and main.parent.tag not in ("body", "root"):
-                beside = (element for element, container in self.container.items() if container is main.parent)
-                region.update(element for element in beside if element.tag in FLOW)
-        return [block for block in blocks if block.element in region]
+        article = next((outer for outer in main.lineage() if outer.tag == "article"), None)
+        region = self._region(main, article)
+        blocks = [block for block in self.filling if not self._is_aside(block, main)]
+        places = [place for place, block in enumerate(blocks) if block.element in region]
+        if places and not article and (around := self._text_around(main, blocks)) and around[0] < places[0]:
+            places = list(range(around[0], max(places + around) + 1))
+        if places and not any(blocks[place].element.tag == "h1" for place in places):
+            before = [place for place in range(places[0]) if blocks[place].element.tag == "h1"]
+            places = [place for place in before if not blocks[place].link_chars][-1:] + places
+        return [blocks[place] for place in places]
