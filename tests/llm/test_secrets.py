@@ -60,8 +60,8 @@ def test_generated_keys_are_exposed_by_their_tokens(spark: SparkSession, scanner
 def test_words_digests_and_identifiers_are_no_secrets(spark: SparkSession, scanner: SecretScanner) -> None:
     public = [
         "Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean getHTTPResponse2ForCurrentUser",
-        "MAX_CONNECTION_POOL_SIZE_V2 /usr/lib/x86_64-linux-gnu/libssl3 2024-01-31T120000Z-000042",
-        "123e4567-e89b-12d3-a456-426614174000 01ARZ3NDEKTSV4RRFFQ69G5FAV",
+        "MAX_CONNECTION_POOL_SIZE_V2 /usr/lib/x86_64-linux-gnu/libssl3 impl/blake2b-load-sse41",
+        "2024-01-31T120000Z-000042 123e4567-e89b-12d3-a456-426614174000 01ARZ3NDEKTSV4RRFFQ69G5FAV",
         f"{DIGEST.upper()} sha384-{KEY}{KEY} checksum: {KEY} data:image/png;base64,{KEY}",
         string.ascii_letters + string.digits,
         "-" * 100_000 + " " + "mn" * 100_000,

@@ -41,7 +41,7 @@ KNOWN_IDENTIFIERS = {
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "number or time stamp": r"[0-9+/_TZ-]+",
     "alphabet": r".*(?i:abcdefgh|01234567).*",
-    "words, a name in code or a path": r"(?:[A-Z]?[a-z]{3,}+|(?:[A-Z]?[a-z]*+|[A-Z]++)[0-9]*+(?:[+/_-]++|$))++",
+    "words, a name or a path": r"(?:[A-Z]?[a-z]{3,}+|(?:[A-Z]?[a-z]*+|[A-Z]++)[0-9]*+[a-z]?(?:[+/_-]++|$))++",
 }
 IDENTIFIER = re.compile("|".join(f"(?:{pattern})" for pattern in KNOWN_IDENTIFIERS.values()))
 # What stands just before a digest, or before a file that is embedded in the text.
