@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator: i
         lengths = np.minimum(doc_tokens[doc] - starts, capacity)
         return doc_ids.take(doc), starts, lengths, doc_tokens[doc], binary_column(ids, lengths)
 
-    return map_batches(docs.select("doc_id", or_empty("text").alias("text")), cut, PIECES)
+    return map_batches(docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text")), cut, PIECES)
 
 
 def _places(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
