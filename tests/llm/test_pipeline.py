@@ -1,5 +1,6 @@
 """The pipeline's stages on planted cases. The planted texts and the credential are made up."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpus import prose, table
 from vitalspark.llm import jobs
+from vitalspark.llm.__main__ import main
 from vitalspark.llm.tables import store
 from vitalspark.llm.vocabularies import vocabulary_path
 
@@ -63,3 +65,16 @@ def test_empty_tables_pass_through(spark: SparkSession, tmp_path: Path) -> None:
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "secret_scan", "packing"])
+def test_every_later_stage_takes_odd_rows_on_its_own(spark: SparkSession, folder: str, name: str) -> None:
+    stage = dict(corpus_pipeline.STAGES)[name]
+    rows = [(key, text, None, None, None) for key, text in [(1, None), (2, ""), (3, "a"), (3, "a"), (None, None)]]
+    ids = Counter(row.doc_id for row in stage(spark, table(spark, rows, DOCUMENTS), folder).collect())
+    assert ids == Counter([1, 2, 3] if name in ("near_dedup", "packing") else [1, 2, 3, 3, None])
+
+
+def test_the_command_line_saves_the_result_of_a_job(spark: SparkSession, folder: str, tmp_path: Path) -> None:
+    main(["benchmark_leaks", folder, str(tmp_path / "leaks")])
+    assert spark.read.parquet(str(tmp_path / "leaks")).select("doc_id", "item_id").collect() == [(40, 1)]
