@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: language, near duplicates, benchmark leaks, secrets, packing.
 
 Each stage takes all that the one before kept. All but the last return the columns that they were given, whatever those
-are called. An empty table passes through every stage as an empty table.
+are called. Every stage reads texts of any length whole, and passes an empty table on as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,8 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letters, or are not clearly in one of the labelled languages.
 
-    If no document has a label, there is nothing to learn from, and every text with a letter stays.
+    Each row is judged by its text alone, so repeated rows fare alike and a null in another column does no harm. A score
+    right at the limit passes. If no document has a label, nothing can be learned, and every text with a letter stays.
     """
     model = fit_languages(docs)
     if not model.languages:
@@ -35,25 +36,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near copies: one row of it, and no row without a doc_id."""
+    """Keep the smallest doc_id of each group of near copies. Null and empty texts are copies of nothing.
+
+    Rows without a doc_id go, and of rows that share one, a single row with the greatest text stays.
+    """
     docs = one_row_per_id(docs, "doc_id", "text")
     return _without(docs, find_near_duplicates(docs).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the folder's benchmark, with all rows that share their doc_id.
+
+    Null and empty texts hold none, and rows without a doc_id stay.
+    """
     return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for every secret, and recount the characters where that changes a text. Every row stays."""
+    """Put a placeholder for every secret, and recount the characters where that changes a text.
+
+    Every row stays, also a repeated one. Null and empty texts, and all other columns, are left as they are.
+    """
     redacted = secret_scanner(spark, vocabulary_path(RANKS_FILE)).redacted("text")
     n_chars = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
     return docs.withColumns({"text": redacted, "n_chars": n_chars})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of ``pack_documents``: token ids with their checksum, and their places in the sequences."""
+    """Token ids with their checksum and their places in the sequences. Odd rows fare as in ``pack_documents``."""
     return pack_documents(docs, vocabulary_path(TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("ids"))
 
 
