@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job compiles more classes than the default cache holds, and streams run the same ones in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate of a task clears a page of memory first, by default of 64 MB, and most need far less.
+    "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
