@@ -41,7 +41,9 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("place")).select(*keys, "place.*")
 
 
-def _order_in_shards(excerpts: DataFrame, n_excerpts: int, parsing: Parsing) -> DataFrame:
+def _first_occurrences(excerpts: DataFrame, n_excerpts: int, parsing: Parsing) -> DataFrame:
+    """Rows whose bits say which positions from ``start`` on begin a string that has not occurred before."""
+
     def order_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         copies = shard["excerpt"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -55,30 +57,40 @@ def _order_in_shards(excerpts: DataFrame, n_excerpts: int, parsing: Parsing) ->
     return spread(dealt, "shard").groupBy("shard").applyInArrow(order_shard, FIRST_OCCURRENCES)
 
 
-def _order_by_position(excerpts: DataFrame, depth: int) -> DataFrame:
-    """For a trigger with more distinct excerpts than a shard should hold: each position is dealt by its own string."""
-    shifts = F.explode(F.sequence(F.lit(0), F.length("excerpt") - depth)).alias("shift")
-    strings = excerpts.select("*", shifts).withColumns({
-        "string": F.substring("excerpt", F.col("shift") + 1, depth),
-        "start": F.col("start") + F.col("shift"),
+def _cut_into_runs(excerpts: DataFrame, run: int, depth: int) -> DataFrame:
+    """Shorter excerpts, of the positions whose distances to the trigger lie in the same run of so many.
+
+    All strings of a run have nearly ``depth`` bytes in common, which take the place of the trigger for dealing them.
+    """
+    nearest = F.col("lead") - (F.length("excerpt") - depth)
+    lows = F.explode(F.sequence(nearest - nearest % run, F.col("lead").cast("int"), F.lit(run)))
+    low, high = F.col("low"), F.least(F.col("low") + run - 1, "lead")
+    skipped = F.col("lead") - high
+    return spread(excerpts, "doc_id", "start").withColumn("low", lows).withColumns({
+        "start": F.col("start") + skipped,
+        "lead": high.cast("byte"),
+        "excerpt": F.substring("excerpt", skipped + 1, high - F.greatest(low, nearest) + depth),
+        "trigger": F.xxhash64(F.substring("excerpt", F.col("lead") - low + 1, depth - run + 1)),
     })
-    return _earliest(strings, "string").select("doc_id", "start", F.lit(1).cast("long").alias("fresh"))
 
 
-def _first_occurrences(excerpts: Stored, parsing: Parsing) -> DataFrame:
-    """Rows whose bits say which positions from ``start`` on begin a string that has not occurred before."""
-    trigger = F.xxhash64(F.substring("excerpt", F.col("lead") + 1, parsing.width))
-    rare = excerpts.df.where("NOT is_frequent").drop("is_frequent").withColumn("trigger", trigger)
+def _dealt_evenly(excerpts: DataFrame, parsing: Parsing) -> DataFrame:
+    """The excerpts under a ``trigger`` key that equal strings share, and that no more than a chunk of them have.
 
-    # Most frequent triggers lie inside a passage with many copies, and shrink to one excerpt before any shuffle.
-    distinct = store(_earliest(excerpts.df.where("is_frequent"), "lead", "excerpt").withColumn("trigger", trigger)).df
-    crowded = _triggers_above(distinct, row_limit(distinct, CHUNK_ROWS))
-    if not crowded.size:
-        return _order_in_shards(rare.unionByName(distinct), excerpts.size, parsing)
-    distinct = flag_matches(distinct, crowded.df.select("trigger"), "is_crowded")
-    by_position = store(_order_by_position(distinct.where("is_crowded"), parsing.depth)).df
-    others = rare.unionByName(distinct.where("NOT is_crowded").drop("is_crowded"))
-    return _order_in_shards(others, excerpts.size, parsing).unionByName(by_position)
+    Most frequent triggers lie inside a passage with many copies, and shrink to one excerpt before any shuffle. Those
+    at its ends have many different neighbours. Their excerpts are cut shorter until the bytes around tell them apart.
+    """
+    excerpts = excerpts.withColumn("trigger", F.xxhash64(F.substring("excerpt", F.col("lead") + 1, parsing.width)))
+    dealt, frequent = excerpts.where("NOT is_frequent").drop("is_frequent"), excerpts.where("is_frequent")
+    for run in (8, 1):
+        distinct = store(_earliest(frequent, "trigger", "lead", "excerpt")).df
+        crowded = _triggers_above(distinct, row_limit(distinct, CHUNK_ROWS))
+        if not crowded.size:
+            return dealt.unionByName(distinct)
+        distinct = flag_matches(distinct, crowded.df.select("trigger"), "is_crowded")
+        dealt = dealt.unionByName(distinct.where("NOT is_crowded").drop("is_crowded"))
+        frequent = _cut_into_runs(distinct.where("is_crowded"), run, parsing.depth)
+    return dealt.unionByName(_earliest(frequent, "trigger", "lead", "excerpt"))
 
 
 def _repeat_starts(offsets: np.ndarray, phrases: pa.Array, firsts: pa.Array) -> np.ndarray:
@@ -142,5 +154,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     excerpt = F.substring("text", F.col("start") + 1, F.col("n_positions") + (min_bytes - 1)).alias("excerpt")
     excerpts = docs.join(phrases, "doc_id").select("doc_id", "text", F.inline("phrases"))
     excerpts = store(excerpts.select("doc_id", "start", "lead", "is_frequent", excerpt))
-    firsts = _per_document(_first_occurrences(excerpts, parsing), "firsts", "start", "fresh")
+    firsts = _first_occurrences(_dealt_evenly(excerpts.df, parsing), excerpts.size, parsing)
+    firsts = _per_document(firsts, "firsts", "start", "fresh")
     return _cut(docs.join(phrases, "doc_id", "left").join(firsts, "doc_id", "left"), min_bytes)
