@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.tables import Stored, join_groups, store
+from vitalspark.operators.groups import named
 
 
 def _describe_nodes(links: DataFrame) -> Stored:
-    """Each node's number of links, how many of them lead to smaller nodes, and the least of it and its neighbours."""
-    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    below = F.count_if(F.col("low") < F.col("node")).alias("n_below")
-    return store(ends.groupBy("node").agg(F.count("*").alias("n_rows"), below, F.min("low").alias("least")))
+    """Each node's number of links, the least of it and its neighbours, and whether it is a star's centre or leaf."""
+    ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    node, lowest, highest = F.col("node"), F.min("neighbour"), F.max("neighbour")
+    facts = named(n_rows=F.count("*"), least=F.least(node, lowest), in_star=(node < lowest) | (lowest == highest))
+    return store(ends.groupBy(node).agg(*facts))
 
 
 def _large_star(links: DataFrame, nodes: Stored) -> DataFrame:
@@ -30,13 +32,13 @@ def _small_star(links: DataFrame, nodes: Stored) -> DataFrame:
 def connected_components(links: DataFrame) -> Stored:
     """From pairs of ids, each linked id with its component_id: the smallest id that it reaches, if that is another.
 
-    The steps repeat until the links form stars. No step gathers a node's neighbours, so any degree is fine.
+    The steps repeat until the links form stars. A step moves links but adds none, and never gathers a node's
+    neighbours, so any degree is fine. ``links`` is read twice.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
     for step in cycle((_small_star, _large_star)):
-        links, n_links = store(links.distinct())
         nodes = _describe_nodes(links)
-        if nodes.df.where("n_below > 0 AND n_rows > 1").isEmpty():
-            return Stored(links.toDF("id", "component_id"), n_links)
-        links = step(links, nodes)
+        if nodes.df.where("NOT in_star").isEmpty():
+            return Stored(nodes.df.where("least < node").selectExpr("node AS id", "least AS component_id"), nodes.size)
+        links = store(step(links, nodes)).df
