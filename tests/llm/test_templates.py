@@ -111,6 +111,20 @@ def test_articles_come_back_out_of_their_sites(either: SparkSession) -> None:
     assert extracted(either, [(number, url, html) for number, (url, html, _) in pages]) == expected
 
 
+def test_an_article_in_unlike_sibling_boxes_stays_whole(spark: SparkSession) -> None:
+    layout = """<div class="top"><p>{teaser}</p></div><h1>{0}</h1><div class="lead"><p>{1}</p></div>
+        <div class="body"><p>{2}</p><p>{3}</p></div><div class="q">{teaser}</div>
+        <section id="more"><h2>{4}</h2><p>{5}</p></section>
+        <div class="y"><h2>{heading}</h2><p>{comment}</p></div><div class="w"><h2>{4}</h2><p>{teaser}</p></div>"""
+    cases = []
+    for number in range(24):
+        parts = [prose(f"{number} {part}", n_words) for part, n_words in enumerate([4, 25, 60, 60, 3, 30])]
+        heading = f"{number} comments" if number % 2 else "What readers say"
+        html = layout.format(*parts, heading=heading, teaser=prose(f"t{number}", 25), comment=prose(f"c{number}", 25))
+        cases.append((number, f"https://site{number % 2}.test/{number}", html, "\n".join(parts)))
+    assert extracted(spark, [case[:3] for case in cases]) == sorted(((*case[:2], case[3]) for case in cases), key=str)
+
+
 def test_without_its_template_a_nameless_site_cannot_be_read() -> None:
     for _, html, text in site("nameless.test", 5):
         assert "\n".join(block.text for block in SlottedPage(read_page(html), Template()).article()) != text

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from vitalspark.llm.markup import FLOW, HEADINGS, Block, Element, Page
+from vitalspark.llm.markup import FLOW, FURNITURE_NAME, HEADINGS, Block, Element, Page
 
 # Characters that an empty slot is credited with, so that the site's habit can outweigh one page's long comment.
 PRIOR_CHARS = 200
@@ -81,6 +81,11 @@ def _containers(page: Page) -> dict[Element, Element]:
     return containers
 
 
+def _is_paragraph(block: Block, least_chars: int) -> bool:
+    """Whether a block is a plain paragraph with so much text outside links."""
+    return block.element.tag == "p" and not block.element.named and len(block.text) - block.link_chars >= least_chars
+
+
 class SlottedPage:
     """A page's text blocks, sorted into template, furniture and the ``filling`` of slots."""
 
@@ -136,11 +141,37 @@ class SlottedPage:
             if block.element.tag in FLOW and self.container[block.element] is outer
         }
         enough = 1 if any(block.element.tag == "h1" for block in running.values()) else LEAD_CHARS
-        paragraphs = (block for block in running.values() if block.element.tag == "p" and not block.element.named)
-        return list(running) if any(len(block.text) - block.link_chars >= enough for block in paragraphs) else []
+        return list(running) if any(_is_paragraph(block, enough) for block in running.values()) else []
+
+    def _is_subheading(self, block: Block) -> bool:
+        """Whether a block heads a part of this very article, and not something that the site puts beside many."""
+        is_own = not block.link_chars and block.element.token not in self.template.stock
+        return block.element.tag in HEADINGS - {"h1"} and is_own and not FURNITURE_NAME.search(block.text.lower())
+
+    def _sibling_parts(self, main: Element, blocks: list[Block]) -> Iterator[int]:
+        """The places of the boxes beside the main container that are parts of the same article.
+
+        Such a box has running text of its own after the headline. It leads up to the main container, or follows it
+        under a subheading. The first box of running text that follows without one ends the article.
+        """
+        *_, own = (outer for outer in main.lineage() if outer.n_blocks == main.n_blocks)
+        boxes = defaultdict(list)
+        for place, block in enumerate(blocks):
+            boxes[next((box for box in block.element.lineage() if box.parent is own.parent), None)].append(place)
+        if own not in boxes or own.tag == "td":
+            return
+        so_far = enumerate(blocks[: boxes[own][-1] + 1])
+        headlines = [place for place, block in so_far if block.element.tag == "h1" and not block.link_chars]
+        for box, places in boxes.items():
+            running = (blocks[place] for place in places if self.container[blocks[place].element] is box)
+            if box is own or not headlines or not any(_is_paragraph(block, LEAD_CHARS) for block in running):
+                continue
+            if places[0] > boxes[own][0] and not self._is_subheading(blocks[places[0]]):
+                return
+            yield from (place for place in places if place >= headlines[-1])
 
     def article(self) -> list[Block]:
-        """What fills the slots of the main region and of any running text around it, after the last headline."""
+        """What fills the slots of the main region, its sibling parts and the text around it, with the headline."""
         main = self.main_container()
         article = next((outer for outer in main.lineage() if outer.tag == "article"), None)
         region = self._region(main, article)
@@ -148,6 +179,8 @@ class SlottedPage:
         places = [place for place, block in enumerate(blocks) if block.element in region]
         if places and not article and (around := self._text_around(main, blocks)) and around[0] < places[0]:
             places = list(range(around[0], max(places + around) + 1))
+        if not article:
+            places = sorted({*places, *self._sibling_parts(main, blocks)})
         if places and not any(blocks[place].element.tag == "h1" for place in places):
             before = [place for place in range(places[0]) if blocks[place].element.tag == "h1"]
             places = [place for place in before if not blocks[place].link_chars][-1:] + places
