@@ -38,7 +38,7 @@ def test_rows_that_share_an_id_become_one_with_all_its_columns(either: SparkSess
 
 
 def test_a_bucket_becomes_a_star_and_not_all_pairs(spark: SparkSession) -> None:
-    members = star_members(spark.range(5, 505).withColumn("buckets", F.array(F.lit(-1), "id")), "buckets")
+    members = star_members(spark.range(5, 505).withColumn("bucket", F.explode(F.array(F.lit(-1), "id"))))
     assert members.groupBy("centre", "position").count().collect() == [(5, 0, 500)]
 
 

@@ -30,13 +30,11 @@ class Copies:
         return join_groups(self.rows, results, ["original"], spread_by="id", how="left").drop("n_rows")
 
 
-def star_members(rows: DataFrame, buckets: str) -> DataFrame:
-    """Tie each row to the centre, the smallest id, of every bucket in its array ``buckets`` that it shares.
+def star_members(entries: DataFrame) -> DataFrame:
+    """Tie each of the ``entries`` (bucket, id) to the centre, the smallest id, of its bucket, unless it is alone there.
 
-    Returns the rows' other columns with ``centre`` and the bucket's ``position`` in the array. A bucket of n rows gives
-    n rows, the centre among them.
+    Returns the entries with ``centre`` in place of ``bucket``. A bucket of n rows gives n rows, the centre among them.
     """
-    entries = rows.select("*", F.posexplode(buckets).alias("position", "bucket")).drop(buckets)
     centres = entries.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n_rows"))
     return join_groups(entries, store(centres.where("n_rows > 1")), ["bucket"], spread_by="id").drop("bucket", "n_rows")
 

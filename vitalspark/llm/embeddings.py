@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.llm.batches import Columns, list_column, map_batches
+from vitalspark.llm.batches import Columns, map_batches
 from vitalspark.llm.buckets import FINGERPRINT, Copies, cut_into_tiles, settle_largest_part, star_members
 from vitalspark.llm.components import connected_components
 from vitalspark.llm.expressions import let
-from vitalspark.llm.product_codes import BLOCKS, ProductCodes, design_codes, unit_rows
+from vitalspark.llm.product_codes import BLOCKS, FILTERS_PER_CODE, ProductCodes, design_codes, unit_rows
+from vitalspark.llm.sieve import PACKED_ENTRIES, pack_entries, shards_needed, shared_entries
 from vitalspark.llm.tables import join_groups, one_row_per_id, store
 from vitalspark.operators.groups import named
 from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
@@ -52,20 +53,30 @@ def _unit_matrix(vectors: pa.Array) -> np.ndarray:
     return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
 
-def _passed_filters(vectors: DataFrame, codes: dict[int, ProductCodes]) -> DataFrame:
-    """Each id with the array of all filters that its vector passes."""
+def _passed_filters(embeddings: pa.Array, codes: ProductCodes) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a row and a filter that it passes, by row. The embeddings have one length."""
+    found = []
+    for start in range(0, len(embeddings), DECODED_TOGETHER):
+        rows, filters = codes.filters(_unit_matrix(embeddings.slice(start, DECODED_TOGETHER)))
+        by_row = np.argsort(rows, kind="stable")
+        found.append((start + rows[by_row], filters[by_row]))
+    rows, filters = map(np.concatenate, zip(*found))
+    return rows, filters
+
+
+def _shared_filters(vectors: DataFrame, codes: dict[int, ProductCodes], n_filters: int) -> DataFrame:
+    """Each filter that several vectors pass, as a bucket with their ids. They pass about ``n_filters`` in all."""
+    n_shards = shards_needed(vectors, n_filters)
 
     def decode(ids: pa.Array, embeddings: pa.Array) -> Columns:
-        lengths, found = pc.list_value_length(embeddings).to_numpy(), []
+        lengths, packed = pc.list_value_length(embeddings).to_numpy(), []
         for length in np.unique(lengths).tolist():
             alike = np.flatnonzero(lengths == length)
-            for some in np.split(alike, range(DECODED_TOGETHER, len(alike), DECODED_TOGETHER)):
-                rows, filters = codes[length + -length % DIMENSION_STEP].filters(_unit_matrix(embeddings.take(some)))
-                found.append((some[rows], filters))
-        rows, filters = map(np.concatenate, zip(*found))
-        return ids, list_column(filters[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(ids)))
+            rows, filters = _passed_filters(embeddings.take(alike), codes[length + -length % DIMENSION_STEP])
+            packed.append(pack_entries(length, ids.to_numpy()[alike[rows]], filters, n_shards))
+        return [pa.concat_arrays(map(pa.array, column)) for column in zip(*packed)]
 
-    return map_batches(vectors.select("id", "embedding"), decode, "id long, filters array<long>")
+    return store(shared_entries(map_batches(vectors.select("id", "embedding"), decode, PACKED_ENTRIES))).df
 
 
 def _meet_earlier(earlier_stars: pa.Array) -> np.ndarray:
@@ -155,7 +166,8 @@ def find_similar_vectors(
 
     dimensions = originals.groupBy(F.ceil(F.size("embedding") / DIMENSION_STEP) * DIMENSION_STEP).count().collect()
     codes = {dimension: design_codes(dimension, count, cosine, miss_rate, strangers) for dimension, count in dimensions}
-    members = star_members(store(_passed_filters(originals, codes)).df, "filters").select("centre", "id").distinct()
+    n_filters = sum(count * codes[dimension].n_codes * FILTERS_PER_CODE for dimension, count in dimensions)
+    members = star_members(_shared_filters(originals, codes, n_filters)).distinct()
     found = store(_verify_stars(members, originals, cosine)).df
 
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -218,9 +218,9 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     copies = Copies(store(map_batches(docs, method.sign, SIGNATURES)).df)
 
     # Buckets with the same centre are one star. Two of its members share a bucket if they have a band in common.
-    members = star_members(copies.originals().select("id", "n_shingles", "buckets"), "buckets")
+    entries = copies.originals().select("id", "n_shingles", F.posexplode("buckets").alias("position", "bucket"))
     bands = F.expr("bit_or(shiftleft(1L, position))").alias("bands")
-    members = store(members.groupBy("centre", "id", "n_shingles").agg(bands))
+    members = store(star_members(entries).groupBy("centre", "id", "n_shingles").agg(bands))
     texts = store(docs.join(members.hinted(), "id", "semi")).df
 
     grouped = copies.share(_components(members.df, texts, method).df)
