@@ -22,9 +22,9 @@ from vitalspark.llm.tables import join_groups, one_row_per_id, store
 from vitalspark.operators.groups import named
 from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
 
-# Codes are made for multiples of this dimension, and decode so many vectors at a time.
+# Codes are made for multiples of this dimension. They decode so few vectors at a time that the scores stay in cache.
 DIMENSION_STEP = 22 * BLOCKS
-DECODED_TOGETHER = 2_048
+DECODED_TOGETHER = 512
 TILE = ["centre", "left", "right"]
 FOUND = "id long, n_links long, reached long"
 ROUNDING_MARGIN = 1e-9

@@ -39,12 +39,13 @@ def list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarr
     A filter's number has its words as digits. A choice of first words is followed only if the best words of the
     remaining blocks would lift it to the height, so the work is in proportion to what is found.
     """
-    n_blocks, n_vectors, n_words = scores.shape
+    n_blocks, _, n_words = scores.shape
     best = scores.max(axis=2)
-    vectors, filters, reached = np.arange(n_vectors), np.zeros(n_vectors, np.int64), np.zeros(n_vectors, scores.dtype)
+    vectors = np.flatnonzero(best.sum(axis=0) >= height)
+    filters, reached = np.zeros(len(vectors), np.int64), np.zeros(len(vectors), scores.dtype)
     for block in range(n_blocks):
         needed = height - reached - best[block + 1 :].sum(axis=0)[vectors]
-        choice, word = np.nonzero(scores[block][vectors] >= needed[:, None])
+        choice, word = np.divmod(np.flatnonzero(scores[block][vectors] >= needed[:, None]), n_words)
         vectors, filters = vectors[choice], filters[choice] * n_words + word
         reached = reached[choice] + scores[block][vectors, word]
     return vectors, filters
@@ -81,8 +82,10 @@ class ProductCodes:
     def filters(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a unit vector's row and the key of a filter that it passes. Short vectors end in zeros."""
         rotated, found = units.astype(np.float32) @ self._rotation[: units.shape[1]], []
+        scores = np.empty((BLOCKS, len(units), self.n_words), np.float32)
         for number, (coordinates, words) in enumerate(self._codes):
-            scores = np.stack([rotated[:, block] @ block_words.T for block, block_words in zip(coordinates, words)])
+            for block in range(BLOCKS):
+                np.matmul(rotated[:, coordinates[block]], words[block].T, out=scores[block])
             rows, filters = list_decode(scores, self.height)
             found.append((rows, mix(mix(filters.astype(np.uint64)) + np.uint64(units.shape[1] << 32 | number))))
         rows, keys = map(np.concatenate, zip(*found))
