@@ -38,7 +38,8 @@ def test_rows_that_share_an_id_become_one_with_all_its_columns(either: SparkSess
 
 
 def test_a_bucket_becomes_a_star_and_not_all_pairs(spark: SparkSession) -> None:
-    members = star_members(spark.range(5, 505).withColumn("bucket", F.explode(F.array(F.lit(-1), "id"))))
+    entries = spark.range(5, 505).select("id", F.posexplode(F.array(F.lit(-1), "id")).alias("position", "bucket"))
+    members = star_members(entries)
     assert members.groupBy("centre", "position").count().collect() == [(5, 0, 500)]
 
 
