@@ -2,10 +2,12 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import Row, SparkSession
 
 from tests.llm.corpus import table
+from vitalspark.llm.__main__ import main
 from vitalspark.llm.revisits import NOT_MODIFIED_PROFILE, RECORDS, canonical_url, resolve_revisits
 
 SPELLINGS = {
@@ -112,3 +114,10 @@ def test_the_join_equals_a_search_through_all_responses(either: SparkSession) ->
 
 def test_an_empty_table_gives_no_rows(spark: SparkSession) -> None:
     assert resolved(spark, []) == []
+
+
+def test_the_command_line_resolves_a_stored_crawl(spark: SparkSession, tmp_path: Path) -> None:
+    crawl = table(spark, [response("r", "x", 0), revisit("v", "x", 1)], RECORDS)
+    crawl.write.parquet(f"{tmp_path}/crawl_records.parquet")
+    main(["revisited_content", str(tmp_path), f"{tmp_path}/content"])
+    assert spark.read.parquet(f"{tmp_path}/content").select("record_id", "payload").collect() == [("v", b"r")]

@@ -15,6 +15,7 @@ JOBS = (
     jobs.benchmark_leaks,
     jobs.license_report,
     jobs.secret_report,
+    jobs.revisited_content,
     jobs.page_articles,
     jobs.packed_pieces,
 )

@@ -10,6 +10,7 @@ from vitalspark.llm.licenses import BASE_RULES, read_rules, scan_licenses
 from vitalspark.llm.minhash import find_near_duplicates
 from vitalspark.llm.packing import pack_documents
 from vitalspark.llm.repeats import remove_repeats
+from vitalspark.llm.revisits import resolve_revisits
 from vitalspark.llm.secrets import FORMS, secret_scanner
 from vitalspark.llm.templates import deduce_templates, extract_articles
 from vitalspark.llm.vocabularies import vocabulary_path
@@ -41,6 +42,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_similar_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def revisited_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers and payload that each "not modified" record of a crawl stands for, or why it has none."""
+    return resolve_revisits(read_table(spark, data_dir, "crawl_records"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold an item of the benchmark, with that item and how much of it."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
