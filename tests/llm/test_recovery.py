@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import shared_data
 from vitalspark.llm import jobs
+from vitalspark.llm.embeddings import find_similar_vectors
 from vitalspark.llm.minhash import find_near_duplicates
 from vitalspark.llm.packing import pack_documents
 from vitalspark.llm.repeats import remove_repeats
@@ -23,14 +24,29 @@ OPERATORS = {
 }
 
 
-@pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
-def test_every_first_attempt_at_reading_the_documents_dies(
-    spark: SparkSession, operator: Callable[[DataFrame], DataFrame]
-) -> None:
+def dying_once(df: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them fails at the end of its first attempt."""
+
     def die_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("stopped on purpose")
 
+    return df.mapInArrow(die_once, df.schema)
+
+
+@pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
+def test_every_first_attempt_at_reading_the_documents_dies(
+    spark: SparkSession, operator: Callable[[DataFrame], DataFrame]
+) -> None:
     docs = store(jobs.read_table(spark, shared_data("sf0.001"), "documents").repartition(3)).df
-    assert sorted(operator(docs.mapInArrow(die_once, docs.schema)).collect()) == sorted(operator(docs).collect())
+    assert sorted(operator(dying_once(docs)).collect()) == sorted(operator(docs).collect())
+
+
+def test_every_first_attempt_at_reading_the_vectors_dies(spark: SparkSession) -> None:
+    given = jobs.read_table(spark, shared_data("sf0.001"), "embeddings").select("vec_id", "embedding")
+    doubled = given.selectExpr("-1 - vec_id", "transform(embedding, value -> 2 * value)")
+    vectors = store(given.union(doubled).repartition(3)).df
+    found = find_similar_vectors(dying_once(vectors)).collect()
+    assert len(found) == vectors.count()
+    assert all((row.n_links, row.component_id) == (1, min(row.vec_id, -1 - row.vec_id)) for row in found)
