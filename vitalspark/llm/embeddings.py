@@ -131,12 +131,13 @@ def _tight_cliques(members: DataFrame, vectors: DataFrame, cosine: float) -> Dat
 def _verify_stars(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
     """Per vector and tile or clique: id, n_links and an id that it has reached."""
     before = Window.partitionBy("id").orderBy("centre").rowsBetween(Window.unboundedPreceding, -1)
-    members = store(members.withColumn("earlier_stars", F.collect_list("centre").over(before))).df
-    cliques = _tight_cliques(members, vectors, cosine)
+    members = store(members.withColumn("earlier_stars", F.collect_list("centre").over(before)))
+    vectors = store(vectors.join(members.hinted(), "id", "semi")).df
+    cliques = _tight_cliques(members.df, vectors, cosine)
     totals = cliques.groupBy("clique").agg(*named(total=F.sum("copies"), reached=F.min("id"), n_rows=F.count("*")))
     within = join_groups(cliques, store(totals), ["clique"], spread_by="id")
 
-    members = store(members.join(cliques.select("id", "clique").hint("merge"), "id", "left")).df
+    members = store(members.df.join(cliques.select("id", "clique").hint("merge"), "id", "left")).df
     tiles = cut_into_tiles(settle_largest_part(members, "clique"), F.lit(1), _block(members), F.col("settled"))
     tiles = spread(tiles.join(vectors.hint("merge"), "id"), *TILE).groupBy(TILE)
     between = tiles.applyInArrow(lambda tile: _verify_tile(tile, cosine), FOUND)
