@@ -1,11 +1,14 @@
 """Small corpora for the tests, and plain versions of what several operators compute. All texts are made up."""
 
+import math
 import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,17 @@ from vitalspark.models.coefficients import small_table
 
 # Names that the operators give their own columns.
 CLASHING = "id start length count word hash item position score kept n_rows _rows _salt row template host".split()
+CLASHING += "part code error whitened cell block floor rank is_query".split()
 ODD_TEXTS = [None, "", " \t\n", "7", "\0", "İ ß 😀 é́ 再確認 x"]
+# Rows of vec_id, embedding and label: ordinary ones, a copy, zeros, values next to a step, and unusable ones.
+ODD_EMBEDDINGS = [
+    *((10 * key, [math.sin(key * place**2 + 1) for place in range(8)], key % 3 or None) for key in range(300)),
+    (-50, [math.sin(1)] * 8, 1),
+    (-100, [0.0, -0.0] * 4, 1),
+    (-150, [-1e-30, 1e-30, -0.5, 0.5] * 2, None),
+    *((-200 - 50 * key, [0.5] * 7 + [value], 2) for key, value in enumerate([None, math.nan, math.inf, -math.inf])),
+    (-400, None, 7),
+]
 
 
 def prose(seed: object, n_words: int, letters: str = "abcdefghijklmnop") -> str:
@@ -34,6 +47,25 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return table(spark, rows, "doc_id long, text string")
 
 
+def vector_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return table(spark, rows, "vec_id long, vector array<long>")
+
+
+def embedding_folder(folder: Path, rows: Sequence[tuple]) -> str:
+    """A data folder with these rows as its embeddings."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "embeddings.parquet")
+    return str(folder)
+
+
+def grid_rows(folder: str, scale: int) -> dict[int, list[int]]:
+    """The finite embeddings of a data folder times ``scale`` and rounded down, in the order of their ids."""
+    rows = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{folder}/embeddings.parquet").to_pylist()}
+    finite = (key for key in sorted(rows) if rows[key] is not None and np.isfinite(np.array(rows[key], float)).all())
+    return {key: [math.floor(scale * value) for value in rows[key]] for key in finite}
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
     """The value of an expression over ``text`` for each of the texts."""
     return [row[1] for row in sorted(documents(spark, enumerate(texts)).select("doc_id", expression).collect())]

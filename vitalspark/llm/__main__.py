@@ -12,6 +12,9 @@ JOBS = (
     jobs.near_duplicates,
     jobs.repeated_passages,
     jobs.embedding_duplicates,
+    jobs.embedding_codes,
+    jobs.whitened_embeddings,
+    jobs.nearest_embeddings,
     jobs.benchmark_leaks,
     jobs.license_report,
     jobs.secret_report,

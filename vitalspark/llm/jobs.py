@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.llm.codebooks import fit_codebooks
 from vitalspark.llm.contamination import find_contamination
 from vitalspark.llm.embeddings import find_similar_vectors
 from vitalspark.llm.language import fit_languages
@@ -11,9 +12,14 @@ from vitalspark.llm.minhash import find_near_duplicates
 from vitalspark.llm.packing import pack_documents
 from vitalspark.llm.repeats import remove_repeats
 from vitalspark.llm.revisits import resolve_revisits
+from vitalspark.llm.search import top_inner_products
 from vitalspark.llm.secrets import FORMS, secret_scanner
+from vitalspark.llm.tables import store
 from vitalspark.llm.templates import deduce_templates, extract_articles
+from vitalspark.llm.vectors import is_finite, on_grid
 from vitalspark.llm.vocabularies import vocabulary_path
+from vitalspark.llm.whitening import fit_whitening
+from vitalspark.operators.groups import attach
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -42,6 +48,55 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_similar_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def _grid_vectors(spark: SparkSession, data_dir: str, scale: int, *columns: str, offset: int = 0) -> DataFrame:
+    """The vec_id, integer ``vector`` and further columns of every finite embedding, stored for several passes."""
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    return store(finite.select("vec_id", on_grid("embedding", scale, offset).alias("vector"), *columns)).df
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's four-byte code, with what the compression loses of it and of all that share its label.
+
+    Errors are squared distances on a grid of 1/1024. Rows without a label count as one more label.
+    """
+    vectors = _grid_vectors(spark, data_dir, 1024, "label")
+    codebooks = fit_codebooks(vectors)
+    coded = store(vectors.select("vec_id", "label", F.inline(F.array(codebooks.encode("vector"))))).df
+    label_error = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    return attach(coded, coded.groupBy("label").agg(label_error), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 16) -> DataFrame:
+    """Every finite embedding's leading whitened components, one row each, with the figures that vouch for the fit.
+
+    The vectors lie on a grid of 1/64 whose origin is a million steps away, and ``n`` counts the distinct ones.
+    """
+    vectors = _grid_vectors(spark, data_dir, 64, offset=1_000_000)
+    fit = fit_whitening(vectors, n_components)
+    whitened = vectors.select("vec_id", F.inline(F.array(fit.apply("vector"))))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The best matches by inner product, on a grid of 1/256, of each embedding whose id is a multiple of 50."""
+    vectors = _grid_vectors(spark, data_dir, 256)
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
 def revisited_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and payload that each "not modified" record of a crawl stands for, or why it has none."""
     return resolve_revisits(read_table(spark, data_dir, "crawl_records"))
