@@ -20,7 +20,7 @@ from vitalspark import definitions, runtime
 from vitalspark.sources.schemas import SCHEMAS
 
 # With these limits, a few hundred rows already take the paths meant for very long series and hot keys.
-TIGHT_LIMITS = {runtime.CHUNK_ROWS: 16, runtime.GROUP_ROWS: 60, runtime.BROADCAST_ROWS: 3, runtime.STATE_BUCKETS: 3}
+TIGHT_LIMITS = {runtime.CHUNK_ROWS: 16, runtime.GROUP_ROWS: 60, runtime.BROADCAST_ROWS: 3, runtime.BUCKET_ROWS: 900}
 
 Rows = DataFrame | pa.Table | pd.DataFrame
 Outcomes = dict[tuple[str, str], Future[pa.Table]]

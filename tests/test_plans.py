@@ -11,7 +11,9 @@ from vitalspark.jobs import beats, ingest, pulse, reports, segments, skin
 from vitalspark.operators.series import CHUNK
 from vitalspark.plans.beats import segment_metrics
 from vitalspark.plans.skin import reduced_skin
+from vitalspark.runtime import BUCKET_ROWS, DEFAULT_LIMITS
 from vitalspark.sources.inputs import read_inputs
+from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
 from vitalspark.streaming.tables import LivePulseIntervals, LiveSkinBlocks
 from vitalspark.study import STUDY
@@ -68,10 +70,40 @@ def test_a_batch_scans_only_the_state_partition_of_its_chunk(spark: SparkSession
     table.absorb(samples(spark, 0, 500_000))
     state = table.blocks.read(samples(spark, 0, 1).select("id", "session", F.lit(3).alias(CHUNK)))
     plan = final_plan(state)
-    assert re.search(r"PartitionFilters: \[[^]]*\(_bucket#\d+ = \d+\)", plan) and "EqualTo(id,1S)" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*\(_bucket#\d+L = \d+\)", plan) and "EqualTo(id,1S)" in plan
     assert len(state.inputFiles()) > 4 and state.count() == 4_096
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """The rows that the file scans of a query gave, by Spark's own metrics."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_a_batch_of_many_participants_scans_little_more_than_it_needs(spark: SparkSession, tmp_path: Path) -> None:
+    table = KeyedTable(Results(spark, str(tmp_path)), "state", f"id string, {CHUNK} long, value long", ["id", CHUNK])
+    rows = spark.range(4_000_000).selectExpr("id AS value", "string(id % 200) AS id", f"id DIV 20000 AS {CHUNK}")
+    # Participant n has come as far as chunk n, with 100 rows in each.
+    table.replace(rows.where(f"{CHUNK} <= int(id)"))
+
+    newest = table.read(spark.range(200).selectExpr("string(id) AS id", f"id AS {CHUNK}"))
+    assert newest.count() == scanned_rows(newest) == 20_000
+    late = table.read(spark.range(100, 140).selectExpr("string(id) AS id", f"id - 2 AS {CHUNK}"))
+    assert late.count() == 4_000 and scanned_rows(late) <= 40_000
+    oldest = table.read(spark.range(1).selectExpr("'199' AS id", f"id AS {CHUNK}"))
+    assert oldest.count() == 100 and scanned_rows(oldest) <= 1.2 * DEFAULT_LIMITS[BUCKET_ROWS]
+
+
 def test_appended_pulse_samples_leave_earlier_intervals_alone(spark: SparkSession, tmp_path: Path) -> None:
     table = LivePulseIntervals(Results(spark, str(tmp_path)))
     table.absorb(samples(spark, 0, 200_000))

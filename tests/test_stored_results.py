@@ -43,8 +43,8 @@ def test_units_are_replaced_whole_and_snapshots_change_nothing(either: SparkSess
     assert recent.collect() == [("d", 8)]
     assert len({Path(file).parents[2] for file in recent.inputFiles()}) == 1
 
-    for buckets in ([0, 1], range(2, 8)):
-        table.compact(buckets)
+    for keys in (["a", None], ["c", "d"]):
+        table.replace(table.read(pairs(either, *((key, 0) for key in keys)).select("key")))
         assert_same_rows(table.read(), pairs(either, ("a", 6), (None, 7), ("c", 5), ("d", 8)))
     compacted = tuple(version.path.rpartition("/")[2] for version in table.results.history("t") if not version.note)[:2]
     assert {Path(file).parents[2].name for file in table.read().inputFiles()} <= set(compacted)

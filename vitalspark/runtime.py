@@ -18,14 +18,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 CHUNK_ROWS = "spark.vitalspark.chunkRows"
 GROUP_ROWS = "spark.vitalspark.groupRows"
 BROADCAST_ROWS = "spark.vitalspark.broadcastRows"
-STATE_BUCKETS = "spark.vitalspark.stateBuckets"
+BUCKET_ROWS = "spark.vitalspark.bucketRows"
 
 # These limits choose how work is laid out. None of them changes a returned table or a saved file.
 DEFAULT_LIMITS = {
     CHUNK_ROWS: 4_096,  # rows of a long series that are sorted together
     GROUP_ROWS: 65_536,  # largest group that gets a plain window instead of chunks
     BROADCAST_ROWS: 200_000,  # largest lookup table that is broadcast
-    STATE_BUCKETS: 8,  # partitions of each version of a table that is merged into
+    BUCKET_ROWS: 131_072,  # rows in a partition of a table that is merged into
 }
 
 CONCURRENT_ACTIONS = 16

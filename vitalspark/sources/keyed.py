@@ -1,28 +1,33 @@
 """A stored table in which whole units, such as recordings, are replaced without reading or rewriting the rest."""
 
 import posixpath
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from vitalspark.operators.groups import attach, null_safe_join
-from vitalspark.runtime import STATE_BUCKETS, concurrently, materialize, row_limit
+from vitalspark.runtime import BUCKET_ROWS, concurrently, materialize, row_limit
 from vitalspark.sources.results import Results, Version
 
 ROWS, INDEX = "rows", "index"
 SNAPSHOT = "snapshot"
 # A lookup of at most so many values of the first key is also pushed into the sorted Parquet files.
 PUSHED_KEYS = 32
+# A bucket's number is made of its version, its age and its place among the buckets of that age.
+AGES, PLACES = 64, 1 << 26
 
 
 class KeyedTable:
     """Parquet versions that each hold the new rows of some units, and an index of those units.
 
     A unit's rows are those of the last version that lists it, so a replacement takes effect at once or not at all.
-    Rows are partitioned by a hash bucket of their unit, and a lookup scans only the versions and buckets that the index
-    names. Every ``snapshot_every`` versions the index is written out whole. No row is rewritten but by ``compact``.
+    The index names each unit's *bucket*, a partition of bounded size, and a lookup scans the index and those buckets.
+    Every ``snapshot_every`` versions the index is written out whole.
+
+    If the last key is a number, such as a chunk, units are bucketed by age first: the highest of every series lie
+    together, then the next two, the next four and so on. A live feed touches the newest, and so scans little else.
     """
 
     def __init__(self, results: Results, name: str, schema: str, unit: Sequence[str], snapshot_every: int = 64) -> None:
@@ -50,17 +55,18 @@ class KeyedTable:
 
         The units default to those of the rows, and must otherwise include them.
         """
-        bucket = F.pmod(F.xxhash64(*self.unit), F.lit(row_limit(rows, STATE_BUCKETS))).cast("int")
-        units = self._typed(rows if units is None else units, self.unit).distinct().sortWithinPartitions(self.unit)
-        rows = self._typed(rows, self.schema.names).withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        rows = self._typed(rows, self.schema.names)
+        index = materialize(self._bucketed(rows, units))
+        rows = attach(rows, index, self.unit).hint("rebalance", "_bucket")
 
         def write(path: str) -> None:
             version = F.lit(posixpath.basename(path))
             ordered = rows.withColumn("_version", version).sortWithinPartitions("_bucket", *self.unit)
+            listed = index.withColumn("_version", version).sortWithinPartitions(self.unit)
             concurrently(
                 self.results.spark,
                 lambda: ordered.write.partitionBy("_bucket").parquet(f"{path}/{ROWS}"),
-                lambda: units.withColumns({"_version": version, "_bucket": bucket}).write.parquet(f"{path}/{INDEX}"),
+                lambda: listed.write.parquet(f"{path}/{INDEX}"),
             )
 
         self.results.publish(self.name, write)
@@ -68,11 +74,21 @@ class KeyedTable:
             index = self._current(self._index(versions)).orderBy(self.unit)
             self.results.publish(self.name, lambda path: index.write.parquet(f"{path}/{INDEX}"), SNAPSHOT)
 
-    def compact(self, buckets: Collection[int]) -> None:
-        """Gather the current rows of some buckets in one new version. Run it between batches, a few at a time."""
-        if versions := self._live_versions():
-            units = materialize(self._current(self._index(versions)).where(F.col("_bucket").isin(*buckets)))
-            self.replace(self._rows_of(units), units)
+    def _bucketed(self, rows: DataFrame, units: DataFrame | None) -> DataFrame:
+        """Each unit of the next version with its ``_bucket``. An age gets as many buckets as its rows fill."""
+        sizes = rows.select(*self.unit, F.lit(1).alias("_rows"))
+        if units is not None:
+            sizes = sizes.union(self._typed(units, self.unit).withColumn("_rows", F.lit(0)))
+        *series, last = self.unit
+        age = F.lit(0)
+        if isinstance(self.schema[last].dataType, IntegralType):
+            # The window sees one row per unit of a series.
+            age = F.length(F.bin(F.max(last).over(Window.partitionBy(*series)) - F.col(last) + 1)) - 1
+        aged = sizes.groupBy(self.unit).agg(F.sum("_rows").alias("_rows")).withColumn("_age", F.coalesce(age, F.lit(0)))
+        n_buckets = aged.groupBy("_age").agg((F.floor(F.sum("_rows") / row_limit(rows, BUCKET_ROWS)) + 1).alias("_n"))
+        kind = F.lit(self.results.next_number(self.name)).cast("long") * AGES + F.col("_age")
+        bucket = kind * PLACES + F.pmod(F.xxhash64(*self.unit), F.col("_n"))
+        return aged.join(F.broadcast(n_buckets), "_age").select(*self.unit, bucket.alias("_bucket"))
 
     def _live_versions(self) -> list[Version]:
         """The versions back to the last snapshot of the index."""
@@ -87,7 +103,7 @@ class KeyedTable:
         return df.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
 
     def _stored(self, names: Sequence[str]) -> StructType:
-        return StructType([self.schema[name] for name in names]).add("_version", "string").add("_bucket", "integer")
+        return StructType([self.schema[name] for name in names]).add("_version", "string").add("_bucket", "long")
 
     def _empty(self) -> DataFrame:
         nulls = self.results.spark.range(0).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))

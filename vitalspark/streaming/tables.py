@@ -1,6 +1,7 @@
-"""The live tables. Signals are stored by chunk, and a batch reads and writes only the chunks that it touches.
+"""The live tables. Signals are stored by chunk, and a batch writes only the chunks that it touches.
 
-Results per task also read one digest per chunk of the touched recordings.
+To read them it scans an index of one row per chunk, and the buckets that hold them. Results per task also read one
+digest per chunk of the touched recordings.
 """
 
 from functools import partial
