@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cache
 from itertools import combinations, product
 from statistics import NormalDist
 
@@ -93,6 +94,32 @@ def repair_beat_artifacts(data_dir: str) -> pd.DataFrame:
     return repaired[["id", "session", "seq", "marker", "ibi", "is_artifact", "ibi_repaired"]]
 
 
+def group_cost(old: Sequence[float], n_new: int, median: float) -> float:
+    return n_new * (sum(old) / n_new / median - 1) ** 2 + 0.05 * (len(old) + n_new - 2)
+
+
+def best_groups(ibi: list[float]) -> list[tuple[int, int, int]]:
+    """The start and the old and new size of each group in the cheapest cut, one interval at a time from the end."""
+    median, best = np.median(ibi), {len(ibi): (0.0, [])}
+    for start in reversed(range(len(ibi))):
+        sizes = [(old, new) for old, new in product([1, 2, 3], repeat=2) if start + old in best]
+        costs = [group_cost(ibi[start : start + old], new, median) + best[start + old][0] for old, new in sizes]
+        old, new = next(size for size, cost in zip(sizes, costs, strict=True) if cost <= min(costs) + 1e-9)
+        best[start] = min(costs), [(start, old, new), *best[start + old][1]]
+    return best[0][1]
+
+
+def realign_beats(data_dir: str) -> pd.DataFrame:
+    made = []
+    for key, rows in _segments(defined("split_beats_by_marker", data_dir).query("ibi > 0")):
+        ibi, seq = rows["ibi"].tolist(), rows["seq"].tolist()
+        for number, (start, old, new) in enumerate(group for group in best_groups(ibi) for _ in range(group[2])):
+            action = "split" if new > old else "merged" if new < old else "kept" if new == 1 else "retimed"
+            ends = seq[start], seq[start + old - 1]
+            made.append((*key.values(), number, sum(ibi[start : start + old]) / new, *ends, action))
+    return pd.DataFrame(made, columns=[*SEGMENT, "beat_no", "ibi", "first_seq", "last_seq", "action"])
+
+
 def repaired_hrv_summary(data_dir: str) -> pd.DataFrame:
     return _repaired_summary(defined("split_beats_by_marker", data_dir))
 
@@ -277,6 +304,23 @@ def regression_diagnostics(data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(columns)
 
 
+def direct_smooth(x: np.ndarray, y: np.ndarray) -> pd.DataFrame:
+    """A weighted parabola for each of 80 points, through the nearest three quarters of the rows."""
+    curve = []
+    for point, at in enumerate(np.linspace(x.min(), x.max(), 80)):
+        bandwidth = np.sort(abs(x - at))[3 * len(x) // 4 - 1]
+        weights = (1 - (abs(x - at) / bandwidth) ** 3).clip(0) ** 3
+        is_determined = len(set(x[weights > 1e-9])) > 2
+        curve.append((point, at, bandwidth, np.polyfit(x - at, y, 2, w=weights**0.5)[-1] if is_determined else None))
+    return pd.DataFrame(curve, columns=["point", "x", "bandwidth", "smooth"])
+
+
+def residual_smooth_curves(data_dir: str) -> pd.DataFrame:
+    fitted, residual, scaled = regression_diagnostics(data_dir)[["fitted", "residual", "std_residual"]].to_numpy().T
+    curves = {"linearity": direct_smooth(fitted, residual), "spread": direct_smooth(fitted, abs(scaled) ** 0.5)}
+    return _stacked(curves, ["curve"])
+
+
 def regression_collinearity(data_dir: str) -> pd.DataFrame:
     fit = _Moderation(data_dir, "meanhr")
     vif = np.diag(np.linalg.inv(np.corrcoef(fit.x[:, 1:].T)))
@@ -302,16 +346,29 @@ class DenseMixedFit:
             self.variances, step = updated, abs(updated - self.variances).max()
         self.estimate = self.covariance @ x.T @ precision @ y
         self.predicted = x @ self.estimate
+        self.kernels, self.project, self.y, self.solver = kernels, project, y, self.covariance @ x.T @ precision
         self.residuals = pd.Series(y - self.predicted).groupby(groupings[0].to_numpy())
 
     def tests(self) -> pd.DataFrame:
         return _tests(self.terms, self.estimate, self.covariance)
 
+    def small_sample_tests(self) -> pd.DataFrame:
+        """With the textbook derivatives in the variances themselves. The iteration only creeps towards a zero."""
+        kernels = [k for k, variance in zip(self.kernels, self.variances) if variance > 1e-6 * self.variances[-1]]
+        turns, weighted = [self.project @ kernel for kernel in kernels], self.project @ self.y
+        information = [[self.y @ a @ b @ weighted - np.sum(a * b.T) / 2 for a in turns] for b in turns]
+        slopes = np.array([np.diag(self.solver @ kernel @ self.solver.T) for kernel in kernels])
+        dofs = 2 * np.diag(self.covariance) ** 2 / np.diag(slopes.T @ np.linalg.solve(information, slopes))
+        single = zip(self.terms, self.estimate[:, None], np.diag(self.covariance)[:, None, None], dofs)
+        tests = pd.concat(_tests([term], *figures) for term, *figures in single)
+        return tests.assign(df=dofs)[[*TESTS[:4], "df", *TESTS[4:]]]
+
 
 def _indicators(levels: pd.Series, template: str) -> dict[str, pd.Series]:
     return {template.format(level): levels == level for level in sorted(set(levels))[1:]}
 
 
+@cache
 def _trial_fits(data_dir: str) -> dict[tuple, DenseMixedFit]:
     fits = {}
     for measure, (task, trials) in product(MEASURES, defined("analysis_table", data_dir).groupby("task")):
@@ -326,6 +383,7 @@ def _trial_fits(data_dir: str) -> dict[tuple, DenseMixedFit]:
     return fits
 
 
+@cache
 def _trauma_fits(data_dir: str) -> dict[str, DenseMixedFit]:
     table, fits = defined("analysis_table", data_dir), {}
     for measure in MEASURES:
@@ -337,6 +395,7 @@ def _trauma_fits(data_dir: str) -> dict[str, DenseMixedFit]:
     return fits
 
 
+@cache
 def _label_fit(data_dir: str) -> DenseMixedFit:
     subjects = defined("analysed_segments", data_dir).query("id.str.endswith('S')")
     rows = subjects.assign(z=_zscores(subjects["rmssd"])).dropna(subset=["marker_name"])
@@ -372,6 +431,23 @@ def _mixed_fits(data_dir: str) -> dict[tuple, DenseMixedFit]:
     return fits | {("mixed_label_session", "rmssd", "ALL"): _label_fit(data_dir)}
 
 
+def mixed_satterthwaite_tests(data_dir: str) -> pd.DataFrame:
+    tests = {key: fit.small_sample_tests() for key, fit in _mixed_fits(data_dir).items()}
+    return _stacked(tests, ["model", "measure", "task"])
+
+
+def pair_variance_components(data_dir: str) -> pd.DataFrame:
+    fits = []
+    for measure in MEASURES:
+        rows = defined("hrv_from_reports", data_dir).dropna(subset=[measure, "marker_name"])
+        pair, task = rows["id"].str[:-1], rows["session"] + "/" + rows["marker_name"]
+        groupings = pair, rows["id"], pair + "/" + task
+        fit = DenseMixedFit(rows[measure], pd.get_dummies(task), *groupings)
+        fits.append((measure, len(rows), *(grouping.nunique() for grouping in groupings), *fit.variances))
+    names = "measure n_rows n_pairs n_ids n_occasions var_pair var_id var_occasion var_residual"
+    return pd.DataFrame(fits, columns=names.split())
+
+
 def model_coefficients(data_dir: str) -> pd.DataFrame:
     mixed = _stacked({key: fit.tests() for key, fit in _mixed_fits(data_dir).items()}, ["model", "measure", "task"])
     linear = moderated_regression(data_dir).assign(model="moderated_regression", task="AAP")

@@ -23,6 +23,8 @@ ITERATED = {
     "mixed_trial_effects",
     "mixed_task_trauma",
     "mixed_label_session",
+    "mixed_satterthwaite_tests",
+    "pair_variance_components",
     "participant_intercepts",
     "model_comparison",
     "model_coefficients",

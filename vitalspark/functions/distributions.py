@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 ALPHA = 0.05
 NORMAL_CRITICAL = NormalDist().inv_cdf(1 - ALPHA / 2)
-LARGEST_T_CRITICAL = 16.0
-BISECTION_STEPS = 50
+# A fraction of a degree of freedom has enormous quantiles, so they are searched by their logarithm.
+LARGEST_LOG_CRITICAL = 256.0
+BISECTION_STEPS = 58
 
 
 def _special(owner: str, method: str, *arguments: Column) -> Column:
@@ -45,7 +46,7 @@ def t_critical(df: Column) -> Column:
     """The half-width of a 95% interval under Student's t, in standard errors, found by bisection."""
 
     def narrow(low: Column, step: Column) -> Column:
-        middle = low + LARGEST_T_CRITICAL / F.pow(2.0, step)
-        return F.when(t_p_value(middle, df) > ALPHA, middle).otherwise(low)
+        middle = low + LARGEST_LOG_CRITICAL / F.pow(2.0, step)
+        return F.when(t_p_value(F.exp(middle), df) > ALPHA, middle).otherwise(low)
 
-    return F.when(df >= 1, F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), F.lit(0.0), narrow))
+    return F.when(df > 0, F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), F.lit(0.0), narrow)))

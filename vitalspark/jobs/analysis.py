@@ -35,21 +35,29 @@ def _label_model(segments: DataFrame, data_dir: str) -> MixedModels:
     return inference.label_model(attach_marker_names(segments, markers))
 
 
-def _all_models(spark: SparkSession, data_dir: str, study: Study) -> inference.ModelComparison:
-    segments = _segments(spark, data_dir, study)
-    analysis = materialize(_analysis_of(segments, data_dir, study))
+def _mixed_models(segments: DataFrame, analysis: DataFrame, data_dir: str) -> dict[str, MixedModels]:
     mixed = {
         "mixed_trial_effects": partial(inference.trial_models, analysis),
         "mixed_task_trauma": partial(inference.trauma_models, analysis),
         "mixed_label_session": partial(_label_model, segments, data_dir),
     }
-    moderation, *families = concurrently(spark, partial(inference.Moderation, analysis), *mixed.values())
-    return inference.ModelComparison(spark, dict(zip(mixed, families, strict=True)), moderation)
+    return dict(zip(mixed, concurrently(segments.sparkSession, *mixed.values()), strict=True))
 
 
-def _task_probabilities(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def _all_models(spark: SparkSession, data_dir: str, study: Study) -> inference.ModelComparison:
+    segments = _segments(spark, data_dir, study)
+    analysis = materialize(_analysis_of(segments, data_dir, study))
+    families = partial(_mixed_models, segments, analysis, data_dir), partial(inference.Moderation, analysis)
+    return inference.ModelComparison(spark, *concurrently(spark, *families))
+
+
+def _named_summary(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     lines, markers = read_input(spark, data_dir, "hrv_reports", study), read_input(spark, data_dir, "task_markers")
-    return inference.task_probabilities(reports.named_report_summary(lines, markers, study))
+    return reports.named_report_summary(lines, markers, study)
+
+
+def _task_probabilities(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return inference.task_probabilities(_named_summary(spark, data_dir, study))
 
 
 def analysis_table(
@@ -124,6 +132,11 @@ def baseline_correlation_tests(spark: SparkSession, data_dir: str, study: Study
     return descriptives.baseline_correlation_tests(_analysis(spark, data_dir, study))
 
 
+def baseline_kendall_tests(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Test whether the resting variables put subjects in the same order, in a way that withstands outliers and ties."""
+    return descriptives.baseline_kendall_tests(_analysis(spark, data_dir, study))
+
+
 def screen_trial_correlations(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Screen every trial's heart measures against every score, with one false-discovery correction for all."""
     return descriptives.trial_correlation_screen(_analysis(spark, data_dir, study))
@@ -144,6 +157,14 @@ def regression_diagnostics(spark: SparkSession, data_dir: str, study: Study = ST
     return inference.Moderation(_analysis(spark, data_dir, study)).diagnostics()
 
 
+def residual_smooth_curves(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Give the curves that show whether the heart-rate moderation model is linear and its errors evenly spread.
+
+    Both are flat if the model holds.
+    """
+    return inference.Moderation(_analysis(spark, data_dir, study)).smooth_curves()
+
+
 def regression_collinearity(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Check the terms of the heart-rate moderation model for collinearity."""
     return inference.Moderation(_analysis(spark, data_dir, study)).collinearity()
@@ -175,6 +196,18 @@ def mixed_label_session(spark: SparkSession, data_dir: str, study: Study = STUDY
     return _label_model(_segments(spark, data_dir, study), data_dir).coefficients().drop("measure")
 
 
+def mixed_satterthwaite_tests(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Test the coefficients of all mixed models with the degrees of freedom that few subjects or trials leave."""
+    segments = _segments(spark, data_dir, study)
+    analysis = materialize(_analysis_of(segments, data_dir, study))
+    return inference.small_sample_tests(spark, _mixed_models(segments, analysis, data_dir))
+
+
+def pair_variance_components(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Split the variation of the heart measures into what a pair shares, each person's own, and a shared task's."""
+    return inference.pair_variances(_named_summary(spark, data_dir, study))
+
+
 def model_comparison(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,16 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalspark.functions.distributions import NORMAL_CRITICAL, normal_p_value, t_critical, t_p_value
+from vitalspark.functions.numbers import finite
 
 
 @dataclass(frozen=True)
 class Coefficients:
-    """Estimates and standard errors, NaN where unknown. Without ``dof`` they are tested against the normal."""
+    """Estimates and standard errors, NaN where unknown. ``dof`` is common or per term; without it, tests are normal."""
 
     terms: Sequence[str]
     estimates: np.ndarray
     std_errors: np.ndarray
-    dof: int | None = None
+    dof: int | np.ndarray | None = None
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -30,21 +31,27 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def coefficient_table(spark: SparkSession, labels: Sequence[str], fits: Mapping[tuple, Coefficients]) -> DataFrame:
+def coefficient_table(
+    spark: SparkSession, labels: Sequence[str], fits: Mapping[tuple, Coefficients], with_df: bool = False
+) -> DataFrame:
     """One row per fit and term, with a two-sided test and a 95% interval. ``labels`` names the fits' keys."""
     rows = [
-        (*key, term, float(estimate), float(error) if np.isfinite(error) else None, fit.dof)
+        (*key, term, float(estimate), float(error) if np.isfinite(error) else None, dof)
         for key, fit in fits.items()
-        for term, estimate, error in zip(fit.terms, fit.estimates, fit.std_errors, strict=True)
+        for term, estimate, error, dof in zip(
+            fit.terms, fit.estimates, fit.std_errors, np.broadcast_to(fit.dof, len(fit.terms)).tolist(), strict=True
+        )
     ]
     keys = "".join(f"{label} string, " for label in labels)
-    schema = f"{keys}term string, estimate double, std_error double, dof long"
-    dof, statistic, margin = F.col("dof"), F.col("statistic"), F.col("_critical") * F.col("std_error")
-    return (
+    schema = f"{keys}term string, estimate double, std_error double, dof double"
+    is_normal, df, statistic = F.isnull("dof"), F.col("df"), F.col("statistic")
+    margin = F.col("_critical") * F.col("std_error")
+    table = (
         small_table(spark, rows, schema)
-        .withColumn("statistic", F.try_divide("estimate", "std_error"))
-        .withColumn("p_value", F.when(dof.isNull(), normal_p_value(statistic)).otherwise(t_p_value(statistic, dof)))
-        .withColumn("_critical", F.when(dof.isNull(), NORMAL_CRITICAL).otherwise(t_critical(dof)))
+        .withColumns({"statistic": F.try_divide("estimate", "std_error"), "df": finite("dof")})
+        .withColumn("p_value", F.when(is_normal, normal_p_value(statistic)).otherwise(t_p_value(statistic, df)))
+        .withColumn("_critical", F.when(is_normal, NORMAL_CRITICAL).otherwise(t_critical(df)))
         .withColumns({"ci_low": F.col("estimate") - margin, "ci_high": F.col("estimate") + margin})
         .drop("dof", "_critical")
     )
+    return table if with_df else table.drop("df")

@@ -4,8 +4,9 @@ One aggregation reduces the rows of all fits to cross-product sums per group siz
 depends on the width of the model and on how many different sizes occur, not on the participants.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from vitalspark.models import reml
 from vitalspark.models.algebra import independent_columns
 from vitalspark.models.coefficients import Coefficients, coefficient_table, small_table
 from vitalspark.models.design import INTERCEPT, Design, Term
+from vitalspark.models.satterthwaite import degrees_of_freedom
 from vitalspark.operators.reshape import cell_index
 
 
@@ -30,6 +32,11 @@ class MixedFit:
     var_group: float
     var_crossed: float | None
     var_residual: float
+    degrees_of_freedom: Callable[[], np.ndarray]
+
+    def small_sample_coefficients(self) -> Coefficients:
+        """The coefficients with Satterthwaite's degrees of freedom, which are worked out only now."""
+        return replace(self.coefficients, dof=self.degrees_of_freedom())
 
     def variance_shares(self) -> tuple[float, float, float]:
         """The intraclass correlation, and marginal and conditional R² (Nakagawa and Schielzeth, 2013)."""
@@ -145,6 +152,7 @@ def _solve(scatter: reml.Scatter, design: Design, terms: Sequence[Term], random:
         var_group=optimum.var_group,
         var_crossed=optimum.var_crossed,
         var_residual=optimum.var_residual,
+        degrees_of_freedom=partial(degrees_of_freedom, scatter, crossed, fixed, response, optimum, uncentre),
     )
 
 

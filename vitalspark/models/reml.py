@@ -45,9 +45,10 @@ class Scatter:
         row, col = np.sort([places[self.row], places[self.col]], axis=0)
         return Scatter(*(values[row >= 0] for values in (self.size, row, col, self.total)), len(columns))
 
-    def matrix(self, ratio: float) -> np.ndarray:
-        """The cross-products with the group intercepts absorbed."""
-        weight = np.where(self.size == 0, 1.0, -ratio / (1 + ratio * self.size))
+    def matrix(self, ratio: float, derivative: int = 0) -> np.ndarray:
+        """The cross-products with the group intercepts absorbed, or their first or second derivative in the ratio."""
+        absorbed = (-ratio, -1, 2 * self.size)[derivative] / (1 + ratio * self.size) ** (derivative + 1)
+        weight = np.where(self.size == 0, derivative == 0, absorbed)
         upper = np.bincount(self.row * self.width + self.col, weight * self.total, self.width**2)
         upper = upper.reshape(self.width, self.width)
         return upper + np.triu(upper, 1).T

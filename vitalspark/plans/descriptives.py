@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import pearson, strict_mean
 from vitalspark.functions.text import pair_number, participant_role
+from vitalspark.models.concordance import kendall_matrix
 from vitalspark.models.correlation import correlate, correlation_matrix, fdr_adjust, rank_columns, with_significance
 from vitalspark.models.linear import linear_trend
 from vitalspark.operators.groups import named
@@ -64,6 +65,11 @@ def baseline_correlation_tests(analysis: DataFrame) -> DataFrame:
     return fdr_adjust(with_significance(correlation_matrix(ranks, BASELINE_VARIABLES)))
 
 
+def baseline_kendall_tests(analysis: DataFrame) -> DataFrame:
+    """Kendall's tau among the baseline variables, tested with one false-discovery correction."""
+    return fdr_adjust(kendall_matrix(baseline_rows(analysis), BASELINE_VARIABLES))
+
+
 def trial_correlation_screen(analysis: DataFrame) -> DataFrame:
     """Every heart measure in every trial against every score, with one false-discovery correction."""
     correlations = correlate(analysis, product(HEART_MEASURES, SCORES), ("measure", "score"), ["task", "trial"])

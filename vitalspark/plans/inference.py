@@ -14,6 +14,8 @@ from vitalspark.models.discriminant import held_out_probability
 from vitalspark.models.linear import LinearFit, fit_linear
 from vitalspark.models.mediation import mediation
 from vitalspark.models.mixed import MixedFit, MixedModels, fit_mixed
+from vitalspark.models.smoothing import local_regression
+from vitalspark.models.variance_components import variance_components
 from vitalspark.operators.groups import with_group_totals
 from vitalspark.operators.reshape import stack_columns
 from vitalspark.operators.standardize import pooled_zscores, zscore, zscores
@@ -65,6 +67,12 @@ class Moderation:
             return self.fits[measure].diagnostics(["id"])
         return small_table(self.spark, [], ", ".join(["id string", *(f"{name} double" for name in DIAGNOSTICS)]))
 
+    def smooth_curves(self, measure: str = "meanhr") -> DataFrame:
+        """Along one fit's fitted values, the course of the residuals (``linearity``) and their size (``spread``)."""
+        curves = {"linearity": F.col("residual"), "spread": F.sqrt(F.abs("std_residual"))}
+        rows = drop_missing(self.diagnostics(measure), ["std_residual"]).withColumns(curves)
+        return local_regression(stack_columns(rows, ["fitted"], list(curves), "curve"), ["curve"], "fitted", "value")
+
     def collinearity(self, measure: str = "meanhr") -> DataFrame:
         """How far each term of one fit is explained by the other two, and what that costs in precision."""
         factors = self.fits[measure].variance_inflation() if measure in self.fits else {}
@@ -114,16 +122,37 @@ def label_model(segments: DataFrame) -> MixedModels:
     return fit_mixed(rows, "value", terms, "id", by=["measure"])
 
 
+def pair_variances(summary: DataFrame) -> DataFrame:
+    """Per heart measure, the variance of pairs, of people and of a pair's occasions, around the mean of each task.
+
+    An occasion that nobody shares is just one person's task, so a fit needs at least one with two people.
+    """
+    rows = stack_columns(summary, [*RECORDING, "marker_name"], HEART_MEASURES, "measure")
+    rows, task = rows.withColumn("pair", pair_number("id")), ["session", "marker_name"]
+    factors = {"pair": [], "id": ["id"], "occasion": task}
+    fits = variance_components(rows, "value", factors, block="pair", means=task, by=["measure"])
+    return fits.where("n_cells > n_occasions").drop("n_cells")
+
+
+def _labelled_fits(mixed: Mapping[str, MixedModels]) -> dict[tuple, MixedFit]:
+    return {
+        (model, measure, task[0] if task else "ALL"): fit
+        for model, family in mixed.items()
+        for (measure, *task), fit in family.fits.items()
+    }
+
+
+def small_sample_tests(spark: SparkSession, mixed: Mapping[str, MixedModels]) -> DataFrame:
+    """The coefficients of the named mixed models, tested against Student's t with Satterthwaite's ``df``."""
+    fits = {key: fit.small_sample_coefficients() for key, fit in _labelled_fits(mixed).items()}
+    return coefficient_table(spark, FIT_LABELS, fits, with_df=True)
+
+
 class ModelComparison:
     """All fits side by side, each labelled by its model, measure and task."""
 
     def __init__(self, spark: SparkSession, mixed: Mapping[str, MixedModels], moderation: Moderation) -> None:
-        self.spark = spark
-        self.mixed: dict[tuple, MixedFit] = {
-            (model, measure, task[0] if task else "ALL"): fit
-            for model, family in mixed.items()
-            for (measure, *task), fit in family.fits.items()
-        }
+        self.spark, self.mixed = spark, _labelled_fits(mixed)
         self.linear = {("moderated_regression", measure, "AAP"): fit for measure, fit in moderation.fits.items()}
 
     def coefficients(self) -> DataFrame:
