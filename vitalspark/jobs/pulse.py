@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.operators.peaks import peak_intervals
+from vitalspark.operators.qrs import detect_beats
 from vitalspark.operators.rates import Rates
 from vitalspark.operators.series import CHUNK
 from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import pulse
 from vitalspark.runtime import materialize_large
 from vitalspark.sources.inputs import read_input
-from vitalspark.sources.recorder import read_channel
+from vitalspark.sources.recorder import read_ecg
 from vitalspark.sources.results import Results
-from vitalspark.sources.schemas import BEATS_FILE, ECG_FILE, PULSE_FILE
+from vitalspark.sources.schemas import BEATS_FILE, ECG_BEATS_FILE, ECG_FILE, PULSE_FILE
 from vitalspark.study import RECORDING, SEGMENT, STUDY, Study
 
 SWEPT_THRESHOLDS = (1, 2, 4, 6, 8)
@@ -47,12 +49,30 @@ def correct_ecg_drift(
 
     Saves each recording under ``driftless_ecg`` as one comma-joined line, the form that peak editors read.
     """
-    samples = read_channel(spark, data_dir, "ECG")
+    samples = read_ecg(spark, data_dir)
     wave = materialize_large(pulse.drift_view(samples, Rates(study.ecg_hz, study.ecg_target_hz)))
     Results(spark, output_dir).save_files("driftless_ecg", wave, ECG_FILE.compose(), ["corrected"], row_separator=",")
     return wave
 
 
+def ecg_to_beats(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = STUDY,
+    output_dir: str | None = None,
+    combined_csv: str | None = None,
+) -> DataFrame:
+    """Take every ECG to its heartbeats and the intervals between them, with no threshold set by hand.
+
+    The samples are the recorder's exports, or one CSV of id, session, time and value: ``combined_csv``, or the study's
+    ``ecg_samples.csv``. A flat recording has no beat. Saves each recording's intervals under ``ecg_intervals``.
+    """
+    beats = detect_beats(read_ecg(spark, data_dir, combined_csv), RECORDING, Rates(study.ecg_hz, study.ecg_target_hz))
+    intervals = peak_intervals(beats, RECORDING)
+    Results(spark, output_dir).save_files("ecg_intervals", intervals, ECG_BEATS_FILE.compose(), ["ibi"])
+    return beats.select(*RECORDING, F.col("peak_no").alias("beat_no"), "seq", "time", "ibi")
+
+
 def detect_pulse_peaks(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Find the heartbeats in every drift-corrected wave: the top of each stretch above the study's threshold."""
     peaks = pulse.pulse_peaks(read_input(spark, data_dir, "pulse_samples"), study)

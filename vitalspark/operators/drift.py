@@ -1,4 +1,4 @@
-"""Removing slow drift from a wave with a centred moving mean.
+"""Removing slow drift from a wave with a centred moving mean or median.
 
 Spark re-aggregates a sliding frame for every row, which costs 2,048 additions per sample at
 2,048 Hz. Instead, each chunk of a recording is gathered with a margin of its neighbours' samples,
@@ -20,8 +20,12 @@ from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
 
 WaveKernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
+# How far a one-second mean looks to either side.
+MEAN_REACH_S = 0.5
+SORTED_TOGETHER = 1_024
 
-def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
+
+def window_sums(values: np.ndarray, width: int) -> np.ndarray:
     """Centred sums, each made of the tail of one tile and the head of the next.
 
     Unlike a difference of running sums, this keeps the rounding error of a spike out of later windows.
@@ -38,39 +42,64 @@ def _mean(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.divide(totals, counts, out=np.full(len(totals), np.nan), where=counts > 0)
 
 
-def _moving_mean(values: np.ndarray, width: int) -> np.ndarray:
+def moving_mean(values: np.ndarray, width: int) -> np.ndarray:
+    """Centred means that skip NaN."""
     known = ~np.isnan(values)
     level = np.median(values[known]) if known.any() else 0.0
-    return level + _mean(_window_sums(np.where(known, values - level, 0.0), width), _window_sums(known, width))
+    return level + _mean(window_sums(np.where(known, values - level, 0.0), width), window_sums(known, width))
+
 
+def _moving_median(values: np.ndarray, reach: int) -> np.ndarray:
+    """At each known value, the median of those up to ``reach`` places away. Sorting moves NaN to a window's end."""
+    known, medians = np.flatnonzero(~np.isnan(values)), np.full(len(values), np.nan)
+    counts = window_sums(~np.isnan(values), 2 * reach + 1).astype(int)
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(values, reach, constant_values=np.nan), 2 * reach + 1)
+    for places in np.split(known, range(SORTED_TOGETHER, len(known), SORTED_TOGETHER)):
+        middle = np.column_stack([counts[places] - 1, counts[places]]) // 2
+        medians[places] = np.take_along_axis(np.sort(windows[places]), middle, axis=1).mean(axis=1)
+    return medians
 
-def _block_means(values: np.ndarray, block: np.ndarray) -> np.ndarray:
+
+def mean_per_block(values: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The mean of each block's known values; NaN without any."""
     known = ~np.isnan(values)
     return _mean(np.bincount(block, np.where(known, values, 0.0)), np.bincount(block, known))
 
 
-def _blocks_per_chunk(df: DataFrame, rates: Rates) -> int:
-    return max(row_limit(df, CHUNK_ROWS), rates.to_hz)
+def _blocks_per_chunk(df: DataFrame, rates: Rates, reach_s: float) -> int:
+    """Chunks grow with their margins, so that few samples are sent twice."""
+    return max(row_limit(df, CHUNK_ROWS), rates.to_hz) * math.ceil(reach_s / 2)
 
 
-def wave_frames(samples: DataFrame, keys: Sequence[str], rates: Rates, column: str = "value") -> DataFrame:
-    """Frames of samples under every ``CHUNK`` that lies within half a second of them.
+def wave_frames(
+    samples: DataFrame, keys: Sequence[str], rates: Rates, column: str = "value", reach_s: float = MEAN_REACH_S
+) -> DataFrame:
+    """Frames of samples under every ``CHUNK`` that lies within ``reach_s`` seconds of them.
 
-    A chunk then holds all that its one-second means depend on.
+    By default a chunk then holds all that its one-second means depend on.
     """
-    margin = math.ceil(rates.from_hz / 2) + rates.block_size
-    size = _blocks_per_chunk(samples, rates)
+    margin = math.ceil(rates.from_hz * reach_s) + rates.block_size
+    size = _blocks_per_chunk(samples, rates, reach_s)
     first = F.col("frame") * FRAME_SLOTS
     reach = [chunk_of(rates.block(edge), size) for edge in (first - margin, first + FRAME_SLOTS + margin)]
     frames = fold_frames(samples, keys, [column]).withColumnRenamed(column, "value")
     return frames.withColumn(CHUNK, F.explode(F.sequence(*reach)))
 
 
-def _map_wave(
-    frames: DataFrame, keys: Sequence[str], rates: Rates, kernel: WaveKernel, outputs: Sequence[str]
+def map_wave(
+    frames: DataFrame,
+    keys: Sequence[str],
+    rates: Rates,
+    kernel: WaveKernel,
+    outputs: Sequence[str],
+    reach_s: float = MEAN_REACH_S,
+    sparse: bool = False,
 ) -> DataFrame:
-    """Call ``kernel(values, block)`` on each chunk's gapless samples; keep the chunk's own occupied blocks."""
-    size = _blocks_per_chunk(frames, rates)
+    """Call ``kernel(values, block)`` on each chunk of ``wave_frames`` of this reach; keep its own occupied blocks.
+
+    The values are gapless, with NaN for what is missing. If ``sparse``, blocks whose first output is NaN give no row.
+    """
+    size = _blocks_per_chunk(frames, rates, reach_s)
     names = ["seq", *outputs]
 
     def one_chunk(chunk: int, frame: np.ndarray, slots: pa.Array) -> list[np.ndarray]:
@@ -80,8 +109,10 @@ def _map_wave(
         origin, phase = divmod(int(frame.min()) * FRAME_SLOTS * rates.to_hz, rates.from_hz)
         block = (phase + np.arange(len(values)) * rates.to_hz) // rates.from_hz
         occupied = np.flatnonzero(np.bincount(block[place], slots.is_valid().to_numpy(zero_copy_only=False)))
-        own = occupied[(origin + occupied) // size == chunk]
-        return [origin + own, *(result[own] for result in kernel(values, block))]
+        own, results = occupied[(origin + occupied) // size == chunk], kernel(values, block)
+        if sparse:
+            own = own[~np.isnan(results[0][own])]
+        return [origin + own, *(result[own] for result in results)]
 
     @F.arrow_udf("seq array<long>, " + ", ".join(f"{name} array<double>" for name in outputs))
     def all_chunks(chunks: pa.Array, frame_lists: pa.Array, slot_lists: pa.Array) -> pa.Array:
@@ -103,22 +134,36 @@ def detrend_then_downsample(frames: DataFrame, keys: Sequence[str], rates: Rates
     """From ``wave_frames``, the block means of each sample less its one-second mean, as ``corrected``."""
 
     def kernel(values: np.ndarray, block: np.ndarray) -> list[np.ndarray]:
-        return [_block_means(values - _moving_mean(values, rates.from_hz), block)]
+        return [mean_per_block(values - moving_mean(values, rates.from_hz), block)]
 
-    return _map_wave(frames, keys, rates, kernel, ["corrected"])
+    return map_wave(frames, keys, rates, kernel, ["corrected"])
 
 
 def downsample_then_detrend(frames: DataFrame, keys: Sequence[str], rates: Rates) -> DataFrame:
     """From ``wave_frames``, each block's ``value``, its one-second ``rolmean`` and their difference."""
 
     def kernel(values: np.ndarray, block: np.ndarray) -> list[np.ndarray]:
-        means = _block_means(values, block)
-        return [means, _moving_mean(means, rates.to_hz)]
+        means = mean_per_block(values, block)
+        return [means, moving_mean(means, rates.to_hz)]
 
-    wave = _map_wave(frames, keys, rates, kernel, ["value", "rolmean"])
+    wave = map_wave(frames, keys, rates, kernel, ["value", "rolmean"])
     return wave.withColumn("corrected", F.col("value") - F.col("rolmean"))
 
 
+def downsample_with_median(samples: DataFrame, keys: Sequence[str], rates: Rates, reach_s: float) -> DataFrame:
+    """Each block's ``value``, and for a known one the ``level``: the median of those up to ``reach_s`` seconds away.
+
+    Unlike a mean, the median is not lifted by the brief responses that ride on it.
+    """
+
+    def kernel(values: np.ndarray, block: np.ndarray) -> list[np.ndarray]:
+        means = mean_per_block(values, block)
+        return [means, _moving_median(means, math.floor(reach_s * rates.to_hz))]
+
+    frames = wave_frames(samples, keys, rates, reach_s=reach_s)
+    return map_wave(frames, keys, rates, kernel, ["value", "level"], reach_s)
+
+
 def detrend(samples: DataFrame, keys: Sequence[str], width: int, column: str = "value") -> DataFrame:
     """Each sample's ``value``, the ``rolmean`` of the ``width`` positions around it, and ``corrected``.
 

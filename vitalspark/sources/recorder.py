@@ -9,13 +9,14 @@ from vitalspark.operators.tables import union_sources
 from vitalspark.plans.exports import EXPORT_PATH, FORMATS, classify_exports, parse_contents, parse_lines, stitch_pieces
 from vitalspark.runtime import concurrently, materialize, materialize_large, scratch_folder
 from vitalspark.sources.files import list_files, with_file_order
-from vitalspark.sources.inputs import has_table, read_input
+from vitalspark.sources.inputs import has_table, read_combined_signal, read_input
 from vitalspark.sources.schemas import SCHEMAS
 from vitalspark.sources.sinks import copy_folder, write_text_blocks
 
 EXPORTS = "device_exports"
 # An optional second archive in the same form, with the files that hold whole sessions.
 SESSION_EXPORTS = "session_exports"
+COMBINED_ECG = "ecg_samples.csv"
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 WHOLE_FILE_BYTES = 2 * 1024 * 1024
 
@@ -81,21 +82,38 @@ def read_channel(spark: SparkSession, data_dir: str, measurement: str) -> DataFr
     return stitch_pieces(samples, manifest.where(F.col("measurement") == measurement)).drop("measurement")
 
 
-def gather_exports(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Give the new study ``folder`` all recorder files of ``data_dir``, in the form that they have there.
+def read_ecg(spark: SparkSession, data_dir: str, combined_csv: str | None = None) -> DataFrame:
+    """The ECG samples: from one combined CSV, if it is named or lies in the study, and else from the exports."""
+    path = combined_csv or f"{data_dir}/{COMBINED_ECG}"
+    if combined_csv or filesystem.exists(spark, path):
+        return read_combined_signal(spark, path).dropna(subset=["id", "session"])
+    return read_channel(spark, data_dir, "ECG")
 
-    An archive is merged with that of the session files, if there is one. Of two files with one path, the later counts.
-    """
-    if not has_table(spark, data_dir, EXPORTS):
-        copy_folder(spark, f"{data_dir}/{EXPORTS}", f"{folder}/{EXPORTS}")
-        return
+
+def _both_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files, with the session files if there are any. Of two files with one path, the later counts."""
     names = [name for name in (EXPORTS, SESSION_EXPORTS) if has_table(spark, data_dir, name)]
     reader = spark.read.schema(SCHEMAS[EXPORTS])
     files = union_sources("_archive", {name: reader.parquet(f"{data_dir}/{name}.parquet") for name in names})
     earlier = F.min(F.struct("modified_at", "_archive"))["_archive"].alias("_archive")
     replaced = files.groupBy("path").agg(earlier, F.count("*").alias("_files")).where("_files > 1").drop("_files")
-    latest = flag_matches(files, replaced, "_replaced").where(~F.col("_replaced"))
-    latest.drop("_archive", "_replaced").write.parquet(f"{folder}/{EXPORTS}.parquet")
+    return flag_matches(files, replaced, "_replaced").where(~F.col("_replaced")).drop("_archive", "_replaced")
+
+
+def read_all_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``read_exports``, but with the session files too."""
+    if not has_table(spark, data_dir, EXPORTS):
+        return read_exports(spark, data_dir)
+    files = _both_archives(spark, data_dir).where(F.col("path").rlike(EXPORT_PATH))
+    return materialize_large(parse_contents(files)), classify_exports(files.select("path"))
+
+
+def gather_exports(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Give the new study ``folder`` all recorder files of ``data_dir``, in the form that they have there."""
+    if has_table(spark, data_dir, EXPORTS):
+        _both_archives(spark, data_dir).write.parquet(f"{folder}/{EXPORTS}.parquet")
+    else:
+        copy_folder(spark, f"{data_dir}/{EXPORTS}", f"{folder}/{EXPORTS}")
 
 
 def watch_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -80,6 +80,7 @@ PULSE_FILE = FileName("{}_{}_BVP.txt", RECORDING)
 ECG_FILE = FileName("{}_{}_ECG.txt", RECORDING)
 SKIN_FILE = FileName("{}_{}_SCR.txt", RECORDING)
 BEATS_FILE = FileName("IBIs_from_{}_{}_BVP.txt", RECORDING)
+ECG_BEATS_FILE = FileName("IBIs_from_{}_{}_ECG.txt", RECORDING)
 RAW_SEGMENT_FILE = FileName("ibi_{}_{}_{}.txt", SEGMENT)
 CORRECTED_FILE = FileName("IBI_artifactCorrected_ibi_{}_{}_{}.txt.csv", SEGMENT)
 PLAIN_SEGMENT_FILE = FileName("{}_{}_{}.txt", SEGMENT)
