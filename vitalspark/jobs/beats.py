@@ -71,6 +71,14 @@ def repair_beat_artifacts(spark: SparkSession, data_dir: str, output_dir: str |
     return Results(spark, output_dir).save_table("repaired_beats", repaired)
 
 
+def realign_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore each segment's count of heartbeats: split intervals with missed beats, and merge those with false ones.
+
+    Unlike spline repair, this keeps the segment's total time, so later beats stay where they were.
+    """
+    return beats.realigned_beats(_task_beats(spark, data_dir))
+
+
 def repaired_hrv_summary(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Take raw beats through segmenting, artifact repair and both metric domains to an outlier-free summary."""
     return beats.repaired_summary(_task_beats(spark, data_dir), study)

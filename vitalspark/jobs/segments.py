@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.operators import heartbeats
 from vitalspark.operators.fluctuations import nonlinear_metrics
+from vitalspark.operators.periodograms import uneven_band_powers
 from vitalspark.plans import reports
 from vitalspark.plans.beats import SegmentWork
 from vitalspark.plans.corrected import corrected_segments, corrected_summary, per_corrected_segment
@@ -70,6 +71,11 @@ def hrv_frequency_domain(spark: SparkSession, data_dir: str, study: Study = STUD
     return _per_segment(spark, data_dir, study, partial(heartbeats.frequency_domain, spectrum=study.spectrum))
 
 
+def hrv_uneven_spectra(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Give the low- and high-frequency power straight from the beat times, also for segments without a full window."""
+    return _per_segment(spark, data_dir, study, uneven_band_powers)
+
+
 def write_hrv_reports(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,10 +11,11 @@ from vitalspark.operators import heartbeats
 from vitalspark.operators.asof import label_as_of, label_by_exact_second
 from vitalspark.operators.differences import baseline_reactivity
 from vitalspark.operators.ranks import descending, number_rows
+from vitalspark.operators.realignment import realign_intervals
 from vitalspark.operators.series import CHUNK, Series, last_known, per_series, previous
 from vitalspark.operators.standardize import filter_outliers
 from vitalspark.plans.markers import opens_task, task_events
-from vitalspark.runtime import materialize, materialize_large
+from vitalspark.runtime import CHUNK_ROWS, materialize, materialize_large, row_limit
 from vitalspark.study import BASELINE, HRV_METRICS, NAMED_SEGMENT, NAMED_SEGMENTS, RECORDING, RECORDINGS, SEGMENT, Study
 
 SUMMARY_COLUMNS = (*SEGMENT, "rmssd", "meanhr", "marker_name")
@@ -132,6 +133,13 @@ def repaired_beats(segments: DataFrame) -> DataFrame:
     return per_task_segment(segments, _repair)
 
 
+def realigned_beats(segments: DataFrame) -> DataFrame:
+    """The positive intervals of task segments, split and merged into the most regular beats of the same total time."""
+    positive = materialize_large(segments.where(F.col("ibi") > 0).select(*SEGMENT, "seq", "ibi"))
+    series = Series(SEGMENT, null_keys=False)
+    return per_series(positive, series, realign_intervals, max_rows=4 * row_limit(segments, CHUNK_ROWS))
+
+
 def repaired_summary(segments: DataFrame, study: Study) -> DataFrame:
     """Both metric domains of every long enough task segment after repair, without outliers."""
 
