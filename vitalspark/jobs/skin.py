@@ -71,6 +71,15 @@ def skin_onset_curves(
     return skin.onset_curves(*_inputs(spark, data_dir, study), window_s, step_s)
 
 
+def skin_tonic_phasic(spark: SparkSession, data_dir: str, study: Study = STUDY, reach_s: float = 4.0) -> DataFrame:
+    """Separate conductance into its slow level and its quick responses, and measure both in each task occurrence.
+
+    The level is the median of the recording up to ``reach_s`` seconds to either side, whatever the task.
+    """
+    samples, markers = read_input(spark, data_dir, "skin_samples"), read_input(spark, data_dir, "task_markers")
+    return skin.tonic_and_phasic(samples, markers, study, reach_s)
+
+
 def scr_increase(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Measure arousal in each task as the mean rise of conductance per sample, falls counting as zero."""
     return skin.task_increases(*_inputs(spark, data_dir, study)).drop("first_seq")

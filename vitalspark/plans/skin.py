@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators.asof import label_as_of
 from vitalspark.operators.differences import baseline_reactivity, mean_of_steps, rises, rising_stretches
+from vitalspark.operators.drift import downsample_with_median
 from vitalspark.operators.groups import attach, named, split_by_size
 from vitalspark.operators.ranks import descending, distinct_levels, number_rows
 from vitalspark.operators.rates import Rates, downsample
@@ -75,6 +76,19 @@ def single_responses(reduced: DataFrame, markers: DataFrame, min_amplitude: floa
     )
 
 
+def tonic_and_phasic(samples: DataFrame, markers: DataFrame, study: Study, reach_s: float) -> DataFrame:
+    """Per task occurrence, the mean and slope of the moving median, and the area of what rises above it."""
+    parts = materialize_large(downsample_with_median(samples, RECORDING, skin_rates(study), reach_s))
+    time = F.when(F.isnotnull("level"), F.col("time"))
+    figures = named(
+        n_samples=F.count("value"),
+        tonic_level=F.avg("level"),
+        tonic_slope=F.try_divide(F.covar_pop("level", time), F.var_pop(time)),
+        phasic_area=F.sum(rises(F.col("value") - F.col("level"))) / study.skin_target_hz,
+    )
+    return task_samples(parts, markers).groupBy(*NAMED_SEGMENT).agg(*figures)
+
+
 def task_increases(reduced: DataFrame, markers: DataFrame) -> DataFrame:
     """The mean rise per sample in each task. A task done more than once counts each time equally."""
     occurrences = mean_of_steps(task_samples(reduced, markers), NAMED_SEGMENTS, "value", rises)
