@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.plans import markers
+from vitalspark.plans import interruptions, markers
 from vitalspark.runtime import concurrently, materialize
 from vitalspark.sources.files import read_sheet
 from vitalspark.sources.inputs import has_table, read_input, read_inputs
 from vitalspark.sources.keyed import KeyedTable
+from vitalspark.sources.recorder import read_all_exports
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import SCHEMAS, SHEETS
 from vitalspark.study import RECORDING, STUDY, Study
@@ -56,6 +57,26 @@ def upsert_markers(
     return merged.select(*markers.MARKER_COLUMNS, origin.alias("origin"))
 
 
+def recover_interrupted_markers(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None, max_lost_s: int = 600
+) -> DataFrame:
+    """Estimate the time lost where a recording was saved in pieces, and put its markers on the joined clock.
+
+    One row per marker and measurement in pieces, for excluded participants too. ``lost_s`` is taken off the
+    ``coded_time``, and rests on the ``evidence`` named: start, seam, session_length, responses or none. Use a marker
+    only if its ``confidence`` is high. Saves the table as ``recovered_markers``, and every piece as ``piece_offsets``.
+    """
+    exports, sheets = read_all_exports(spark, data_dir), read_inputs(spark, data_dir, SHEETS)
+    offsets, coded = interruptions.piece_offsets(*exports, *sheets, study, max_lost_s)
+    recovered, results = materialize(interruptions.on_joined_clock(coded, offsets)), Results(spark, output_dir)
+    concurrently(
+        spark,
+        lambda: results.save_csv("piece_offsets", offsets, order=interruptions.PIECE),
+        lambda: results.save_csv("recovered_markers", recovered, order=[*RECORDING, "measurement", "marker"], na=""),
+    )
+    return recovered
+
+
 def clock_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each participant's ratio of device clock to audio clock, by which puzzle markers are stretched."""
     return markers.clock_ratios(read_input(spark, data_dir, "duration_sheet"))
