@@ -1,7 +1,10 @@
 """Articles that are put into site templates come out again exactly. All sites are made up."""
 
 import random
+import time
 from collections import defaultdict
+from html.parser import HTMLParser
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -64,7 +67,10 @@ def extracted(spark: SparkSession, rows: list[tuple]) -> list[tuple]:
         ('<p>a<span class="ad"><span>no</span>no</span>b<button>no</button></p><p hidden>no</p>', "ab"),
         ("<article><ul><li>a<li>b</ul><blockquote><p>c</blockquote><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ('<form><div class="has-sidebar"><h1>a</h1><p>b</p></div></form>', "a\nb"),
-        (f'<h1>a</h1><div class="text"><p>{"b" * 9}</p><ul><li><a href="/">no</a></ul></div>', "a\n" + "b" * 9),
+        (f'<h1>a</h1><div class="text"><p>{"b" * 9}</p><ul><li><a href="/">c</a></ul></div>', f"a\n{'b' * 9}\nc"),
+        ('<ul><li><a href="/">no</a></ul><p>a<ul><li><a href="/">b</a></ul><p>c<ul><li><a href="/">no</a>', "a\nb\nc"),
+        ('<div class="t"><p>a<div class="side-note">b</div><p>c<div class="blue-sidebar">no</div></div>', "a\nb\nc"),
+        ('<nav>no</nav><div class="post comments-open"><h2>a</h2><p>some text</p></div>', "a\nsome text"),
         ("<div><h1>a</h1><p>b<section><h2>c</h2><p>a long text</section><section>d</div>", "a\nb\nc\na long text\nd"),
         (f'<p>{"a" * 60}<div class="code"><pre>{"b" * 99}</pre></div><p>c', f"{'a' * 60}\n{'b' * 99}\nc"),
         ("<nav><button>never closed</nav><p>a", "a"),
@@ -144,9 +150,75 @@ def test_odd_rows_and_a_host_of_copies(spark: SparkSession) -> None:
     assert extracted(spark, []) == []
 
 
+class PlainText(HTMLParser):
+    """All text of a fragment by the standard library's parser, in blocks that end at every tag but the inline ones."""
+
+    def __init__(self, fragment: str) -> None:
+        super().__init__()
+        self.blocks = [""]
+        self.feed(fragment)
+        self.close()
+        self.text = "\n".join(" ".join(block.split()) for block in self.blocks if block.strip())
+
+    def handle_starttag(self, tag: str, attributes: object = None) -> None:
+        if tag not in ("a", "b", "i", "em", "span", "code"):
+            self.blocks.append("")
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data: str) -> None:
+        self.blocks[-1] += data
+
+
+ARTICLE_PARTS = [
+    '<section id="side-effects"><h2>Side effects</h2><p>{}</p></section><section id="related-work">{}</section>',
+    '<h2 id="binary-search">{}</h2><h3 id="search">Search</h3><div class="search-tree"><p>{}</p></div>',
+    '<p>The <span class="share-price">42 dollars</span> quote of {}.</p>',
+    '<pre><code>x = 1 <span class="hljs-comment"># {}</span> <span class="token comment"># {}</span></code></pre>',
+    '<table><tr class="header"><th>Land<td>Count</tr><tr><td><a href="/f">{}</a></td><td>{}</td></tr></table>',
+    '<ul><li><a href="/a">{}</a></li><li><a href="/b">{}</a></li></ul>',
+    "<h2>Ingredients</h2><ul><li>salt</li><li>{}</li></ul><section><h2>Method</h2><p>{}</p></section>",
+    "<div>{}" * 300,
+]
+
+
+def framed(inner: str, depth: int = 0) -> str:
+    """An article with furniture around and within it."""
+    return f"""{"<div>" * depth}<nav>MENU</nav><article class="post comments-open">{inner}<div class="ad-slot">AD</div>
+        <ul class="related-things"><li><a href="/">MORE</a></ul><div class="comment-list">SAID</div></article>
+        <div class="sidebar">SIDEBAR</div><div id="comments">COMMENT</div>"""
+
+
+def test_no_text_is_lost_for_its_names_its_links_or_for_recurring(spark: SparkSession, tmp_path: Path) -> None:
+    inners = {
+        f"https://{host}{kind}.test/{number}": f"<h2>{{}}</h2><p>{{}}</p>{part}".format(
+            *(prose((host, kind, number, place), 6) for place in range(2 + part.count("{}")))
+        )
+        for kind, part in enumerate(ARTICLE_PARTS)
+        for host, n_pages in [("lone", 1), ("site", 30)]
+        for number in range(n_pages)
+    }
+    rows = [(number, url, framed(inner)) for number, (url, inner) in enumerate(inners.items())]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    found = dict(jobs.page_articles(spark, str(tmp_path)).select("url", "text").collect())
+    assert found == {url: PlainText(inner).text for url, inner in inners.items()}
+
+
+def test_any_depth_gives_the_same_text_in_linear_time() -> None:
+    def seconds(html: str, text: str) -> float:
+        start = time.thread_time()
+        assert "\n".join(block.text for block in SlottedPage(read_page(html), Template()).article()) == text
+        return time.thread_time() - start
+
+    def nested(depth: int) -> float:
+        unclosed = seconds("<div><h1>a</h1><p>b" * depth, "\n".join("ab" * depth))
+        return unclosed + seconds(framed("<h1>T</h1><p>Body text</p>", depth), "T\nBody text")
+
+    assert nested(10) < nested(20_000) < 80 * nested(1_000)
+
+
 def test_the_shared_pages_give_what_their_article_element_holds(spark: SparkSession) -> None:
     folder = shared_data("sf0.01")
     for page in jobs.page_articles(spark, folder).join(jobs.read_table(spark, folder, "pages"), "page_id").collect():
-        inner = page.html.partition("<article>")[2].partition("</article>")[0]
-        assert page.text == "\n".join(block.text for block in read_page(inner).blocks)
+        assert page.text == PlainText(page.html.partition("<article>")[2].partition("</article>")[0]).text
         assert page.n_chars == len(page.text) > 0

@@ -39,7 +39,14 @@ FURNITURE_NAME = re.compile(
     r"|\b(?:ad|ads|adv|adbox|adslot|adsbygoogle|aside|complementary|contentinfo|copyright|dialog|foot|gdpr|header"
     r"|login|modal|nav|notice|recommended|related|replies|reply|respond|search|share|sharing|side|social|subscribe)\b"
 )
-MAX_DEPTH = 256
+# Words that say what sort of box something is or where it stands, but not what it is about.
+BOX_WORDS = set(
+    "a area article articles bar block body bottom box btn button buttons container content entry form global google "
+    "holder icon icons inline inner item items leave left link links list main module outer page panel post posts "
+    "primary reader right secondary section site slot stories text this thread tools top unit user wrap wrapper".split()
+)
+# Parts of a text whose names are about that text: anchors of headings, and styles of table rows.
+NAMED_BY_CONTENT = HEADINGS | {"caption", "tbody", "tr", "th"}
 
 
 def _token(label: str, parent: int) -> int:
@@ -49,8 +56,9 @@ def _token(label: str, parent: int) -> int:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``token`` is that of its start tag. It is ``marked`` if its own tag or names say that it is no content.
+    """``token`` is that of its start tag. It is ``marked`` if its tag or a whole name says that it is no content.
 
+    It is ``suspect`` if only a part of a name does, as in ``sidebar-blue``, but also in ``side-effects``.
     ``n_blocks`` and ``n_chars`` count all text within it, and ``n_unnamed`` its children without a class or id.
     """
 
@@ -59,6 +67,7 @@ class Element:
     parent: "Element | None" = None
     named: bool = False
     marked: bool = False
+    suspect: bool = False
     n_blocks: int = 0
     n_chars: int = 0
     n_unnamed: int = 0
@@ -90,23 +99,37 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's first class or id without digits, and whether it is hidden or named like furniture."""
+def names_furniture(name: str) -> bool:
+    """Whether a name or heading speaks of an article's surroundings and nothing else: ``ad-slot``, ``12 comments``."""
+    subjects = [word for word in _words(name).split() if word not in BOX_WORDS]
+    return bool(subjects) and all(map(FURNITURE_NAME.search, subjects))
+
+
+def _words(name: str) -> str:
+    return re.sub(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])", " ", name).lower()
+
+
+def _describe(tag: str, attributes: str, in_code: bool = False) -> tuple[str, bool, bool]:
+    """An element's first class or id without digits, whether it is ``marked``, and whether it is ``suspect``."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    telling = " ".join(name for name in names if not re.match("(?:has|with|no|tag|category)-", name))
-    words = re.sub("[^A-Za-z]+|(?<=[a-z])(?=[A-Z])", " ", telling).lower()
+    telling = [] if in_code or tag in NAMED_BY_CONTENT else names
+    telling = [name for name in telling if not re.match("(?:has|with|no|tag|category)-", name)]
+    hints = [name for name in telling if FURNITURE_NAME.search(_words(name))]
     is_hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
-    return re.sub(r"\d+", "", names[0]) if names else "", bool(is_hidden or FURNITURE_NAME.search(words))
+    # A section's id is mostly its title.
+    is_suspect = tag not in ("article", "main") and any(tag != "section" or name != values.get("id") for name in hints)
+    is_marked = bool(is_hidden) or any(map(names_furniture, hints))
+    return re.sub(r"\d+", "", names[0]) if names else "", is_marked, is_suspect
 
 
 class _PageBuilder:
-    """Follows tags as leniently as a browser: end tags may be missing or stray, and nesting has a limit."""
+    """Follows tags as leniently as a browser: end tags may be missing or stray. Elements may nest to any depth."""
 
     def __init__(self) -> None:
         self.current = Element("root", 0)
         self.page, self.n_open = Page([0], [self.current]), Counter()
-        self.pieces, self.link_chars, self.in_link = [], 0, False
+        self.pieces, self.link_chars, self.in_link, self.in_code = [], 0, False, False
         self.muting: list[str] = []
         self.muted_in: Element | None = None
 
@@ -132,14 +155,21 @@ class _PageBuilder:
             return
         if tag == "a":
             self.in_link = not is_end and "href" in attributes.lower()
+        elif tag == "code":
+            self.in_code = not is_end
         if is_end:
-            if tag in self.muting:
+            if tag in self.muting[:1]:
                 self.muting.pop()
         elif tag != "html" and not attributes.endswith("/"):
-            if tag in self.muting:
+            if tag in self.muting[:1]:
                 self.muting.append(tag)
-            elif not self.muting and (tag in WIDGETS or TELLING.search(attributes) and _describe(attributes)[1]):
-                self.muting, self.muted_in = [tag], self.current
+            elif not self.muting:
+                if tag in WIDGETS or TELLING.search(attributes) and self.describe(tag, attributes)[1]:
+                    self.muting, self.muted_in = [tag], self.current
+
+    def describe(self, tag: str, attributes: str) -> tuple[str, bool, bool]:
+        """In a listing, a name such as ``comment`` is about the code."""
+        return _describe(tag, attributes, self.n_open["pre"] > 0 or self.in_code and tag not in BLOCKS)
 
     def close_current(self) -> None:
         closed, self.current = self.current, self.current.parent
@@ -159,13 +189,12 @@ class _PageBuilder:
     def open(self, tag: str, attributes: str) -> None:
         while self.current.tag == "p" or self.current.tag in ENDS_SIBLING.get(tag, ()):
             self.close_current()
-        if self.n_open.total() >= MAX_DEPTH:
-            return
-        parent, (name, marked) = self.current, _describe(attributes) if attributes and tag != "body" else ("", False)
+        parent, is_described = self.current, attributes and tag != "body"
+        name, marked, suspect = self.describe(tag, attributes) if is_described else ("", False, False)
         # Layout elements without a name differ only by their place among their siblings.
         parent.n_unnamed += (is_unnamed := not name and tag in ("div", "td"))
         token = _token(f"{tag} {parent.n_unnamed if is_unnamed else name}", parent.token)
-        self.current = Element(tag, token, parent, bool(name), marked or tag in FURNITURE or bool(self.muting))
+        self.current = Element(tag, token, parent, bool(name), marked or tag in FURNITURE or bool(self.muting), suspect)
         self.n_open[tag] += 1
         self.page.tokens.append(token)
         self.page.elements.append(self.current)

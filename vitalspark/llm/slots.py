@@ -1,10 +1,11 @@
 """One page held against its site's template: how the classes lie in it, and which of its slots are the article."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from vitalspark.llm.markup import FLOW, FURNITURE_NAME, HEADINGS, Block, Element, Page
+from vitalspark.llm.markup import FLOW, HEADINGS, Block, Element, Page, names_furniture
 
 # Characters that an empty slot is credited with, so that the site's habit can outweigh one page's long comment.
 PRIOR_CHARS = 200
@@ -55,20 +56,45 @@ def class_layouts(page: Page, template: Template) -> Iterator[tuple[int, list[in
     return ((name, orders[name], *slots[name]) for name in orders if name not in crossing and len(slots[name]) == 1)
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The marked elements and all within them. A mark counts for nothing on what wraps the page's main content."""
-    wrappers = set()
-    for landmark in (element for element in page.elements if element.tag in ("main", "h1")):
-        marked = [outer for outer in landmark.lineage() if outer.marked and outer.tag not in ("aside", "nav", "footer")]
-        if any(outer.tag in ("main", "article") for outer in landmark.lineage()):
-            wrappers.update(marked)
-        else:
-            wrappers.update(outer for outer in marked if 2 * outer.n_chars > page.elements[0].n_chars)
-    furniture = set()
+def _nearest(page: Page, is_wanted: Callable[[Element], bool]) -> dict[Element, Element]:
+    """For each element at or within a wanted one, the innermost such. One pass, however deep the page is."""
+    nearest = {}
     for element in page.elements:
-        if element.parent in furniture or element.marked and element not in wrappers:
-            furniture.add(element)
-    return furniture
+        if found := element if is_wanted(element) else nearest.get(element.parent):
+            nearest[element] = found
+    return nearest
+
+
+def _wrappers(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all their ancestors."""
+    wrappers = set()
+    for element in elements:
+        while element and element not in wrappers:
+            wrappers.add(element)
+            element = element.parent
+    return wrappers
+
+
+def _surroundings(page: Page) -> tuple[set[Element], set[Element], set[Element]]:
+    """What is surely no content, what probably is none, and what has any doubtful name; each with all within it.
+
+    A name counts for nothing on what wraps the page's main content. A suspicion is not enough within an article
+    element, or where the page has no other text to speak of.
+    """
+    in_content, n_chars = _nearest(page, lambda element: element.tag in ("main", "article")), page.elements[0].n_chars
+    landmarks = [element for element in page.elements if element.tag in ("main", "h1")]
+    cleared = {outer for outer in _wrappers(landmarks) if 2 * outer.n_chars > n_chars}
+    cleared |= _wrappers(landmark for landmark in landmarks if landmark in in_content)
+    cleared = {outer for outer in cleared if outer.tag not in ("aside", "nav", "footer")}
+    marked = set(_nearest(page, lambda element: element.marked and element not in cleared))
+
+    doubtful = _nearest(page, lambda element: element.suspect and element not in cleared)
+    elsewhere = (block for block in page.blocks if block.element not in marked and block.element not in doubtful)
+    if doubtful and sum(len(block.text) - block.link_chars for block in elsewhere) < LEAD_CHARS:
+        cleared |= {element for element in doubtful if 2 * element.n_chars > n_chars and not landmarks}
+    cleared |= {element for element in doubtful if element in in_content and in_content[element].tag == "article"}
+    probable = _nearest(page, lambda element: element.suspect and element not in cleared) if doubtful else ()
+    return marked, marked.union(probable), set(doubtful)
 
 
 def _containers(page: Page) -> dict[Element, Element]:
@@ -86,18 +112,28 @@ def _is_paragraph(block: Block, least_chars: int) -> bool:
     return block.element.tag == "p" and not block.element.named and len(block.text) - block.link_chars >= least_chars
 
 
+def _is_link(block: Block) -> bool:
+    """Whether a block other than a paragraph or heading is little but links."""
+    is_mostly_links = block.link_chars > LINK_LIST_DENSITY * len(block.text)
+    return is_mostly_links and block.element.tag != "p" and block.element.tag not in HEADINGS
+
+
 class SlottedPage:
     """A page's text blocks, sorted into template, furniture and the ``filling`` of slots."""
 
     def __init__(self, page: Page, template: Template) -> None:
         self.page, self.template = page, template
-        self.furniture, self.container = _furniture(page), _containers(page)
+        (self.marked, self.furniture, self.doubtful), self.container = _surroundings(page), _containers(page)
         variable = (block for block in page.blocks if block.token not in template.classes)
         self.filling = [block for block in variable if block.element not in self.furniture]
 
+    @cached_property
+    def _slot_owners(self) -> dict[Element, Element]:
+        return _nearest(self.page, lambda element: element.token in self.template.classes)
+
     def slot_owner(self, element: Element) -> int:
         """The token of the innermost template element at or around an element; without any, that of the root."""
-        return next((outer.token for outer in element.lineage() if outer.token in self.template.classes), 0)
+        return self._slot_owners.get(element, self.page.elements[0]).token
 
     def main_container(self) -> Element:
         """The element with the most prose in its slots, weighed by how often the site's articles lie there."""
@@ -118,19 +154,17 @@ class SlottedPage:
         return max((element for element in containers if element not in self.furniture), key=merit)
 
     def _is_aside(self, block: Block, main: Element) -> bool:
-        """Whether a block within the article is an entry in a list of links, or one of the site's stock texts."""
+        """Whether a block within the article is a bare box of links, or one of the site's stock texts.
+
+        Links in the article's own lists and tables are text, and so is what recurs in its plain paragraphs.
+        """
         element, container = block.element, self.container[block.element]
-        is_link = element.tag != "p" and block.link_chars > LINK_LIST_DENSITY * len(block.text)
-        is_running_text = container.token == main.token and element.tag in FLOW and not element.named
-        return element.tag not in HEADINGS and (is_link or element.token in self.template.stock and not is_running_text)
-
-    def _region(self, main: Element, article: Element | None) -> set[Element]:
-        """All within the article element, or without one all within the main container and its repeats."""
-        inside = set()
-        for element in self.page.elements:
-            if element.parent in inside or (element is article if article else element.token == main.token):
-                inside.add(element)
-        return inside
+        is_text = element.tag in FLOW or element.tag == "td" and container is not element
+        is_link = _is_link(block) and (not is_text or element in self.doubtful and main not in self.doubtful)
+        is_own = container.token == main.token or container.tag in ("section", "article")
+        is_running_text = is_text and is_own and (not element.named or element.tag != "p")
+        is_stock = element.token in self.template.stock or block.token in self.template.classes
+        return element.tag not in HEADINGS and (is_link or is_stock and not is_running_text)
 
     def _text_around(self, main: Element, blocks: list[Block]) -> list[int]:
         """The places of the running text in which the main container is set, as a section or a long example is."""
@@ -146,7 +180,7 @@ class SlottedPage:
     def _is_subheading(self, block: Block) -> bool:
         """Whether a block heads a part of this very article, and not something that the site puts beside many."""
         is_own = not block.link_chars and block.element.token not in self.template.stock
-        return block.element.tag in HEADINGS - {"h1"} and is_own and not FURNITURE_NAME.search(block.text.lower())
+        return block.element.tag in HEADINGS - {"h1"} and is_own and not names_furniture(block.text)
 
     def _sibling_parts(self, main: Element, blocks: list[Block]) -> Iterator[int]:
         """The places of the boxes beside the main container that are parts of the same article.
@@ -155,9 +189,9 @@ class SlottedPage:
         under a subheading. The first box of running text that follows without one ends the article.
         """
         *_, own = (outer for outer in main.lineage() if outer.n_blocks == main.n_blocks)
-        boxes = defaultdict(list)
+        boxes, box_of = defaultdict(list), _nearest(self.page, lambda element: element.parent is own.parent)
         for place, block in enumerate(blocks):
-            boxes[next((box for box in block.element.lineage() if box.parent is own.parent), None)].append(place)
+            boxes[box_of.get(block.element)].append(place)
         if own not in boxes or own.tag == "td":
             return
         so_far = enumerate(blocks[: boxes[own][-1] + 1])
@@ -170,11 +204,35 @@ class SlottedPage:
                 return
             yield from (place for place in places if place >= headlines[-1])
 
+    def _with_fixed_parts(self, chosen: list[Block], main: Element, region: dict[Element, Element]) -> list[Block]:
+        """Add what lies between the article's slots and is set like its text, though it recurs or has a suspect name.
+
+        Such are the heading that every recipe has, or the head of a table. Where the region is the whole page, links
+        before or after all text are its menus, and go.
+        """
+        if main.tag in ("root", "body"):
+            texts = [place for place, block in enumerate(chosen) if not _is_link(block)]
+            chosen = chosen[texts[0] : texts[-1] + 1] if texts else []
+        if not chosen:
+            return []
+        blocks, kept, used = self.page.blocks, set(chosen), {self.container[block.element] for block in chosen}
+        first, last = blocks.index(chosen[0]), blocks.index(chosen[-1])
+        if first and blocks[first - 1].element.tag in HEADINGS - {"h1"} and chosen[0].element.tag not in HEADINGS:
+            first -= main.tag not in ("root", "body")
+
+        def belongs(block: Block) -> bool:
+            if block.element in self.marked or self._is_aside(block, main):
+                return False
+            is_fixed = block.token in self.template.classes
+            return self.container[block.element] in used if is_fixed else block.element in region
+
+        return [block for block in blocks[first : last + 1] if block in kept or belongs(block)]
+
     def article(self) -> list[Block]:
         """What fills the slots of the main region, its sibling parts and the text around it, with the headline."""
         main = self.main_container()
         article = next((outer for outer in main.lineage() if outer.tag == "article"), None)
-        region = self._region(main, article)
+        region = _nearest(self.page, lambda element: element is article if article else element.token == main.token)
         blocks = [block for block in self.filling if not self._is_aside(block, main)]
         places = [place for place, block in enumerate(blocks) if block.element in region]
         if places and not article and (around := self._text_around(main, blocks)) and around[0] < places[0]:
@@ -184,4 +242,4 @@ class SlottedPage:
         if places and not any(blocks[place].element.tag == "h1" for place in places):
             before = [place for place in range(places[0]) if blocks[place].element.tag == "h1"]
             places = [place for place in before if not blocks[place].link_chars][-1:] + places
-        return [blocks[place] for place in places]
+        return self._with_fixed_parts([blocks[place] for place in places], main, region)

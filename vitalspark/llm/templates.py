@@ -134,7 +134,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 
     A class needs ``min_pages`` pages and ``min_share`` of its host's. Returns host, token, class, support (its pages),
     position (within the class), slot (the token of the enclosing class that it follows), share and is_stock, as in
-    ``slots.Template``. Pages without a host teach nothing, and repeated rows count each time.
+    ``slots.Template``. Pages without a host teach nothing, and repeated rows count each time. Null html is empty,
+    pages of any length and depth are read whole, other columns are ignored, and an empty table gives no rows.
     """
     pages, hosts = _with_hosts(pages)
     pages = pages.dropna(subset="host")
