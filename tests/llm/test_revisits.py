@@ -112,6 +112,12 @@ def test_the_join_equals_a_search_through_all_responses(either: SparkSession) ->
     assert [row.response_id for row in resolved(either, records)] == [latest(*place) for place in revisits.values()]
 
 
+def test_records_of_one_id_and_instant_are_settled_by_their_content(spark: SparkSession) -> None:
+    rivals = [response("r", "x", 0, tag, payload=body) for tag in ("ETag: 0", "ETag: 1") for body in (b"a", b"z", b"m")]
+    for records in (rivals, rivals[::-1]):
+        assert [row.payload for row in resolved(spark, [*records, revisit("v", "x", 1)])] == [b"z"]
+
+
 def test_an_empty_table_gives_no_rows(spark: SparkSession) -> None:
     assert resolved(spark, []) == []
 

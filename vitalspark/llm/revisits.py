@@ -6,6 +6,7 @@ response's payload, and its headers as a cache would update them (RFC 9111, sect
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalspark.llm.expressions import let
 from vitalspark.llm.tables import join_groups, one_row_per_id, salted_join, store
@@ -145,13 +146,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A revisit without a usable URL or date has no response, and such a response is never found. A response of the same
     instant is not earlier, and of several at one instant the greatest record_id counts. Records without a record_id are
-    left out, and of those that share one the latest counts. Null headers are empty, payloads of any length are passed
-    on whole, other columns are ignored, and an empty table gives no rows.
+    left out, and of those that share one the latest counts; at one instant, the greatest in payload and then in the
+    other columns. Null headers are empty, payloads of any length are passed on whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     is_full = F.expr("warc_type = 'response' AND http_status = 200 AND truncated IS NULL AND payload IS NOT NULL")
     says_not_modified = F.col("profile").endswith(NOT_MODIFIED_PROFILE) | (F.col("http_status") == 304)
     is_revisit = F.coalesce((F.col("warc_type") == "revisit") & says_not_modified, F.lit(False))
-    records = one_row_per_id(records, "record_id", "warc_date")
+    columns = StructType.fromDDL(RECORDS).names
+    precedence = F.struct(*dict.fromkeys(["warc_date", "payload", *columns])).alias("precedence")
+    records = one_row_per_id(records.select(*columns, precedence), "record_id", "precedence")
     events = records.where(is_full | is_revisit).select(
         "record_id", canonical_url("target_uri").alias("url"), "warc_date", "headers", is_revisit.alias("is_revisit")
     )
