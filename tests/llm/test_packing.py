@@ -43,6 +43,22 @@ def test_column_generation_solves_the_worst_case_of_first_fit() -> None:
     assert n_sequences(cutting_stock.plan_patterns(demand, 100)) == 9_000
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every order: for each subset of the pieces, the fewest sequences and then the emptiest last one."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        before = [(*best[subset ^ 2**last], length) for last, length in enumerate(lengths) if subset >> last & 1]
+        best.append(min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in before))
+    return best[-1][0]
+
+
+def test_small_histograms_are_packed_at_or_next_to_their_exhaustive_optimum() -> None:
+    rng = random.Random(0)
+    cases = [rng.choices(rng.sample(range(5, 30), 5), k=11) for _ in range(100)]
+    excess = [n_sequences(cutting_stock.plan_patterns(Counter(own), 40)) - fewest_sequences(own, 40) for own in cases]
+    assert set(excess) <= {0, 1} and excess.count(0) >= 95
+
+
 def test_the_knapsack_finds_the_most_valuable_pattern() -> None:
     prices = np.append(0, np.random.default_rng(1).uniform(-0.02, 0.12, 14) * np.arange(1, 15))
 

@@ -88,7 +88,7 @@ def test_odd_rows_ties_and_a_crowd_of_copies(either: SparkSession) -> None:
     data = dict(enumerate([[], [0] * 4, [9], [1] * 6, [2**62] * 4, [-(2**62)] * 4, *vectors], start=-6))
     odd = [(None, [99] * 4), (7, data[7]), (8, [-9]), (9, None), (400, None), (401, [99, None, 99, 99])]
     queries = {key: data[key] for key in data if key < 40} | {1_000: [1, -1]}
-    found = top_inner_products(vector_table(either, [*queries.items(), *odd]), vector_table(either, [*data.items(), *odd]))
+    found = top_inner_products(*(vector_table(either, [*side.items(), *odd]) for side in (queries, data)))
     assert sorted(map(tuple, found.collect())) == every_pair(queries, data, 5)
 
 

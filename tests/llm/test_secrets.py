@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, evaluate, prose
 from tests.support import shared_data
@@ -57,6 +58,20 @@ def test_generated_keys_are_exposed_by_their_tokens(spark: SparkSession, scanner
     assert spans.count([("random", 3, 35)]) >= 0.97 * len(texts)
 
 
+def test_random_spans_equal_a_count_of_each_run_s_tokens(spark: SparkSession, scanner: SecretScanner) -> None:
+    rng, tokenizer = random.Random(2), Tokenizer.from_file(vocabulary_path(jobs.TOKENIZER_FILE))
+    # Runs from noise to nearly all words. Their beginning fits no known identifier, so the tokens alone decide.
+    pieces = [*string.ascii_letters, *["house", "Window", "table"] * 6]
+    texts = [" ".join("7Q7q7" + "".join(rng.choices(pieces, k=n)) for n in range(4, 21, 2)) for _ in range(60)]
+
+    def plain(text: str) -> list[tuple]:
+        runs = [(run, len(run[0]) / len(tokenizer.encode(run[0]))) for run in re.finditer(r"\S{20,}", text)]
+        return [("random", *run.span(), efficiency) for run, efficiency in runs if efficiency <= 2]
+
+    assert findings(spark, scanner, texts) == list(map(plain, texts))
+    assert 50 < sum(len(plain(text)) for text in texts) < 300
+
+
 def test_words_digests_and_identifiers_are_no_secrets(spark: SparkSession, scanner: SecretScanner) -> None:
     public = [
         "Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean getHTTPResponse2ForCurrentUser",

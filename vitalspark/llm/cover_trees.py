@@ -61,7 +61,8 @@ class CoverTree:
 
     def __init__(self, points: np.ndarray) -> None:
         points, capacity = points.astype(float), 2 * len(points)
-        self.order, self.first_child, self.n_children = np.arange(len(points)), np.arange(capacity), np.ones(capacity, int)
+        self.order = np.arange(len(points))
+        self.first_child, self.n_children = np.arange(capacity), np.ones(capacity, int)
         self.starts, self.sizes, radii = np.zeros(capacity, int), np.full(capacity, len(points)), np.zeros(capacity)
         radii[0], n_nodes, pending = np.linalg.norm(points - points[0], axis=1).max(), 1, [0]
         while pending:
@@ -101,7 +102,13 @@ class DualTreeSearch:
     """
 
     def __init__(
-        self, queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
+        self,
+        queries: np.ndarray,
+        query_ids: np.ndarray,
+        floors: np.ndarray,
+        points: np.ndarray,
+        ids: np.ndarray,
+        k: int,
     ) -> None:
         kind = exact_type(points.shape[1] * magnitude(queries) * magnitude(points))
         self.queries, self.query_ids, self.points, self.ids = queries.astype(kind), query_ids, points.astype(kind), ids

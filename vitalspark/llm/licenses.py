@@ -114,7 +114,7 @@ def scan_licenses(text: Column | str, rules: Sequence[Rule]) -> Column:
 
     Positions count words from 0, ends are exclusive, and the priority is the rule's place in ``rules``. Only A to Z
     are put in lower case. A null or empty text has no words and no detections. The result depends on the text alone,
-    so repeated rows give repeated results and other columns play no part.
+    so repeated rows give repeated results, other columns play no part, and an empty table stays so.
     """
     keywords = sorted({keyword for rule in rules for keyword in rule.keywords})
 

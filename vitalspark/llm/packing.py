@@ -93,7 +93,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, s
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, padding: int = 0) -> DataFrame:
     """Join the pieces of ``pack_documents`` into rows of sequence_id, n_tokens, doc_ids, offsets and ids.
 
-    The ids are filled up to ``capacity`` with ``padding``, unless their number is a power of two.
+    The ids are filled up to ``capacity`` with ``padding``, unless their number is a power of two. Since packing has
+    settled nulls, repeated rows and long texts, every piece comes once. Other columns are ignored, and no pieces give
+    no rows.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))

@@ -140,8 +140,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     can fall inside a character.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Of equal texts the smallest doc_id keeps
-    its bytes. Rows without a doc_id are left out, and of rows that share one the greatest text counts. Other columns
-    are ignored, and an empty table gives no rows.
+    its bytes. Rows without a doc_id are left out, and of rows that share one the greatest text counts. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     parsing = Parsing(min_bytes)
     docs = one_row_per_id(docs, "doc_id", "text").select("doc_id", or_empty("text").cast("binary").alias("text"))

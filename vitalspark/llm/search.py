@@ -97,7 +97,8 @@ def _tiles(queries: DataFrame, data: DataFrame, block_rows: int) -> DataFrame:
     rows = queries.select("cell", "vec_id", "vector", "floor", F.lit(True).alias("is_query"))
     rows = rows.unionByName(data.select("cell", "vec_id", "vector", "is_query"), allowMissingColumns=True)
     sides = {"block": ~is_query, "query_block": is_query}
-    counts = rows.groupBy("cell").agg(*(F.ceil(F.count_if(own) / block_rows).alias(name) for name, own in sides.items()))
+    n_blocks = (F.ceil(F.count_if(own) / block_rows).alias(name) for name, own in sides.items())
+    counts = rows.groupBy("cell").agg(*n_blocks)
     rows = rows.join(F.broadcast(counts.where("block > 0 AND query_block > 0")), "cell")
     for name, own in sides.items():
         one, every = F.array(F.pmod(F.xxhash64("vec_id"), F.col(name))), F.sequence(F.lit(0), F.col(name) - 1)

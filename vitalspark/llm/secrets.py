@@ -88,7 +88,7 @@ class SecretScanner:
 
         Positions count code points from 0, and ends are exclusive. The span of an assignment is its value. Findings of
         different kinds may overlap, but the very span of a form is not reported again as random. A null or empty text
-        has no findings, a text of any length is scanned whole, and other columns play no part.
+        has no findings, a text of any length is scanned whole, other columns play no part, and an empty table stays so.
         """
         arrow_type = to_arrow_type(DataType.fromDDL(FINDINGS))
 
@@ -100,7 +100,11 @@ class SecretScanner:
         return find_secrets(F.make_valid_utf8(text))
 
     def redacted(self, text: Column | str, placeholder: str = "[SECRET]") -> Column:
-        """The text with one placeholder for each secret value, or for each run of overlapping ones. Null stays null."""
+        """The text with one placeholder for each secret value, or for each run of overlapping ones.
+
+        Null and empty texts stay as they are, a text of any length is scanned whole, other columns play no part, and an
+        empty table stays so.
+        """
 
         def redact(text: str, findings: list[tuple]) -> str:
             parts, position = [], 0
