@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from tests.support import assert_same_rows, settings
 from vitalspark.llm.buckets import cut_into_tiles, star_members
 from vitalspark.llm.components import connected_components
 from vitalspark.llm.tables import RELEASE_SHUFFLES, join_groups, one_row_per_id, store
-from vitalspark.runtime import CHECKPOINT_DIR
+from vitalspark.runtime import CHECKPOINT_DIR, concurrently
 
 
 def test_a_stored_table_lies_in_the_shared_folder_and_knows_its_size(spark: SparkSession) -> None:
@@ -22,6 +23,15 @@ def test_a_stored_table_lies_in_the_shared_folder_and_knows_its_size(spark: Spar
     assert spark.conf.get(RELEASE_SHUFFLES, None) is None
 
 
+def test_tables_stored_side_by_side_leave_the_session_as_it_was(spark: SparkSession) -> None:
+    writes = [partial(store, spark.range(n)) for n in (1, 100_000, 10)]
+    assert [stored.size for stored in concurrently(spark, *writes)] == [1, 100_000, 10]
+    assert spark.conf.get(RELEASE_SHUFFLES, None) is None
+    with settings(spark, {RELEASE_SHUFFLES: "false"}):
+        concurrently(spark, *writes)
+        assert spark.conf.get(RELEASE_SHUFFLES) == "false"
+
+
 def test_frequent_and_null_keys_are_dealt_over_all_tasks(tight: SparkSession) -> None:
     rows = tight.range(3_000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"))
     groups = store(rows.dropna().groupBy("key").agg(F.count("*").alias("n_rows")))

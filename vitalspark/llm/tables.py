@@ -1,6 +1,8 @@
 """Measured intermediate tables, and the joins whose strategy follows from those measurements."""
 
 import operator
+import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -14,6 +16,9 @@ from vitalspark.runtime import BROADCAST_ROWS, CHUNK_ROWS, row_limit, scratch_ta
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TABLE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 8 << 20}
 
+_setting_lock = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+
 
 class Stored(NamedTuple):
     """A table that is cheap to read again, and its measured size or a bound on it."""
@@ -32,15 +37,24 @@ class Stored(NamedTuple):
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, unless the session has its own setting."""
-    if spark.conf.get(RELEASE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    """Have Spark free a query's shuffle files when it ends, unless the session has its own setting.
+
+    Writes that run side by side share the setting, and the last to end takes it back.
+    """
+    with _setting_lock:
+        is_ours = bool(_writers[spark]) or spark.conf.get(RELEASE_SHUFFLES, None) is None
+        if is_ours:
+            _writers[spark] += 1
+            spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.unset(RELEASE_SHUFFLES)
+        with _setting_lock:
+            if is_ours:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(RELEASE_SHUFFLES)
 
 
 def store(df: DataFrame, size: Column | None = None) -> Stored:
