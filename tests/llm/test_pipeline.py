@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -61,6 +62,14 @@ def test_without_labels_every_text_with_a_letter_stays(spark: SparkSession) -> N
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
 
 
+def test_a_language_score_at_the_limit_passes(spark: SparkSession) -> None:
+    # Both languages use the word equally often, so its score is exactly one half.
+    texts = [(1, "both", "north"), (2, "both", "south"), (2, "both zzz", None), (None, "both", None), (None, "", None)]
+    docs = table(spark, [(*row, None, None) for row in texts], DOCUMENTS).withColumn("text_hash", F.lit("extra"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id", "text").collect()
+    assert Counter(kept) == Counter([(1, "both"), (2, "both"), (None, "both")])
+
+
 def test_empty_tables_pass_through(spark: SparkSession, tmp_path: Path) -> None:
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -148,10 +148,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the held-out quarter of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    model = fit_languages(docs.where(~F.col("held_out")))
-    identified = docs.withColumn("found", model.identify("text"))
-    return identified.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    docs = read_table(spark, data_dir, "documents")
+    found = fit_languages(docs.where(~held_out)).identify(docs)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

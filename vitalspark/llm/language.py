@@ -2,26 +2,38 @@
 
 A word that any language knows is scored by its log frequency in each. An unseen word is scored by the mean over its
 longest n-grams that are known, which get shorter until one is. A text takes the mean over its words.
+
+The model keeps every word and n-gram that it was shown, in tables. Their most frequent entries are broadcast, so most
+of a text is summed where it is read, and only its rare words are shuffled. All sums are of integers, so the split
+changes no score.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.batches import bound_batches, owners, ranges
+from vitalspark.llm.buckets import FINGERPRINT
 from vitalspark.llm.expressions import matches_of, or_empty
-from vitalspark.llm.tables import store
+from vitalspark.llm.tables import join_groups, store
+from vitalspark.runtime import BROADCAST_ROWS, concurrently, row_limit
 
 UNDETERMINED = "und"
 WORD = r"\p{L}[\p{L}\p{M}]*"
 WHOLE_WORD = 0
-# The decimal logarithm of the frequency that a language is given for a feature that it lacks.
+# The decimal logarithm of the frequency that a language is given for a feature that it lacks. In a corpus so large
+# that half an occurrence is rarer than this, that takes its place.
 UNSEEN_LOG_FREQUENCY = -7.0
+# Familiarity and log frequencies are whole multiples of one in so many.
+UNIT = 1 << 24
+# A broadcast entry has at most so many characters, and counts as one row for every so many numbers.
+LONGEST_BROADCAST = 32
+NUMBERS_PER_ROW = 8
+# A column with more labels than there are languages was passed by mistake.
+MOST_LABELS = 10_000
 
 
 def words(text: Column | str) -> Column:
@@ -29,126 +41,155 @@ def words(text: Column | str) -> Column:
     return matches_of(F.lower(or_empty(text)), WORD)
 
 
-def _padding(order: int) -> str:
+def _padded(word: str, order: int) -> Column:
     """Spaces mark the ends of a word in its n-grams. Alone, a space would say nothing."""
-    return " " * (order > 1)
+    return F.concat(F.lit(" "), word, F.lit(" ")) if order > 1 else F.col(word)
+
+
+def _ngrams(word: str, longest: int) -> Column:
+    """All n-grams of a word. Unlike repeated substrings, a lookahead takes linear time in a very long word."""
+    orders = range(1, longest + 1)
+    return F.concat(*(F.regexp_extract_all(_padded(word, n), F.lit(f"(?=(.{{{n}}}))."), 1) for n in orders))
+
+
+@dataclass(frozen=True)
+class FeatureTable:
+    """Every learned ``feature`` with its ``evidence``, and again the ``frequent`` ones, few enough to broadcast.
+
+    Evidence is ``width`` numbers: how familiar the feature is, and for each language how far its log frequency there
+    lies above that of an unseen one.
+    """
 
+    every: DataFrame
+    frequent: DataFrame
+    all_frequent: bool
+    width: int
 
-def _features(distinct: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
-    """The features of this order in some words, and the number of the word that each came from."""
-    if order == WHOLE_WORD:
-        return np.arange(len(distinct)), distinct
-    padded = [f"{_padding(order)}{word}{_padding(order)}" for word in distinct.to_pylist()]
-    grams = [word[start : start + order] for word in padded for start in range(len(word) - order + 1)]
-    return owners(np.array([max(len(word) - order + 1, 0) for word in padded], int)), pa.array(grams, pa.string())
+    def _summed(self, times: Column | int = 1) -> Column:
+        sums = (F.sum(F.col("evidence")[place] * times) for place in range(self.width))
+        return F.array(*(F.coalesce(total, F.lit(0)) for total in sums)).alias("evidence")
 
+    def totals(
+        self, occurrences: DataFrame, keys: list[str], back_off: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """For each key, the number ``n`` of its occurrences of a ``feature`` and the sum of their evidence.
 
-def _sums(groups: np.ndarray, values: np.ndarray | None, size: int) -> np.ndarray:
-    return np.bincount(groups, values, minlength=size)
+        ``back_off`` gives evidence to the distinct features that the table lacks. Without it they have none.
+        """
+        n_features = F.count("feature").alias("n")
+        seen = occurrences.join(F.broadcast(self.frequent), "feature", "left")
+        if self.all_frequent and not back_off:
+            return seen.groupBy(keys).agg(n_features, self._summed())
+
+        unmatched = F.when(F.isnull("evidence"), F.col("feature")).alias("rare")
+        partial = store(seen.groupBy(*keys, unmatched).agg(n_features, self._summed())).df
+        rare = partial.dropna(subset="rare").select(*keys, F.xxhash64(*keys).alias("owner"), "rare", "n")
+        distinct = rare.groupBy(F.col("rare").alias("feature")).agg(F.count("*").alias("n_rows"))
+        weight = F.count("*") * math.ceil(self.width / NUMBERS_PER_ROW) + F.sum(F.length("feature")) / LONGEST_BROADCAST
+        looked_up = store(distinct.join(self.every.hint("merge"), "feature", "left"), weight)
+        if back_off:
+            unseen = back_off(looked_up.df.where("evidence IS NULL").drop("evidence"))
+            looked_up = looked_up._replace(df=looked_up.df.dropna(subset="evidence").unionByName(store(unseen).df))
+
+        rare = join_groups(rare.withColumnRenamed("rare", "feature"), looked_up, ["feature"], spread_by="owner")
+        parts = partial.where("rare IS NULL").select(*keys, "n", "evidence", F.lit(1).alias("times"))
+        parts = parts.union(rare.select(*keys, "n", "evidence", "n"))
+        return parts.groupBy(keys).agg(F.sum("n").alias("n"), self._summed(F.col("times")))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, most frequent first, and for each order of feature a table of feature, languages and gains.
-
-    A gain is how far a feature's log frequency in a language lies above that of an unseen one.
-    """
+    """The languages, those with the most training words first, and what was learned of their words and n-grams."""
 
     languages: list[str]
-    tables: Broadcast
-
-    def _score_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's gain in each language, and how familiar it is: 1, or the known share of its longest n-grams."""
-        gains, familiar = np.zeros((len(self.languages), len(distinct)), np.float32), np.full(len(distinct), np.nan)
-        unseen = np.arange(len(distinct))
-        for order, table in self.tables.value.items():
-            word, features = _features(distinct.take(unseen), order)
-            rows = pc.index_in(features, table["feature"]).fill_null(-1).to_numpy()
-            n_features, n_known = _sums(word, None, len(unseen)), _sums(word, rows >= 0, len(unseen))
-            is_longest = np.isnan(familiar[unseen]) & ((n_known if order == WHOLE_WORD else n_features) > 0)
-            familiar[unseen[is_longest]] = n_known[is_longest] / n_features[is_longest]
-
-            word, rows, offsets = word[rows >= 0], rows[rows >= 0], table["gains"].offsets.to_numpy()
-            n_entries = np.diff(offsets)[rows]
-            word, entries = np.repeat(word, n_entries), ranges(offsets[rows], n_entries)
-            languages, gained = (table[name].flatten().to_numpy()[entries] for name in ("languages", "gains"))
-            np.add.at(gains, (languages, unseen[word]), (gained / n_known[word]).astype(np.float32))
-            unseen = unseen[n_known == 0]
-        return gains, np.nan_to_num(familiar)
-
-    def _identify_batch(self, texts: pa.Array) -> pa.Array:
-        n_words, found = pc.list_value_length(texts).to_numpy(), texts.flatten().dictionary_encode()
-        text, word = owners(n_words), found.indices.to_numpy()
-
-        def mean_per_text(values: np.ndarray) -> np.ndarray:
-            return _sums(text, values[word], len(texts)) / np.maximum(n_words, 1)
-
-        word_gains, familiar = self._score_words(found.dictionary)
-        gains = np.array([mean_per_text(language) for language in word_gains])
-        belief = 1 / (10 ** (gains - gains.max(axis=0))).sum(axis=0)
-        names = pa.array([*self.languages, UNDETERMINED])
-        best = np.where(n_words > 0, gains.argmax(axis=0), len(self.languages))
-        return pa.StructArray.from_arrays([names.take(best), belief * mean_per_text(familiar)], ["lang", "score"])
-
-    def identify(self, text: Column | str) -> Column:
-        """The ``lang`` of a whole text, and a ``score`` from 0 to 1.
+    words: FeatureTable
+    ngrams: FeatureTable
+    longest_ngram: int
+
+    def _by_ngrams(self, unseen: DataFrame) -> DataFrame:
+        """Unseen words with the mean evidence of their longest known n-grams.
+
+        Such a word is as familiar as the share of its longest n-grams that is known.
+        """
+        unseen = unseen.withColumns({name: F.xxhash64(F.lit(name), "feature") for name in FINGERPRINT})
+        grams = unseen.select(*FINGERPRINT, F.explode(_ngrams("feature", self.longest_ngram)).alias("feature"))
+        by_order = self.ngrams.totals(grams.withColumn("order", F.length("feature")), [*FINGERPRINT, "order"])
+        known = F.col("evidence")[0]
+        familiar = F.max_by(F.floor(known / F.col("n")), "order")
+        means = (F.floor(F.try_divide(F.col("evidence")[place], known / UNIT)) for place in range(1, self.ngrams.width))
+        gains = (F.coalesce(F.max_by(mean, F.when(known > 0, F.col("order"))), F.lit(0)) for mean in means)
+        evidence = by_order.groupBy(FINGERPRINT).agg(F.array(familiar, *gains).alias("evidence"))
+        return unseen.join(evidence.hint("merge"), FINGERPRINT).drop(*FINGERPRINT)
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """The ``lang`` of each whole text of ``docs`` (doc_id, text), and a ``score`` from 0 to 1.
 
         The score is that language's probability for the text's average word, times how familiar the words are. It is
         low for mixed texts, random letters and unknown scripts. A tie goes to the language with more training words.
         A null text, one without a letter, and any text under a model that learned nothing give ``und`` and 0.
+
+        Each distinct pair of doc_id, null included, and text gives one row, with the ``text_hash`` that tells such rows
+        apart. Other columns are ignored, and an empty table gives no rows.
         """
+        keys = ["doc_id", "text_hash"]
+        docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+            return docs.select(*keys, F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")).distinct()
+
+        occurrences = docs.select(*keys, F.explode_outer(words("text")).alias("feature"))
+        gains, scale = F.slice("evidence", 2, len(self.languages)), F.greatest("n", F.lit(1)) * UNIT
+        totals = self.words.totals(occurrences, keys, self._by_ngrams).withColumn("most", F.array_max(gains))
+        best = F.get(F.lit(self.languages), F.array_position(gains, F.col("most")) - 1)
+        odds = F.aggregate(gains, F.lit(0.0), lambda total, gain: total + F.pow(10.0, (gain - F.col("most")) / scale))
+        lang = F.when(F.col("n") > 0, best).otherwise(UNDETERMINED)
+        return totals.select(*keys, lang.alias("lang"), (F.col("evidence")[0] / scale / odds).alias("score"))
 
-        @F.arrow_udf("lang string, score double")
-        def identify_language(texts: pa.Array) -> pa.Array:
-            return self._identify_batch(texts)
 
-        return identify_language(words(text))
+def _feature_totals(word_counts: DataFrame, longest_ngram: int) -> dict[str, list[int]]:
+    """For each language, the one with the most words first, how many words and n-grams of each length it has."""
+    per_word = [F.greatest(F.length(_padded("feature", n)) - n + 1, F.lit(0)) for n in range(1, longest_ngram + 1)]
+    sums = F.array(*(F.sum(F.col("count") * number) for number in [1, *per_word]))
+    totals = word_counts.groupBy("lang").agg(sums).orderBy("lang").limit(MOST_LABELS + 1).collect()
+    if len(totals) > MOST_LABELS:
+        raise ValueError(f"lang has over {MOST_LABELS:,} distinct values, which cannot be languages")
+    return dict(sorted(totals, key=lambda language: -language[1][WHOLE_WORD]))
 
 
-def _count_features(word_counts: DataFrame, ngram_orders: list[int]) -> DataFrame:
-    """Counts by lang, order and feature: the words themselves, and their n-grams weighted by the words' counts."""
+def _feature_table(counts: DataFrame, order: Column, totals: dict[str, list[int]]) -> FeatureTable:
+    """Turn the ``count`` of each lang and feature into evidence, and measure which features can be broadcast."""
+    width, largest = 1 + len(totals), max(map(max, totals.values()), default=1)
+    unseen = min(UNSEEN_LOG_FREQUENCY, math.log10(0.5 / largest))
 
-    def ngrams(order: int) -> Column:
-        padded = F.concat(F.lit(_padding(order)), "word", F.lit(_padding(order)))
-        # Unlike repeated substrings, a lookahead takes linear time in a very long word.
-        return F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}}))."), 1)
+    def gain(lang: str) -> Column:
+        total = F.get(F.lit(totals[lang]), order)
+        frequency = F.try_divide(F.sum(F.when(F.col("lang") == lang, F.col("count"))), total)
+        return F.coalesce(F.floor((F.log10(frequency) - unseen) * UNIT), F.lit(0))
 
-    grams = word_counts.select("lang", "count", F.explode(F.concat(*map(ngrams, ngram_orders))).alias("feature"))
-    grams = store(grams.groupBy("lang", "feature").agg(F.sum("count").alias("count"))).df
-    whole = word_counts.withColumnRenamed("word", "feature").withColumn("order", F.lit(WHOLE_WORD))
-    return whole.unionByName(grams.withColumn("order", F.length("feature")))
+    evidence = F.array(F.lit(UNIT).cast("long"), *map(gain, totals)).alias("evidence")
+    level = F.when(F.length("feature") <= LONGEST_BROADCAST, F.floor(F.log2(F.sum("count")))).alias("level")
+    every = store(counts.groupBy("feature").agg(evidence, level))
 
+    sizes = dict(sorted(every.df.dropna(subset="level").groupBy("level").count().collect(), reverse=True))
+    room = row_limit(counts, BROADCAST_ROWS) // math.ceil(width / NUMBERS_PER_ROW)
+    fitting = [level for level, size in zip(sizes, accumulate(sizes.values())) if size <= room]
+    frequent = every.df.where(F.col("level").isin(fitting)).drop("level")
+    return FeatureTable(every.df.drop("level"), frequent, sum(map(sizes.get, fitting)) == every.size, width)
 
-def fit_languages(labelled: DataFrame, longest_ngram: int = 4, max_entries: int = 4_000_000) -> LanguageModel:
-    """Count the words and n-grams of all rows of ``labelled`` (text, lang), and keep the frequent ones.
 
-    Each language and order gets an equal part of ``max_entries``, and keeps the features whose relative frequency
-    is at least one in so many. That bounds the model, which is broadcast, whatever the size of the corpus.
+def fit_languages(labelled: DataFrame, longest_ngram: int = 4) -> LanguageModel:
+    """Count every word and n-gram of all rows of ``labelled`` (text, lang), however long the texts are.
 
     Rows without a lang or without letters teach nothing, and repeated rows count each time. Other columns are
     ignored. An empty table gives a model without languages.
     """
-    spark, orders = labelled.sparkSession, [WHOLE_WORD, *range(longest_ngram, 0, -1)]
-    occurrences = labelled.where(F.isnotnull("lang")).select("lang", F.explode(words("text")).alias("word"))
-    word_counts = store(occurrences.groupBy("lang", "word").count()).df
-    counts = _count_features(word_counts, orders[1:])
-
-    totals = store(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
-    ranked = totals.df.where(F.col("order") == WHOLE_WORD).orderBy(F.desc("total"), "lang")
-    languages = [row.lang for row in ranked.collect()]
-    frequency = F.col("count") / F.col("total")
-    least = max(len(languages) * len(orders) / max_entries, 10**UNSEEN_LOG_FREQUENCY)
-    kept = counts.join(totals.hinted(), ["lang", "order"]).where(frequency >= least)
-    gain = F.log10(frequency) - UNSEEN_LOG_FREQUENCY
-    entries = kept.select("order", "feature", "lang", gain.alias("gain")).toArrow()
-    entries = entries.append_column("number", pc.index_in(entries["lang"], pa.array(languages, pa.string())))
-
-    def table(order: int) -> pa.RecordBatch:
-        features = entries.filter(pc.field("order") == order).group_by("feature", use_threads=False)
-        lists = features.aggregate([("number", "list"), ("gain", "list")])
-        return pa.record_batch([column.combine_chunks() for column in lists.columns], ["feature", "languages", "gains"])
-
-    bound_batches(spark)
-    return LanguageModel(languages, spark.sparkContext.broadcast({order: table(order) for order in orders}))
+    occurrences = labelled.where(F.isnotnull("lang")).select("lang", F.explode(words("text")).alias("feature"))
+    word_counts = store(occurrences.groupBy("lang", "feature").count()).df
+    grams = word_counts.select("lang", "count", F.explode(_ngrams("feature", longest_ngram)).alias("feature"))
+    gram_counts = grams.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
+    totals = _feature_totals(word_counts, longest_ngram)
+    tables = concurrently(
+        labelled.sparkSession,
+        lambda: _feature_table(word_counts, F.lit(WHOLE_WORD), totals),
+        lambda: _feature_table(gram_counts, F.length("feature"), totals),
+    )
+    return LanguageModel(list(totals), *tables, longest_ngram)
