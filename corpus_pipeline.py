@@ -32,7 +32,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(WORD))
-    return docs.where(model.identify("text").score >= MIN_LANGUAGE_SCORE)
+    doubtful = model.identify(docs).where(F.col("score") < MIN_LANGUAGE_SCORE)
+    rejected = store(doubtful.select("doc_id", "text_hash")).hinted()
+    same_text = F.xxhash64(docs["text"]) == rejected["text_hash"]
+    return docs.join(rejected, same_text & docs["doc_id"].eqNullSafe(rejected["doc_id"]), "anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
