@@ -6,21 +6,24 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, prose, run_sql, smallest_reachable, with_odd_rows
+from tests.llm.corpus import by_id, documents, prose, run_sql, smallest_reachable, table, with_odd_rows
 from tests.support import assert_same_rows, settings, shared_data
 from vitalspark.llm import jobs, minhash
 from vitalspark.llm.buckets import cut_into_tiles
 from vitalspark.llm.minhash import MinHash, find_near_duplicates, one_permutation_signatures, shingle_sets
+from vitalspark.llm.prefixes import prefix_entries, weighted_sets
 from vitalspark.runtime import GROUP_ROWS
 
 
 def all_pairs(rows: list[tuple]) -> list[tuple]:
     words = {key: text.encode().lower().split() for key, text in by_id(rows).items()}
-    sets = {key: {tuple(own[i : i + 5]) for i in range(max(len(own) - 4, bool(own)))} for key, own in words.items()}
-    pairs = combinations(sets, 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0]
+    sets = {key: {b" ".join(w[i : i + 5]) for i in range(max(len(w) - 4, bool(w)))} for key, w in words.items()}
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    links = [(a, b) for a, b, shared in pairs if 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared) > 0]
     return [(key, len(sets[key]), least, key == least) for key, least in smallest_reachable(sets, links).items()]
 
 
@@ -79,7 +82,48 @@ def test_texts_that_share_only_boilerplate_never_meet_in_tiles(
 
     n_rows, rows = [], [(n, f"{prose('boilerplate', 74)} {prose(n, 30)}") for n in range(60)]
     monkeypatch.setattr(minhash, "cut_into_tiles", counted_tiles)
-    assert all(row.kept for row in find_near_duplicates(documents(tight, rows)).collect()) and n_rows == [0]
+    assert all(row.kept for row in find_near_duplicates(documents(tight, rows)).collect()) and not sum(n_rows)
+
+
+def product_pages(n_pages: int, n_sentences: int) -> list[tuple]:
+    """Boilerplate and three stock sentences of any length each, so that all pages are fairly alike."""
+    rng = random.Random(3)
+    stock = [prose(f"sentence {n}", rng.randint(10, 20)) for n in range(n_sentences)]
+    return [(n, " ".join([prose("boilerplate", 100), *rng.sample(stock, 3)])) for n in range(n_pages)]
+
+
+def counting_method(spark: SparkSession) -> tuple[MinHash, Accumulator]:
+    """The usual method, and the number of pairs whose sets it compares."""
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(MinHash):
+        def overlaps(self, own: np.ndarray, theirs: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            compared.add(len(lengths))
+            return super().overlaps(own, theirs, lengths, weights)
+
+    return Counting(), compared
+
+
+def test_templated_pages_lose_no_link_and_few_of_their_pairs_are_compared(spark: SparkSession) -> None:
+    rows, (method, compared) = product_pages(1_000, 100), counting_method(spark)
+    with settings(spark, {GROUP_ROWS: 6_000}):
+        found = sorted(find_near_duplicates(documents(spark, rows), method).collect())
+    assert found == all_pairs(rows) and 100 < sum(row.kept for row in found) < 900
+    assert 0 < compared.value < 150 * len(rows)
+
+
+def test_similar_sets_always_share_a_prefix_bucket(either: SparkSession) -> None:
+    rng = random.Random(4)
+    runs = [range(10 * run, 10 * run + rng.randint(1, 6)) for run in range(9)]
+    sets = [{element for run in rng.sample(runs, rng.randint(1, 8)) for element in run} for _ in range(80)]
+    sets = {key: own | set(range(1_000 + 5 * key, 1_000 + 5 * key + key % 3)) for key, own in enumerate(sets)}
+    given = table(either, [(key, list(own)) for key, own in sets.items()], "id long, elements array<long>")
+    entries = prefix_entries(weighted_sets(given).withColumn("component_id", F.col("id")), 75).collect()
+    most = {key: {row.bucket: row.most_shared for row in entries if row.id == key} for key in sets}
+    similar = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(similar) > 50
+    for a, b in similar:
+        assert max(min(most[a][bucket], most[b].get(bucket, 0)) for bucket in most[a]) >= len(sets[a] & sets[b])
 
 
 def test_an_empty_table_gives_no_rows(spark: SparkSession) -> None:

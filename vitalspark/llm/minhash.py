@@ -1,8 +1,9 @@
 """Near-duplicate documents by one-permutation MinHash with optimal densification (Shrivastava, 2017).
 
 Each shingle is hashed once and falls in one of many bins, which keep their minimum. Bands of bins name the buckets. In
-a bucket the members are compared with its centre, so n members make n - 1 candidate edges and not all pairs. Members
-that a star leaves apart get stars of their own, until no link within a bucket can have been missed.
+a bucket the members are compared with a few centres, so their candidate edges grow with their number and not with
+its square. Where that leaves a large bucket in several groups, as boilerplate does, its members get new buckets from
+their rarest shingles. That filter is exact, so no link within a bucket is missed.
 """
 
 from dataclasses import dataclass
@@ -11,22 +12,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import Columns, list_column, map_batches, mix, offsets_of, owners, ranges, run_starts
 from vitalspark.llm.buckets import Copies, blocks_needed, cut_into_tiles, settle_largest_part, star_members
 from vitalspark.llm.components import connected_components
 from vitalspark.llm.expressions import or_empty
+from vitalspark.llm.prefixes import prefix_entries, weighted_sets
 from vitalspark.llm.tables import Stored, join_groups, one_row_per_id, store
 from vitalspark.operators.groups import named
-from vitalspark.runtime import GROUP_ROWS, row_limit, shuffle_partitions, spread
+from vitalspark.runtime import GROUP_ROWS, row_limit, spread
 
 SIGNATURES = "id long, n_shingles long, fingerprint_a long, fingerprint_b long, buckets array<long>"
 LINKS = "id long, other long"
 # What a document weighs in a block besides its shingles, and how many first blocks make one side of a tile.
 DOCUMENT_WEIGHT = 256
 BLOCKS_PER_TILE_SIDE = 8
+# In each block of a star that fills several, so many documents serve as centres.
+CENTRES_PER_BLOCK = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,99 +113,120 @@ class MinHash:
         buckets = list_column(buckets[sizes > 0].view(np.int64).ravel(), (sizes > 0) * self.bands)
         return ids, sizes, total(hashes), total(mix(hashes)), buckets
 
-    def link(self, block: pa.Table) -> pa.Table:
+    def overlaps(self, own: np.ndarray, theirs: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weight that each of some sets, given one after the other, shares with an ascending one."""
+        places = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+        return np.diff(offsets_of(weights[places] * (own[places] == theirs))[offsets_of(lengths)])
+
+    def _link(
+        self, block: pa.Table, elements: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_centres: int
+    ) -> pa.Table:
         """The ``LINKS`` that join the components of a block's documents, confirmed on their full sets.
 
-        Each document in turn is the centre for the later ones that share a bucket but not yet a component with it.
+        Each of the first documents is the centre for the later ones that share a bucket but not yet a component with
+        it, if the most that the two can share would be enough.
         """
-        block = block.sort_by("id")
-        ids, bands, components = (block[name].to_numpy().copy() for name in ("id", "bands", "component_id"))
-        hashes, sizes = shingle_sets(block["text"].combine_chunks(), self.shingle_words)
-        offsets, ends, other_ends = offsets_of(sizes), [], []
-        for centre in range(len(ids)):
-            could_link = 100 * np.minimum(sizes, sizes[centre]) >= self.min_percent * np.maximum(sizes, sizes[centre])
-            could_link &= (ids > ids[centre]) & (bands & bands[centre] != 0) & (components != components[centre])
-            others = np.flatnonzero(could_link)
+        names = ("id", "bands", "component_id", "n_shingles", "most_shared")
+        ids, bands, components, sizes, most_shared = (block[name].to_numpy().copy() for name in names)
+        offsets, ends, other_ends = offsets_of(lengths), [], []
+        for centre in range(min(n_centres, len(ids) - 1)):
+            needed = -(-self.min_percent * (sizes + sizes[centre]) // (100 + self.min_percent))
+            could_link = np.minimum(most_shared, most_shared[centre]) >= needed
+            could_link &= (bands & bands[centre] != 0) & (components != components[centre])
+            others = centre + np.flatnonzero(could_link[centre:])
             if not len(others):
                 continue
-            own, theirs = hashes[offsets[centre] : offsets[centre + 1]], hashes[ranges(offsets[others], sizes[others])]
-            is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            shared = np.diff(offsets_of(is_shared)[offsets_of(sizes[others])])
-            linked = others[100 * shared >= self.min_percent * (sizes[centre] + sizes[others] - shared)]
-            components[np.isin(components, components[linked])] = components[centre]
-            ends += [ids[centre]] * len(linked)
-            other_ends += list(ids[linked])
+            own, theirs = slice(*offsets[centre : centre + 2]), elements[ranges(offsets[others], lengths[others])]
+            linked = others[self.overlaps(elements[own], theirs, lengths[others], weights[own]) >= needed[others]]
+            if len(linked):
+                components[np.isin(components, components[linked])] = components[centre]
+                ends += [ids[centre]] * len(linked)
+                other_ends += list(ids[linked])
         return pa.table({"id": pa.array(ends, pa.int64()), "other": pa.array(other_ends, pa.int64())})
 
+    def link_texts(self, block: pa.Table) -> pa.Table:
+        """The links of a star's block. If the star is just this block, none of them is missed."""
+        block = block.sort_by("id")
+        hashes, sizes = shingle_sets(block["text"].combine_chunks(), self.shingle_words)
+        n_centres = len(block) if block["n_blocks"][0].as_py() == 1 else CENTRES_PER_BLOCK
+        return self._link(block, hashes, np.ones(len(hashes), np.int8), sizes, n_centres)
 
-def _confirm(blocks: DataFrame, keys: list[str], texts: DataFrame, method: MinHash) -> Stored:
-    blocks = blocks.select(*keys, "id", "bands", "component_id").join(texts.hint("merge"), "id")
-    return store(spread(blocks, *keys).groupBy(keys).applyInArrow(lambda block: method.link(block), LINKS))
+    def link_sets(self, tile: pa.Table) -> pa.Table:
+        """The links of a tile of ``weighted_sets``. Settled documents need no comparison with each other."""
+        tile = tile.sort_by([("settled", "ascending"), ("id", "ascending")])
+        classes, weights = (pc.list_flatten(tile[name]).to_numpy() for name in ("classes", "weights"))
+        lengths, n_open = pc.list_value_length(tile["classes"]).to_numpy(), pc.sum(pc.invert(tile["settled"])).as_py()
+        return self._link(tile, classes, weights, lengths, n_open)
 
 
-def _sole_holders(hashes: np.ndarray, holders: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The distinct hashes in ascending order, each with its holder, or with null if it has several."""
-    distinct, first, count = np.unique(hashes, return_index=True, return_counts=True)
-    return distinct, holders.take(pa.array(first, mask=count > 1))
+def _weight(n_elements: Column, block_weight: int) -> Column:
+    return F.least(n_elements + DOCUMENT_WEIGHT, F.lit(block_weight))
 
 
-def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """For each id, the number of its shingles that no other text has. A text with a null id only counts as an other.
+def _with_components(rows: DataFrame, components: Stored) -> DataFrame:
+    rows = rows.drop("component_id").join(components.hinted(), "id", "left")
+    return rows.withColumn("component_id", F.coalesce("component_id", "id"))
 
-    A batch merges its own shingles first, and sends those of each range of hashes as one row.
-    """
-    n_ranges = shuffle_partitions(texts)
 
-    def deal(ids: pa.Array, texts: pa.Array) -> Columns:
-        hashes, sizes = shingle_sets(texts, width)
-        hashes, holders = _sole_holders(hashes, ids.take(owners(sizes)))
-        numbers, lengths = np.unique(_bins(hashes, n_ranges), return_counts=True)
-        return numbers, list_column(hashes.view(np.int64), lengths), list_column(holders, lengths)
+def _in_blocks(members: DataFrame, weight: Column, block_weight: int) -> tuple[DataFrame, bool]:
+    """The members with the ``n_blocks`` that their star fills besides its centre, and whether any fills several."""
+    n_blocks = blocks_needed(F.when(F.col("id") != F.col("centre"), weight), block_weight)
+    stars = store(members.groupBy("centre").agg(*named(n_blocks=n_blocks, n_rows=F.count("*"))))
+    members = join_groups(members, stars, ["centre"], spread_by="id").drop("n_rows")
+    return members, not stars.df.where("n_blocks > 1").isEmpty()
 
-    def count(parts: pa.Table) -> pa.Table:
-        _, holders = _sole_holders(pc.list_flatten(parts["hashes"]).to_numpy(), pc.list_flatten(parts["holders"]))
-        return pa.table(pc.value_counts(holders.drop_null()).flatten(), ["id", "n"])
 
-    dealt = spread(map_batches(texts, deal, "range long, hashes array<long>, holders array<long>"), "range")
-    counts = dealt.groupBy("range").applyInArrow(count, "id long, n long")
-    return counts.groupBy("id").agg(F.sum("n").alias("n_private"))
+def _members_of_split_stars(members: DataFrame, components: Stored) -> Stored:
+    """The ids in those stars whose members are not all in one component."""
+    members = _with_components(members, components)
+    is_split = F.min("component_id") < F.max("component_id")
+    split = store(members.groupBy("centre").agg(*named(n_rows=F.count("*"), is_split=is_split)).where("is_split"))
+    return store(join_groups(members, split, ["centre"], spread_by="id").select("id").distinct())
 
 
-def _unsettled_members(members: DataFrame, components: Stored, texts: DataFrame, method: MinHash) -> DataFrame:
-    """The members of large stars that may still gain a link, and those of each star's largest component.
+def _joined_by_rare_shingles(texts: DataFrame, components: Stored, method: MinHash) -> Stored:
+    """The components with every further link among ``texts``.
 
-    A member is out if the shingles that it shares with anyone are too few even for the star's smallest set. That
-    clears a bucket of texts that have only some boilerplate in common, without comparing any two of them.
+    Small stars go first. The groups that they form then spare the large stars most of their comparisons.
     """
-    members = members.join(components.hinted(), "id", "left")
-    members = store(members.withColumn("component_id", F.coalesce("component_id", "id")))
-    marked = settle_largest_part(members.df, "component_id")
-    holders = Stored(marked.groupBy("id").agg(F.expr("max(if(settled, NULL, id)) AS holder")), members.size)
-    texts = texts.join(holders.hinted(), "id").select("holder", "text")
-    private = store(_private_shingles(texts, method.shingle_words))
-    n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
-    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - n_shared, F.lit(0))
-    return marked.join(private.hinted(), "id", "left").where(100 * n_shared >= method.min_percent * least_union)
 
+    def hashed(ids: pa.Array, texts: pa.Array) -> Columns:
+        hashes, sizes = shingle_sets(texts, method.shingle_words)
+        return ids, list_column(hashes.view(np.int64), sizes)
 
-def _components(members: DataFrame, texts: DataFrame, method: MinHash) -> Stored:
-    """Confirm each star in blocks, which all hold its centre. What stays apart in a large star then meets in tiles."""
-    block_weight = row_limit(members, GROUP_ROWS)
-    weight = F.least(F.col("n_shingles") + DOCUMENT_WEIGHT, F.lit(block_weight))
-    n_blocks = blocks_needed(F.when(F.col("id") != F.col("centre"), weight), block_weight)
-    sizes = named(n_blocks=n_blocks, smallest=F.min("n_shingles"), n_rows=F.count("*"))
-    stars = store(members.groupBy("centre").agg(*sizes))
-    members = join_groups(members, stars, ["centre"], spread_by="id").drop("n_rows")
-    own_blocks = F.expr("if(id = centre, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))")
-    blocks = members.select("*", F.explode(own_blocks).alias("block"), F.col("id").alias("component_id"))
-    components = connected_components(_confirm(blocks, ["centre", "block"], texts, method).df)
-    if stars.df.where("n_blocks > 1").isEmpty():
+    sets = weighted_sets(map_batches(texts, hashed, "id long, elements array<long>"))
+    entries = prefix_entries(_with_components(sets, components), method.min_percent)
+    facts = named(bands=F.expr("bit_or(shiftleft(1L, position))"), most_shared=F.max("most_shared"))
+    entries = entries.withColumn("position", F.pmod("bucket", F.lit(64)).cast("int"))
+    members = store(star_members(entries).groupBy("centre", "id", "n_classes").agg(*facts))
+    if not members.size:
         return components
 
-    unsettled = _unsettled_members(members.where("n_blocks > 1 AND id <> centre"), components, texts, method)
-    tiles = cut_into_tiles(unsettled, weight, block_weight * BLOCKS_PER_TILE_SIDE, F.col("settled"))
-    further = _confirm(tiles, ["centre", "left", "right"], texts, method)
-    return connected_components(components.df.union(further.df)) if further.size else components
+    block_weight = row_limit(texts, GROUP_ROWS)
+    weight, tile = _weight(F.col("n_classes"), block_weight), ["centre", "left", "right"]
+    members, has_large = _in_blocks(members.df, weight, block_weight)
+    sets = sets.selectExpr("id", "size AS n_shingles", "classes.name AS classes", "classes.weight AS weights")
+    for size in ["n_blocks = 1", "n_blocks > 1"][: 1 + has_large]:
+        marked = settle_largest_part(_with_components(members.where(size), components), "component_id")
+        tiles = cut_into_tiles(marked, weight, block_weight * BLOCKS_PER_TILE_SIDE, F.col("settled"))
+        tiles = spread(tiles.join(sets.hint("merge"), "id"), *tile).groupBy(tile)
+        links = store(tiles.applyInArrow(lambda rows: method.link_sets(rows), LINKS))
+        if links.size:
+            components = connected_components(components.df.union(links.df))
+    return components
+
+
+def _components(members: DataFrame, texts: DataFrame, method: MinHash) -> Stored:
+    """Confirm each star in blocks, which all hold its centre. Then look closer at the large stars that stay split."""
+    block_weight = row_limit(members, GROUP_ROWS)
+    members, has_large = _in_blocks(members, _weight(F.col("n_shingles"), block_weight), block_weight)
+    own_blocks = "if(id = centre, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))"
+    blocks = members.selectExpr("*", f"explode({own_blocks}) block", "id component_id", "n_shingles most_shared")
+    blocks = spread(blocks.join(texts.hint("merge"), "id"), "centre", "block").groupBy("centre", "block")
+    components = connected_components(store(blocks.applyInArrow(lambda rows: method.link_texts(rows), LINKS)).df)
+    if has_large and (apart := _members_of_split_stars(members.where("n_blocks > 1"), components)).size:
+        return _joined_by_rare_shingles(texts.join(apart.hinted(), "id", "semi"), components, method)
+    return components
 
 
 def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
