@@ -10,7 +10,7 @@ Everything here is a built-in Spark function.
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from vitalspark.llm.expressions import let, matches_of, or_empty
 from vitalspark.llm.tables import Stored, one_row_per_id, store
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their letters counts as a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+LETTER = r"\p{L}\p{M}\p{N}"
+WORD = f"[{LETTER}&&[^{UNSPACED}]]+|[{LETTER}]"
 # The largest set of a size partition is so many times as large as the smallest.
 PARTITION_RATIO = 1.25
 SALTS = 32
 
 
+def _words(text: Column) -> Column:
+    return matches_of(F.lower(or_empty(text)), WORD)
+
+
 def _windows(text: Column, width: int, summarize: Callable[..., Column]) -> Column:
     """The distinct summaries of every run of ``width`` words. If there are fewer, nulls fill the one run."""
 
@@ -35,7 +42,7 @@ def _windows(text: Column, width: int, summarize: Callable[..., Column]) -> Colu
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
         return F.when(F.size(words) > 0, F.transform(starts, window))
 
-    return F.array_distinct(let(matches_of(F.lower(or_empty(text)), WORD), slide))
+    return F.array_distinct(let(_words(text), slide))
 
 
 def shingles(text: Column, width: int) -> Column:
@@ -87,28 +94,11 @@ def _probe(entries: DataFrame, index: Stored, key: str, max_broadcast: int) -> D
     return entries.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(copies.hint("merge"), [key, "salt"])
 
 
-def find_contamination(
-    docs: DataFrame,
-    items: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.75,
-    miss_rate: float = 1e-6,
-    max_broadcast: int = 4_000_000,
+def _search(
+    docs: DataFrame, items: DataFrame, shingle_words: int, threshold: float, miss_rate: float, max_broadcast: int
 ) -> DataFrame:
-    """The pairs of ``docs`` (doc_id, text) and ``items`` (item_id, text) where the document holds the item.
-
-    It does so when it has at least ``threshold`` of the item's distinct shingles. Such a pair is overlooked with at
-    most ``miss_rate``, and no other is returned. Item sketches are broadcast while they have at most ``max_broadcast``
-    entries, and shuffled beyond that. Returns doc_id, item_id, n_shared, n_item_shingles and containment.
-
-    A null text or one without words matches nothing, and texts of any length are read whole. An item with fewer words
-    than a shingle matches only a document of just those words. Documents without a doc_id are left out, and of those
-    that share one the greatest text counts. Each distinct pair of item_id and text is an item, even with a null id.
-    Other columns are ignored, and an empty table gives no pairs.
-    """
-    docs, text = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), F.col("text")
-    items = items.select("item_id", "text").distinct().withColumn("item", F.xxhash64("item_id", "text"))
-
+    """Sketch, probe and verify with shingles of one width."""
+    text = F.col("text")
     index = items.select("item", _sketch(text, shingle_words, lambda partition: item_depth(partition, threshold)))
     index = store(index.select("item", F.col("partition").alias("item_partition"), F.explode("hashes").alias("hash")))
     smallest = F.lit(index.df.agg(F.min("item_partition")).first()[0] or 0)
@@ -132,3 +122,38 @@ def find_contamination(
     containment = F.col("n_shared") / F.col("n_item_shingles")
     verified = counts.join(candidates.hinted(), ["doc_id", "item"], "semi").where(containment >= threshold)
     return verified.select("doc_id", "item_id", "n_shared", "n_item_shingles", containment.alias("containment"))
+
+
+def find_contamination(
+    docs: DataFrame,
+    items: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    miss_rate: float = 1e-6,
+    max_broadcast: int = 4_000_000,
+    fewest_words: int = 3,
+) -> DataFrame:
+    """The pairs of ``docs`` (doc_id, text) and ``items`` (item_id, text) where the document holds the item.
+
+    It does so when it has at least ``threshold`` of the item's distinct shingles. Such a pair is overlooked with at
+    most ``miss_rate``, and no other is returned. Item sketches are broadcast while they have at most ``max_broadcast``
+    entries, and shuffled beyond that. Returns doc_id, item_id, n_shared, n_item_shingles and containment.
+
+    An item with fewer words than a shingle is sought whole, which takes a further pass for each such length. Below
+    ``fewest_words`` it would turn up by chance, and matches only a document of just those words.
+
+    A null text or one without words matches nothing, and texts of any length are read whole. Documents without a doc_id
+    are left out, and of those that share one the greatest text counts. Each distinct pair of item_id and text is an
+    item, even with a null id. Other columns are ignored, and an empty table gives no pairs.
+    """
+    docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    n_words = F.size(_words(F.col("text")))
+    width = F.when(n_words.between(fewest_words, shingle_words), n_words).otherwise(shingle_words)
+    items = items.select("item_id", "text", F.xxhash64("item_id", "text").alias("item"), width.alias("width"))
+
+    def search(width: int) -> DataFrame:
+        alike = items.where(F.col("width") == width).distinct()
+        return _search(docs, alike, width, threshold, miss_rate, max_broadcast)
+
+    widths = items.agg(F.collect_set("width")).first()[0] or [shingle_words]
+    return reduce(DataFrame.union, map(search, widths))
