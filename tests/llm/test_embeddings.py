@@ -4,12 +4,14 @@ import math
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.llm.corpus import run_sql, smallest_reachable, table
 from tests.support import assert_same_rows, settings, shared_data
 from vitalspark.llm import jobs
+from vitalspark.llm.cones import design_filters
 from vitalspark.llm.embeddings import find_similar_vectors
 from vitalspark.llm.product_codes import cap_height, design_codes, list_decode, unit_rows
 from vitalspark.runtime import BROADCAST_ROWS, CHUNK_ROWS
@@ -62,6 +64,35 @@ def test_links_and_groups_equal_those_of_all_pairs(spark: SparkSession, limits:
         assert sorted(found.collect()) == all_pairs(points)
 
 
+def cone(n_vectors: int, typical_cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """Unrelated unit vectors around one direction."""
+    return unit_rows(math.sqrt(typical_cosine) + math.sqrt(1 - typical_cosine) * rng.normal(size=(n_vectors, 66)))
+
+
+@pytest.mark.parametrize("typical_cosine", [0.5, 0.75])
+def test_vectors_around_one_direction_meet_their_neighbours_and_few_strangers(typical_cosine: float) -> None:
+    rng = np.random.default_rng(3)
+    unrelated = cone(19_000, typical_cosine, rng)
+    points = np.vstack([unrelated, at_cosine(unrelated[:1_000], 0.9501, rng)])
+    filters = design_filters(points[::20], len(points), 0.95, 1e-4, 0.002)
+    passed = [(start, *filters.passed(points[start : start + 500])) for start in range(0, len(points), 500)]
+    entries = pd.concat(pd.DataFrame({"id": start + rows, "bucket": keys}) for start, rows, keys in passed)
+    entries = entries[entries["bucket"].duplicated(keep=False)]
+
+    stars = entries.groupby(entries.groupby("bucket")["id"].transform("min").to_numpy())["id"].nunique()
+    assert (stars * (stars - 1)).sum() < 0.01 * len(points) ** 2
+    planted = entries.assign(id=entries["id"] % len(unrelated))
+    assert planted[planted.duplicated()]["id"].nunique() >= 998
+
+
+def test_links_in_a_cone_at_its_axis_and_outside_it_equal_those_of_all_pairs(spark: SparkSession) -> None:
+    rng = np.random.default_rng(4)
+    seeds = np.vstack([cone(300, 0.7, rng), *(cone(3, typical, rng) for typical in (0, 0.85, 0.95, 1))])
+    points = np.vstack([seeds, cone(700, 0.7, rng), at_cosine(seeds[200:], 0.95 + 1e-9, rng), -seeds[:2], -seeds[:2]])
+    assert design_filters(points, len(points), 0.95, 1e-4, 0.002).shells
+    assert sorted(find_similar_vectors(vectors(spark, list(enumerate(points.tolist())))).collect()) == all_pairs(points)
+
+
 @pytest.mark.parametrize("dimension", [2, 200])
 def test_other_dimensions(spark: SparkSession, dimension: int) -> None:
     rng = np.random.default_rng(2)

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from vitalspark.llm.batches import Columns, map_batches
 from vitalspark.llm.buckets import FINGERPRINT, Copies, cut_into_tiles, settle_largest_part, star_members
 from vitalspark.llm.components import connected_components
+from vitalspark.llm.cones import CapFilters, design_filters
 from vitalspark.llm.expressions import let
-from vitalspark.llm.product_codes import BLOCKS, FILTERS_PER_CODE, ProductCodes, design_codes, unit_rows
+from vitalspark.llm.product_codes import BLOCKS, unit_rows
 from vitalspark.llm.sieve import PACKED_ENTRIES, pack_entries, shards_needed, shared_entries
 from vitalspark.llm.tables import join_groups, one_row_per_id, store
+from vitalspark.llm.vectors import as_matrix, is_finite
 from vitalspark.operators.groups import named
 from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
 
 # Codes are made for multiples of this dimension. They decode so few vectors at a time that the scores stay in cache.
 DIMENSION_STEP = 22 * BLOCKS
 DECODED_TOGETHER = 512
+# A stored mean vector counts towards the broadcast limit as one row for every so many components.
+COMPONENTS_PER_ROW = 8
 TILE = ["centre", "left", "right"]
 FOUND = "id long, n_links long, reached long"
 ROUNDING_MARGIN = 1e-9
@@ -53,18 +57,25 @@ def _unit_matrix(vectors: pa.Array) -> np.ndarray:
     return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
 
-def _passed_filters(embeddings: pa.Array, codes: ProductCodes) -> tuple[np.ndarray, np.ndarray]:
+def _sample(vectors: DataFrame, dimension: int, n_rows: int) -> np.ndarray:
+    """Up to so many of the vectors that codes of this dimension serve, at length 1."""
+    served = vectors.where(F.size("embedding").between(dimension - DIMENSION_STEP + 1, dimension))
+    picked = served.orderBy(F.xxhash64("id")).limit(n_rows).select(F.col("embedding").cast("array<double>"))
+    return unit_rows(as_matrix(picked.toArrow()["embedding"].combine_chunks(), dimension))
+
+
+def _passed_filters(embeddings: pa.Array, codes: CapFilters) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a row and a filter that it passes, by row. The embeddings have one length."""
     found = []
     for start in range(0, len(embeddings), DECODED_TOGETHER):
-        rows, filters = codes.filters(_unit_matrix(embeddings.slice(start, DECODED_TOGETHER)))
+        rows, filters = codes.passed(_unit_matrix(embeddings.slice(start, DECODED_TOGETHER)))
         by_row = np.argsort(rows, kind="stable")
         found.append((start + rows[by_row], filters[by_row]))
     rows, filters = map(np.concatenate, zip(*found))
     return rows, filters
 
 
-def _shared_filters(vectors: DataFrame, codes: dict[int, ProductCodes], n_filters: int) -> DataFrame:
+def _shared_filters(vectors: DataFrame, codes: dict[int, CapFilters], n_filters: int) -> DataFrame:
     """Each filter that several vectors pass, as a bucket with their ids. They pass about ``n_filters`` in all."""
     n_shards = shards_needed(vectors, n_filters)
 
@@ -121,7 +132,8 @@ def _tight_cliques(members: DataFrame, vectors: DataFrame, cosine: float) -> Dat
     placed = placed.withColumn("embedding", _unit(F.col("embedding")))
     coordinates = placed.select("centre", "n_rows", F.posexplode("embedding"))
     sums = coordinates.groupBy("centre", "n_rows", "pos").agg(F.sum("col").alias("sum")).groupBy("centre", "n_rows")
-    means = store(sums.agg(_unit(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]).alias("mean")))
+    means = sums.agg(_unit(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]).alias("mean"))
+    means = store(means, F.sum(F.ceil(F.size("mean") / COMPONENTS_PER_ROW)))
     is_tight = _dot(F.col("embedding"), F.col("mean")) >= math.sqrt((1 + cosine) / 2) + ROUNDING_MARGIN
     tight = join_groups(placed.drop("n_rows"), means, ["centre"], spread_by="id").where(is_tight)
     clique = F.max(F.struct("n_rows", "centre"))["centre"].alias("clique")
@@ -145,29 +157,32 @@ def _verify_stars(members: DataFrame, vectors: DataFrame, cosine: float) -> Data
 
 
 def find_similar_vectors(
-    vectors: DataFrame, cosine: float = 0.95, miss_rate: float = 1e-4, strangers: float = 0.002
+    vectors: DataFrame, cosine: float = 0.95, miss_rate: float = 1e-4, strangers: float = 0.002, n_sampled: int = 1_000
 ) -> DataFrame:
     """Link the rows of ``vectors`` (vec_id, embedding) whose cosine, in double precision, is at least ``cosine``.
 
     A pair right at the threshold is overlooked with about ``miss_rate``, and closer pairs far more rarely. No pair
     below it is linked. The filters get finer as the table grows, so that each holds about ``strangers`` unrelated
-    vectors. Returns one row per vector: vec_id, n_links (other vectors linked directly), component_id (the smallest
-    vec_id that it reaches) and kept (it is that one).
+    vectors, and are aimed at where ``n_sampled`` of them lie. Every vector is indexed, and the miss rate does not rest
+    on that sample. Returns one row per vector: vec_id, n_links (other vectors linked directly), component_id (the
+    smallest vec_id that it reaches) and kept (it is that one).
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Equal vectors are
     compared once and all linked, and vectors of different lengths never are. Rows without a vec_id are left out, and of
     rows that share one the greatest vector counts. Other columns are ignored, and an empty table gives no rows.
     """
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
+    is_usable = is_finite("embedding") & F.exists("embedding", lambda value: value != 0)
     fingerprint = {name: F.when(is_usable, F.xxhash64(F.lit(name), "embedding")) for name in FINGERPRINT}
     rows = one_row_per_id(vectors, "vec_id", "embedding").select(F.col("vec_id").cast("long").alias("id"), "embedding")
     copies = Copies(rows.withColumns(fingerprint))
     originals = copies.originals().select("id", "embedding", "copies")
 
     dimensions = originals.groupBy(F.ceil(F.size("embedding") / DIMENSION_STEP) * DIMENSION_STEP).count().collect()
-    codes = {dimension: design_codes(dimension, count, cosine, miss_rate, strangers) for dimension, count in dimensions}
-    n_filters = sum(count * codes[dimension].n_codes * FILTERS_PER_CODE for dimension, count in dimensions)
+    codes = {
+        dimension: design_filters(_sample(originals, dimension, n_sampled), count, cosine, miss_rate, strangers)
+        for dimension, count in dimensions
+    }
+    n_filters = sum(count * codes[dimension].per_vector for dimension, count in dimensions)
     members = star_members(_shared_filters(originals, codes, n_filters)).distinct()
     found = store(_verify_stars(members, originals, cosine)).df
 

@@ -79,15 +79,21 @@ class ProductCodes:
 
         return [draw() for _ in range(self.n_codes)]
 
-    def filters(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a unit vector's row and the key of a filter that it passes. Short vectors end in zeros."""
-        rotated, found = units.astype(np.float32) @ self._rotation[: units.shape[1]], []
-        scores = np.empty((BLOCKS, len(units), self.n_words), np.float32)
-        for number, (coordinates, words) in enumerate(self._codes):
+    def filters(self, units: np.ndarray, n_codes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a unit vector's row and the key of a filter that it passes. Short vectors end in zeros.
+
+        Each vector is decoded with the first of its ``n_codes``, or with all.
+        """
+        n_codes = np.full(len(units), self.n_codes) if n_codes is None else n_codes
+        order, found = np.argsort(-n_codes, kind="stable"), []
+        rotated = units[order].astype(np.float32) @ self._rotation[: units.shape[1]]
+        space = np.empty((BLOCKS, len(units), self.n_words), np.float32)
+        for number, (coordinates, words) in enumerate(self._codes[: n_codes.max()]):
+            scores = space[:, : np.count_nonzero(n_codes > number)]
             for block in range(BLOCKS):
-                np.matmul(rotated[:, coordinates[block]], words[block].T, out=scores[block])
+                np.matmul(rotated[: scores.shape[1], coordinates[block]], words[block].T, out=scores[block])
             rows, filters = list_decode(scores, self.height)
-            found.append((rows, mix(mix(filters.astype(np.uint64)) + np.uint64(units.shape[1] << 32 | number))))
+            found.append((order[rows], mix(mix(filters.astype(np.uint64)) + np.uint64(self.seed << 32 | number))))
         rows, keys = map(np.concatenate, zip(*found))
         return rows, keys.view(np.int64)
 
@@ -100,9 +106,16 @@ class ProductCodes:
         return len({row for row, _ in passed[0] & passed[1]}) / TRIAL_PAIRS
 
 
-def design_codes(dimension: int, n_vectors: int, cosine: float, miss_rate: float, strangers: float) -> ProductCodes:
+def design_codes(
+    dimension: int,
+    n_vectors: int,
+    cosine: float,
+    miss_rate: float,
+    strangers: float,
+    least_hit_rate: float = LEAST_HIT_RATE,
+) -> ProductCodes:
     """Codes in whose filters a vector meets about so many unrelated ones, and enough of them for ``miss_rate``."""
     n_words = max(math.ceil((FILTERS_PER_CODE * n_vectors / strangers) ** (1 / BLOCKS)), 2)
-    while (hit_rate := ProductCodes(dimension, n_words).hit_rate(cosine)) < LEAST_HIT_RATE and n_words > 2:
+    while (hit_rate := ProductCodes(dimension, n_words).hit_rate(cosine)) < least_hit_rate and n_words > 2:
         n_words = max(n_words * 3 // 4, 2)
     return ProductCodes(dimension, n_words, math.ceil(math.log(miss_rate) / math.log1p(-min(hit_rate, 0.9))))
