@@ -112,6 +112,12 @@ def test_templated_pages_lose_no_link_and_few_of_their_pairs_are_compared(spark:
     assert 0 < compared.value < 150 * len(rows)
 
 
+def test_crowded_stars_of_templated_pages_lose_no_link(spark: SparkSession) -> None:
+    rows = product_pages(80, 20)
+    with settings(spark, {GROUP_ROWS: 100}):
+        assert sorted(find_near_duplicates(documents(spark, rows)).collect()) == all_pairs(rows)
+
+
 def test_similar_sets_always_share_a_prefix_bucket(either: SparkSession) -> None:
     rng = random.Random(4)
     runs = [range(10 * run, 10 * run + rng.randint(1, 6)) for run in range(9)]

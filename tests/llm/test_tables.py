@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, physical_plan, smallest_reachable
 from tests.support import assert_same_rows, settings
 from vitalspark.llm.buckets import cut_into_tiles, star_members
-from vitalspark.llm.components import connected_components
+from vitalspark.llm.components import connected_components, merge_components
 from vitalspark.llm.tables import RELEASE_SHUFFLES, join_groups, one_row_per_id, store
 from vitalspark.runtime import CHECKPOINT_DIR, concurrently
 
@@ -70,3 +70,9 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark: SparkSession)
     found = connected_components(spark.createDataFrame(links * 2, "a long, b long"))
     expected = smallest_reachable({end for link in links for end in link}, links)
     assert sorted(found.df.collect()) == sorted((key, least) for key, least in expected.items() if key != least)
+
+
+def test_further_links_merge_whole_components(spark: SparkSession) -> None:
+    components = store(spark.createDataFrame([(4, 3), (6, 5), (7, 5), (9, 8)], "id long, component_id long"))
+    merged = merge_components(components, spark.createDataFrame([(3, 5), (5, 1)], "a long, b long"))
+    assert sorted(merged.df.collect()) == [(3, 1), (4, 1), (5, 1), (6, 1), (7, 1), (9, 8)]

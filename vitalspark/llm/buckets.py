@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.tables import join_groups, store
+from vitalspark.operators.groups import named
 
 FINGERPRINT = ["fingerprint_a", "fingerprint_b"]
+TILE = ["centre", "left", "right"]
 
 
 class Copies:
@@ -45,10 +47,14 @@ def blocks_needed(weight: Column, block_weight: Column | int) -> Column:
 
 
 def settle_largest_part(members: DataFrame, part: str) -> DataFrame:
-    """Mark as ``settled`` the members with their star's most common ``part``, whose pairs need no comparison."""
-    parts = members.groupBy("centre", part).count()
-    largest = F.max(F.when(F.isnotnull(part), F.struct("count", part)))[part].alias("_largest")
-    stars = store(parts.groupBy("centre").agg(largest, F.sum("count").alias("n_rows")))
+    """Mark as ``settled`` the members with their star's most common ``part``, whose pairs need no comparison.
+
+    ``n_open`` counts the star's other members.
+    """
+    parts, n_rows = members.groupBy("centre", part).count(), F.sum("count")
+    largest = F.max(F.when(F.isnotnull(part), F.struct("count", part)))
+    n_open = n_rows - F.coalesce(largest["count"], F.lit(0))
+    stars = store(parts.groupBy("centre").agg(*named(_largest=largest[part], n_rows=n_rows, n_open=n_open)))
     members = join_groups(members, stars, ["centre"], spread_by="id")
     return members.withColumn("settled", (F.col(part) == F.col("_largest")).eqNullSafe(True)).drop("_largest", "n_rows")
 

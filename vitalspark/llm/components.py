@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.tables import Stored, join_groups, store
-from vitalspark.operators.groups import named
+from vitalspark.operators.groups import attach, named
 
 
 def _describe_nodes(links: DataFrame) -> Stored:
@@ -42,3 +42,10 @@ def connected_components(links: DataFrame) -> Stored:
         if nodes.df.where("NOT in_star").isEmpty():
             return Stored(nodes.df.where("least < node").selectExpr("node AS id", "least AS component_id"), nodes.size)
         links = store(step(links, nodes)).df
+
+
+def merge_components(components: Stored, links: DataFrame) -> Stored:
+    """The ``connected_components`` after further ``links`` between their ids. Only those links are iterated on."""
+    merged = connected_components(links).df
+    renamed = attach(components.df, merged.selectExpr("id AS component_id", "component_id AS _new"), ["component_id"])
+    return store(merged.union(renamed.selectExpr("id", "coalesce(_new, component_id)")))

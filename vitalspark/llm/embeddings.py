@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import Columns, map_batches
-from vitalspark.llm.buckets import FINGERPRINT, Copies, cut_into_tiles, settle_largest_part, star_members
+from vitalspark.llm.buckets import FINGERPRINT, TILE, Copies, cut_into_tiles, settle_largest_part, star_members
 from vitalspark.llm.components import connected_components
 from vitalspark.llm.cones import CapFilters, design_filters
 from vitalspark.llm.expressions import let
@@ -29,7 +29,6 @@ DIMENSION_STEP = 22 * BLOCKS
 DECODED_TOGETHER = 512
 # A stored mean vector counts towards the broadcast limit as one row for every so many components.
 COMPONENTS_PER_ROW = 8
-TILE = ["centre", "left", "right"]
 FOUND = "id long, n_links long, reached long"
 ROUNDING_MARGIN = 1e-9
 

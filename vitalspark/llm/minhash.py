@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import Columns, list_column, map_batches, mix, offsets_of, owners, ranges, run_starts
-from vitalspark.llm.buckets import Copies, blocks_needed, cut_into_tiles, settle_largest_part, star_members
-from vitalspark.llm.components import connected_components
+from vitalspark.llm.buckets import TILE, Copies, blocks_needed, cut_into_tiles, settle_largest_part, star_members
+from vitalspark.llm.components import connected_components, merge_components
 from vitalspark.llm.expressions import or_empty
 from vitalspark.llm.prefixes import prefix_entries, weighted_sets
 from vitalspark.llm.tables import Stored, join_groups, one_row_per_id, store
@@ -121,15 +121,15 @@ class MinHash:
     def _link(
         self, block: pa.Table, elements: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_centres: int
     ) -> pa.Table:
-        """The ``LINKS`` that join the components of a block's documents, confirmed on their full sets.
+        """The ``LINKS`` between the ids of a block's components, confirmed on the full sets of their documents.
 
         Each of the first documents is the centre for the later ones that share a bucket but not yet a component with
         it, if the most that the two can share would be enough.
         """
-        names = ("id", "bands", "component_id", "n_shingles", "most_shared")
-        ids, bands, components, sizes, most_shared = (block[name].to_numpy().copy() for name in names)
-        offsets, ends, other_ends = offsets_of(lengths), [], []
-        for centre in range(min(n_centres, len(ids) - 1)):
+        names = ("component_id", "bands", "n_shingles", "most_shared")
+        before, bands, sizes, most_shared = (block[name].to_numpy() for name in names)
+        components, offsets = before.copy(), offsets_of(lengths)
+        for centre in range(min(n_centres, len(block) - 1)):
             needed = -(-self.min_percent * (sizes + sizes[centre]) // (100 + self.min_percent))
             could_link = np.minimum(most_shared, most_shared[centre]) >= needed
             could_link &= (bands & bands[centre] != 0) & (components != components[centre])
@@ -139,10 +139,11 @@ class MinHash:
             own, theirs = slice(*offsets[centre : centre + 2]), elements[ranges(offsets[others], lengths[others])]
             linked = others[self.overlaps(elements[own], theirs, lengths[others], weights[own]) >= needed[others]]
             if len(linked):
-                components[np.isin(components, components[linked])] = components[centre]
-                ends += [ids[centre]] * len(linked)
-                other_ends += list(ids[linked])
-        return pa.table({"id": pa.array(ends, pa.int64()), "other": pa.array(other_ends, pa.int64())})
+                joined = components[np.append(linked, centre)]
+                components[np.isin(components, joined)] = joined.min()
+        moved, first = np.unique(before[components != before], return_index=True)
+        ends = {"id": moved, "other": components[components != before][first]}
+        return pa.table({name: pa.array(values, pa.int64()) for name, values in ends.items()})
 
     def link_texts(self, block: pa.Table) -> pa.Table:
         """The links of a star's block. If the star is just this block, none of them is missed."""
@@ -168,26 +169,18 @@ def _with_components(rows: DataFrame, components: Stored) -> DataFrame:
     return rows.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
-def _in_blocks(members: DataFrame, weight: Column, block_weight: int) -> tuple[DataFrame, bool]:
-    """The members with the ``n_blocks`` that their star fills besides its centre, and whether any fills several."""
-    n_blocks = blocks_needed(F.when(F.col("id") != F.col("centre"), weight), block_weight)
-    stars = store(members.groupBy("centre").agg(*named(n_blocks=n_blocks, n_rows=F.count("*"))))
-    members = join_groups(members, stars, ["centre"], spread_by="id").drop("n_rows")
-    return members, not stars.df.where("n_blocks > 1").isEmpty()
-
-
 def _members_of_split_stars(members: DataFrame, components: Stored) -> Stored:
-    """The ids in those stars whose members are not all in one component."""
+    """The ids in those stars whose members are not all in one component, once for each such star."""
     members = _with_components(members, components)
     is_split = F.min("component_id") < F.max("component_id")
     split = store(members.groupBy("centre").agg(*named(n_rows=F.count("*"), is_split=is_split)).where("is_split"))
-    return store(join_groups(members, split, ["centre"], spread_by="id").select("id").distinct())
+    return store(join_groups(members, split, ["centre"], spread_by="id").select("id"))
 
 
 def _joined_by_rare_shingles(texts: DataFrame, components: Stored, method: MinHash) -> Stored:
     """The components with every further link among ``texts``.
 
-    Small stars go first. The groups that they form then spare the large stars most of their comparisons.
+    Stars with few open members go first. The groups that they form then spare the others most of their comparisons.
     """
 
     def hashed(ids: pa.Array, texts: pa.Array) -> Columns:
@@ -196,37 +189,45 @@ def _joined_by_rare_shingles(texts: DataFrame, components: Stored, method: MinHa
 
     sets = weighted_sets(map_batches(texts, hashed, "id long, elements array<long>"))
     entries = prefix_entries(_with_components(sets, components), method.min_percent)
-    facts = named(bands=F.expr("bit_or(shiftleft(1L, position))"), most_shared=F.max("most_shared"))
-    entries = entries.withColumn("position", F.pmod("bucket", F.lit(64)).cast("int"))
-    members = store(star_members(entries).groupBy("centre", "id", "n_classes").agg(*facts))
+    facts = named(bands=F.expr("bit_or(shiftleft(1L, int(bucket & 63)))"), most_shared=F.max("most_shared"))
+    members = store(entries.groupBy("centre", "id", "n_classes").agg(*facts))
     if not members.size:
         return components
 
     block_weight = row_limit(texts, GROUP_ROWS)
-    weight, tile = _weight(F.col("n_classes"), block_weight), ["centre", "left", "right"]
-    members, has_large = _in_blocks(members.df, weight, block_weight)
+    weight, side_weight = _weight(F.col("n_classes"), block_weight), block_weight * BLOCKS_PER_TILE_SIDE
     sets = sets.selectExpr("id", "size AS n_shingles", "classes.name AS classes", "classes.weight AS weights")
-    for size in ["n_blocks = 1", "n_blocks > 1"][: 1 + has_large]:
-        marked = settle_largest_part(_with_components(members.where(size), components), "component_id")
-        tiles = cut_into_tiles(marked, weight, block_weight * BLOCKS_PER_TILE_SIDE, F.col("settled"))
-        tiles = spread(tiles.join(sets.hint("merge"), "id"), *tile).groupBy(tile)
-        links = store(tiles.applyInArrow(lambda rows: method.link_sets(rows), LINKS))
-        if links.size:
-            components = connected_components(components.df.union(links.df))
-    return components
+
+    def settled(members: DataFrame, components: Stored) -> DataFrame:
+        return settle_largest_part(_with_components(members.drop("n_open"), components), "component_id")
+
+    def joined(members: DataFrame, components: Stored) -> Stored:
+        tiles = cut_into_tiles(members, weight, side_weight, F.col("settled")).join(sets.hint("merge"), "id")
+        links = store(spread(tiles, *TILE).groupBy(TILE).applyInArrow(lambda tile: method.link_sets(tile), LINKS))
+        return merge_components(components, links.df) if links.size else components
+
+    members, is_crowded = settled(members.df, components), F.col("n_open") * DOCUMENT_WEIGHT > side_weight
+    components, crowded = joined(members.where(~is_crowded), components), store(members.where(is_crowded))
+    return joined(settled(crowded.df, components), components) if crowded.size else components
 
 
 def _components(members: DataFrame, texts: DataFrame, method: MinHash) -> Stored:
     """Confirm each star in blocks, which all hold its centre. Then look closer at the large stars that stay split."""
     block_weight = row_limit(members, GROUP_ROWS)
-    members, has_large = _in_blocks(members, _weight(F.col("n_shingles"), block_weight), block_weight)
+    weight = F.when(F.col("id") != F.col("centre"), _weight(F.col("n_shingles"), block_weight))
+    sizes = named(n_blocks=blocks_needed(weight, block_weight), n_rows=F.count("*"))
+    stars = store(members.groupBy("centre").agg(*sizes))
+    members = join_groups(members, stars, ["centre"], spread_by="id").drop("n_rows")
     own_blocks = "if(id = centre, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))"
     blocks = members.selectExpr("*", f"explode({own_blocks}) block", "id component_id", "n_shingles most_shared")
     blocks = spread(blocks.join(texts.hint("merge"), "id"), "centre", "block").groupBy("centre", "block")
     components = connected_components(store(blocks.applyInArrow(lambda rows: method.link_texts(rows), LINKS)).df)
-    if has_large and (apart := _members_of_split_stars(members.where("n_blocks > 1"), components)).size:
-        return _joined_by_rare_shingles(texts.join(apart.hinted(), "id", "semi"), components, method)
-    return components
+    if stars.df.where("n_blocks > 1").isEmpty():
+        return components
+    apart = _members_of_split_stars(members.where("n_blocks > 1"), components)
+    if not apart.size:
+        return components
+    return _joined_by_rare_shingles(texts.join(apart.hinted(), "id", "semi"), components, method)
 
 
 def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:

@@ -24,8 +24,8 @@ def weighted_sets(sets: DataFrame) -> DataFrame:
     held = held.select("id", "size", F.explode("elements").alias("element"))
     holders = named(n_rows=F.count("*"), name=F.bit_xor(F.xxhash64("id")))
     shared = store(held.groupBy("element").agg(*holders).where("n_rows > 1"))
-    classes = join_groups(held, shared, ["element"], spread_by="id").groupBy("id", "size", "n_rows", "name")
-    classes = classes.agg(F.count("*").alias("weight"))
+    classes = join_groups(held, shared, ["element"], spread_by="id").drop("element").repartition("id")
+    classes = classes.groupBy("id", "size", "n_rows", "name").agg(F.count("*").alias("weight"))
 
     so_far = Window.partitionBy("id").orderBy(F.desc("n_rows"), "name").rowsBetween(Window.unboundedPreceding, 0)
     classes = classes.withColumn("most_shared", F.sum("weight").over(so_far))
@@ -36,9 +36,9 @@ def weighted_sets(sets: DataFrame) -> DataFrame:
 def prefix_entries(sets: DataFrame, min_percent: int) -> DataFrame:
     """Buckets for ``weighted_sets`` with a component_id. Two similar sets of different components share one.
 
-    Returns bucket (a class), id, n_classes, and the ``most_shared`` with a set whose first common class is that one.
-    The smaller set of a pair needs more of its elements left than the larger, so a bucket stands or falls with the
-    sets that have that many, and its smallest such set says how many the others need.
+    Returns bucket (a class), centre (the smallest id that it drew), id, n_classes, and the ``most_shared`` with a set
+    whose first common class is that one. The smaller set of a pair needs more of its elements left than the larger. So
+    a bucket stands or falls with the sets that have that many, and its smallest such set says how many the others need.
     """
     size, most_shared = F.col("size"), F.col("most_shared")
     entries = sets.select("id", "size", "component_id", F.size("classes").alias("n_classes"), "classes")
@@ -47,7 +47,8 @@ def prefix_entries(sets: DataFrame, min_percent: int) -> DataFrame:
 
     smallest = F.min(F.when((100 + min_percent) * most_shared >= 2 * min_percent * size, size))
     is_split = F.min("component_id") < F.max("component_id")
-    buckets = entries.groupBy("bucket").agg(*named(n_rows=F.count("*"), smallest=smallest, is_split=is_split))
-    entries = join_groups(entries, store(buckets.where("is_split AND smallest > 0")), ["bucket"], spread_by="id")
+    facts = named(centre=F.min("id"), n_rows=F.count("*"), smallest=smallest, is_split=is_split)
+    buckets = store(entries.groupBy("bucket").agg(*facts).where("is_split AND smallest IS NOT NULL"))
+    entries = join_groups(entries, buckets, ["bucket"], spread_by="id")
     entries = entries.where((100 + min_percent) * most_shared >= min_percent * (size + F.col("smallest")))
-    return entries.select("bucket", "id", "n_classes", "most_shared")
+    return entries.select("bucket", "centre", "id", "n_classes", "most_shared")
