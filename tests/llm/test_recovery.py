@@ -10,18 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import shared_data
 from vitalspark.llm import jobs
+from vitalspark.llm.codebooks import fit_codebooks
 from vitalspark.llm.embeddings import find_similar_vectors
+from vitalspark.llm.language import fit_languages
 from vitalspark.llm.minhash import find_near_duplicates
 from vitalspark.llm.packing import pack_documents
 from vitalspark.llm.repeats import remove_repeats
+from vitalspark.llm.search import top_inner_products
 from vitalspark.llm.tables import store
+from vitalspark.llm.vectors import on_grid
 from vitalspark.llm.vocabularies import vocabulary_path
+from vitalspark.llm.whitening import fit_whitening
 
 OPERATORS = {
     "near duplicates": find_near_duplicates,
     "repeats": remove_repeats,
+    "language": lambda docs: fit_languages(docs).identify(docs),
     "packing": partial(pack_documents, tokenizer_path=vocabulary_path(jobs.TOKENIZER_FILE)),
 }
+GRID_OPERATORS = {
+    "codes": lambda vectors: vectors.select("vec_id", fit_codebooks(vectors).encode("vector")),
+    "whitening": lambda vectors: vectors.select("vec_id", fit_whitening(vectors, 2).apply("vector").deviation),
+    "search": lambda vectors: top_inner_products(vectors, vectors),
+}
 
 
 def dying_once(df: DataFrame) -> DataFrame:
@@ -50,3 +61,12 @@ def test_every_first_attempt_at_reading_the_vectors_dies(spark: SparkSession) ->
     found = find_similar_vectors(dying_once(vectors)).collect()
     assert len(found) == vectors.count()
     assert all((row.n_links, row.component_id) == (1, min(row.vec_id, -1 - row.vec_id)) for row in found)
+
+
+@pytest.mark.parametrize("operator", GRID_OPERATORS.values(), ids=GRID_OPERATORS)
+def test_every_first_attempt_at_reading_the_grid_vectors_dies(
+    spark: SparkSession, operator: Callable[[DataFrame], DataFrame]
+) -> None:
+    given = jobs.read_table(spark, shared_data("sf0.001"), "embeddings")
+    vectors = store(given.select("vec_id", on_grid("embedding", 256).alias("vector")).repartition(2)).df
+    assert sorted(operator(dying_once(vectors)).collect()) == sorted(operator(vectors).collect()) != []
