@@ -85,6 +85,8 @@ class KeyedTable:
             # The window sees one row per unit of a series.
             age = F.length(F.bin(F.max(last).over(Window.partitionBy(*series)) - F.col(last) + 1)) - 1
         aged = sizes.groupBy(self.unit).agg(F.sum("_rows").alias("_rows")).withColumn("_age", F.coalesce(age, F.lit(0)))
+        # Stored before it meets its own totals: Spark cannot plan a self-join over a union of checkpoints.
+        aged = materialize(aged)
         n_buckets = aged.groupBy("_age").agg((F.floor(F.sum("_rows") / row_limit(rows, BUCKET_ROWS)) + 1).alias("_n"))
         kind = F.lit(self.results.next_number(self.name)).cast("long") * AGES + F.col("_age")
         bucket = kind * PLACES + F.pmod(F.xxhash64(*self.unit), F.col("_n"))
