@@ -208,6 +208,14 @@ def pair_variance_components(spark: SparkSession, data_dir: str, study: Study =
     return inference.pair_variances(_named_summary(spark, data_dir, study))
 
 
+def crossed_task_effects(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Estimate how far each person and each task shifts the heart measures, when not everyone did the same tasks.
+
+    A task is a label within a session. Both people and tasks may be many, as where stimuli come from a large pool.
+    """
+    return inference.crossed_effects(_named_summary(spark, data_dir, study))
+
+
 def model_comparison(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:

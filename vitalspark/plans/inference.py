@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.numbers import finite
 from vitalspark.functions.text import pair_number, participant_role
 from vitalspark.models.coefficients import coefficient_table, small_table
+from vitalspark.models.crossed import fit_crossed
 from vitalspark.models.design import Term
 from vitalspark.models.discriminant import held_out_probability
 from vitalspark.models.linear import LinearFit, fit_linear
@@ -21,7 +23,7 @@ from vitalspark.operators.reshape import stack_columns
 from vitalspark.operators.standardize import pooled_zscores, zscore, zscores
 from vitalspark.operators.tables import drop_missing, select_cohort
 from vitalspark.plans.descriptives import baseline_rows
-from vitalspark.runtime import materialize
+from vitalspark.runtime import concurrently, materialize
 from vitalspark.study import BASELINE, HEART_MEASURES, RECORDING, SEGMENT
 
 FOLDS = 5
@@ -34,6 +36,10 @@ COMPARISON = (
     "model string, measure string, task string, n_rows long, n_ids long, var_id double, var_trial double, "
     "var_residual double, icc double, r2_marginal double, r2_conditional double"
 )
+CROSSED_EFFECTS = (
+    "measure string, factor string, level string, n_rows long, intercept double, var_factor double, "
+    "var_residual double, mean double"
+)
 
 
 class Moderation:
@@ -134,6 +140,19 @@ def pair_variances(summary: DataFrame) -> DataFrame:
     return fits.where("n_cells > n_occasions").drop("n_cells")
 
 
+def crossed_effects(summary: DataFrame) -> DataFrame:
+    """Per heart measure, the predicted intercept of each person and of each task, around their common ``mean``."""
+    spark, task = summary.sparkSession, F.concat("session", F.lit(": "), "marker_name")
+    rows = materialize(summary.select("id", task.alias("task"), *HEART_MEASURES))
+    fits = concurrently(spark, *(partial(fit_crossed, rows, measure, ("id", "task")) for measure in HEART_MEASURES))
+    effects = small_table(spark, [], CROSSED_EFFECTS)
+    for measure, fit in zip(HEART_MEASURES, fits, strict=True):
+        if fit:
+            figures = {"measure": measure, "var_residual": fit.var_residual, "mean": fit.coefficients.estimates.item(0)}
+            effects = effects.unionByName(fit.intercepts.withColumns({k: F.lit(v) for k, v in figures.items()}))
+    return effects
+
+
 def _labelled_fits(mixed: Mapping[str, MixedModels]) -> dict[tuple, MixedFit]:
     return {
         (model, measure, task[0] if task else "ALL"): fit
