@@ -52,7 +52,7 @@ def shingles(text: Column, width: int) -> Column:
 
 def ascending_hashes(text: Column, width: int) -> Column:
     """The hashes of ``shingles``, smallest first, so that the first k are the bottom-k sketch."""
-    return F.sort_array(_windows(text, width, lambda *words: F.xxhash64(F.concat_ws(" ", *words))))
+    return F.sort_array(_windows(text, width, F.xxhash64))
 
 
 def size_partition(size: Column) -> Column:
