@@ -9,6 +9,7 @@ from vitalspark.operators.peaks import peak_intervals
 from vitalspark.operators.qrs import detect_beats
 from vitalspark.operators.rates import Rates
 from vitalspark.operators.series import CHUNK
+from vitalspark.operators.shapes import review_beats
 from vitalspark.operators.tables import select_cohort
 from vitalspark.plans import pulse
 from vitalspark.runtime import materialize_large
@@ -73,6 +74,17 @@ def ecg_to_beats(
     return beats.select(*RECORDING, F.col("peak_no").alias("beat_no"), "seq", "time", "ibi")
 
 
+def review_ecg_beats(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, combined_csv: str | None = None
+) -> DataFrame:
+    """Mark the ECG beats that look unlike the rest of their recording, and time the intervals between the usual ones.
+
+    One row per beat of ``ecg_to_beats``. ``reason`` is null for a usual beat, and else ``odd_shape``, ``odd_height`` or
+    ``not_compared``. ``peak_time`` and ``nn_ibi`` are finer than a sample, whose rounding would inflate RMSSD.
+    """
+    return review_beats(read_ecg(spark, data_dir, combined_csv), RECORDING, Rates(study.ecg_hz, study.ecg_target_hz))
+
+
 def detect_pulse_peaks(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Find the heartbeats in every drift-corrected wave: the top of each stretch above the study's threshold."""
     peaks = pulse.pulse_peaks(read_input(spark, data_dir, "pulse_samples"), study)
