@@ -1,6 +1,7 @@
 """Slow, dense versions of the computations that SQL cannot state."""
 
 import math
+import re
 from collections.abc import Sequence
 from functools import cache
 from itertools import combinations, product
@@ -180,6 +181,15 @@ def t_tail(t: float, dof: int) -> float:
     return 1 - scale * angle * float(weights @ np.cos(angle * (nodes + 1) / 2) ** (dof - 1))
 
 
+def f_tail(f: float, df_effect: int, df_error: float) -> float:
+    """The upper tail, by integrating the density in the angle ``atan(sqrt(f * df_effect / df_error))``."""
+    nodes, weights = np.polynomial.legendre.leggauss(100)
+    angle = math.atan(math.sqrt(f * df_effect / df_error))
+    scale = math.exp(math.lgamma((df_effect + df_error) / 2) - math.lgamma(df_effect / 2) - math.lgamma(df_error / 2))
+    at = angle * (nodes + 1) / 2
+    return 1 - scale * angle * float(weights @ (np.sin(at) ** (df_effect - 1) * np.cos(at) ** (df_error - 1)))
+
+
 def t_margin(dof: int) -> float:
     """The t whose two-sided p-value is 5%."""
     low, high = 1.9, 13.0
@@ -345,24 +355,49 @@ class DenseMixedFit:
             updated = self.variances * [(project @ y) @ k @ (project @ y) / np.sum(project * k) for k in kernels]
             self.variances, step = updated, abs(updated - self.variances).max()
         self.estimate = self.covariance @ x.T @ precision @ y
-        self.predicted = x @ self.estimate
+        self.design, self.predicted = design, x @ self.estimate
         self.kernels, self.project, self.y, self.solver = kernels, project, y, self.covariance @ x.T @ precision
         self.residuals = pd.Series(y - self.predicted).groupby(groupings[0].to_numpy())
 
     def tests(self) -> pd.DataFrame:
         return _tests(self.terms, self.estimate, self.covariance)
 
-    def small_sample_tests(self) -> pd.DataFrame:
+    def degrees_of_freedom(self, contrasts: np.ndarray) -> np.ndarray:
         """With the textbook derivatives in the variances themselves. The iteration only creeps towards a zero."""
         kernels = [k for k, variance in zip(self.kernels, self.variances) if variance > 1e-6 * self.variances[-1]]
         turns, weighted = [self.project @ kernel for kernel in kernels], self.project @ self.y
         information = [[self.y @ a @ b @ weighted - np.sum(a * b.T) / 2 for a in turns] for b in turns]
-        slopes = np.array([np.diag(self.solver @ kernel @ self.solver.T) for kernel in kernels])
-        dofs = 2 * np.diag(self.covariance) ** 2 / np.diag(slopes.T @ np.linalg.solve(information, slopes))
-        single = zip(self.terms, self.estimate[:, None], np.diag(self.covariance)[:, None, None], dofs)
+        solver, variances = contrasts @ self.solver, np.diag(contrasts @ self.covariance @ contrasts.T)
+        slopes = np.array([np.diag(solver @ kernel @ solver.T) for kernel in kernels])
+        return 2 * variances**2 / np.diag(slopes.T @ np.linalg.solve(information, slopes))
+
+    def small_sample_tests(self, rows: pd.DataFrame | None = None) -> pd.DataFrame:
+        """Of the named design rows, or else of the coefficients."""
+        rows = pd.DataFrame(np.eye(len(self.terms)), self.terms, self.terms) if rows is None else rows
+        contrasts = rows[self.terms].to_numpy()
+        dofs, variances = self.degrees_of_freedom(contrasts), np.diag(contrasts @ self.covariance @ contrasts.T)
+        single = zip(rows.index, (contrasts @ self.estimate)[:, None], variances[:, None, None], dofs)
         tests = pd.concat(_tests([term], *figures) for term, *figures in single)
         return tests.assign(df=dofs)[[*TESTS[:4], "df", *TESTS[4:]]]
 
+    def term_tests(self) -> pd.DataFrame:
+        """Each hypothesis is the difference of two projections: with the effect's columns, and without."""
+        effects = [re.sub(r"=[^:]*|_\d+$", "", column).replace("label", "marker_name") for column in self.design]
+        tests = []
+        for effect in dict.fromkeys(effects[1:]):
+            others = np.array([not set(effect.split(":")) <= set(other.split(":")) for other in effects])
+            less, more = (self.design.loc[:, used].to_numpy() for used in (others, others | np.equal(effects, effect)))
+            gained = more @ np.linalg.pinv(more, 1e-10) - less @ np.linalg.pinv(less, 1e-10)
+            if rank := round(np.trace(gained)):
+                hypothesis = np.linalg.svd(gained @ self.design[self.terms].to_numpy()).Vh[:rank]
+                values, covariance = hypothesis @ self.estimate, hypothesis @ self.covariance @ hypothesis.T
+                f = values @ np.linalg.solve(covariance, values) / rank
+                dofs = self.degrees_of_freedom(np.linalg.eigh(covariance).eigenvectors.T @ hypothesis)
+                expected = (dofs / (dofs - 2)).sum()
+                dof = 2 * expected / (expected - rank) if min(dofs) > 2 else min(dofs)
+                tests.append((effect, rank, dof, f, f_tail(f, rank, dof), 1 / (1 + dof / (rank * f))))
+        return pd.DataFrame(tests, columns="effect df_effect df_error statistic p_value partial_eta_squared".split())
+
 
 def _indicators(levels: pd.Series, template: str) -> dict[str, pd.Series]:
     return {template.format(level): levels == level for level in sorted(set(levels))[1:]}
@@ -379,7 +414,7 @@ def _trial_fits(data_dir: str) -> dict[tuple, DenseMixedFit]:
             "sex_male": rows["sex"] == "male",
             "age": rows["age"],
         }
-        fits[measure, task] = DenseMixedFit(rows[measure], pd.DataFrame(design), rows["id"])
+        fits[measure, task] = DenseMixedFit(rows[measure], pd.DataFrame(design).set_index(rows["trial"]), rows["id"])
     return fits
 
 
@@ -401,7 +436,9 @@ def _label_fit(data_dir: str) -> DenseMixedFit:
     rows = subjects.assign(z=_zscores(subjects["rmssd"])).dropna(subset=["marker_name"])
     labels, sessions = _indicators(rows["marker_name"], "label={}"), _indicators(rows["session"], "session={}")
     both = {f"{label}:{session}": labels[label] & sessions[session] for session, label in product(sessions, labels)}
-    return DenseMixedFit(rows["z"], pd.DataFrame({"intercept": 1, **labels, **sessions, **both}), rows["id"])
+    cells = "label=" + rows["marker_name"] + ":session=" + rows["session"]
+    design = pd.DataFrame({"intercept": 1, **labels, **sessions, **both}).set_index(cells)
+    return DenseMixedFit(rows["z"], design, rows["id"])
 
 
 def mixed_trial_effects(data_dir: str) -> pd.DataFrame:
@@ -436,6 +473,33 @@ def mixed_satterthwaite_tests(data_dir: str) -> pd.DataFrame:
     return _stacked(tests, ["model", "measure", "task"])
 
 
+def mixed_term_tests(data_dir: str) -> pd.DataFrame:
+    return _stacked({key: fit.term_tests() for key, fit in _mixed_fits(data_dir).items()}, ["model", "measure", "task"])
+
+
+def _trial_rows(fit: DenseMixedFit) -> pd.DataFrame:
+    rows = fit.design.groupby(level=0).first().assign(**fit.design[["sex_male", "age"]].mean())
+    return rows.rename(index="trial_{}".format)
+
+
+def mixed_marginal_means(data_dir: str) -> pd.DataFrame:
+    fits, labels = _trial_fits(data_dir), _label_fit(data_dir)
+    means = {("mixed_trial_effects", *key): fit.small_sample_tests(_trial_rows(fit)) for key, fit in fits.items()}
+    means["mixed_label_session", "rmssd", "ALL"] = labels.small_sample_tests(labels.design.groupby(level=0).first())
+    return _stacked(means, ["model", "measure", "task"]).drop(columns=["statistic", "p_value"])
+
+
+def trial_contrasts(data_dir: str) -> pd.DataFrame:
+    def table(fit: DenseMixedFit) -> pd.DataFrame:
+        rows = _trial_rows(fit)
+        steps = {f"{b} - {a}": rows.loc[b] - rows.loc[a] for a, b in combinations(rows.index, 2)}
+        tests = fit.small_sample_tests(pd.DataFrame(steps).T)
+        p = tests["p_value"].to_numpy()
+        return tests.assign(p_adjusted=[min(1, max(less * (p >= less).sum() for less in p[p <= own])) for own in p])
+
+    return _stacked({key: table(fit) for key, fit in _trial_fits(data_dir).items()}, ["measure", "task"])
+
+
 def pair_variance_components(data_dir: str) -> pd.DataFrame:
     fits = []
     for measure in MEASURES:

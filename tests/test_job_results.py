@@ -24,6 +24,9 @@ ITERATED = {
     "mixed_task_trauma",
     "mixed_label_session",
     "mixed_satterthwaite_tests",
+    "mixed_term_tests",
+    "mixed_marginal_means",
+    "trial_contrasts",
     "pair_variance_components",
     "participant_intercepts",
     "model_comparison",

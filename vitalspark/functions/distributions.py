@@ -1,4 +1,4 @@
-"""Normal and Student distributions, through the special functions of the Commons Math that ships with Spark."""
+"""Normal, Student and F distributions, through the special functions of the Commons Math that ships with Spark."""
 
 import math
 from statistics import NormalDist
@@ -42,6 +42,14 @@ def t_p_value(t: Column, df: Column) -> Column:
     return F.when(square < 1, 1 - centre).otherwise(tails)
 
 
+def f_p_value(f: Column, df_effect: Column, df_error: Column) -> Column:
+    """The upper tail probability of an F statistic. As for ``t_p_value``, a small one is taken as a complement."""
+    total = df_error + df_effect * f
+    centre = _special("Beta", "regularizedBeta", F.try_divide(df_effect * f, total), df_effect / 2, df_error / 2)
+    tail = _special("Beta", "regularizedBeta", F.try_divide(df_error, total), df_error / 2, df_effect / 2)
+    return F.when(f < 1, 1 - centre).otherwise(tail)
+
+
 def t_critical(df: Column) -> Column:
     """The half-width of a 95% interval under Student's t, in standard errors, found by bisection."""
 

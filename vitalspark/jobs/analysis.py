@@ -44,6 +44,11 @@ def _mixed_models(segments: DataFrame, analysis: DataFrame, data_dir: str) -> di
     return dict(zip(mixed, concurrently(segments.sparkSession, *mixed.values()), strict=True))
 
 
+def _study_mixed_models(spark: SparkSession, data_dir: str, study: Study) -> dict[str, MixedModels]:
+    segments = _segments(spark, data_dir, study)
+    return _mixed_models(segments, materialize(_analysis_of(segments, data_dir, study)), data_dir)
+
+
 def _all_models(spark: SparkSession, data_dir: str, study: Study) -> inference.ModelComparison:
     segments = _segments(spark, data_dir, study)
     analysis = materialize(_analysis_of(segments, data_dir, study))
@@ -198,9 +203,25 @@ def mixed_label_session(spark: SparkSession, data_dir: str, study: Study = STUDY
 
 def mixed_satterthwaite_tests(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Test the coefficients of all mixed models with the degrees of freedom that few subjects or trials leave."""
-    segments = _segments(spark, data_dir, study)
-    analysis = materialize(_analysis_of(segments, data_dir, study))
-    return inference.small_sample_tests(spark, _mixed_models(segments, analysis, data_dir))
+    return inference.small_sample_tests(spark, _study_mixed_models(spark, data_dir, study))
+
+
+def mixed_term_tests(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Test each term of all mixed models as a whole, such as whether the trials differ at all, by a small-sample F."""
+    return inference.term_tests(spark, _study_mixed_models(spark, data_dir, study))
+
+
+def mixed_marginal_means(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Estimate the mean of each trial and task label as if no subject had missed any, with small-sample intervals.
+
+    Plain means mislead where those who drop out differ from those who stay. Sex and age are held at their means.
+    """
+    return inference.marginal_means(spark, _study_mixed_models(spark, data_dir, study))
+
+
+def trial_contrasts(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Show which trials of a task differ from which in RMSSD and heart rate, allowing for the number of comparisons."""
+    return inference.trial_contrasts(materialize(_analysis(spark, data_dir, study)))
 
 
 def pair_variance_components(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,3 +55,15 @@ def coefficient_table(
         .drop("dof", "_critical")
     )
     return table if with_df else table.drop("df")
+
+
+def holm_adjust(tests: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Add ``p_adjusted``, which bounds the chance of any false finding among one fit's tests (Holm, 1979).
+
+    A null ``p_value`` stays null and does not count as a test.
+    """
+    in_order = Window.partitionBy(*labels).orderBy(F.asc_nulls_first("p_value"), "term")
+    remaining = F.count("p_value").over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    greatest = F.max("_scaled").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    scaled = tests.withColumn("_scaled", F.col("p_value") * remaining)
+    return scaled.withColumn("p_adjusted", F.when(greatest > 1, 1.0).otherwise(greatest)).drop("_scaled")

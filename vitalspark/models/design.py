@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 class Term:
     """A numeric column (``value``), or indicators for the levels of one or more ``factors``.
 
-    ``name`` has one ``{}`` per factor, which the level replaces. With neither, the term is the intercept.
+    ``name`` has one ``{}`` per factor, which the level replaces. With neither, the term is the intercept. A numeric
+    term named ``a:b`` is the interaction of the terms ``a`` and ``b``.
     """
 
     name: str
     value: str | None = None
     factors: tuple[str, ...] = ()
 
+    @property
+    def effect(self) -> str:
+        """The name of the term as a whole."""
+        return ":".join(self.factors) or self.name
+
+    def contains(self, other: "Term") -> bool:
+        """Whether this is the other term or one of its interactions."""
+        return set(self.effect.split(":")) >= set(other.effect.split(":"))
+
 
 INTERCEPT = Term("intercept")
 

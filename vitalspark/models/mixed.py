@@ -16,7 +16,7 @@ from vitalspark.models import reml
 from vitalspark.models.algebra import independent_columns
 from vitalspark.models.coefficients import Coefficients, coefficient_table, small_table
 from vitalspark.models.design import INTERCEPT, Design, Term
-from vitalspark.models.satterthwaite import degrees_of_freedom
+from vitalspark.models.hypotheses import FixedEffects
 from vitalspark.operators.reshape import cell_index
 
 
@@ -32,6 +32,7 @@ class MixedFit:
     var_group: float
     var_crossed: float | None
     var_residual: float
+    fixed_effects: FixedEffects
     degrees_of_freedom: Callable[[], np.ndarray]
 
     def small_sample_coefficients(self) -> Coefficients:
@@ -143,6 +144,8 @@ def _solve(scatter: reml.Scatter, design: Design, terms: Sequence[Term], random:
     effects = np.zeros(design.width)
     effects[fixed] = optimum.estimates
     explained = max(float(effects @ gram @ effects - (gram[0] @ effects) ** 2 / n_rows), 0.0)
+    slots = {term: design.slots(term) for term in terms}
+    fixed_effects = FixedEffects(scatter, optimum, slots, fixed, crossed, centres[response])
     return MixedFit(
         coefficients=Coefficients([names[slot] for slot in fixed], estimates, errors),
         residual_weights=(np.arange(design.width) == response) - effects,
@@ -152,7 +155,8 @@ def _solve(scatter: reml.Scatter, design: Design, terms: Sequence[Term], random:
         var_group=optimum.var_group,
         var_crossed=optimum.var_crossed,
         var_residual=optimum.var_residual,
-        degrees_of_freedom=partial(degrees_of_freedom, scatter, crossed, fixed, response, optimum, uncentre),
+        fixed_effects=fixed_effects,
+        degrees_of_freedom=partial(fixed_effects.degrees_of_freedom, uncentre),
     )
 
 

@@ -38,7 +38,8 @@ class _Shape:
 def _shape(scatter: Scatter, columns: list[int], ratios: np.ndarray, contrasts: np.ndarray) -> _Shape:
     """Differentiate in the non-zero ``ratios``. The columns are the crossed levels, the terms and the response."""
     (sizes, counts), scatter = scatter.group_sizes(), scatter.restricted(columns)
-    n_crossed = scatter.width - len(contrasts) - 1
+    n_fixed = contrasts.shape[1]
+    n_crossed = scatter.width - n_fixed - 1
     is_crossed = np.arange(scatter.width) < n_crossed
     power = np.add.outer(is_crossed / 2, is_crossed / 2)
 
@@ -50,7 +51,7 @@ def _shape(scatter: Scatter, columns: list[int], ratios: np.ndarray, contrasts:
     matrix = derivative() + np.diag(is_crossed)
     inverse = np.linalg.inv(matrix[:-1, :-1])
     residual = np.append(-inverse @ matrix[:-1, -1], 1)
-    dof, shrinkage = sizes @ counts - len(contrasts), ratios[0] * sizes / (1 + ratios[0] * sizes)
+    dof, shrinkage = sizes @ counts - n_fixed, ratios[0] * sizes / (1 + ratios[0] * sizes)
     precision = dof / (residual @ matrix @ residual)
     solved = inverse[:, n_crossed:] @ contrasts.T
 
@@ -75,7 +76,7 @@ def _shape(scatter: Scatter, columns: list[int], ratios: np.ndarray, contrasts:
 def degrees_of_freedom(
     scatter: Scatter, crossed: list[int], fixed: list[int], response: int, optimum: Optimum, contrasts: np.ndarray
 ) -> np.ndarray:
-    """For each row of the square ``contrasts``, a combination of the fixed effects that ``reml.maximise`` has found.
+    """For each row of ``contrasts``, a combination of the fixed effects that ``reml.maximise`` has found.
 
     With only the residual variance left they are the rows less the terms. They are NaN if the likelihood has no
     strict peak, as when the data cannot tell two variances apart.

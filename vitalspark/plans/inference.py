@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.functions.distributions import f_p_value
 from vitalspark.functions.numbers import finite
 from vitalspark.functions.text import pair_number, participant_role
-from vitalspark.models.coefficients import coefficient_table, small_table
+from vitalspark.models.coefficients import coefficient_table, holm_adjust, small_table
 from vitalspark.models.crossed import fit_crossed
 from vitalspark.models.design import Term
 from vitalspark.models.discriminant import held_out_probability
@@ -40,6 +41,12 @@ CROSSED_EFFECTS = (
     "measure string, factor string, level string, n_rows long, intercept double, var_factor double, "
     "var_residual double, mean double"
 )
+TERM_TESTS = (
+    "model string, measure string, task string, effect string, df_effect int, df_error double, statistic double"
+)
+
+TRIAL = Term("trial_{}", factors=("trial",))
+LABEL_IN_SESSION = Term("label={}:session={}", factors=("marker_name", "session"))
 
 
 class Moderation:
@@ -103,7 +110,7 @@ def _measure_rows(analysis: DataFrame) -> DataFrame:
 
 def trial_models(analysis: DataFrame) -> MixedModels:
     """Per measure and task: each trial against the first, adjusted for sex and age, with participant intercepts."""
-    terms = [Term("trial_{}", factors=("trial",)), Term("sex_male", "sex_male"), Term("age", "age")]
+    terms = [TRIAL, Term("sex_male", "sex_male"), Term("age", "age")]
     return fit_mixed(_measure_rows(analysis), "value", terms, "id", by=["measure", "task"])
 
 
@@ -120,11 +127,7 @@ def label_model(segments: DataFrame) -> MixedModels:
     """The subjects' standardised RMSSD on task label, session and their product, with participant intercepts."""
     subjects = materialize(segments.where(participant_role("id") == "S").select(*RECORDING, "marker_name", "rmssd"))
     rows = zscore(subjects, "rmssd", "value").withColumn("measure", F.lit("rmssd"))
-    terms = [
-        Term("label={}", factors=("marker_name",)),
-        Term("session={}", factors=("session",)),
-        Term("label={}:session={}", factors=("marker_name", "session")),
-    ]
+    terms = [Term("label={}", factors=("marker_name",)), Term("session={}", factors=("session",)), LABEL_IN_SESSION]
     return fit_mixed(rows, "value", terms, "id", by=["measure"])
 
 
@@ -167,6 +170,35 @@ def small_sample_tests(spark: SparkSession, mixed: Mapping[str, MixedModels]) ->
     return coefficient_table(spark, FIT_LABELS, fits, with_df=True)
 
 
+def term_tests(spark: SparkSession, mixed: Mapping[str, MixedModels]) -> DataFrame:
+    """One F test per term of the named mixed models, with the effect size that its statistic implies."""
+    rows = [(*key, *test) for key, fit in _labelled_fits(mixed).items() for test in fit.fixed_effects.term_tests()]
+    statistic, df_effect, df_error = F.col("statistic"), F.col("df_effect"), F.col("df_error")
+    figures = {
+        "p_value": f_p_value(statistic, df_effect, df_error),
+        "partial_eta_squared": statistic * df_effect / (statistic * df_effect + df_error),
+    }
+    return small_table(spark, rows, TERM_TESTS).withColumn("df_error", finite("df_error")).withColumns(figures)
+
+
+def marginal_means(spark: SparkSession, mixed: Mapping[str, MixedModels]) -> DataFrame:
+    """The adjusted mean and 95% interval of each trial, or label in a session, in the models that have such a term."""
+    means = {
+        key: fit.fixed_effects.marginal_means(term)
+        for key, fit in _labelled_fits(mixed).items()
+        for term in (TRIAL, LABEL_IN_SESSION)
+        if term in fit.fixed_effects.slots
+    }
+    return coefficient_table(spark, FIT_LABELS, means, with_df=True).drop("statistic", "p_value")
+
+
+def trial_contrasts(analysis: DataFrame) -> DataFrame:
+    """Every trial against every earlier one in the ``trial_models``, with ``p_adjusted`` within each fit."""
+    models = trial_models(analysis)
+    differences = {key: fit.fixed_effects.differences(TRIAL) for key, fit in models.fits.items()}
+    return holm_adjust(coefficient_table(analysis.sparkSession, models.by, differences, with_df=True), models.by)
+
+
 class ModelComparison:
     """All fits side by side, each labelled by its model, measure and task."""
 
