@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import binary_column, flat_bytes, list_column, owners, run_starts
@@ -28,6 +28,7 @@ from vitalspark.llm.vectors import (
     whole_vectors,
     zero_filled,
 )
+from vitalspark.models.coefficients import small_table
 from vitalspark.runtime import shuffle_partitions
 
 # Neighbouring branches are walked together while they have at most so many leaves, whose distances then stay in cache.
@@ -82,6 +83,20 @@ class Codebooks:
         """A digest that tells which codebooks some codes belong to: of all components in order, comma-joined."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks to a new Parquet folder. Stored codes mean nothing without them."""
+        row = list(self.entries.shape), self.entries.ravel().tolist()
+        small_table(spark, [row], "shape array<int>, entries array<long>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, sha256: str | None = None) -> "Codebooks":
+        """Read what ``save`` wrote. Given the digest that came with some codes, it refuses any other codebooks."""
+        row = spark.read.parquet(path).first()
+        codebooks = cls(np.array(row.entries, np.int64).reshape(row.shape))
+        if sha256 not in (None, codebooks.sha256()):
+            raise ValueError(f"the codebooks in {path} are not those with the digest {sha256}")
+        return codebooks
+
     def _encode_batch(self, vectors: pa.Array) -> pa.Array:
         n_parts, _, width = self.entries.shape
         cut = as_matrix(vectors, n_parts * width).reshape(len(vectors), n_parts, width)

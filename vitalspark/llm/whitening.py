@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import list_column
@@ -28,9 +28,14 @@ from vitalspark.llm.vectors import (
     whole_vectors,
     zero_filled,
 )
+from vitalspark.models.coefficients import small_table
 
 # With a smaller share of the variance, a component cannot be told from rounding well enough to scale it.
 LEAST_SHARE = 1e-11
+SAVED = (
+    "n long, identity_error double, sums array<decimal(38)>, variances array<double>, explained array<double>, "
+    "projection array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -89,6 +94,20 @@ class Whitening:
 
         return if_whole(whiten, vector)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new Parquet folder, so that later vectors can be put into the same space."""
+        arrays = self.centre.sums, self.variances, self.explained, self.projection.value.ravel()
+        row = self.centre.n, self.identity_error, *(array.tolist() for array in arrays)
+        small_table(spark, [row], SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read what ``save`` wrote, and broadcast its projection."""
+        row = spark.read.parquet(path).first()
+        centre = Centre(row.n, np.array(list(map(int, row.sums)), object))
+        projection = spark.sparkContext.broadcast(np.reshape(row.projection, (len(row.sums), len(row.variances))))
+        return cls(centre, np.array(row.variances), np.array(row.explained), projection, row.identity_error)
+
 
 def _centre(distinct: DataFrame, dimension: int) -> Centre:
     def count_and_sums(vectors: pa.Array) -> np.ndarray:
