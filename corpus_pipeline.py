@@ -4,6 +4,8 @@ Each stage takes all that the one before kept. All but the last return the colum
 are called. Every stage reads texts of any length whole, and passes an empty table on as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from vitalspark.llm.packing import pack_documents
 from vitalspark.llm.secrets import secret_scanner
 from vitalspark.llm.tables import one_row_per_id, store
 from vitalspark.llm.vocabularies import vocabulary_path
+from vitalspark.sources.inputs import input_stamps
+from vitalspark.sources.results import Results
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -85,3 +89,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir)).df
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """``run``, with each stage saved under its name in ``output_dir``. A second call goes on where the first stopped.
+
+    A saved stage is reused while all that it was made from is unchanged: the stage before it, the files of its tables,
+    and its threshold or vocabulary path. A new benchmark thus repeats neither language ID nor deduplication.
+    """
+    own_inputs = {
+        "language_id": (input_stamps(spark, sf_dir, "documents.parquet"), MIN_LANGUAGE_SCORE),
+        "decontamination": input_stamps(spark, sf_dir, "benchmark.parquet"),
+        "secret_scan": vocabulary_path(RANKS_FILE),
+        "packing": vocabulary_path(TOKENIZER_FILE),
+    }
+    results, docs, before = Results(spark, output_dir), read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        docs = results.reuse_or_build(name, (before, own_inputs.get(name)), partial(stage, spark, docs, sf_dir))
+        before = results.latest(name)
+    return docs

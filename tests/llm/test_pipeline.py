@@ -1,5 +1,6 @@
 """The pipeline's stages on planted cases. The planted texts and the credential are made up."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from vitalspark.llm import jobs
 from vitalspark.llm.__main__ import main
 from vitalspark.llm.tables import store
 from vitalspark.llm.vocabularies import vocabulary_path
+from vitalspark.sources.results import Results
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LETTERS = {"north": "abcdef", "south": "mnopqr"}
@@ -57,6 +59,25 @@ def test_the_packed_result_decodes_to_the_surviving_documents(spark: SparkSessio
     assert {key: tokenizer.decode(np.frombuffer(own, "<u4")[:-1].tolist()) for key, own in ids.items()} == SURVIVORS
 
 
+def test_a_resumed_run_repeats_only_the_stages_whose_input_changed(
+    spark: SparkSession, folder: str, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    def fail(*_: object) -> None:
+        raise InterruptedError
+
+    corpus, output = str(shutil.copytree(folder, tmp_path / "corpus")), str(tmp_path / "stages")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(corpus_pipeline, "pack_documents", fail)
+        corpus_pipeline.run_resumable(spark, corpus, output)
+    new_item = " ".join(CLEAN[4].split()[50:80])
+    table(spark, [(2, new_item)], "item_id long, text string").write.parquet(f"{corpus}/benchmark.parquet", "append")
+
+    packed = corpus_pipeline.run_resumable(spark, corpus, output)
+    assert {row.doc_id for row in packed.collect()} == set(SURVIVORS) - {4}
+    assert sorted(corpus_pipeline.run_resumable(spark, corpus, output).collect()) == sorted(packed.collect())
+    assert [Results(spark, output).latest(name).number for name, _ in corpus_pipeline.STAGES] == [1, 1, 2, 2, 1]
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark: SparkSession) -> None:
     docs = table(spark, [(1, "word", None, None, 4), (2, "42", None, None, 2)], DOCUMENTS)
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
