@@ -33,7 +33,7 @@ def findings(spark: SparkSession, scanner: SecretScanner, texts: list[str]) -> l
 def plain_report(doc_id: int | None, text: str | None) -> tuple:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    spans = {kind: [m.span(1) for m in re.finditer(form, text or "") if len(m[1]) >= n] for kind, form, n in kinds}
+    spans = {kind: [m.span() for m in re.finditer(form, text or "") if len(m[1]) >= n] for kind, form, n in kinds}
     ordered = sorted(((kind, *span) for kind in spans for span in spans[kind]), key=lambda span: span[1])
     joined = ",".join(":".join(map(str, span)) for span in ordered)
     return doc_id, *map(len, spans.values()), hashlib.sha256(joined.encode()).hexdigest()
@@ -50,6 +50,13 @@ def test_known_forms_equal_plain_patterns(spark: SparkSession, tmp_path: Path) -
     assert sorted(found, key=str) == sorted((plain_report(*row) for row in rows), key=str)
 
 
+def test_an_assignment_spans_from_its_keyword_to_the_end_of_its_value(spark: SparkSession, tmp_path: Path) -> None:
+    documents(spark, [(1, f'😀 my_Token = "{DIGEST}" password=short')]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:5:54,hex:14:54"
+    report = jobs.secret_report(spark, str(tmp_path))
+    assert report.collect() == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+
+
 @pytest.mark.parametrize("extra", [string.ascii_letters, string.ascii_letters + "+/", string.ascii_lowercase])
 def test_generated_keys_are_exposed_by_their_tokens(spark: SparkSession, scanner: SecretScanner, extra: str) -> None:
     rng = random.Random(1)
