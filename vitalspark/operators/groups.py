@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.runtime import BROADCAST_ROWS, GROUP_ROWS, materialize, row_limit
+from vitalspark.runtime import BROADCAST_ROWS, GROUP_ROWS, bound_tasks, materialize, row_limit
 
 
 def named(**columns: Column) -> list[Column]:
@@ -65,17 +65,19 @@ def split_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in one task, and the rows of larger groups, or None without any.
 
-    Unless the ``group_sizes`` are passed in, the key columns are read once more to find them, so materialize an
-    input that is costly to compute.
+    Many small groups come partitioned by their keys, in tasks of bounded size. Unless the ``group_sizes`` are passed
+    in, the key columns are read once more to find them, so materialize an input that is costly to compute.
     """
     sizes = group_sizes(df, keys) if sizes is None else sizes
-    large = sizes.where(F.col("_rows") > (max_rows or row_limit(df, GROUP_ROWS)))
-    if large.isEmpty():
-        return df, None
+    is_large = F.col("_rows") > (max_rows or row_limit(df, GROUP_ROWS))
+    n_large, small_rows = sizes.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("_rows")))).first()
+    if not n_large:
+        return bound_tasks(df, small_rows or 0, *keys), None
     if not keys:
         return df.where(F.lit(False)), df
-    flagged = flag_matches(df, large.select(*keys), "_large")
-    return flagged.where(~F.col("_large")).drop("_large"), flagged.where("_large").drop("_large")
+    flagged = flag_matches(df, sizes.where(is_large).select(*keys), "_large")
+    small, large = flagged.where(~F.col("_large")).drop("_large"), flagged.where("_large").drop("_large")
+    return bound_tasks(small, small_rows or 0, *keys), large
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import as_column, floor_div
 from vitalspark.operators.groups import attach, named, null_safe_join, split_by_size
-from vitalspark.runtime import CHUNK_ROWS, materialize_large, row_limit
+from vitalspark.runtime import CHUNK_ROWS, bound_tasks, materialize_large, row_limit
 
 CHUNK = "_chunk"
 
@@ -203,7 +203,8 @@ def per_series(
         return result
     chunk = chunk_of(F.monotonically_increasing_id(), row_limit(df, CHUNK_ROWS))
     ordered = long.repartitionByRange(*series.keys, *series.order).sortWithinPartitions(*series.keys, *series.order)
-    return result.unionByName(work(materialize_large(ordered.withColumn(CHUNK, chunk)), series).drop(CHUNK))
+    chunks = materialize_large(ordered.withColumn(CHUNK, chunk))
+    return result.unionByName(work(bound_tasks(chunks, chunks.count(), *series.partition), series).drop(CHUNK))
 
 
 def fill_forward(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Shared scratch space, lineage cuts and the size limits that steer physical plans."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -19,6 +20,7 @@ CHUNK_ROWS = "spark.vitalspark.chunkRows"
 GROUP_ROWS = "spark.vitalspark.groupRows"
 BROADCAST_ROWS = "spark.vitalspark.broadcastRows"
 BUCKET_ROWS = "spark.vitalspark.bucketRows"
+TASK_ROWS = "spark.vitalspark.taskRows"
 
 # These limits choose how work is laid out. None of them changes a returned table or a saved file.
 DEFAULT_LIMITS = {
@@ -26,6 +28,7 @@ DEFAULT_LIMITS = {
     GROUP_ROWS: 65_536,  # largest group that gets a plain window instead of chunks
     BROADCAST_ROWS: 200_000,  # largest lookup table that is broadcast
     BUCKET_ROWS: 131_072,  # rows in a partition of a table that is merged into
+    TASK_ROWS: 262_144,  # rows of many groups that one task sorts and aggregates
 }
 
 CONCURRENT_ACTIONS = 16
@@ -102,6 +105,15 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df), *columns)
 
 
+def bound_tasks(df: DataFrame, n_rows: int, *columns: str) -> DataFrame:
+    """Partition about ``n_rows`` rows by the columns so that a task's share does not grow with the table.
+
+    Spark sizes tasks by compressed bytes, and a beat that is stored in one byte takes a hundred in a sort.
+    """
+    n_tasks = math.ceil(n_rows / row_limit(df, TASK_ROWS))
+    return df.repartition(max(n_tasks, shuffle_partitions(df)), *columns) if n_tasks > 1 else df
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """A function that starts Spark actions side by side, in the order given. The block ends when all have."""
