@@ -38,6 +38,13 @@ def fold_frames(samples: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return placed.groupBy(*keys, "frame").agg(*arrays)
 
 
+def mean_frames(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Like ``fold_frames``, where rows that share a ``seq`` are no copies: their slot holds their mean."""
+    placed = rows.withColumns({"frame": floor_div("seq", FRAME_SLOTS), "_slot": F.pmod("seq", F.lit(FRAME_SLOTS))})
+    means = _slot_array(f"avg(if(_slot = {{0}}, `{column}`, null))", FRAME_SLOTS)
+    return placed.groupBy(*keys, "frame").agg(means.alias(column))
+
+
 def merge_frames(frames: DataFrame, column: str, slots: int = FRAME_SLOTS) -> DataFrame:
     """Combine rows that hold parts of the same frame. Merging a part twice changes nothing."""
     keys = [name for name in frames.columns if name != column]
@@ -64,10 +71,14 @@ def unfold_frames(frames: DataFrame, columns: Sequence[str], **extra: Column) ->
     )
 
 
+def frame_chunk(frames: DataFrame) -> Column:
+    """The chunk that a ``frame`` lies in."""
+    return chunk_of("frame", math.ceil(row_limit(frames, CHUNK_ROWS) / FRAME_SLOTS))
+
+
 def chunked_frames(samples: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """The frames of each series with their ``CHUNK``, partitioned for ordered work."""
-    chunk = chunk_of("frame", math.ceil(row_limit(samples, CHUNK_ROWS) / FRAME_SLOTS))
-    frames = fold_frames(series.keyed(samples), series.keys, columns).withColumn(CHUNK, chunk)
+    frames = fold_frames(series.keyed(samples), series.keys, columns).withColumn(CHUNK, frame_chunk(samples))
     # The sort fixes the order of floating-point sums, so a recomputed task gives the very same totals.
     return spread(frames, *series.partition).sortWithinPartitions(*series.partition, "frame")
 

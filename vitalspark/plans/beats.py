@@ -1,5 +1,6 @@
 """From beat intervals to task segments and their heart-rate variability."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from vitalspark.functions.text import pair_number
 from vitalspark.operators import heartbeats
 from vitalspark.operators.asof import label_as_of, label_by_exact_second
 from vitalspark.operators.differences import baseline_reactivity
+from vitalspark.operators.frames import FRAME_SLOTS, frame_chunk, mean_frames
 from vitalspark.operators.ranks import descending, number_rows
 from vitalspark.operators.realignment import realign_intervals
 from vitalspark.operators.series import CHUNK, Series, last_known, per_series, previous
@@ -105,17 +107,31 @@ def heart_reactivity(summary: DataFrame) -> DataFrame:
 
 
 def pair_synchrony(beats: DataFrame, max_lag_s: int) -> DataFrame:
-    """Per pair, session and lag: the ``n_seconds`` in which both have a plausible beat, and their rates' ``r``."""
-    plausible = clocked_beats(beats).where(F.col("ibi").between(*heartbeats.PLAUSIBLE_IBI_MS))
-    seconds = materialize_large(plausible.groupBy(*RECORDING, "time").agg(heart_rate(F.avg("ibi")).alias("rate")))
-
-    def of_role(role: str) -> DataFrame:
-        own = seconds.where(F.col("id").rlike(rf"^[0-9]+{role}\z"))
-        return own.select(pair_number("id").alias("pair"), "session", "time", F.col("rate").alias(role))
+    """Per pair, session and lag: the ``n_seconds`` in which both have a plausible beat, and their rates' ``r``.
 
-    lagged = of_role("S").withColumn("lag_s", F.explode(F.sequence(F.lit(-max_lag_s), F.lit(max_lag_s))))
-    lagged = lagged.withColumn("time", F.col("time") + F.col("lag_s"))
-    both = lagged.join(of_role("M").hint("merge"), ["pair", "session", "time"])
+    Seconds travel in frames, and the subject's are copied to each of the partner's that a lag reaches. Only there are
+    the lags laid out, and a chunk of both recordings is summed up before anything is shuffled again.
+    """
+    is_subject, is_partner = (F.col("id").rlike(rf"^[0-9]+{role}\z") for role in "SM")
+    reach = abs(max_lag_s)
+    plausible = clocked_beats(beats).where(F.col("ibi").between(*heartbeats.PLAUSIBLE_IBI_MS))
+    # With the subject's clock set back by the largest lag, all of the partner's seconds lie ahead.
+    seconds = plausible.withColumn("seq", F.col("time") - F.when(F.col("id").endswith("S"), reach).otherwise(0))
+    ahead = F.sequence(F.lit(0), F.when(is_subject, math.ceil(2 * reach / FRAME_SLOTS)).when(is_partner, 0))
+    frames = mean_frames(seconds, RECORDING, "ibi").withColumn("_ahead", F.explode(ahead))
+    frames = frames.withColumns({"pair": pair_number("id"), "frame": F.col("frame") + F.col("_ahead")})
+
+    chunk, ibi = ["pair", "session", CHUNK], F.col("ibi")
+    frames = frames.withColumn(CHUNK, frame_chunk(frames)).repartition(*chunk)
+    met = frames.groupBy(*chunk, "frame").agg(
+        F.collect_list(F.when(is_subject, F.struct("_ahead", ibi))).alias("_subject"),
+        F.first(F.when(is_partner, ibi), ignorenulls=True).alias("_partner"),
+    )
+    lagged = met.select("pair", "session", "_partner", F.inline("_subject"))
+    lagged = lagged.select("*", F.posexplode(ibi).alias("_slot", "_own")).where(F.isnotnull("_own"))
+    lagged = lagged.withColumn("lag_s", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    other = F.get("_partner", F.col("_slot") + F.col("lag_s") + reach - FRAME_SLOTS * F.col("_ahead"))
+    both = lagged.where(other.isNotNull()).withColumns({"S": heart_rate("_own"), "M": heart_rate(other)})
     return both.groupBy("pair", "session", "lag_s").agg(F.count("*").alias("n_seconds"), pearson("S", "M").alias("r"))
 
 
