@@ -4,21 +4,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from vitalspark.runtime import bound_batches
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Hand Python tasks a few megabytes at a time, unless the session has its own setting."""
-    if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, "4m")
-
-
 def map_batches(df: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
     """Call ``function`` with the columns of each batch. It returns the columns of ``schema``, of any length."""
     bound_batches(df.sparkSession)

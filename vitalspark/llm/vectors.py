@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import as_column
-from vitalspark.llm.batches import bound_batches
+from vitalspark.runtime import bound_batches
 
 LONGEST = 2**63 - 1
 # A double holds every integer up to here.

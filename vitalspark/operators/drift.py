@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitalspark.operators.frames import FRAME_SLOTS, fold_frames
 from vitalspark.operators.rates import Rates
 from vitalspark.operators.series import CHUNK, chunk_of
-from vitalspark.runtime import CHUNK_ROWS, row_limit, spread
+from vitalspark.runtime import CHUNK_ROWS, bound_batches, row_limit, spread
 
 WaveKernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -122,6 +122,8 @@ def map_wave(
         ]
         return pa.StructArray.from_arrays([pa.array(column) for column in zip(*results, strict=True)], names)
 
+    # Each row is a whole chunk, so Spark's limit on the rows of a batch bounds nothing.
+    bound_batches(frames.sparkSession)
     gathered = spread(frames, *keys, CHUNK).groupBy(*keys, CHUNK)
     gathered = gathered.agg(F.collect_list(F.struct("frame", "value")).alias("_frames"))
     waves = gathered.select(*keys, CHUNK, all_chunks(CHUNK, "_frames.frame", "_frames.value").alias("_wave"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitalspark import filesystem
 from vitalspark.functions.numbers import as_column, floor_div
 from vitalspark.operators.tables import sort_rows
-from vitalspark.runtime import spread
+from vitalspark.runtime import bound_batches, spread
 from vitalspark.sources.files import CSV_DIALECT, list_files
 
 BLOCK_ROWS = 1_024
@@ -55,6 +55,7 @@ def write_text_blocks(blocks: DataFrame, folder: str, separator: str = "", endin
             system.move(draft, f"{base}/{name}")
         yield from ()
 
+    bound_batches(blocks.sparkSession)
     ordered = blocks.repartition("name").sortWithinPartitions("name", "block").select("name", "text")
     ordered.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
