@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators.groups import null_safe_join
 from vitalspark.operators.series import CHUNK, Series, running_sum
-from vitalspark.runtime import materialize_large
+from vitalspark.runtime import bound_batches, materialize_large
 
 REACH = 64
 
@@ -91,6 +91,7 @@ def _with_borrowed_knots(df: DataFrame, series: Series, y: str) -> DataFrame:
 
 def _gathered(df: DataFrame, series: Series, x: str, y: str) -> DataFrame:
     """One row per chunk, with its own and borrowed rows in ``_rows``, sorted by ``x``."""
+    bound_batches(df.sparkSession)
     rows = _with_borrowed_knots(df, series, y)
     others = [name for name in rows.columns if name not in (*series.partition, x)]
     grouped = rows.groupBy(*series.partition)
