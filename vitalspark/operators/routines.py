@@ -1,11 +1,13 @@
 """Running an analyst's own pandas routine on every series."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,31 @@ from vitalspark.runtime import spread
 
 Routine = Callable[[pd.DataFrame], object]
 
+OPENS = "_opens_series"
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables that each end where a series does."""
+    waiting = []
+    for batch in batches:
+        if len(starts := np.flatnonzero(batch[OPENS])):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, starts[-1])])
+            waiting = [batch.slice(starts[-1])]
+        else:
+            waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _each_series(rows: pa.Table, starts: np.ndarray) -> Iterator[pd.DataFrame]:
+    """A pandas table per series. They are converted together, unless a null in one could change the types of all."""
+    spans = pairwise([*starts.tolist(), len(rows)])
+    gapped = {column.type for column in rows.columns if column.null_count}
+    if gapped - {pa.float64(), pa.string()} or any(map(pa.types.is_nested, rows.schema.types)):
+        return (rows[start:end].to_pandas() for start, end in spans)
+    together = rows.to_pandas()
+    return (together.iloc[start:end].reset_index(drop=True) for start, end in spans)
+
 
 def map_series(df: DataFrame, series: Series, routine: Routine, columns: str) -> DataFrame:
     """Call ``routine`` on each series: whole, alone and in order, however long. Returns the keys and ``columns``.
@@ -22,21 +49,30 @@ def map_series(df: DataFrame, series: Series, routine: Routine, columns: str) ->
     those columns, or a single value if only one is declared.
 
     A routine holds its series in the memory of one Python task, so select only the columns that it needs. For
-    work that need not see a series at once, ``series.per_series`` has no such limit.
+    work that need not see a series at once, ``series.per_series`` has no such limit. Short series travel to Python and
+    back many at a time, since a trip of their own would cost more than most routines.
     """
     keys, output = list(series.keys), StructType.fromDDL(columns)
     schema = StructType([*(df.schema[key] for key in keys), *output])
-    output_types, order = to_arrow_schema(output), [(name, "ascending") for name in series.order]
+    output_types = [(field.name, field.type) for field in to_arrow_schema(output)]
 
-    def run(rows: pa.Table) -> pa.Table:
-        result = routine(rows.sort_by(order).to_pandas())
+    def call(rows: pd.DataFrame) -> list[pa.Array]:
+        result = routine(rows)
         if not isinstance(result, pd.DataFrame):
-            result = {output.names[0]: [result]}
-        values = [pa.array(result[field.name], field.type, from_pandas=True) for field in output_types]
-        owners = rows.select(keys).take(np.zeros(len(values[0]), np.int64))
-        return pa.table([*owners.columns, *values], schema.names)
+            ((_, kind),) = output_types
+            return [pa.array([result], kind, from_pandas=True)]
+        return [pa.array(result[name].values, kind, from_pandas=True) for name, kind in output_types]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, _whole_series(batches)):
+            starts = np.flatnonzero(rows[OPENS])
+            results = list(map(call, _each_series(rows.drop_columns(OPENS), starts)))
+            owners = rows.select(keys).take(np.repeat(starts, [len(result[0]) for result in results]))
+            values = map(pa.chunked_array, zip(*results, strict=True))
+            yield from pa.table([*owners.columns, *values], schema.names).combine_chunks().to_batches()
 
-    return spread(df, *keys).groupBy(*keys).applyInArrow(run, schema)
+    window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, series.order))
+    return spread(df, *keys).withColumn(OPENS, F.row_number().over(window) == 1).mapInArrow(run, schema)
 
 
 TREND_COLUMNS = "seq long, position long, slope double, residual double"
@@ -48,4 +84,5 @@ def linear_trend_routine(beats: pd.DataFrame) -> pd.DataFrame:
     x, y = position - position.mean(), ibi - ibi.mean()
     slope = x @ y / (x @ x) if len(beats) > 1 else np.nan
     residual = y - np.nan_to_num(slope) * x
-    return pd.DataFrame({"seq": beats["seq"].to_numpy(), "position": position, "slope": slope, "residual": residual})
+    trend = {"position": position, "slope": np.full(len(beats), slope), "residual": residual}
+    return pd.DataFrame({"seq": beats["seq"].to_numpy(), **trend}, copy=False)
