@@ -55,9 +55,8 @@ class KeyedTable:
 
         The units default to those of the rows, and must otherwise include them.
         """
-        rows = self._typed(rows, self.schema.names)
-        index = materialize(self._bucketed(rows, units))
-        rows = attach(rows, index, self.unit).hint("rebalance", "_bucket")
+        rows, index = self._bucketed(self._typed(rows, self.schema.names), units)
+        rows = rows.hint("rebalance", "_bucket")
 
         def write(path: str) -> None:
             version = F.lit(posixpath.basename(path))
@@ -74,8 +73,11 @@ class KeyedTable:
             index = self._current(self._index(versions)).orderBy(self.unit)
             self.results.publish(self.name, lambda path: index.write.parquet(f"{path}/{INDEX}"), SNAPSHOT)
 
-    def _bucketed(self, rows: DataFrame, units: DataFrame | None) -> DataFrame:
-        """Each unit of the next version with its ``_bucket``. An age gets as many buckets as its rows fill."""
+    def _bucketed(self, rows: DataFrame, units: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The rows and the units of the next version with their ``_bucket``. An age gets as many as its rows fill.
+
+        A row's bucket follows from its keys and its age, so only units that are not the newest are looked up.
+        """
         sizes = rows.select(*self.unit, F.lit(1).alias("_rows"))
         if units is not None:
             sizes = sizes.union(self._typed(units, self.unit).withColumn("_rows", F.lit(0)))
@@ -85,12 +87,16 @@ class KeyedTable:
             # The window sees one row per unit of a series.
             age = F.length(F.bin(F.max(last).over(Window.partitionBy(*series)) - F.col(last) + 1)) - 1
         aged = sizes.groupBy(self.unit).agg(F.sum("_rows").alias("_rows")).withColumn("_age", F.coalesce(age, F.lit(0)))
-        # Stored before it meets its own totals: Spark cannot plan a self-join over a union of checkpoints.
         aged = materialize(aged)
-        n_buckets = aged.groupBy("_age").agg((F.floor(F.sum("_rows") / row_limit(rows, BUCKET_ROWS)) + 1).alias("_n"))
+        totals, limit = dict(aged.groupBy("_age").agg(F.sum("_rows")).collect()), row_limit(rows, BUCKET_ROWS)
+        n_buckets = F.lit([totals.get(age, 0) // limit + 1 for age in range(max(totals, default=0) + 1)])
         kind = F.lit(self.results.next_number(self.name)).cast("long") * AGES + F.col("_age")
-        bucket = kind * PLACES + F.pmod(F.xxhash64(*self.unit), F.col("_n"))
-        return aged.join(F.broadcast(n_buckets), "_age").select(*self.unit, bucket.alias("_bucket"))
+        bucket = (kind * PLACES + F.pmod(F.xxhash64(*self.unit), F.get(n_buckets, "_age"))).alias("_bucket")
+        if any(totals):
+            rows = attach(rows, aged.where("_age > 0").drop("_rows"), self.unit).fillna(0, ["_age"])
+        else:
+            rows = rows.withColumn("_age", F.lit(0))
+        return rows.select(*self.schema.names, bucket), aged.select(*self.unit, bucket)
 
     def _live_versions(self) -> list[Version]:
         """The versions back to the last snapshot of the index."""

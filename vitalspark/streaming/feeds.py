@@ -7,13 +7,14 @@ Absorbing a batch twice changes nothing, so Spark's replay after a failure gives
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark import filesystem
-from vitalspark.runtime import CHUNK_ROWS, row_limit, scratch_folder
+from vitalspark.runtime import CHUNK_ROWS, concurrently, row_limit, scratch_folder
 from vitalspark.sources.results import Results, fingerprint
 from vitalspark.study import STUDY, Study
 
@@ -62,11 +63,14 @@ def replay(rows: DataFrame, burst: Sequence[Column | str], table: LiveTable, del
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     delivery = F.pmod(F.xxhash64(*burst), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    waiting = {number: f"{folder}/waiting/{number}" for number in range(deliveries)}
+    # A scan for each delivery costs less than one partitioned write, which sorts all rows and spills them.
+    concurrently(spark, *(partial(rows.where(delivery == n).write.parquet, path) for n, path in waiting.items()))
 
     filesystem.make_folder(spark, f"{folder}/inbox")
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder}/inbox")
-    for number, waiting in enumerate(filesystem.matching(spark, f"{folder}/waiting/delivery=*")):
-        filesystem.move(spark, waiting, f"{folder}/inbox/{number}")
-        table.follow(stream, f"{folder}/checkpoint").awaitTermination()
+    for number, path in waiting.items():
+        if not spark.read.schema(rows.schema).parquet(path).isEmpty():
+            filesystem.move(spark, path, f"{folder}/inbox/{number}")
+            table.follow(stream, f"{folder}/checkpoint").awaitTermination()
     return table.read()

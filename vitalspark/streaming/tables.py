@@ -15,10 +15,10 @@ from vitalspark.operators.drift import detrend_then_downsample, wave_frames
 from vitalspark.operators.frames import merge_frames
 from vitalspark.operators.groups import keep_matches
 from vitalspark.operators.rates import block_frames, block_means
-from vitalspark.operators.series import CHUNK, chunk_of
+from vitalspark.operators.series import CHUNK, Series, chunk_of
 from vitalspark.plans import beats, exports, pulse, reports, skin
 from vitalspark.plans.markers import attach_marker_names
-from vitalspark.runtime import CHUNK_ROWS, concurrently, materialize, row_limit, spread
+from vitalspark.runtime import CHUNK_ROWS, concurrently, materialize, materialize_large, row_limit, spread
 from vitalspark.sources.keyed import KeyedTable
 from vitalspark.sources.results import Results
 from vitalspark.sources.schemas import REPORT_FILE, SCHEMAS
@@ -26,6 +26,7 @@ from vitalspark.streaming.feeds import LiveTable
 from vitalspark.study import HRV_METRICS, NAMED_SEGMENT, NAMED_SEGMENTS, RECORDING, RECORDINGS, SEGMENT, STUDY, Study
 
 RECORDING_CHUNK = (*RECORDING, CHUNK)
+FILES = Series(("file_name",))
 
 CHANNEL_KEYS = "id string, session string, measurement string"
 CHUNK_KEYS = f"id string, session string, {CHUNK} long"
@@ -220,13 +221,15 @@ class LiveReportMetrics(LiveTable):
         self.segments = KeyedTable(results, "segments", f"{SEGMENT_KEYS}, n_lines long, {metrics}", SEGMENT)
 
     def absorb(self, batch: DataFrame) -> None:
-        batch = materialize(batch.withColumn("_used", REPORT_FILE.matches()))
+        batch = materialize_large(batch.withColumn("_used", REPORT_FILE.matches()))
         new = batch.where("_used").drop("_used")
-        lines = materialize(new.unionByName(self.lines.read(new.select("file_name").distinct())).distinct())
+        lines = new.unionByName(self.lines.read(materialize(new.select("file_name").distinct())))
+        # A file's lines stay together, so that they compress well and later aggregates shuffle one row for them all.
+        lines = materialize_large(spread(FILES.chunked(lines), *FILES.partition).distinct().drop(CHUNK))
 
         def update() -> None:
-            metrics = materialize(reports.reported_metrics(lines, F.count("*").alias("n_lines")))
-            self.segments.replace(attach_marker_names(metrics, self.markers), metrics)
+            metrics = reports.reported_metrics(lines, F.count("*").alias("n_lines"))
+            self.segments.replace(materialize_large(attach_marker_names(metrics, self.markers)))
 
         ignored = batch.where(~F.col("_used")).distinct()
         concurrently(
