@@ -57,11 +57,12 @@ class Factor:
         salts = F.ceil(F.count("*") / row_limit(cells, GROUP_ROWS))
         levels = cells.groupBy("level").agg(*named(n=F.sum("n"), sums=totals("sums[{k}]", width), salts=salts))
         levels, links = materialize(levels), cells.drop("sums")
-        if n_levels * width <= row_limit(cells, BROADCAST_ROWS) * NUMBERS_PER_ROW:
-            return cls(levels, links, width, True)
-        links = attach(links, levels.where("salts > 1").select("level", "salts"), ["level"])
-        links = links.withColumn("salt", F.expr("pmod(xxhash64(other), coalesce(salts, 1))")).drop("salts")
-        return cls(levels, materialize_large(links), width, False)
+        if n_levels * width > row_limit(cells, BROADCAST_ROWS) * NUMBERS_PER_ROW:
+            links = attach(links, levels.where("salts > 1").select("level", "salts"), ["level"])
+            links = links.withColumn("salt", F.expr("pmod(xxhash64(other), coalesce(salts, 1))")).drop("salts")
+            return cls(levels, materialize_large(links), width, False)
+        # With a receiver's links side by side, a pass shuffles one vector per receiver and not one per link.
+        return cls(levels, materialize_large(links.orderBy("other", "level")), width, True)
 
     def send(self, state: DataFrame, vector: Column) -> DataFrame:
         """For each level of the other factor, the sum over its rows of this factor's vectors, as ``received``."""
