@@ -79,6 +79,11 @@ def frame_chunk(frames: DataFrame) -> Column:
 def chunked_frames(samples: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """The frames of each series with their ``CHUNK``, partitioned for ordered work."""
     frames = fold_frames(series.keyed(samples), series.keys, columns).withColumn(CHUNK, frame_chunk(samples))
+    return order_frames(frames, series)
+
+
+def order_frames(frames: DataFrame, series: Series) -> DataFrame:
+    """Frames that have their ``CHUNK``, partitioned and sorted for ordered work."""
     # The sort fixes the order of floating-point sums, so a recomputed task gives the very same totals.
     return spread(frames, *series.partition).sortWithinPartitions(*series.partition, "frame")
 

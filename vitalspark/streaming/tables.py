@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitalspark.operators import heartbeats, peaks
 from vitalspark.operators.differences import merge_step_digests, rises, step_digests
 from vitalspark.operators.drift import detrend_then_downsample, wave_frames
-from vitalspark.operators.frames import merge_frames
+from vitalspark.operators.frames import merge_frames, order_frames
 from vitalspark.operators.groups import keep_matches
 from vitalspark.operators.rates import block_frames, block_means
 from vitalspark.operators.series import CHUNK, Series, chunk_of
@@ -164,8 +164,10 @@ class LiveSegmentHrv(LiveTable):
         """Digest the stale chunks, beats outside tasks included, since those keep the clock running too."""
         # One stand-in beat, as long as all settled chunks together, starts each recording's clock.
         lead_in = settled.groupBy(*RECORDING).agg(F.max(CHUNK).alias(CHUNK), F.array(F.sum("value_total")).alias("ibi"))
-        clocked = heartbeats.beat_clock(frames.unionByName(lead_in, allowMissingColumns=True), RECORDINGS)
-        clocked = materialize(clocked.where(F.isnotnull("seq")))
+        stored = materialize_large(frames.unionByName(lead_in, allowMissingColumns=True))
+        # Clock, labels and digests share one partitioning of the frames, so single beats are never stored or shuffled.
+        ordered = order_frames(RECORDINGS.keyed(stored).where(F.isnotnull(CHUNK)), RECORDINGS)
+        clocked = heartbeats.beat_clock(ordered, RECORDINGS).where(F.isnotnull("seq"))
         markers = keep_matches(self.markers, _recordings(frames))
         task = {name: F.when(F.col("in_task"), F.col(name)) for name in ("marker", "marker_name")}
         return heartbeats.beat_digests(beats.with_markers(clocked, markers).withColumns(task), NAMED_SEGMENTS)
