@@ -1,5 +1,6 @@
 """Jobs that run many processing stages in one go."""
 
+import threading
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ class Stage:
 
 def _stages(study: Study) -> dict[str, Stage]:
     """The stages by name, each after those that it needs."""
+    increases_lock, increases = threading.Lock(), []
 
     def recordings(parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
         return exports.stitch_pieces(*parsed)
@@ -52,11 +54,18 @@ def _stages(study: Study) -> dict[str, Stage]:
     def analysis_table(participants: DataFrame, wide: DataFrame) -> DataFrame:
         return cohort.analysis_rows(participants, cohort.trials_of_wide(wide, study))
 
+    def skin_increases(reduced: DataFrame, events: DataFrame) -> DataFrame:
+        """Two stages start from this pass over all skin samples. The first to ask makes it for both."""
+        with increases_lock:
+            if not increases:
+                increases.append(skin.levelled_increases(reduced, events))
+            return increases[0]
+
     def skin_summary(reduced: DataFrame, events: DataFrame) -> DataFrame:
-        return skin.task_responses(skin.levelled_increases(reduced, events)).drop("level")
+        return skin.task_responses(skin_increases(reduced, events)).drop("level")
 
     def skin_largest(reduced: DataFrame, events: DataFrame) -> DataFrame:
-        return skin.largest_responses(skin.levelled_increases(reduced, events))
+        return skin.largest_responses(skin_increases(reduced, events))
 
     report_summary = partial(reports.named_report_summary, study=study)
     return {

@@ -7,7 +7,7 @@ from vitalspark import filesystem
 from vitalspark.operators.groups import flag_matches
 from vitalspark.operators.tables import union_sources
 from vitalspark.plans.exports import EXPORT_PATH, FORMATS, classify_exports, parse_contents, parse_lines, stitch_pieces
-from vitalspark.runtime import concurrently, materialize, materialize_large, scratch_folder
+from vitalspark.runtime import concurrently, materialize, materialize_large, scratch_folder, shuffle_partitions
 from vitalspark.sources.files import list_files, with_file_order
 from vitalspark.sources.inputs import has_table, read_combined_signal, read_input
 from vitalspark.sources.schemas import SCHEMAS
@@ -47,8 +47,10 @@ def _read_samples(spark: SparkSession, root: str, whole_file_bytes: int, glob: s
     folders = [f"{root}/{name}" for name in FORMATS if filesystem.exists(spark, f"{root}/{name}")]
     files = spark.read.format("binaryFile").schema(BINARY_FILES).load(folders, pathGlobFilter=glob)
     is_small = F.col("length") <= whole_file_bytes
-    samples = parse_contents(_contents(files.where(is_small)), all_small=True)
-    if not files.where(~is_small).isEmpty():
+    # Spark charges megabytes for opening a file, and would start a task and write a table file for every few dozen.
+    n_tasks = shuffle_partitions(files)
+    samples = parse_contents(_contents(files.where(is_small)).coalesce(n_tasks), all_small=True)
+    if not files.where(~is_small).select("length").coalesce(n_tasks).isEmpty():
         large = spark.read.schema("line string").text(folders, pathGlobFilter=glob)
         lines = with_file_order(large.where(F.col("_metadata.file_size") > whole_file_bytes), depth=2)
         numbered = lines.select(F.col("file_name").alias("path"), (F.col("seq") + 1).alias("line_no"), "line")
