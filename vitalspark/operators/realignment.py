@@ -20,7 +20,7 @@ from vitalspark.operators.groups import attach, named, null_safe_join
 from vitalspark.operators.ranks import quantiles
 from vitalspark.operators.routines import map_series
 from vitalspark.operators.series import CHUNK, Series, following
-from vitalspark.runtime import materialize_large, spread
+from vitalspark.runtime import bound_batches, materialize_large, spread
 
 SIZES = np.arange(1, 4)
 OVERHANGS = range(len(SIZES))
@@ -173,6 +173,7 @@ def realign_intervals(beats: DataFrame, series: Series) -> DataFrame:
     Returns the keys, beat_no from 0, the new ibi, the first_seq and last_seq of the old ones that it comes from, and
     the ``action``: kept, split, merged or retimed. Of equally good cuts, that with the earlier small group wins.
     """
+    bound_batches(beats.sparkSession)
     stretches = (_whole_stretches if series.whole else _routed_chunks)(beats, series)
     made = stretches.withColumn("_made", _over_stretches(_new_intervals, INTERVALS, "entry", "exit"))
     rows = made.select(*series.keys, "n_before", F.posexplode("_made").alias("_place", "_new"))
