@@ -11,7 +11,7 @@ from vitalspark.operators.groups import attach, flag_matches, named
 from vitalspark.operators.ranks import ascending, distinct_levels, number_rows
 from vitalspark.operators.series import Series, following, per_series
 from vitalspark.operators.tables import drop_missing, exclude_ids, union_sources
-from vitalspark.runtime import materialize
+from vitalspark.runtime import bound_tasks, materialize
 from vitalspark.study import RECORDING, SEGMENT
 
 MARKER_COLUMNS = (*SEGMENT, "time", "marker_name")
@@ -92,9 +92,15 @@ def sheet_problems(aap: DataFrame, puzzle: DataFrame) -> DataFrame:
     rows = materialize(_sheet_rows(aap, puzzle).dropna(how="all", subset=cells))
     gaps = F.array_compact(F.array(*(F.when(F.isnull(column), problem) for problem, column in required.items())))
 
-    complete = drop_missing(rows, list(required.values()))
-    originals = complete.groupBy("sheet", *required.values()).agg(F.min("row_no").alias("row_no"))
-    repeats = complete.join(originals, ["sheet", "row_no"], "anti").select("sheet", "row_no", F.lit("repeated"))
+    complete, n_rows = drop_missing(rows, list(required.values())), rows.count()
+    alike, place = Series(("sheet", *required.values()), ("row_no",)), ["sheet", "row_no"]
+    originals = alike.chunked(complete)
+    # Chunk by chunk first, so that the copies of one row never all meet in a task.
+    for keys in (alike.partition, alike.keys):
+        originals = bound_tasks(originals, n_rows, *keys).groupBy(*keys).agg(F.min("row_no").alias("row_no"))
+    complete, originals = (bound_tasks(side.select(place), n_rows, *place) for side in (complete, originals))
+    # Nearly every row is an original, and sheets compress so well that Spark would broadcast them all.
+    repeats = complete.join(originals.hint("merge"), place, "anti").select(*place, F.lit("repeated"))
     return rows.select("sheet", "row_no", F.explode(gaps).alias("problem")).union(repeats)
 
 
